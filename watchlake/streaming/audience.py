@@ -1,0 +1,208 @@
+"""Streams that keep audience tables current from landed events.
+
+The stream works out what is new in a batch, and that is folded into the stored table. A fold is
+applied under its batch id, so a batch that is replayed after a stop is not counted twice.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from watchlake.functions.times import shifted, utc_day
+from watchlake.lake import Lake
+from watchlake.operators import sessions, silver
+from watchlake.operators.frames import dated, keep_greatest, lookup, not_null, with_instant
+from watchlake.operators.ranking import top_per_group
+from watchlake.schemas import EVENT_KEY
+from watchlake.sources.merge_target import MergeTarget, with_bucket
+from watchlake.sources.tables import read_or_empty, write_batch
+from watchlake.streaming.deliveries import first_deliveries, is_new, with_batch_time
+from watchlake.streaming.dimensions import join_dimension
+from watchlake.streaming.runner import Trigger, start_stream
+
+
+@dataclass(frozen=True)
+class LiveTable:
+    """A gold table that a stream maintains: the `columns` for its readers and those for `upkeep`."""
+
+    name: str
+    columns: str
+    upkeep: str
+    partition_by: str
+
+    def open(self, spark: SparkSession, lake: Lake) -> MergeTarget:
+        return MergeTarget(spark, lake.gold_table(self.name), f"{self.columns}, {self.upkeep}", self.partition_by)
+
+    def read(self, spark: SparkSession, lake: Lake) -> DataFrame:
+        """The table as of the stream's last completed batch."""
+        return read_or_empty(spark, lake.gold_table(self.name), self.columns)
+
+    def maintain(
+        self, stream: DataFrame, fold: Callable[[MergeTarget, DataFrame, int], None], lake: Lake, trigger: Trigger
+    ) -> StreamingQuery:
+        """Call `fold(table, rows, batch_id)` for each batch that the table has not taken in yet."""
+
+        def apply_batch(rows: DataFrame, batch_id: int) -> None:
+            table = self.open(rows.sparkSession, lake)
+            if not table.has_applied(str(batch_id)):
+                fold(table, rows, batch_id)
+
+        return start_stream(stream, apply_batch, lake.stream_state(self.name), trigger)
+
+
+DAILY_TREND = LiveTable("daily_trend", "day date, plays bigint, unique_visitors bigint", "year int", "year")
+VIDEO_PERFORMANCE = LiveTable(
+    "video_performance",
+    "title string, plays bigint, unique_visitors bigint, avg_watched_pct double",
+    "percent_sum double, percent_count bigint, bucket int",
+    "bucket",
+)
+VISITOR_LOYALTY = LiveTable(
+    "visitor_loyalty",
+    "visitor_id string, plays bigint, is_returning boolean, first_seen timestamp, returned_at timestamp, last_seen timestamp",
+    "bucket int",
+    "bucket",
+)
+VIEWING_SESSIONS = LiveTable(
+    "viewing_sessions",
+    "visitor_id string, session_start timestamp, session_end timestamp, plays bigint",
+    "end_day date",
+    "end_day",
+)
+
+_REVISIONS = "media_id string, visitor_id string, captured_timestamp string, percent double, batch_id bigint"
+
+
+def start_daily_trend(landed: DataFrame, lake: Lake, trigger: Trigger = None) -> StreamingQuery:
+    """Keep `DAILY_TREND` current: plays and exact unique visitors per UTC day."""
+
+    def fold(table: MergeTarget, new: DataFrame, batch_id: int) -> None:
+        gains = new.select("day", *_sighting_counts(F.lit(True)), F.year("day").alias("year"))
+        table.rewrite(_add_to_stored(table, gains, "day"), str(batch_id))
+
+    events = not_null(silver.with_event_day(silver.conform(landed).select(*EVENT_KEY)), "day")
+    sightings = _plays_and_visits(events)
+    return DAILY_TREND.maintain(first_deliveries(sightings, sightings.columns), fold, lake, trigger)
+
+
+def start_video_performance(landed: DataFrame, media: DataFrame, lake: Lake, trigger: Trigger = None) -> StreamingQuery:
+    """Keep `VIDEO_PERFORMANCE` current: plays, exact unique visitors and watch depth per title of `media`.
+
+    When a later extraction revises an event, the percent counted so far is taken back. The state
+    knows the percent of the first delivery, and a log of just the revised events knows later ones.
+    """
+    revision_log = lake.stream_state("video_performance_revisions")
+
+    def fold(table: MergeTarget, changes: DataFrame, batch_id: int) -> None:
+        revised = changes.where("NOT is_new")
+        write_batch(revised.select(*EVENT_KEY, "percent"), revision_log, batch_id)
+        earlier = read_or_empty(table.spark, revision_log, _REVISIONS).where(F.col("batch_id") < batch_id)
+        counted = lookup(revised.drop("percent"), keep_greatest(earlier, EVENT_KEY, ["batch_id"]), EVENT_KEY)
+        counted_percent = F.when(F.col("batch_id").isNull(), F.col("first_percent")).otherwise(F.col("percent"))
+
+        gains = changes.select("title", *_sighting_counts(F.col("is_new")), *_percent_counts(F.col("percent"), 1))
+        losses = counted.select("title", *_sighting_counts(F.lit(False)), *_percent_counts(counted_percent, -1))
+        totals = _add_to_stored(table, with_bucket(gains, "title"), "title", with_bucket(losses, "title"))
+        table.rewrite(totals.withColumn("avg_watched_pct", F.try_divide("percent_sum", "percent_count")), str(batch_id))
+
+    copies = silver.conform(landed).select(*EVENT_KEY, "extracted_at", "watched_percent")
+    titled = join_dimension(copies, not_null(media, "title").select("media_id", "title"), "media_id")
+    latest = F.max(F.struct("extracted_at", "watched_percent"))
+    first = F.max(F.struct(-F.col("batch_time"), F.struct("extracted_at", "watched_percent").alias("copy")))["copy"]
+    states = with_batch_time(_plays_and_visits(titled)).groupBy("title", "is_play", *EVENT_KEY)
+    changes = states.agg(
+        is_new(),
+        (F.col("is_play") & (latest != first)).alias("is_revised"),
+        latest["watched_percent"].alias("percent"),
+        first["watched_percent"].alias("first_percent"),
+    )
+    return VIDEO_PERFORMANCE.maintain(changes.where("is_new OR is_revised"), fold, lake, trigger)
+
+
+def start_visitor_loyalty(landed: DataFrame, lake: Lake, trigger: Trigger = None) -> StreamingQuery:
+    """Keep `VISITOR_LOYALTY` current: each visitor's plays and their first, second and last event time."""
+
+    def fold(table: MergeTarget, new: DataFrame, batch_id: int) -> None:
+        seen_at = F.col("captured_timestamp")
+        arrivals = with_instant(new, "captured_timestamp").select(
+            "visitor_id", F.lit(1).alias("plays"), seen_at.alias("first_seen"), seen_at.alias("last_seen")
+        )
+        stored = table.read(table.partitions_of(with_bucket(new, "visitor_id")))
+        merged = _merge_loyalty(stored.unionByName(arrivals, allowMissingColumns=True))
+        table.rewrite(with_bucket(merged, "visitor_id"), str(batch_id))
+
+    return VISITOR_LOYALTY.maintain(_new_visitor_events(landed), fold, lake, trigger)
+
+
+def start_viewing_sessions(
+    landed: DataFrame, lake: Lake, trigger: Trigger = None, gap: timedelta = sessions.SESSION_GAP
+) -> StreamingQuery:
+    """Keep `VIEWING_SESSIONS` current. A late event extends a stored session or joins two into one.
+
+    Sessions are partitioned by the day on which they end, and a batch rewrites only the days of
+    its own events and of the sessions that come within `gap` of those days.
+    """
+
+    def fold(table: MergeTarget, new: DataFrame, batch_id: int) -> None:
+        plays = dated(new, "captured_timestamp", "date")
+        days = table.partitions_of(plays.withColumn("end_day", utc_day(F.col("date"))))
+        if not days:
+            return
+        reach = [utc_day(shifted(F.col("session_start"), -gap)), utc_day(shifted(F.col("session_end"), gap))]
+        recent = table.read().where(F.col("end_day") >= min(days) - timedelta(days=gap.days + 1))
+        nearby = table.partitions_of(recent.where(F.exists(F.lit(days), lambda day: day.between(*reach))))
+        spans = table.read({*days, *nearby}).unionByName(sessions.activity_spans(plays, gap), allowMissingColumns=True)
+        merged = sessions.merge_spans(spans, gap).withColumn("end_day", utc_day(F.col("session_end")))
+        table.rewrite(merged, str(batch_id), vacating=nearby)
+
+    return VIEWING_SESSIONS.maintain(_new_visitor_events(landed), fold, lake, trigger)
+
+
+def _new_visitor_events(landed: DataFrame) -> DataFrame:
+    return first_deliveries(not_null(silver.conform(landed), "visitor_id").select(*EVENT_KEY), EVENT_KEY)
+
+
+def _plays_and_visits(events: DataFrame) -> DataFrame:
+    """Each event as a play and, if its visitor is known, also as a visit without video and time.
+
+    One deduplication then finds both the new plays and the new visitors of a day or title.
+    """
+    is_play = F.col("is_play")
+    both = events.withColumn("is_play", F.explode(F.lit([True, False]))).where(is_play | F.col("visitor_id").isNotNull())
+    return both.withColumns({name: F.when(is_play, F.col(name)) for name in ("media_id", "captured_timestamp")})
+
+
+def _sighting_counts(counts: Column) -> list[Column]:
+    is_play = F.col("is_play")
+    return [(counts & is_play).cast("long").alias("plays"), (counts & ~is_play).cast("long").alias("unique_visitors")]
+
+
+def _percent_counts(percent: Column, sign: int) -> list[Column]:
+    of_play = F.when(F.col("is_play"), percent)
+    return [
+        (sign * F.coalesce(of_play, F.lit(0.0))).alias("percent_sum"),
+        (sign * of_play.isNotNull().cast("long")).alias("percent_count"),
+    ]
+
+
+def _add_to_stored(table: MergeTarget, gains: DataFrame, key: str, losses: DataFrame | None = None) -> DataFrame:
+    """Sum per `key` the stored rows of the partitions that `gains` touch, the gains, and negative `losses`."""
+    rows = table.read(table.partitions_of(gains)).select(*gains.columns).union(gains)
+    rows = rows if losses is None else rows.unionByName(losses)
+    measures = [name for name in gains.columns if name not in (key, table.partition_by)]
+    return rows.groupBy(key, table.partition_by).agg(*(F.sum(name).alias(name) for name in measures))
+
+
+def _merge_loyalty(parts: DataFrame) -> DataFrame:
+    """Combine partial histories of visitors. Their two earliest times are among each part's two earliest."""
+    totals = parts.groupBy("visitor_id").agg(F.sum("plays").alias("plays"), F.max("last_seen").alias("last_seen"))
+    times = not_null(parts.select("visitor_id", F.explode(F.array("first_seen", "returned_at")).alias("at")), "at")
+    earliest = top_per_group(times, "visitor_id", ["at"], 2).groupBy("visitor_id")
+    firsts = earliest.agg(F.min("at").alias("first_seen"), F.max(F.when(F.col("place") == 2, F.col("at"))).alias("returned_at"))
+    return totals.join(firsts, "visitor_id", "left").withColumn("is_returning", F.col("plays") > 1)
