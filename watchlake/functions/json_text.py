@@ -39,11 +39,6 @@ def _if_no_nulls(objects: Column) -> Column:
     return _given(objects, lambda found: F.when(F.forall(found, lambda item: item.isNotNull()), found))
 
 
-def _member(document: Column, name: str) -> Column:
-    """A top-level member of one complete JSON object, as a variant."""
-    return _complete(document, f"struct<`{name}`: variant>", "{}")[name]
-
-
 def object_array(document: Column, object_type: str) -> Column:
     """The objects of a document that is one complete JSON array of objects, else null."""
     return _if_no_nulls(_complete(document, f"array<{object_type}>", "[]"))
@@ -51,16 +46,14 @@ def object_array(document: Column, object_type: str) -> Column:
 
 def wrapped_object_array(document: Column, wrapper: str, object_type: str) -> Column:
     """Like `object_array`, for an array that is bare or held by an object under `wrapper`."""
-    array_text = F.when(document.rlike(r"^\s*\{"), F.to_json(_member(document, wrapper))).otherwise(document)
-    return object_array(array_text, object_type)
+    wrapped = _complete(document, f"struct<`{wrapper}`: array<{object_type}>>", "{}")[wrapper]
+    return F.when(document.rlike(r"^\s*\{"), _if_no_nulls(wrapped)).otherwise(object_array(document, object_type))
 
 
 def string_member(document: Column, name: str) -> Column:
     """A top-level member of one complete JSON object if it is a string, else null."""
-    return _given(
-        _member(document, name),
-        lambda value: F.when(F.schema_of_variant(value) == "STRING", value.cast("string")),
-    )
+    member = _complete(document, f"struct<`{name}`: variant>", "{}")[name]
+    return _given(member, lambda value: F.when(F.schema_of_variant(value) == "STRING", value.cast("string")))
 
 
 def with_members(json_object: Column, **members: Column) -> Column:

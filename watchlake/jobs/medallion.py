@@ -18,6 +18,7 @@ from watchlake.operators import bronze, gold, silver
 from watchlake.operators.star import Star
 from watchlake.schemas import DIM_MEDIA, DIM_VISITOR, FACT_ENGAGEMENT, LANDED_FIELDS
 from watchlake.scratch import materialize, materialize_measured
+from watchlake.session import default_settings
 from watchlake.sources import landing
 from watchlake.sources.files import StoragePath
 from watchlake.sources.tables import replace_partitions, write_table
@@ -98,20 +99,25 @@ def _build_star(events: DataFrame, mask_addresses: bool) -> Star:
 
 def _judge_landing(spark: SparkSession, lake: Lake, days: Iterable[date] | None = None) -> tuple[DataFrame, int]:
     """Open and parse each landing file once; return the judged documents and their number."""
-    judged = bronze.judge_documents(landing.read_documents(spark, lake.landing, days))
-    judged, measured = materialize_measured(judged, "documents", count=F.count("*"))
+    with default_settings(spark, landing.small_file_settings(spark)):
+        judged = bronze.judge_documents(landing.read_documents(spark, lake.landing, days))
+        judged, measured = materialize_measured(judged, "documents", count=F.count("*"))
     return judged, measured["count"]
 
 
 def _load_bronze(spark: SparkSession, lake: Lake, run_time: datetime) -> tuple[DataFrame, bool]:
     judged, documents = _judge_landing(spark, lake)
     rows = _bronze_rows(judged, run_time)
-    if not documents and StoragePath(spark, lake.bronze).exists():
+    if not documents and _has_loads(spark, lake):
         logger.warning("no files in %s; the existing tables are left as they are", lake.landing)
         return rows, False
     return _store_bronze(judged, rows, lake), True
 
 
+def _has_loads(spark: SparkSession, lake: Lake) -> bool:
+    return any(name.startswith("load_date=") for name in StoragePath(spark, lake.bronze).names())
+
+
 def _bronze_rows(judged: DataFrame, run_time: datetime) -> DataFrame:
     events = bronze.document_events(judged)
     names = bronze.field_names(events)

@@ -57,7 +57,8 @@ def describe_gold(spark: SparkSession, database: str) -> DataFrame:
             for column, data_type in columns
         )
         statements.append(f"SELECT '{name}', stack({len(columns)}, {cells}) FROM {table}")
-    return spark.sql(" UNION ALL ".join(statements)).toDF("table_name", "column_name", "data_type", "row_count", "filled")
+    described = spark.sql(" UNION ALL ".join(statements))
+    return described.toDF("table_name", "column_name", "data_type", "row_count", "filled")
 
 
 def dashboard_panels(spark: SparkSession, database: str, selection: Selection = Selection()) -> DataFrame:

@@ -34,7 +34,7 @@ def forecast_plays(daily: DataFrame, cut: date, horizon: int = 14) -> DataFrame:
     """`forecast_plays` for each country and the `horizon` days from `cut`, beside last week's `baseline_plays`."""
     history = daily.where(F.col("day") < cut).withColumn("offset", F.datediff("day", F.lit(cut)))
     # One total per calendar day.
-    totals = dict(history.groupBy("offset").sum("plays").collect())
+    totals = dict(sorted(history.groupBy("offset").sum("plays").collect()))
     latest = max(totals, default=0)
     curve = _total_curve(totals, horizon)
     exposure = [0.0] * 7
@@ -42,7 +42,8 @@ def forecast_plays(daily: DataFrame, cut: date, horizon: int = 14) -> DataFrame:
         exposure[offset % 7] += plays * 0.5 ** ((latest - offset) / SHARE_HALF_LIFE_DAYS)
 
     def by_weekday(value: Column) -> Column:
-        return F.array(*(zero_if_null(F.sum(F.when(F.pmod("offset", F.lit(7)) == weekday, value))) for weekday in range(7)))
+        sums = (F.sum(F.when(F.pmod("offset", F.lit(7)) == weekday, value)) for weekday in range(7))
+        return F.array(*map(zero_if_null, sums))
 
     recent = F.col("plays") * F.pow(F.lit(0.5), (latest - F.col("offset")) / SHARE_HALF_LIFE_DAYS)
     countries = history.groupBy("country").agg(
@@ -75,14 +76,15 @@ def _total_curve(totals: Mapping[int, int], horizon: int) -> list[float]:
     """Extend daily totals, keyed by days from the cut, with a robust fit of their logarithm.
 
     Recent days count more, campaign spikes are weighted down (Huber), and a light ridge keeps
-    trend and rhythm flat when there are too few days to tell.
+    trend and rhythm flat when there are too few days to tell. Growth is carried on for a quarter at most.
     """
     days = sorted(offset for offset, plays in totals.items() if plays > 0)
     if not days:
         return [0.0] * horizon
 
     def design(offsets: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.ones(len(offsets)), (offsets - days[-1]) / 91, np.eye(7)[offsets % 7]])
+        quarters_ahead = np.minimum((offsets - days[-1]) / 91, 1)
+        return np.column_stack([np.ones(len(offsets)), quarters_ahead, np.eye(7)[offsets % 7]])
 
     features, target = design(np.array(days)), np.log([float(totals[day]) for day in days])
     recency = 0.5 ** ((days[-1] - np.array(days)) / TREND_HALF_LIFE_DAYS)

@@ -35,7 +35,8 @@ def return_propensity(visits: DataFrame, cut: date, horizon: timedelta = HORIZON
         _describe(visits, cut - horizon, horizon).select("features", "returned"), "examples", rate=F.avg("returned")
     )
     probability = _fit(examples, measured["rate"]).alias("probability")
-    return _describe(visits.where(F.col("day") < cut), cut, horizon).select("visitor_id", "plays", "last_seen", probability)
+    known = _describe(visits.where(F.col("day") < cut), cut, horizon)
+    return known.select("visitor_id", "plays", "last_seen", probability)
 
 
 def propensity_report(scored: DataFrame, visits: DataFrame, cut: date, horizon: timedelta = HORIZON) -> DataFrame:
@@ -46,9 +47,10 @@ def propensity_report(scored: DataFrame, visits: DataFrame, cut: date, horizon:
     )
     stayed_away = F.col("visitors") - F.col("returned")
     levels = levels.withColumn("outranked", F.sum(stayed_away).over(Window.orderBy("level")) - stayed_away / 2)
+    pairs_in_order = F.sum(F.col("returned") * F.col("outranked"))
     return levels.agg(
         zero_if_null(F.sum("visitors")).alias("visitors"),
-        F.try_divide(F.sum(F.col("returned") * F.col("outranked")), F.sum("returned") * F.sum(stayed_away)).alias("roc_auc"),
+        F.try_divide(pairs_in_order, F.sum("returned") * F.sum(stayed_away)).alias("roc_auc"),
         (F.sum("expected") / F.sum("visitors")).alias("predicted_rate"),
         (F.sum("returned") / F.sum("visitors")).alias("return_rate"),
     )

@@ -27,6 +27,10 @@ TASTE_WEIGHT = 0.6
 MOVE_DISCOUNT = 0.75
 PRIOR_MOVES = 10
 
+# Taste is summed in whole units, so that the order of summation cannot decide between equal scores.
+_TASTE_UNITS = 1e15
+_VIEW = ["visitor_id", "media_id"]
+
 
 class Recommender:
     """Learns from the plays before `cut`; the model lives in working tables."""
@@ -35,11 +39,10 @@ class Recommender:
         self.count = count
         used = journey_plays(plays)
         training = used.where(F.col("date") < start_of(cut))
-        self._later = used.where(F.col("date") >= start_of(cut)).select("visitor_id", "media_id").distinct()
-        self._views, views = materialize_measured(
-            training.select("visitor_id", "media_id").distinct(), "views", count=F.count("*")
-        )
+        self._later = used.where(F.col("date") >= start_of(cut)).select(*_VIEW).distinct()
+        self._views, views = materialize_measured(training.select(*_VIEW).distinct(), "views", count=F.count("*"))
         self._breadth = self._views.groupBy("visitor_id").agg(F.count("*").alias("videos"))
+
         popularity = self._views.groupBy("media_id").agg((F.count("*") / max(views["count"], 1)).alias("popularity"))
         self._shelves = materialize(self._shelve(popularity), "shelves")
         neighbours = lookup(_neighbours(materialize(video_moves(training), "moves")), popularity, "media_id")
@@ -48,22 +51,25 @@ class Recommender:
 
     def recommend(self) -> DataFrame:
         """Each visitor's best unseen videos as (`visitor_id`, `place`, `media_id`, `score`)."""
-        played = lookup(self._views.toDF("visitor_id", "played"), self._neighbours, "played", "inner")
-        offers = played.select("visitor_id", F.inline("offers"))
-        return self._best_unseen(self._popular_offers(self._breadth).unionByName(offers), self._breadth)
+        played = lookup(self._views.toDF("visitor_id", "played"), self._breadth, "visitor_id")
+        offers = lookup(played, self._neighbours, "played", "inner").select("visitor_id", "videos", F.inline("offers"))
+        taste = (F.col("affinity") / F.col("videos") * _TASTE_UNITS).cast("long").alias("taste")
+        return self._best_unseen(self._popular_offers(self._breadth).union(offers.select(*_VIEW, "popularity", taste)))
 
     def report(self, recommended: DataFrame) -> DataFrame:
-        """One row: among visitors who later played a known video new to them, the share with such a video
-        in their `recommended` list, and the same for a list of the most popular unseen videos.
+        """One row with the hit rate of `recommended` and that of the most popular unseen videos.
+
+        Judged are the visitors who later played a known video new to them; a hit is such a video in their list.
         """
-        pair = ["visitor_id", "media_id"]
         known = lookup(self._later, self._views.select("media_id").distinct(), "media_id", "left_semi")
-        wanted = materialize(known.join(self._views, pair, "left_anti"), "later-views")
-        judged = self._breadth.join(wanted.select("visitor_id").distinct(), "visitor_id", "left_semi")
-        popular = self._best_unseen(self._popular_offers(judged), judged)
-        lists = recommended.withColumn("by_model", F.lit(True)).unionByName(popular.withColumn("by_model", F.lit(False)))
-        hits = lists.join(wanted, pair, "left_semi").groupBy("visitor_id").agg(
-            F.bool_or("by_model").alias("model_hit"), F.bool_or(~F.col("by_model")).alias("popular_hit")
+        wanted = materialize(known.join(self._views, _VIEW, "left_anti"), "later-views")
+        judged = self._breadth.join(wanted.select("visitor_id").distinct(), "visitor_id")
+        popular = self._best_unseen(self._popular_offers(judged))
+        lists = recommended.withColumn("by_model", F.lit(True)).union(popular.withColumn("by_model", F.lit(False)))
+        hits = (
+            lists.join(wanted, _VIEW)
+            .groupBy("visitor_id")
+            .agg(F.bool_or("by_model").alias("model_hit"), F.bool_or(~F.col("by_model")).alias("popular_hit"))
         )
         return judged.join(hits, "visitor_id", "left").agg(
             F.count("*").alias("visitors"),
@@ -74,7 +80,7 @@ class Recommender:
     def _shelve(self, popularity: DataFrame) -> DataFrame:
         """All videos by falling popularity, on numbered shelves of `count`."""
         ranked = number_rows(popularity, [F.desc("popularity"), "media_id"], "rank")
-        offers = F.collect_list(F.struct("media_id", "popularity", F.lit(0.0).alias("affinity"))).alias("offers")
+        offers = F.collect_list(F.struct("media_id", "popularity", F.lit(0).alias("taste"))).alias("offers")
         return ranked.groupBy(F.floor((F.col("rank") - 1) / self.count).alias("shelf")).agg(offers)
 
     def _popular_offers(self, breadth: DataFrame) -> DataFrame:
@@ -83,14 +89,14 @@ class Recommender:
         wanted = breadth.select("visitor_id", F.explode(shelves).alias("shelf"))
         return lookup(wanted, self._shelves, "shelf", "inner").select("visitor_id", F.inline("offers"))
 
-    def _best_unseen(self, offers: DataFrame, breadth: DataFrame) -> DataFrame:
+    def _best_unseen(self, offers: DataFrame) -> DataFrame:
         totals = (
             offers.unionByName(self._views.withColumn("seen", F.lit(True)), allowMissingColumns=True)
-            .groupBy("visitor_id", "media_id")
-            .agg(F.max("popularity").alias("popularity"), F.sum("affinity").alias("affinity"), F.max("seen").alias("seen"))
+            .groupBy(*_VIEW)
+            .agg(F.max("popularity").alias("popularity"), F.sum("taste").alias("taste"), F.max("seen").alias("seen"))
         )
-        score = TASTE_WEIGHT * F.col("affinity") / F.col("videos") + (1 - TASTE_WEIGHT) * F.col("popularity")
-        scored = lookup(totals.where(F.col("seen").isNull()), breadth, "visitor_id", "inner").withColumn("score", score)
+        score = TASTE_WEIGHT * F.col("taste") / _TASTE_UNITS + (1 - TASTE_WEIGHT) * F.col("popularity")
+        scored = totals.where(F.col("seen").isNull()).select(*_VIEW, score.alias("score"))
         top = top_per_group(scored, "visitor_id", [F.desc("score"), "media_id"], self.count)
         return top.select("visitor_id", "place", "media_id", "score")
 

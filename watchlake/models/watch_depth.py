@@ -25,7 +25,8 @@ NEUTRAL_PERCENT = 50.0
 
 def predict_watch_depth(plays: DataFrame, cut: date) -> DataFrame:
     """The plays from `cut` on, with `predicted_percent` and the training mean as `baseline_percent`."""
-    rated = plays.where(is_percent(F.col("watched_percent"))).select("media_id", "visitor_id", "date", "watched_percent")
+    rated = plays.select("media_id", "visitor_id", "date", "watched_percent")
+    rated = rated.where(is_percent(F.col("watched_percent")))
     used = dated(rated, name="instant")
     training, scored = used.where(F.col("instant") < start_of(cut)), used.where(F.col("instant") >= start_of(cut))
 

@@ -65,7 +65,8 @@ def field_names(events: DataFrame, max_columns: int = MAX_FIELD_COLUMNS) -> list
     """
     name = F.col("name")
     found = events.select(F.explode(F.map_keys("fields")).alias("name")).groupBy("name").count()
-    ordered = found.where(name.rlike(r"^[A-Za-z]\w{0,127}\z")).orderBy(name.isin(*LANDED_FIELDS).desc(), F.desc("count"), name)
+    usable = found.where(name.rlike(r"^[A-Za-z]\w{0,127}\z"))
+    ordered = usable.orderBy(name.isin(*LANDED_FIELDS).desc(), F.desc("count"), name)
     taken = {*_OWN_COLUMNS, *LANDED_FIELDS}
     names = []
     for row in ordered.take(max_columns):
@@ -97,7 +98,8 @@ def table_as_bronze(landed: DataFrame, run_time: datetime | None = None) -> Data
 
     def as_text(column: StructField) -> Column:
         value = F.col(column.name)
-        return (value.cast("string") if isinstance(column.dataType, AtomicType) else F.to_json(value)).alias(column.name)
+        text = value.cast("string") if isinstance(column.dataType, AtomicType) else F.to_json(value)
+        return text.alias(column.name)
 
     return landed.select(*map(as_text, landed.drop("load_date").schema), _ingested_at(run_time), "load_date")
 

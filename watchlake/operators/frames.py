@@ -39,7 +39,9 @@ def not_null(rows: DataFrame, *columns: str) -> DataFrame:
     return rows
 
 
-def lookup(rows: DataFrame, other: DataFrame, keys: str | Sequence[str], how: str = "left", suffix: str = "") -> DataFrame:
+def lookup(
+    rows: DataFrame, other: DataFrame, keys: str | Sequence[str], how: str = "left", suffix: str = ""
+) -> DataFrame:
     """Join `rows` to `other`, which has at most one row per key; a null key matches a null key.
 
     Columns of `other` that `rows` has too get `suffix`. No strategy is forced: Spark broadcasts

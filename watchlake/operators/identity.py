@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +15,9 @@ GATEWAY_LIMIT = 20
 REMAINDER_LIMIT = 500_000
 
 
-def identity_groups(landed: DataFrame, gateway_limit: int = GATEWAY_LIMIT, remainder_limit: int = REMAINDER_LIMIT) -> DataFrame:
+def identity_groups(
+    landed: DataFrame, gateway_limit: int = GATEWAY_LIMIT, remainder_limit: int = REMAINDER_LIMIT
+) -> DataFrame:
     """Each visitor key with the least key (`group_id`) and the size of the group it is chained to."""
     keyed = not_null(landed, "visitor_key").select(F.col("visitor_key").alias("visitor_id"), "ip")
     sightings = keyed.where(F.col("ip") != "").distinct()
@@ -75,8 +78,6 @@ def _label_remainder(links: DataFrame) -> DataFrame:
     """Union-find over the links that contraction left, whose number the caller has checked."""
 
     def label(batches):
-        import pyarrow
-
         parents = {}
 
         def root(node):

@@ -35,10 +35,6 @@ def active_videos() -> Column:
     return F.count_distinct("media_id").alias("active_videos")
 
 
-def headline_measures() -> list[Column]:
-    return [total_plays(), unique_visitors(), avg_watched_pct(), active_videos()]
-
-
 def depth_bin(percent: Column, bins: int = DEPTH_BINS) -> Column:
     """The left-closed bin of a percent, from 1; 100 is in the last, and 0 and `bins` + 1 take outliers."""
     inside = F.least(F.floor(percent / (100 / bins)) + 1, F.lit(bins))
@@ -52,7 +48,7 @@ def with_known_depth(plays: DataFrame) -> DataFrame:
 
 def headline_kpis(plays: DataFrame) -> DataFrame:
     """One row with total plays, unique visitors, mean percent watched and active videos."""
-    return plays.agg(*headline_measures())
+    return plays.agg(total_plays(), unique_visitors(), avg_watched_pct(), active_videos())
 
 
 def date_bounds(plays: DataFrame) -> DataFrame:

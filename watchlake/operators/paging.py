@@ -38,7 +38,8 @@ def accepted(judged: DataFrame) -> DataFrame:
 def rejected(judged: DataFrame) -> DataFrame:
     """The bad ones among judged replies, with the start of the body for whoever reads the log."""
     preview = F.substring("body", 1, PREVIEW_LENGTH).alias("body_preview")
-    return judged.where(F.col("reason").isNotNull()).select("request_id", "media_id", "page", "status", "reason", preview)
+    bad = judged.where(F.col("reason").isNotNull())
+    return bad.select("request_id", "media_id", "page", "status", "reason", preview)
 
 
 def split_replies(replies: DataFrame) -> tuple[DataFrame, DataFrame]:

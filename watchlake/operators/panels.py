@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from watchlake.functions.times import utc_day
 from watchlake.functions.values import is_percent, without_nan
 from watchlake.operators.frames import dated, lookup, not_null, with_instant
-from watchlake.operators.metrics import DEPTH_BINS, TOP_COUNTRIES, depth_bin, headline_measures
+from watchlake.operators.metrics import DEPTH_BINS, TOP_COUNTRIES, depth_bin
 from watchlake.operators.star import ALL_COUNTRIES, ALL_VIDEOS, Star
 
+_LOYALTY_SPLIT = ("returning_viewers", "one_time_viewers")
+
 
 def opening_plays(star: Star) -> DataFrame:
     """The plays a dashboard opens with: its date filter starts as the full span, if there is one."""
@@ -45,7 +47,7 @@ def all_panels(plays: DataFrame, media: DataFrame, visitors: DataFrame, countrie
     cells = labelled.withColumns({panel: label.cast("string") for panel, label in labels.items()}).unpivot(
         ["media_id", "visitor_id", "play_count", "watched_percent"], list(labels), "panel", "label"
     )
-    totals = not_null(cells, "label").groupBy("panel", "label").agg(*headline_measures())
+    totals = _headlines_by(not_null(cells, "label"), "panel", "label").drop(*_LOYALTY_SPLIT)
     # Only countries compete for places; every other label is a window of its own.
     rivals = Window.partitionBy("panel", F.when(F.col("panel") != "country", F.col("label")))
     place = F.row_number().over(rivals.orderBy(F.desc("unique_visitors"), "label"))
@@ -57,7 +59,7 @@ def kpi_cube(labelled_plays: DataFrame) -> DataFrame:
 
     Plays with a null label count under all and get no row of their own.
     """
-    return _under_each_choice(labelled_plays).groupBy("title", "country").agg(*headline_measures())
+    return _headlines_by(_under_each_choice(labelled_plays), "title", "country").drop(*_LOYALTY_SPLIT)
 
 
 def _under_each_choice(labelled_plays: DataFrame) -> DataFrame:
@@ -91,15 +93,20 @@ def selection_kpis(labelled_plays: DataFrame, selections: DataFrame) -> DataFram
         & F.col("country").eqNullSafe(F.col("chosen_country"))
         & (start.isNull() | end.isNull() | F.col("day").between(start, end)),
     )
-    totals = _totals_with_loyalty(kept, "selection_id")
+    totals = _headlines_by(kept, "selection_id")
     counts = [name for name in totals.columns if name not in ("selection_id", "avg_watched_pct")]
     return selections.select("selection_id").join(totals, "selection_id", "left").fillna(0, counts)
 
 
-def _totals_with_loyalty(plays: DataFrame, key: str) -> DataFrame:
-    """Headline numbers and loyalty per key, from one pass that subtotals by visitor and by video."""
+def _headlines_by(plays: DataFrame, *keys: str) -> DataFrame:
+    """The headline numbers and the loyalty split per `keys`.
+
+    One pass subtotals the plays by visitor and by video. That takes two rows per play, where two
+    distinct counts beside plain sums would take three, and it yields the loyalty split for free.
+    """
     percent = without_nan(F.col("watched_percent"))
-    subtotals = plays.groupingSets([[key, "visitor_id"], [key, "media_id"]], key, "visitor_id", "media_id").agg(
+    sets = [[*keys, "visitor_id"], [*keys, "media_id"]]
+    subtotals = plays.groupingSets(sets, *keys, "visitor_id", "media_id").agg(
         (F.grouping("media_id") == 1).alias("by_visitor"),
         F.sum("play_count").alias("play_count"),
         F.sum(percent).alias("percent_sum"),
@@ -110,7 +117,7 @@ def _totals_with_loyalty(plays: DataFrame, key: str) -> DataFrame:
         return F.sum(F.when(F.col("by_visitor"), F.col(name)))
 
     visitor_plays = F.when(F.col("visitor_id").isNotNull(), F.col("play_count"))
-    return subtotals.groupBy(key).agg(
+    return subtotals.groupBy(*keys).agg(
         total("play_count").alias("plays"),
         F.count("visitor_id").alias("unique_visitors"),
         F.try_divide(total("percent_sum"), total("percent_count")).alias("avg_watched_pct"),

@@ -66,21 +66,20 @@ def late_arrivals(landed: DataFrame) -> DataFrame:
 def redelivery_conflicts(landed: DataFrame) -> DataFrame:
     """Events whose copies disagree, with the number of different values per field; null is a value.
 
-    Copies collapse to their distinct versions first. Only the few events with several versions go
-    on to the four distinct counts, which cost a row each.
+    A narrow first pass finds the few events that came more than once. Only their copies go on to
+    the four distinct counts, which cost a row each.
     """
-    fields = {"percents": _percent(), "titles": F.col("media_name"), "addresses": F.col("ip"), "countries": F.col("country")}
-    grouped = landed.groupBy(*_event_key(), *(value.alias(name) for name, value in fields.items()))
-    versions = materialize(grouped.agg(F.count("*").alias("copies")), "versions")
-    disputed = versions.groupBy(*EVENT_KEY).count().where(F.col("count") > 1)
-    return (
-        lookup(versions, disputed, EVENT_KEY, "left_semi")
-        .groupBy(*EVENT_KEY)
-        .agg(
-            F.sum("copies").alias("copies"),
-            *((F.count_distinct(name) + F.max(F.col(name).isNull().cast("int"))).alias(name) for name in fields),
-        )
-    )
+    fields = {
+        "percents": _percent(),
+        "titles": F.col("media_name"),
+        "addresses": F.col("ip"),
+        "countries": F.col("country"),
+    }
+    copies = landed.select(*_event_key(), *(value.alias(name) for name, value in fields.items()))
+    repeated = copies.groupBy(*EVENT_KEY).count().where(F.col("count") > 1)
+    values = ((F.count_distinct(name) + F.max(F.col(name).isNull().cast("int"))).alias(name) for name in fields)
+    events = lookup(copies, repeated, EVENT_KEY, "left_semi").groupBy(*EVENT_KEY)
+    return events.agg(F.count("*").alias("copies"), *values).where(F.greatest(*fields) > 1)
 
 
 def changes_since(landed: DataFrame, last_load: date) -> DataFrame:
@@ -110,8 +109,11 @@ def reconcile_ingest(replies: DataFrame, landed: DataFrame) -> DataFrame:
     because an incremental run will never ask for it again.
     """
     served = accepted(judge_replies(replies)).select(F.col("media_id").alias("target_media_id"), F.inline("events"))
-    sightings = served.select(*_event_key(), F.lit(True).alias("served")).union(landed.select(*_event_key(), F.lit(False)))
-    events = sightings.groupBy(*EVENT_KEY).agg(F.bool_or("served").alias("served"), F.bool_and("served").alias("missing"))
+    sightings = served.select(*_event_key(), F.lit(True).alias("served"))
+    sightings = sightings.union(landed.select(*_event_key(), F.lit(False)))
+    events = sightings.groupBy(*EVENT_KEY).agg(
+        F.bool_or("served").alias("served"), F.bool_and("served").alias("missing")
+    )
     reached = landed.groupBy(F.col("target_media_id").alias("media_id")).agg(
         F.max(parse_instant(F.col("received_at"))).alias("landed_until")
     )
@@ -147,11 +149,16 @@ def schema_drift(events: DataFrame) -> DataFrame:
 
     tally = F.col("by_load")[F.col("load_date")]
     counts = grid.select(
-        "load_date", "field_name", "events", *(zero_if_null(tally[count]).alias(count) for count in ("present", "filled"))
+        "load_date",
+        "field_name",
+        "events",
+        zero_if_null(tally["present"]).alias("present"),
+        zero_if_null(tally["filled"]).alias("filled"),
     )
     there = F.col("present") > 0
     was_there = F.lag(there).over(Window.partitionBy("field_name").orderBy("load_date"))
-    return counts.withColumn("drift", F.when(there & ~was_there, "added").when(~there & was_there, "dropped").otherwise("none"))
+    drift = F.when(there & ~was_there, "added").when(~there & was_there, "dropped").otherwise("none")
+    return counts.withColumn("drift", drift)
 
 
 def gold_integrity(star: Star) -> DataFrame:

@@ -37,7 +37,9 @@ def related_videos(plays: DataFrame, count: int = 5, ordinary_limit: int = ORDIN
     views = materialize(not_null(plays, "media_id", "visitor_id").select("visitor_id", "media_id").distinct(), "views")
     breadth = views.groupBy("visitor_id").count().where(F.col("count") > ordinary_limit)
     tier = F.floor(F.log(float(TIER_RATIO), F.col("count") / ordinary_limit)).alias("tier")
-    broad, found = materialize_measured(breadth.select("visitor_id", tier), "broad-visitors", tiers=F.collect_set("tier"))
+    broad, found = materialize_measured(
+        breadth.select("visitor_id", tier), "broad-visitors", tiers=F.collect_set("tier")
+    )
 
     if found["tiers"]:
         ordinary = _ordinary_overlaps(lookup(views, broad, "visitor_id", "left_anti"))
@@ -62,9 +64,11 @@ def _ordinary_overlaps(views: DataFrame) -> DataFrame:
     """Shared ordinary visitors per pair of videos. Pairs are counted in one direction and then mirrored."""
     baskets = views.groupBy("visitor_id").agg(F.sort_array(F.collect_list("media_id")).alias("videos"))
     firsts = baskets.select("videos", F.posexplode("videos").alias("position", "one"))
-    counts = firsts.select("one", F.explode(F.slice("videos", 1, "position")).alias("other")).groupBy("one", "other").count()
+    pairs = firsts.select("one", F.explode(F.slice("videos", 1, "position")).alias("other"))
+    counts = pairs.groupBy("one", "other").count()
     directions = F.array(
-        *(F.struct(F.col(a).alias("media_id"), F.col(b).alias("related_media")) for a, b in [("one", "other"), ("other", "one")])
+        F.struct(F.col("one").alias("media_id"), F.col("other").alias("related_media")),
+        F.struct(F.col("other").alias("media_id"), F.col("one").alias("related_media")),
     )
     return counts.select(F.inline(directions), F.col("count").alias("shared_visitors"))
 
@@ -80,7 +84,8 @@ def _add_broad_visitors(ordinary: DataFrame, broad_views: DataFrame, tiers: Sequ
         contenders.append(_best_twins(_plus_tiers(overlaps, class_overlaps), videos, count))
         class_overlaps.append(overlaps)
 
-    classed = lookup(lookup(ordinary, twins, "media_id"), twins.toDF("related_media", "related_classes"), "related_media")
+    classed = lookup(ordinary, twins, "media_id")
+    classed = lookup(classed, twins.toDF("related_media", "related_classes"), "related_media")
     pairs = _plus_tiers(classed, class_overlaps).select(*ordinary.columns)
     pairs = top_per_group(pairs, "media_id", _best_first(), count).drop("place")
     for more in contenders:
@@ -102,7 +107,8 @@ def _class_overlaps(tier_views: DataFrame, videos: DataFrame) -> DataFrame:
     """How many of a tier's visitors each two classes share, a class with itself included."""
     members = lookup(tier_views, videos, "media_id", "inner").select("visitor_id", "classes").distinct()
     blocks = members.withColumn("block", F.pmod(F.hash("classes"), F.lit(CLASS_BLOCKS)))
-    partners = members.toDF("visitor_id", "related_classes").withColumn("block", F.explode(F.lit(list(range(CLASS_BLOCKS)))))
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(CLASS_BLOCKS - 1)))
+    partners = members.toDF("visitor_id", "related_classes").withColumn("block", every_block)
     matched = blocks.join(partners, ["visitor_id", "block"])
     return matched.groupBy("classes", "related_classes").agg(F.count("*").alias("shared_visitors"))
 
@@ -113,13 +119,15 @@ def _plus_tiers(pairs: DataFrame, class_overlaps: Sequence[DataFrame]) -> DataFr
         keys = {"one_class": F.col("classes")[level], "other_class": F.col("related_classes")[level]}
         extras = overlaps.withColumns(keys).select(*keys, F.col("shared_visitors").alias("extra"))
         matched = lookup(pairs.withColumns(keys), extras, list(keys))
-        pairs = matched.withColumn("shared_visitors", F.col("shared_visitors") + zero_if_null("extra")).drop(*keys, "extra")
+        total = F.col("shared_visitors") + zero_if_null("extra")
+        pairs = matched.withColumn("shared_visitors", total).drop(*keys, "extra")
     return pairs
 
 
 def _best_twins(class_totals: DataFrame, videos: DataFrame, count: int) -> DataFrame:
     """Each video's best partners by the totals of their classes; one spare stands in for the video itself."""
-    leading = top_per_group(videos, "classes", ["media_id"], count + 1).groupBy(F.col("classes").alias("related_classes"))
+    first_videos = top_per_group(videos, "classes", ["media_id"], count + 1)
+    leading = first_videos.groupBy(F.col("classes").alias("related_classes"))
     offers = lookup(class_totals, leading.agg(F.collect_list("media_id").alias("videos")), "related_classes", "inner")
     offers = offers.select("classes", F.explode("videos").alias("related_media"), "shared_visitors")
     best = top_per_group(offers, "classes", _best_first(), count + 1).groupBy("classes")

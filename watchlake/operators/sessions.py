@@ -19,7 +19,8 @@ from watchlake.scratch import materialize
 
 SESSION_GAP = timedelta(minutes=30)
 
-_ORDERING_SLOT = timedelta(minutes=1)
+# Short enough to spread a busy hour over tasks, long enough that a year has only about 100,000.
+_ORDERING_SLOT = timedelta(minutes=5)
 
 
 def with_session(spans: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -99,7 +100,22 @@ def video_transitions(plays: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
 def burst_visitors(plays: DataFrame, span: timedelta = timedelta(minutes=10), min_plays: int = 20) -> DataFrame:
     """Visitors with at least `min_plays` plays within one `span`, both ends included, and their peak.
 
-    Each play raises a level at its instant and lowers it just after `span`. The running level is
+    A burst lies within two span-long slots, so one of them holds half of it. Counting slots rules
+    out nearly all visitors before any play is sorted.
+    """
+    used = dated(not_null(plays, "visitor_id")).select("visitor_id", "date")
+    busy_slots = used.groupBy("visitor_id", time_slot(F.col("date"), span)).count()
+    suspects = busy_slots.where(2 * F.col("count") >= min_plays).select("visitor_id").distinct()
+    peaks = _peak_levels(lookup(used, suspects, "visitor_id", "left_semi"), span)
+    return peaks.where(F.col("level") >= min_plays).select(
+        "visitor_id", F.col("level").alias("peak_plays"), F.col("at").alias("peak_at"), "plays"
+    )
+
+
+def _peak_levels(plays: DataFrame, span: timedelta) -> DataFrame:
+    """Each visitor's greatest `level` of plays within one span, the instant `at` which it first occurs, and `plays`.
+
+    A play raises the level at its instant and lowers it just after `span`. The running level is
     summed within slots, and each slot's peak is then lifted by the net change of earlier slots.
     That is linear in the plays, whereas a sliding frame is quadratic in the size of a burst.
     """
@@ -109,8 +125,7 @@ def burst_visitors(plays: DataFrame, span: timedelta = timedelta(minutes=10), mi
         F.struct(expiry.alias("at"), F.lit(-1).alias("step")),
     )
     changes = (
-        dated(not_null(plays, "visitor_id"))
-        .select("visitor_id", F.inline(steps))
+        plays.select("visitor_id", F.inline(steps))
         .groupBy("visitor_id", "at")
         .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("plays"))
         .withColumn("slot", time_slot(F.col("at"), _ORDERING_SLOT))
@@ -124,7 +139,4 @@ def burst_visitors(plays: DataFrame, span: timedelta = timedelta(minutes=10), mi
     in_slot = F.sum("change").over(Window.partitionBy("visitor_id", "slot").orderBy("at"))
     slots = changes.withColumn("level", in_slot).groupBy("visitor_id", "slot").agg(*peak_and_totals)
     carried = F.sum("change").over(Window.partitionBy("visitor_id").orderBy("slot")) - F.col("change")
-    peaks = slots.withColumn("level", F.col("level") + carried).groupBy("visitor_id").agg(*peak_and_totals)
-    return peaks.where(F.col("level") >= min_plays).select(
-        "visitor_id", F.col("level").alias("peak_plays"), F.col("at").alias("peak_at"), "plays"
-    )
+    return slots.withColumn("level", F.col("level") + carried).groupBy("visitor_id").agg(*peak_and_totals)

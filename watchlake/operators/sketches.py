@@ -74,6 +74,9 @@ def heavy_addresses(landed: DataFrame, share: float = 0.002) -> DataFrame:
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(ip, {counters})").alias("sketch"), F.count("*").alias("rows"))
     )
-    merged = partial.agg(F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("rows").alias("total_rows"))
+    # Grouping by a constant, because Spark's combine fails on a partition without rows.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"), F.sum("rows").alias("total_rows")
+    )
     top = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {reported})")), "total_rows")
     return top.toDF("ip", "approx_rows", "total_rows").where(F.col("approx_rows") >= 0.75 * share * F.col("total_rows"))

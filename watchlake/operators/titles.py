@@ -54,7 +54,8 @@ def title_history(landed: DataFrame) -> DataFrame:
     )
     daily = keep_greatest(titled, ["media_id", "load_date"], ["extracted_at", "title"])
     by_day = Window.partitionBy("media_id").orderBy("load_date")
-    changes = daily.withColumn("unchanged", F.col("title").eqNullSafe(F.lag("title").over(by_day))).where("NOT unchanged")
+    is_change = ~F.col("title").eqNullSafe(F.lag("title").over(by_day))
+    changes = daily.withColumn("is_change", is_change).where("is_change")
     return changes.select(
         "media_id",
         F.row_number().over(by_day).alias("version_no"),

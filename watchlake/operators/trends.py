@@ -57,7 +57,8 @@ def cohort_retention(plays: DataFrame) -> DataFrame:
 def weekly_video_growth(plays: DataFrame) -> DataFrame:
     """Each video's plays per week beside those of the week before, through the last week with any play."""
     week = week_start(utc_day(F.col("date"))).alias("week")
-    weekly = materialize(dated(not_null(plays, "media_id")).groupBy("media_id", week).agg(total_plays()), "weekly-plays")
+    by_week = dated(not_null(plays, "media_id")).groupBy("media_id", week)
+    weekly = materialize(by_week.agg(total_plays()), "weekly-plays")
     last_week = F.lit(weekly.agg(F.max("week")).first()[0]).cast("date")
 
     next_played = F.lead("week").over(Window.partitionBy("media_id").orderBy("week"))
@@ -68,7 +69,8 @@ def weekly_video_growth(plays: DataFrame) -> DataFrame:
         zero_if_null(F.when(F.col("offset") == 0, F.col("plays"))).alias("plays"),
     )
     previous = F.lag("plays").over(Window.partitionBy("media_id").orderBy("week_start"))
-    return filled.withColumn("previous_plays", previous).withColumn("growth", F.try_divide("plays", "previous_plays") - 1)
+    growth = F.try_divide("plays", "previous_plays") - 1
+    return filled.withColumn("previous_plays", previous).withColumn("growth", growth)
 
 
 def retention_curve(plays: DataFrame, step: int = 5) -> DataFrame:

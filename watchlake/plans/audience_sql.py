@@ -39,7 +39,8 @@ WITH used AS (
     SELECT media_id, {_WEEK} AS week_start, play_count, max({_WEEK}) OVER () AS last_week
     FROM {TIMED_PLAYS} WHERE date IS NOT NULL AND media_id IS NOT NULL
 ), weeks AS (
-    SELECT media_id, CAST(unnest(generate_series(min(week_start), max(last_week), INTERVAL 7 DAY)) AS DATE) AS week_start
+    SELECT media_id,
+           CAST(unnest(generate_series(min(week_start), max(last_week), INTERVAL 7 DAY)) AS DATE) AS week_start
     FROM used GROUP BY media_id
 )
 SELECT *, lag(plays) OVER (PARTITION BY media_id ORDER BY week_start) AS previous_plays,
@@ -77,7 +78,8 @@ WITH views AS (
     SELECT media_id, visitor_id, count(*) OVER (PARTITION BY media_id) AS audience
     FROM stored_plays WHERE media_id IS NOT NULL AND visitor_id IS NOT NULL GROUP BY media_id, visitor_id
 )
-SELECT a.media_id, CAST(row_number() OVER (PARTITION BY a.media_id ORDER BY count(*) DESC, b.media_id) AS INTEGER) AS place,
+SELECT a.media_id,
+       CAST(row_number() OVER (PARTITION BY a.media_id ORDER BY count(*) DESC, b.media_id) AS INTEGER) AS place,
        b.media_id AS related_media, count(*) AS shared_visitors,
        count(*) / (a.audience + b.audience - count(*)) AS overlap
 FROM views a JOIN views b ON a.visitor_id = b.visitor_id AND a.media_id <> b.media_id

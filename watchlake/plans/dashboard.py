@@ -87,7 +87,8 @@ def top_countries(spark: SparkSession, data_dir: str, selection: Selection = EVE
 
 def top_videos_per_country(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
     """The ten most played titles in each visitor country."""
-    return metrics.top_videos_per_country(stored_star(spark, data_dir).where(selection).plays(media=True, visitors=True))
+    star = stored_star(spark, data_dir).where(selection)
+    return metrics.top_videos_per_country(star.plays(media=True, visitors=True))
 
 
 def plays_per_visitor(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:

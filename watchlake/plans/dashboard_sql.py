@@ -29,7 +29,8 @@ WHERE CAST(date AS DATE) BETWEEN DATE '2024-02-01' AND DATE '2024-02-29' AND tit
 
 CSV_EXPORT = f"""
 SELECT nullif(media_id, '') AS media_id, nullif(visitor_id, '') AS visitor_id, date,
-       play_count, play_rate, total_watch_time, nullif(watched_percent, 'NaN'::DOUBLE) AS watched_percent,
+       play_count, play_rate, total_watch_time,
+       CASE WHEN NOT isnan(watched_percent) THEN watched_percent END AS watched_percent,
        nullif(title, '') AS title, nullif(channel, '') AS channel, nullif(created_at, '') AS created_at,
        nullif(ip_address, '') AS ip_address, nullif(country, '') AS country
 FROM {ENRICHED} WHERE CAST(date AS DATE) BETWEEN DATE '2024-02-01' AND DATE '2024-03-31'

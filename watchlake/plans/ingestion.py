@@ -52,8 +52,8 @@ def paged_events_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def paging_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far paging got for each tracked video, and why it stopped."""
-    walk = paging.walk_pages(dataset_table(spark, data_dir, "tracked_media"), dataset_table(spark, data_dir, "api_pages"))
-    return paging.walk_summary(walk)
+    tracked = dataset_table(spark, data_dir, "tracked_media")
+    return paging.walk_summary(paging.walk_pages(tracked, dataset_table(spark, data_dir, "api_pages")))
 
 
 def rejected_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,8 @@ def rejected_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def media_metadata_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tracked video's title according to its latest metadata reply."""
-    return titles.tracked_titles(dataset_table(spark, data_dir, "tracked_media"), dataset_table(spark, data_dir, "media_replies"))
+    tracked = dataset_table(spark, data_dir, "tracked_media")
+    return titles.tracked_titles(tracked, dataset_table(spark, data_dir, "media_replies"))
 
 
 def attach_media_title(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +78,9 @@ def incremental_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered events that are newer than their video's saved mark."""
     saved = dataset_table(spark, data_dir, "ingest_marks")
     fresh = marks.after_marks(landing_events(spark, data_dir), saved, "target_media_id")
-    return fresh.select("target_media_id", "visitor_key", "received_at", "created_at", "extracted_at", "event_time", "mark")
+    return fresh.select(
+        "target_media_id", "visitor_key", "received_at", "created_at", "extracted_at", "event_time", "mark"
+    )
 
 
 def landing_json_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,8 @@ def load_date_backfill(
     history = bronze.table_as_bronze(landing_events(spark, data_dir), POLL_RUN_TIME)
     write_table(clustered(history, "load_date"), lake.bronze, "load_date")
     medallion.backfill_bronze(spark, lake, first, last, FILES_RUN_TIME)
-    return bronze.load_summary(read_or_empty(spark, lake.bronze, "target_media_id string, visitor_key string, load_date date"))
+    summarised = "target_media_id string, visitor_key string, load_date date"
+    return bronze.load_summary(read_or_empty(spark, lake.bronze, summarised))
 
 
 def silver_upsert(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:

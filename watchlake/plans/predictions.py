@@ -41,7 +41,8 @@ def return_propensity(spark: SparkSession, data_dir: str, cut: date = CUT) -> Da
 def watch_depth_model(spark: SparkSession, data_dir: str, cut: date = CUT) -> DataFrame:
     """The plays from `cut` on, with the watch depth predicted from earlier ones."""
     scored = watch_depth.predict_watch_depth(stored_plays(spark, data_dir), cut)
-    return publish_model(scored, watch_depth.watch_depth_report, new_lake(spark), "watch_depth").drop("baseline_percent")
+    stored = publish_model(scored, watch_depth.watch_depth_report, new_lake(spark), "watch_depth")
+    return stored.drop("baseline_percent")
 
 
 def video_recommendations(spark: SparkSession, data_dir: str, cut: date = CUT) -> DataFrame:

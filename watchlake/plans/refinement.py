@@ -81,7 +81,8 @@ def dim_visitor_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_engagement_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the engagement fact from the landed events."""
     copies = silver.conform(landing_events(spark, data_dir)).select(*EVENT_KEY, "extracted_at", "watched_percent")
-    return medallion.write_gold_table(gold.engagement_fact(silver.latest_copies(copies)), new_lake(spark), FACT_ENGAGEMENT)
+    fact = gold.engagement_fact(silver.latest_copies(copies))
+    return medallion.write_gold_table(fact, new_lake(spark), FACT_ENGAGEMENT)
 
 
 def mask_ip(spark: SparkSession, data_dir: str) -> DataFrame:

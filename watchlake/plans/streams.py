@@ -15,7 +15,7 @@ from watchlake.plans.dataset import BATCHES, landed_loads, new_lake
 from watchlake.schemas import LANDED_FIELDS
 from watchlake.scratch import new_folder
 from watchlake.sources.archive import restore_files
-from watchlake.sources.tables import dataset_table, read_batches
+from watchlake.sources.tables import dataset_table, read_or_empty
 from watchlake.streaming import audience, intake
 from watchlake.streaming.replay import replay
 
@@ -27,7 +27,7 @@ def bronze_append_lineage(spark: SparkSession, data_dir: str, batches: int = BAT
     for arrivals in split_by_range(files, "arrival", batches):
         restore_files(arrivals, lake.landing)
         intake.start_bronze_append(spark, lake).awaitTermination()
-    events = read_batches(spark, lake.bronze).select("source_file", "load_date", *LANDED_FIELDS)
+    events = read_or_empty(spark, lake.bronze, intake.BRONZE).drop("other_fields", "bronze_ingested_at")
     return events.withColumn("percent_viewed", finite_number(F.col("percent_viewed")))
 
 
@@ -36,12 +36,13 @@ def stream_api_events(spark: SparkSession, data_dir: str, batches: int = BATCHES
     lake, lookups = new_lake(spark), dataset_table(spark, data_dir, "media_replies")
     deliveries = split_by_range(dataset_table(spark, data_dir, "api_pages"), "request_id", batches)
     replay(deliveries, new_folder(spark, "inbox"), lambda replies: intake.start_api_events(replies, lookups, lake))
-    return read_batches(spark, lake.streamed_events)
+    return read_or_empty(spark, lake.streamed_events, intake.STREAMED_EVENTS)
 
 
 def stream_silver_dedup(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Deduplicate the stream of landed events into silver."""
-    return read_batches(spark, _replay_loads(spark, data_dir, batches, intake.start_silver_dedup).silver)
+    lake = _replay_loads(spark, data_dir, batches, intake.start_silver_dedup)
+    return read_or_empty(spark, lake.silver, intake.SILVER)
 
 
 def stream_daily_trend(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
@@ -52,7 +53,9 @@ def stream_daily_trend(spark: SparkSession, data_dir: str, batches: int = BATCHE
 def stream_video_performance(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Keep plays and watch depth per title current, correcting for revised events."""
     media = dataset_table(spark, data_dir, "stored_media")
-    lake = _replay_loads(spark, data_dir, batches, lambda landed, lake: audience.start_video_performance(landed, media, lake))
+    lake = _replay_loads(
+        spark, data_dir, batches, lambda landed, lake: audience.start_video_performance(landed, media, lake)
+    )
     return audience.VIDEO_PERFORMANCE.read(spark, lake)
 
 
@@ -63,10 +66,13 @@ def stream_visitor_loyalty(spark: SparkSession, data_dir: str, batches: int = BA
 
 def stream_viewing_sessions(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Build viewing sessions, extending and joining them as late events arrive."""
-    return audience.VIEWING_SESSIONS.read(spark, _replay_loads(spark, data_dir, batches, audience.start_viewing_sessions))
+    lake = _replay_loads(spark, data_dir, batches, audience.start_viewing_sessions)
+    return audience.VIEWING_SESSIONS.read(spark, lake)
 
 
-def _replay_loads(spark: SparkSession, data_dir: str, batches: int, start: Callable[[DataFrame, Lake], StreamingQuery]) -> Lake:
+def _replay_loads(
+    spark: SparkSession, data_dir: str, batches: int, start: Callable[[DataFrame, Lake], StreamingQuery]
+) -> Lake:
     lake = new_lake(spark)
     deliveries = (load.select(*LANDED_FIELDS) for load in landed_loads(spark, data_dir, batches))
     replay(deliveries, new_folder(spark, "inbox"), lambda landed: start(landed, lake))

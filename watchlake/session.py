@@ -40,3 +40,13 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for name in unset:
             spark.conf.unset(name)
+
+
+def session_with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session that also has those `settings` the user has not set, for work that outlives a block."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**settings, **spark.conf.getAll}.items():
+        if inherited.get(name) != value:
+            session.conf.set(name, value)
+    return session

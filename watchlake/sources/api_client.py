@@ -14,6 +14,8 @@ import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
+from typing import Any
 
 # The status recorded for a try that got no HTTP reply, such as a timeout.
 NO_REPLY = 0
@@ -27,8 +29,21 @@ class Reply:
     body: str | None = None
     retry_after: float | None = None
 
+    @cached_property
+    def document(self) -> Any:
+        """The decoded body of a successful JSON reply, else None."""
+        if self.status != 200 or "application/json" not in (self.content_type or ""):
+            return None
+        try:
+            return json.loads(self.body or "")
+        except ValueError:
+            return None
+
     @property
     def worth_retrying(self) -> bool:
+        """Whether the fault may pass: no reply, throttling, a server error, or a 200 that holds no JSON."""
+        if self.status == 200:
+            return self.document is None
         return self.status in (NO_REPLY, 408, 429) or self.status >= 500
 
 
@@ -43,8 +58,12 @@ def http_get(url: str, headers: Mapping[str, str], timeout: float) -> Reply:
         response = error_response
     with response:
         pause = response.headers.get("Retry-After", "")
-        body = response.read().decode("utf-8", errors="replace")
-        return Reply(response.status, response.headers.get("Content-Type"), body, float(pause) if pause.isdecimal() else None)
+        return Reply(
+            status=response.status,
+            content_type=response.headers.get("Content-Type"),
+            body=response.read().decode("utf-8", errors="replace"),
+            retry_after=float(pause) if pause.isdecimal() else None,
+        )
 
 
 @dataclass(frozen=True)
@@ -72,13 +91,13 @@ class ApiClient:
             query = urllib.parse.urlencode({"media_id": media_id, "page": page, "per_page": page_size})
             is_full = False
             for reply in self._tries(self.events_url + separator + query):
-                is_full = _event_count(reply) >= page_size
+                is_full = isinstance(reply.document, list) and len(reply.document) >= page_size
                 yield page, reply, is_full
             if not is_full:
                 return
 
     def _tries(self, url: str) -> Iterator[Reply]:
-        headers = {"Authorization": f"Bearer {self.token}", "Accept": "application/json", self.version_header: self.version}
+        headers = {"Authorization": f"Bearer {self.token}", self.version_header: self.version}
         for attempt in range(1, self.max_tries + 1):
             try:
                 reply = self.transport(url, headers, self.timeout)
@@ -90,13 +109,3 @@ class ApiClient:
             # Jitter keeps throttled executors from all coming back at once.
             pause = reply.retry_after or self.backoff * 2 ** (attempt - 1) * random.uniform(1, 1.5)
             time.sleep(min(pause, MAX_PAUSE_SECONDS))
-
-
-def _event_count(reply: Reply) -> int:
-    if reply.status != 200 or "application/json" not in (reply.content_type or ""):
-        return 0
-    try:
-        events = json.loads(reply.body or "")
-    except ValueError:
-        return 0
-    return len(events) if isinstance(events, list) else 0

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import posixpath
+
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +20,6 @@ def restore_files(archive: DataFrame, zone: str) -> None:
     """
 
     def write_files(batches):
-        import os
-        import posixpath
-
-        from pyarrow import fs
-
         if "://" in zone:
             storage, root = fs.FileSystem.from_uri(zone)
         else:

@@ -13,11 +13,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchlake.schemas import LANDING_EVENTS
+from watchlake.session import session_with_defaults
 from watchlake.sources.files import StoragePath
 from watchlake.sources.tables import empty_table
 
 DOCUMENTS = "file_path string, content string"
 
+# Whole files come from the binary source, which opens small files five times faster than the text source.
+_BINARY_FILES = "path string not null, modificationTime timestamp not null, length bigint not null, content binary"
+
+
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for reading very many small files.
+
+    By default Spark lists each new file of a stream in a task of its own and reads only 32 files
+    per task, which leaves as many tiny files in the next tier.
+    """
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "256k",
+    }
+
 
 def append_events(events: DataFrame, zone: str) -> None:
     """Land event rows, with all their columns, in the folders of their `load_date`.
@@ -51,8 +67,8 @@ def read_documents(spark: SparkSession, zone: str, load_dates: Iterable[date] |
     paths = [str(folder) for folder in folders if folder.exists()]
     if not paths:
         return empty_table(spark, DOCUMENTS)
-    pages = spark.read.text(paths, wholetext=True, recursiveFileLookup=True)
-    lines = spark.read.text(paths, recursiveFileLookup=True)
+    pages = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    lines = spark.read.text(paths, recursiveFileLookup=True, pathGlobFilter="part-*")
     return _documents(pages, lines, root)
 
 
@@ -61,8 +77,9 @@ def stream_documents(spark: SparkSession, zone: str) -> DataFrame:
     root = StoragePath(spark, zone)
     if not root.exists():
         root.make_folder()
-    pages = spark.readStream.text(zone, wholetext=True, recursiveFileLookup=True)
-    lines = spark.readStream.text(zone, recursiveFileLookup=True, pathGlobFilter="part-*")
+    session = session_with_defaults(spark, small_file_settings(spark))
+    pages = session.readStream.load(zone, "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
+    lines = session.readStream.text(zone, recursiveFileLookup=True, pathGlobFilter="part-*")
     return _documents(pages, lines, root)
 
 
@@ -71,15 +88,16 @@ def _holds_lines() -> Column:
 
 
 def _documents(pages: DataFrame, lines: DataFrame, root: StoragePath) -> DataFrame:
-    file_path = _path_within(root).alias("file_path")
-    whole = pages.where(~_holds_lines()).select(file_path, F.col("value").alias("content"))
-    single = lines.where(_holds_lines()).select(file_path, F.concat(F.lit("["), "value", F.lit("]")).alias("content"))
-    return whole.unionByName(single)
+    file_path = _path_within(root)
+    whole = pages.where(~_holds_lines()).select(file_path, F.col("content").cast("string"))
+    single = lines.where(_holds_lines()).select(file_path, F.concat(F.lit("["), "value", F.lit("]")))
+    return whole.union(single).toDF("file_path", "content")
 
 
 def _path_within(root: StoragePath) -> Column:
     """The scanned file's path below `root`, undoing the URI's escapes and those of restored names."""
-    path = F.regexp_replace("_metadata.file_path", rf"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{root.depth()}}}/", "")
+    uri = F.col("_metadata.file_path")
+    escaped = path = F.regexp_extract(uri, rf"^[^:]++:(?://[^/]*+)?(?:/[^/]++){{{root.depth()}}}/(.*)", 1)
     for _ in range(2):
         path = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
-    return path
+    return F.when(uri.contains("%"), path).otherwise(escaped)

@@ -68,15 +68,17 @@ class MergeTarget:
         Partitions listed in `vacating` are emptied if `rows` has nothing for them. All others
         without rows stay as they are.
         """
-        change_id = change_id or uuid.uuid4().hex
-        attempt = self._staged / f"{change_id}.{uuid.uuid4().hex}"
+        name = change_id or uuid.uuid4().hex
+        attempt = self._staged / f"{name}.{uuid.uuid4().hex}"
         staged = write_table(clustered(rows.select(*self.schema.names), self.partition_by), str(attempt / "rows"))
         if vacating:
             for value in set(vacating) - set(self.partitions_of(staged)):
                 (attempt / "vacated" / f"{self.partition_by}={value}").touch()
         (attempt / "ready").touch()
-        self._publish(attempt, change_id)
+        self._publish(attempt, name)
         attempt.remove()
+        if change_id is None:
+            (self._applied / name).remove()
 
     def _publish(self, attempt: StoragePath, change_id: str) -> None:
         staged = self.spark.read.schema(self.schema).parquet(str(attempt / "rows"))

@@ -6,13 +6,14 @@ later work reads that record. The same code therefore ingests a live poll and a
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from watchlake.schemas import PAGE_SIZE
 from watchlake.scratch import materialize_measured
@@ -27,9 +28,12 @@ PAGES_PER_RANGE = 32
 # Each wave reaches this many times as far as all waves before it.
 WAVE_GROWTH = 4
 
-_TRIES = "media_id string, page int, status int, content_type string, body string, fetched_at timestamp, is_full boolean"
+_TRIES = (
+    "media_id string, page int, status int, content_type string, body string, fetched_at timestamp, is_full boolean"
+)
 # Within a wave, ids grow in the order of the tries; the bits above these number the wave.
 _WAVE_ID_BITS = 56
+_REPLIES_PER_BATCH = 256
 
 
 @dataclass(frozen=True)
@@ -94,30 +98,21 @@ def poll_summary(poll: Poll) -> DataFrame:
 
 
 def _fetch(ranges: DataFrame, client: ApiClient, pages_per_range: int) -> DataFrame:
-    """Every try for each (`media_id`, `first_page`). A video's first range also asks for its metadata, as page null."""
-    schema = StructType.fromDDL(_TRIES)
-    arrow_schema = to_arrow_schema(schema)
+    """Every try for each (`media_id`, `first_page`). A video's first range also gets its metadata, as page null."""
 
-    def fetch(batches):
-        import itertools
-        from datetime import datetime, timezone
-
-        import pyarrow
+    def record(media_id, page, reply, is_full):
+        return media_id, page, reply.status, reply.content_type, reply.body, datetime.now(timezone.utc), is_full
 
-        def record(media_id, page, reply, is_full):
-            values = (media_id, page, reply.status, reply.content_type, reply.body, datetime.now(timezone.utc), is_full)
-            return dict(zip(arrow_schema.names, values))
+    def tries(media_id, first_page):
+        if first_page == 1:
+            for reply in client.media_tries(media_id):
+                yield record(media_id, None, reply, False)
+        for page_try in client.page_tries(media_id, range(first_page, first_page + pages_per_range), PAGE_SIZE):
+            yield record(media_id, *page_try)
 
-        def tries():
-            for batch in batches:
-                for media_id, first in zip(batch["media_id"].to_pylist(), batch["first_page"].to_pylist()):
-                    for reply in client.media_tries(media_id) if first == 1 else ():
-                        yield record(media_id, None, reply, False)
-                    for page_try in client.page_tries(media_id, range(first, first + pages_per_range), PAGE_SIZE):
-                        yield record(media_id, *page_try)
-
-        records = tries()
-        while chunk := list(itertools.islice(records, 256)):
-            yield pyarrow.RecordBatch.from_pylist(chunk, arrow_schema)
+    def fetch(batches):
+        records = (row for batch in batches for wanted in batch.itertuples(index=False) for row in tries(*wanted))
+        while chunk := list(itertools.islice(records, _REPLIES_PER_BATCH)):
+            yield pd.DataFrame(chunk, dtype=object)
 
-    return ranges.mapInArrow(fetch, schema)
+    return ranges.mapInPandas(fetch, _TRIES)

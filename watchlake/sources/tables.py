@@ -70,8 +70,3 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Add a stream's batch to a table in a folder of its own, so that a replay replaces it."""
     rows.write.parquet(f"{path}/batch_id={batch_id}", mode="overwrite")
-
-
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All rows that `write_batch` has added to a table."""
-    return spark.read.parquet(path).drop("batch_id")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from watchlake.functions.times import shifted, utc_day
+from watchlake.functions.values import zero_if_null
 from watchlake.lake import Lake
 from watchlake.operators import sessions, silver
 from watchlake.operators.frames import dated, keep_greatest, lookup, not_null, with_instant
@@ -65,7 +66,8 @@ VIDEO_PERFORMANCE = LiveTable(
 )
 VISITOR_LOYALTY = LiveTable(
     "visitor_loyalty",
-    "visitor_id string, plays bigint, is_returning boolean, first_seen timestamp, returned_at timestamp, last_seen timestamp",
+    "visitor_id string, plays bigint, is_returning boolean, "
+    "first_seen timestamp, returned_at timestamp, last_seen timestamp",
     "bucket int",
     "bucket",
 )
@@ -129,12 +131,8 @@ def start_visitor_loyalty(landed: DataFrame, lake: Lake, trigger: Trigger = None
     """Keep `VISITOR_LOYALTY` current: each visitor's plays and their first, second and last event time."""
 
     def fold(table: MergeTarget, new: DataFrame, batch_id: int) -> None:
-        seen_at = F.col("captured_timestamp")
-        arrivals = with_instant(new, "captured_timestamp").select(
-            "visitor_id", F.lit(1).alias("plays"), seen_at.alias("first_seen"), seen_at.alias("last_seen")
-        )
         stored = table.read(table.partitions_of(with_bucket(new, "visitor_id")))
-        merged = _merge_loyalty(stored.unionByName(arrivals, allowMissingColumns=True))
+        merged = _merge_loyalty(stored, with_instant(new, "captured_timestamp", "seen_at"))
         table.rewrite(with_bucket(merged, "visitor_id"), str(batch_id))
 
     return VISITOR_LOYALTY.maintain(_new_visitor_events(landed), fold, lake, trigger)
@@ -174,7 +172,8 @@ def _plays_and_visits(events: DataFrame) -> DataFrame:
     One deduplication then finds both the new plays and the new visitors of a day or title.
     """
     is_play = F.col("is_play")
-    both = events.withColumn("is_play", F.explode(F.lit([True, False]))).where(is_play | F.col("visitor_id").isNotNull())
+    both = events.withColumn("is_play", F.explode(F.lit([True, False])))
+    both = both.where(is_play | F.col("visitor_id").isNotNull())
     return both.withColumns({name: F.when(is_play, F.col(name)) for name in ("media_id", "captured_timestamp")})
 
 
@@ -199,10 +198,20 @@ def _add_to_stored(table: MergeTarget, gains: DataFrame, key: str, losses: DataF
     return rows.groupBy(key, table.partition_by).agg(*(F.sum(name).alias(name) for name in measures))
 
 
-def _merge_loyalty(parts: DataFrame) -> DataFrame:
-    """Combine partial histories of visitors. Their two earliest times are among each part's two earliest."""
-    totals = parts.groupBy("visitor_id").agg(F.sum("plays").alias("plays"), F.max("last_seen").alias("last_seen"))
-    times = not_null(parts.select("visitor_id", F.explode(F.array("first_seen", "returned_at")).alias("at")), "at")
-    earliest = top_per_group(times, "visitor_id", ["at"], 2).groupBy("visitor_id")
-    firsts = earliest.agg(F.min("at").alias("first_seen"), F.max(F.when(F.col("place") == 2, F.col("at"))).alias("returned_at"))
-    return totals.join(firsts, "visitor_id", "left").withColumn("is_returning", F.col("plays") > 1)
+def _merge_loyalty(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """Stored visitors after new events. The two earliest times are among the two earliest of either side."""
+    totals = events.groupBy("visitor_id").agg(F.count("*").alias("new_plays"), F.max("seen_at").alias("latest"))
+    two_earliest = top_per_group(not_null(events, "seen_at"), "visitor_id", ["seen_at"], 2)
+    starts = two_earliest.groupBy("visitor_id").agg(F.collect_list("seen_at").alias("earliest"))
+    both = stored.join(totals.join(starts, "visitor_id", "left"), "visitor_id", "full")
+
+    plays = zero_if_null("plays") + zero_if_null("new_plays")
+    times = F.array_sort(F.concat(F.array("first_seen", "returned_at"), F.coalesce("earliest", F.array())))
+    return both.select(
+        "visitor_id",
+        plays.alias("plays"),
+        (plays > 1).alias("is_returning"),
+        times[0].alias("first_seen"),
+        times[1].alias("returned_at"),
+        F.greatest("last_seen", "latest").alias("last_seen"),
+    )

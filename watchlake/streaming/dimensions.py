@@ -11,7 +11,9 @@ SALTS = 64
 _BYTES_PER_VALUE = 24
 
 
-def join_dimension(stream: DataFrame, dimension: DataFrame, key: str, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+def join_dimension(
+    stream: DataFrame, dimension: DataFrame, key: str, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """Inner-join a stream to a dimension of text columns.
 
     The dimension is measured and broadcast if it is at most `broadcast_bytes`. Otherwise each of its
@@ -21,5 +23,5 @@ def join_dimension(stream: DataFrame, dimension: DataFrame, key: str, broadcast_
     if (dimension.agg(F.sum(row_bytes)).first()[0] or 0) <= broadcast_bytes:
         return stream.join(F.broadcast(dimension), key)
     salted = stream.withColumn("salt", F.pmod(F.hash(*stream.columns), F.lit(SALTS)))
-    repeated = dimension.withColumn("salt", F.explode(F.lit(list(range(SALTS)))))
+    repeated = dimension.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(repeated.hint("merge"), [key, "salt"]).drop("salt")

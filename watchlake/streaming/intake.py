@@ -18,8 +18,24 @@ from watchlake.sources.tables import write_batch
 from watchlake.streaming.deliveries import first_deliveries
 from watchlake.streaming.runner import Trigger, start_stream
 
+# The schemas of the three tables, for readers that may come before the first batch.
+STREAMED_EVENTS = (
+    "request_id bigint, event_no int, target_media_id string, media_name string, visitor_key string, ip string, "
+    "country string, received_at string, created_at string, percent_viewed double, extracted_at timestamp"
+)
+BRONZE = (
+    f"source_file string, load_date date, {', '.join(f'{name} string' for name in LANDED_FIELDS)}, "
+    "other_fields map<string, string>, bronze_ingested_at timestamp"
+)
+SILVER = (
+    "media_id string, visitor_id string, captured_timestamp string, surrogate_key string, title string, "
+    "ip_address string, country string, watched_percent double"
+)
 
-def start_api_events(replies: DataFrame, media_replies: DataFrame, lake: Lake, trigger: Trigger = None) -> StreamingQuery:
+
+def start_api_events(
+    replies: DataFrame, media_replies: DataFrame, lake: Lake, trigger: Trigger = None
+) -> StreamingQuery:
     """Append the stamped events of good replies to `lake.streamed_events`, and set bad replies aside."""
     names = titles.latest_titles(media_replies)
 
@@ -50,7 +66,6 @@ def start_bronze_append(spark: SparkSession, lake: Lake, trigger: Trigger = None
 def start_silver_dedup(landed: DataFrame, lake: Lake, trigger: Trigger = None) -> StreamingQuery:
     """Append each event to silver once, when its first copy arrives."""
     events = silver.with_surrogate_key(first_deliveries(silver.conform(landed).drop("extracted_at"), EVENT_KEY))
-    rows = events.select(*EVENT_KEY, "surrogate_key", "title", "ip_address", "country", "watched_percent")
     return start_stream(
-        rows, lambda batch, batch_id: write_batch(batch, lake.silver, batch_id), lake.stream_state("silver"), trigger
+        events, lambda batch, batch_id: write_batch(batch, lake.silver, batch_id), lake.stream_state("silver"), trigger
     )

@@ -14,9 +14,10 @@ from watchlake.sources.files import StoragePath
 
 Trigger = Mapping[str, Any] | None
 
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STREAM_SETTINGS = {
     # State lives on disk, and each batch uploads only its changes to the checkpoint.
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -40,8 +41,6 @@ def start_stream(
         finally:
             StoragePath(spark, folder).remove()
 
-    # Left alone, Spark would spend one task on listing each new file.
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
-    with default_settings(spark, _STREAM_SETTINGS | listing):
+    with default_settings(spark, _STREAM_SETTINGS):
         return writer.trigger(**(trigger or {"availableNow": True})).start()
