@@ -26,6 +26,7 @@ TIMES = [
     *("2024-03-10T10:45:00.000001Z", "2024-03-20T12:00:00Z", "2024-04-24T00:00:00Z", "2024-04-24T00:00:00.5Z"),
     *("2024-04-24T01:00:00+05:30", "2024-04-25T00:00:00Z"),
 ]
+URLS = [None, "", "no address", "https://Shop.example/a?b=c", "http://ann@shop.example:80", "https://blog.example"]
 BROKEN_DOCUMENTS = ["", " \n", "<html>", "[", '[{"ip": "x"},', "{}", '{"ip": "x"}', "[1]", "[] []", "[{}, []]", "null"]
 
 
@@ -58,6 +59,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
     def delivery() -> dict:
         extras = {"media_name": pick(TITLES), "ip": pick(ADDRESSES), "country": pick(COUNTRIES)}
         extras |= {"created_at": pick(TIMES), "extracted_at": text(at(days=draw.randrange(3)))}
+        extras |= {"embed_url": pick(URLS), "device": pick([None, {"platform": None}, {"platform": "tv"}])}
         return landed(pick(MEDIA), pick(VISITORS), pick(TIMES), pick(PERCENT_TEXTS), pick([1, 15, 16, 30]), **extras)
 
     statuses, content_types = [200] * 9 + [500], ["application/json"] * 12 + ["Application/JSON", None]

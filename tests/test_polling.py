@@ -44,6 +44,11 @@ def test_requests_carry_token_version_timeout_and_escaped_ids():
     assert "made-up-token" not in repr(client)
 
 
+def test_only_http_addresses_are_accepted():
+    with pytest.raises(ValueError, match="not an HTTP address"):
+        ApiClient("video.example/events", "https://video.example/{media_id}", token="made-up-token")
+
+
 def test_passing_faults_are_retried_with_growing_pauses(pauses):
     outcomes = [TimeoutError("slow"), Reply(429, retry_after=9), Reply(200, "text/html", "<p>"), Reply(200, JSON, "{}")]
 

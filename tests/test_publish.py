@@ -1,6 +1,7 @@
 """The catalog and CSV exports."""
 
 import csv
+import os
 from pathlib import Path
 
 import pytest
@@ -10,6 +11,7 @@ from hypothesis import strategies as st
 from tests.comparison import assert_rows
 from tests.samples import at, frame, play, star
 from watchlake.jobs import publish
+from watchlake.lake import Lake
 from watchlake.plans.dataset import new_database
 from watchlake.sources import catalog, csv_files
 
@@ -23,6 +25,12 @@ def test_registering_again_loses_nothing_and_shows_new_data(spark, lake):
     assert_rows(spark.sql(f"SELECT date FROM {database}.fact_media_engagement"), [(None,)])
 
 
+def test_a_lake_at_a_relative_path_with_odd_characters_can_be_registered(spark, tmp_path):
+    database = new_database()
+    publish.publish_gold(star(spark, [play("m1", "v1")]), Lake(os.path.relpath(tmp_path / "Ann's lake")), database)
+    assert publish.registered_star(spark, database).fact.count() == 1
+
+
 def test_a_managed_table_is_never_dropped(spark, lake):
     database = new_database()
     catalog.create_database(spark, database, lake.root)

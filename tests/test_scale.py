@@ -3,7 +3,9 @@
 import re
 from contextlib import contextmanager
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,6 +95,18 @@ def test_working_tables_lie_in_the_folder_that_the_session_names(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_block_removes_its_own_working_tables_only(spark):
+    def exists(table):
+        return Path(urlsplit(table.inputFiles()[0]).path).exists()
+
+    with scratch.working_tables():
+        outer = scratch.materialize(spark.range(1), "outer")
+        with scratch.working_tables():
+            inner = scratch.materialize(outer, "inner")
+        assert exists(outer) and not exists(inner)
+    assert not exists(outer)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_local_disk(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

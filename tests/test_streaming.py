@@ -1,5 +1,7 @@
 """Streams: late events, restarts and replayed batches."""
 
+import os
+import time
 from datetime import date
 
 import pytest
@@ -45,6 +47,14 @@ def test_bronze_takes_each_file_once(spark, lake, failing):
     assert_rows(spark.read.parquet(lake.quarantined_files).drop("batch_id"), [("b.json", "<html>")])
 
 
+def test_a_file_that_arrives_with_an_old_modification_time_is_loaded(spark, lake):
+    for name, modified in [("new.json", time.time()), ("old.json", 86_400)]:
+        write_files(lake.landing, {name: [event()]})
+        os.utime(f"{lake.landing}/{name}", (modified, modified))
+        intake.start_bronze_append(spark, lake).awaitTermination()
+    assert_rows(spark.read.parquet(lake.bronze).select("source_file"), [("new.json",), ("old.json",)])
+
+
 def test_replies_are_landed_or_set_aside_exactly_once(spark, lake, deliver, failing):
     def start(stream):
         return intake.start_api_events(stream, frame(spark, "media_replies", [(1, "m1", 200, '{"name": "A"}')]), lake)

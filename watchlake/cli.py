@@ -25,6 +25,7 @@ from watchlake.plans import (
     refinement,
     streams,
 )
+from watchlake.scratch import working_tables
 from watchlake.session import build_session
 from watchlake.sources import polling
 from watchlake.sources.api_client import ApiClient
@@ -39,7 +40,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("watchlake").setLevel(logging.INFO)
-    options.run(spark or build_session(f"watchlake {options.command}"), options)
+    with working_tables():
+        options.run(spark or build_session(f"watchlake {options.command}"), options)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

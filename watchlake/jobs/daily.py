@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 from watchlake.jobs import ingest, medallion, publish
 from watchlake.lake import Lake
 from watchlake.operators import metrics
+from watchlake.scratch import working_tables
 from watchlake.sources.polling import Poll
 
 logger = logging.getLogger(__name__)
 
 
+@working_tables()
 def run_day(
     poll: Poll, lake: Lake, database: str, run_time: datetime, use_marks: bool = False, mask_addresses: bool = False
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from watchlake.functions.json_text import with_members
 from watchlake.functions.times import as_utc, instant_literal, iso_text
 from watchlake.lake import Lake
 from watchlake.operators import marks, paging, titles
-from watchlake.scratch import materialize
+from watchlake.scratch import materialize, working_tables
 from watchlake.sources import landing, state
 from watchlake.sources.polling import Poll
 from watchlake.sources.tables import append_rows
@@ -26,6 +26,7 @@ LOOKBACK = timedelta(hours=1)
 logger = logging.getLogger(__name__)
 
 
+@working_tables()
 def ingest_since_checkpoint(poll: Poll, lake: Lake, run_time: datetime) -> None:
     """Land the events after the lake's one checkpoint, then move the checkpoint to `run_time`.
 

@@ -17,11 +17,11 @@ from watchlake.lake import Lake
 from watchlake.operators import bronze, gold, silver
 from watchlake.operators.star import Star
 from watchlake.schemas import DIM_MEDIA, DIM_VISITOR, FACT_ENGAGEMENT, LANDED_FIELDS
-from watchlake.scratch import materialize, materialize_measured
+from watchlake.scratch import materialize, materialize_measured, working_tables
 from watchlake.session import default_settings
 from watchlake.sources import landing
 from watchlake.sources.files import StoragePath
-from watchlake.sources.tables import replace_partitions, write_table
+from watchlake.sources.tables import empty_table, replace_partitions, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -53,6 +53,7 @@ def validate_documents(documents: DataFrame, lake: Lake, run_time: datetime) ->
     return bronze.verdicts(judged)
 
 
+@working_tables()
 def backfill_bronze(spark: SparkSession, lake: Lake, first: date, last: date, run_time: datetime) -> None:
     """Reload the load days from `first` to `last` into a Parquet bronze table.
 
@@ -80,10 +81,13 @@ def refresh_gold(events: DataFrame, lake: Lake, mask_addresses: bool = False) ->
 
 
 def write_star(star: Star, lake: Lake) -> Star:
-    """Replace the three gold tables, dimensions first, and return them as read back."""
+    """Replace the three gold tables, dimensions first, and return them as read back.
+
+    Each file of the fact is in time order, so that a date range skips most of its pages.
+    """
     media = write_gold_table(star.media, lake, DIM_MEDIA)
     visitors = write_gold_table(star.visitors, lake, DIM_VISITOR)
-    return Star(write_gold_table(star.fact, lake, FACT_ENGAGEMENT), media, visitors)
+    return Star(write_gold_table(star.fact.sortWithinPartitions("date"), lake, FACT_ENGAGEMENT), media, visitors)
 
 
 def write_gold_table(rows: DataFrame, lake: Lake, name: str) -> DataFrame:
@@ -105,12 +109,13 @@ def _judge_landing(spark: SparkSession, lake: Lake, days: Iterable[date] | None
     return judged, measured["count"]
 
 
+@working_tables()
 def _load_bronze(spark: SparkSession, lake: Lake, run_time: datetime) -> tuple[DataFrame, bool]:
     judged, documents = _judge_landing(spark, lake)
     rows = _bronze_rows(judged, run_time)
     if not documents and _has_loads(spark, lake):
         logger.warning("no files in %s; the existing tables are left as they are", lake.landing)
-        return rows, False
+        return empty_table(spark, rows.schema), False
     return _store_bronze(judged, rows, lake), True
 
 

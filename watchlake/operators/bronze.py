@@ -23,14 +23,14 @@ MAX_FIELD_COLUMNS = 500
 _OWN_COLUMNS = ("source_file", "load_date", "other_fields", "bronze_ingested_at")
 
 
-def judge_documents(documents: DataFrame) -> DataFrame:
+def judge_documents(documents: DataFrame, wrapper: str = WRAPPER_FIELD) -> DataFrame:
     """Give each (`file_path`, `content`) its `load_date`, its `verdict` and, if `valid`, its `events`.
 
     The other verdicts are `blank` and `corrupt`; nothing is salvaged from a file cut short. Only
     corrupt documents keep their `content`.
     """
     content = F.col("content")
-    decoded = with_computed(documents, "events", wrapped_object_array(content, WRAPPER_FIELD, ANY_FIELDS))
+    decoded = with_computed(documents, "events", wrapped_object_array(content, wrapper, ANY_FIELDS))
     verdict = F.when(F.col("events").isNotNull(), "valid").when(content.rlike(r"\S"), "corrupt").otherwise("blank")
     return decoded.select(
         "file_path",

@@ -2,25 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from datetime import date
+from collections.abc import Mapping, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchlake.functions.times import parse_instant
+from watchlake.functions.times import parse_instant, shifted
 from watchlake.functions.values import finite_number, is_percent, zero_if_null
-from watchlake.operators.frames import calendar_of, lookup, not_null, with_instant
+from watchlake.operators.frames import calendar_of, dated, lookup, not_null, with_instant
 from watchlake.operators.paging import accepted, judge_replies
-from watchlake.operators.silver import SOURCE_FIELDS, with_event_day
+from watchlake.operators.silver import landed_event_key, with_event_day
 from watchlake.operators.star import Star
 from watchlake.schemas import EVENT_KEY, UNKNOWN_TITLE
 from watchlake.scratch import materialize
 
-
-def _event_key() -> list[Column]:
-    """The three landed texts that identify an event, under their silver names."""
-    return [F.col(SOURCE_FIELDS[name]).alias(name) for name in EVENT_KEY]
+LOOKBACK_HOURS = (0, 1, 6, 24, 72, 168, 720)
 
 
 def _percent() -> Column:
@@ -28,7 +25,7 @@ def _percent() -> Column:
 
 
 def _first_arrivals(landed: DataFrame) -> DataFrame:
-    return landed.groupBy(*_event_key()).agg(F.min("load_date").alias("load_date"))
+    return landed.groupBy(*landed_event_key()).agg(F.min("load_date").alias("load_date"))
 
 
 def load_quality(landed: DataFrame) -> DataFrame:
@@ -63,6 +60,35 @@ def late_arrivals(landed: DataFrame) -> DataFrame:
     )
 
 
+def lookback_coverage(landed: DataFrame, hours: Sequence[int] = LOOKBACK_HOURS) -> DataFrame:
+    """For each candidate lookback, how many dated events an ingestion with per-video marks would have missed.
+
+    When an event first arrived, its video's mark stood at the latest event time of earlier loads.
+    The event is missed unless it is later than that mark less the lookback.
+    """
+    arrivals = dated(_first_arrivals(landed), "captured_timestamp", "event_time")
+    earlier_loads = Window.partitionBy("media_id").orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
+    marks = (
+        landed.groupBy(F.col("target_media_id").alias("media_id"), "load_date")
+        .agg(F.max(parse_instant(F.col("received_at"))).alias("mark"))
+        .withColumn("mark", F.max("mark").over(earlier_loads))
+    )
+
+    def outcome(lookback: int) -> Column:
+        missed = F.count_if(F.col("event_time") <= shifted(F.col("mark"), -timedelta(hours=lookback)))
+        return F.struct(F.lit(lookback).alias("lookback_hours"), F.count("*").alias("events"), missed.alias("missed"))
+
+    outcomes = lookup(arrivals, marks, ["media_id", "load_date"]).agg(F.array(*map(outcome, hours)).alias("outcomes"))
+    return outcomes.select(F.inline("outcomes")).withColumn("share_caught", 1 - F.try_divide("missed", "events"))
+
+
+def double_counted_plays(plays: DataFrame) -> DataFrame:
+    """Known visitors' plays that the fact holds more than once, as their instant was spelled in several ways."""
+    same_play = dated(not_null(plays, "media_id", "visitor_id")).groupBy("media_id", "visitor_id", "date")
+    surplus = F.sum("play_count") - F.max("play_count")
+    return same_play.agg(F.count("*").alias("spellings"), surplus.alias("surplus_plays")).where(F.col("spellings") > 1)
+
+
 def redelivery_conflicts(landed: DataFrame) -> DataFrame:
     """Events whose copies disagree, with the number of different values per field; null is a value.
 
@@ -75,7 +101,7 @@ def redelivery_conflicts(landed: DataFrame) -> DataFrame:
         "addresses": F.col("ip"),
         "countries": F.col("country"),
     }
-    copies = landed.select(*_event_key(), *(value.alias(name) for name, value in fields.items()))
+    copies = landed.select(*landed_event_key(), *(value.alias(name) for name, value in fields.items()))
     repeated = copies.groupBy(*EVENT_KEY).count().where(F.col("count") > 1)
     values = ((F.count_distinct(name) + F.max(F.col(name).isNull().cast("int"))).alias(name) for name in fields)
     events = lookup(copies, repeated, EVENT_KEY, "left_semi").groupBy(*EVENT_KEY)
@@ -89,7 +115,7 @@ def changes_since(landed: DataFrame, last_load: date) -> DataFrame:
     """
     copy = F.struct("extracted_at", _percent().alias("percent"))
     states = (
-        landed.select(*_event_key(), copy.alias("copy"), "load_date")
+        landed.select(*landed_event_key(), copy.alias("copy"), "load_date")
         .groupBy(*EVENT_KEY)
         .agg(F.max(F.when(F.col("load_date") <= last_load, F.col("copy"))).alias("old"), F.max("copy").alias("new"))
     )
@@ -109,8 +135,8 @@ def reconcile_ingest(replies: DataFrame, landed: DataFrame) -> DataFrame:
     because an incremental run will never ask for it again.
     """
     served = accepted(judge_replies(replies)).select(F.col("media_id").alias("target_media_id"), F.inline("events"))
-    sightings = served.select(*_event_key(), F.lit(True).alias("served"))
-    sightings = sightings.union(landed.select(*_event_key(), F.lit(False)))
+    sightings = served.select(*landed_event_key(), F.lit(True).alias("served"))
+    sightings = sightings.union(landed.select(*landed_event_key(), F.lit(False)))
     events = sightings.groupBy(*EVENT_KEY).agg(
         F.bool_or("served").alias("served"), F.bool_and("served").alias("missing")
     )

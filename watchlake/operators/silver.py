@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.functions.times import instant_literal, iso_text, parse_instant, utc_day
@@ -35,6 +35,11 @@ DEFAULTS = {
 }
 
 
+def landed_event_key() -> list[Column]:
+    """The three landed texts that identify an event, under their silver names."""
+    return [F.col(SOURCE_FIELDS[name]).alias(name) for name in EVENT_KEY]
+
+
 def _defaults(run_time: datetime | None, overrides: Mapping[str, str] | None) -> dict[str, str]:
     return {**DEFAULTS, "captured_timestamp": iso_text(run_time or datetime.now(timezone.utc)), **(overrides or {})}
 

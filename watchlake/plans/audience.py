@@ -1,13 +1,18 @@
-"""How audiences behave: retention, sessions, journeys and households."""
+"""How audiences behave: channels, retention, sessions, journeys and households."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchlake.operators import centrality, identity, related, sessions, trends
+from watchlake.operators import centrality, channels, identity, related, sessions, trends
 from watchlake.plans.dataset import landing_events, stored_plays
 
 
+def channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On which sites and kinds of device videos are played, and how deeply."""
+    return channels.channel_performance(landing_events(spark, data_dir))
+
+
 def video_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each video's plays that reach each depth."""
     return trends.retention_curve(stored_plays(spark, data_dir))

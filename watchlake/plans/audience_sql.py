@@ -1,9 +1,22 @@
 """What the audience queries return, as plain DuckDB SQL with no regard for scale."""
 
-from watchlake.plans.sql_fragments import AVG_WATCHED, PLAYS, TIMED_PLAYS, VISITOR_PLAYS
+from watchlake.plans.sql_fragments import AVG_WATCHED, HEADLINE, PLAYS, TIMED_PLAYS, VISITOR_PLAYS, finite
 
 _WEEK = "CAST(date_trunc('week', date) AS DATE)"
 
+CHANNEL_PERFORMANCE = f"""
+SELECT site, platform, {HEADLINE}
+FROM (SELECT target_media_id AS media_id, visitor_key AS visitor_id, 1 AS play_count,
+             {finite('percent_viewed')} AS watched_percent, device.platform AS platform,
+             nullif(lower(regexp_extract(embed_url, '^[A-Za-z]+://([^/?#@]*@)?([^/?#:]*)', 2)), '') AS site
+      FROM landing_events
+      QUALIFY row_number() OVER (
+          PARTITION BY media_id, visitor_id, received_at
+          ORDER BY extracted_at DESC, watched_percent DESC NULLS LAST,
+                   site DESC NULLS LAST, platform DESC NULLS LAST) = 1)
+GROUP BY site, platform
+"""
+
 VIDEO_RETENTION_CURVE = """
 SELECT media_id, depth, count(*) FILTER (WHERE watched_percent >= depth) AS reached, reached / count(*) AS share
 FROM (SELECT *, CAST(unnest(generate_series(5, 100, 5)) AS INTEGER) AS depth FROM stored_plays)

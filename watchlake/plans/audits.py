@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlake.operators import bronze, quality
-from watchlake.plans.dataset import landing_events, stored_star
+from watchlake.plans.dataset import landing_events, stored_plays, stored_star
 from watchlake.sources.tables import dataset_table
 
 
@@ -37,6 +37,16 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.late_arrivals(landing_events(spark, data_dir))
 
 
+def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many late events each candidate lookback would catch, to choose one for the ingestion."""
+    return quality.lookback_coverage(landing_events(spark, data_dir))
+
+
+def double_counted_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plays that deduplication by exact text lets through twice."""
+    return quality.double_counted_plays(stored_plays(spark, data_dir))
+
+
 def silver_version_diff(spark: SparkSession, data_dir: str, last_load: date = date(2024, 4, 15)) -> DataFrame:
     """The events added or revised since silver stood at `last_load`."""
     return quality.changes_since(landing_events(spark, data_dir), last_load)

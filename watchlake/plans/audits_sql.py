@@ -7,6 +7,7 @@ from watchlake.plans.sql_fragments import (
     IS_LATEST_COPY,
     JUDGED_PAGES,
     TIMED_PLAYS,
+    VISITOR_PLAYS,
     event_fields,
     instant,
 )
@@ -83,6 +84,27 @@ FROM (SELECT day, load_date, CAST(load_date - day AS INTEGER) AS delay_days, cou
       FROM {_ARRIVALS} WHERE day IS NOT NULL GROUP BY day, load_date)
 """
 
+LOOKBACK_COVERAGE = f"""
+WITH loads AS (
+    SELECT media_id, load_date, max(event_time) AS latest FROM {COPIES} GROUP BY media_id, load_date
+), arrivals AS (
+    SELECT event_time,
+           (SELECT max(latest) FROM loads l WHERE l.media_id = e.media_id AND l.load_date < e.load_date) AS mark
+    FROM (SELECT media_id, event_time, min(load_date) AS load_date FROM {COPIES}
+          WHERE event_time IS NOT NULL GROUP BY media_id, visitor_id, captured_timestamp, event_time) e
+)
+SELECT *, 1 - missed / nullif(events, 0) AS share_caught
+FROM (SELECT lookback_hours, (SELECT count(*) FROM arrivals) AS events,
+             (SELECT count(*) FROM arrivals WHERE event_time <= mark - to_hours(lookback_hours)) AS missed
+      FROM (SELECT unnest([0, 1, 6, 24, 72, 168, 720]) AS lookback_hours))
+"""
+
+DOUBLE_COUNTED_PLAYS = f"""
+SELECT media_id, visitor_id, date, count(*) AS spellings,
+       CAST(sum(play_count) - max(play_count) AS BIGINT) AS surplus_plays
+FROM {VISITOR_PLAYS} WHERE media_id IS NOT NULL GROUP BY media_id, visitor_id, date HAVING spellings > 1
+"""
+
 SILVER_VERSION_DIFF = f"""
 SELECT n.media_id, n.visitor_id, n.captured_timestamp,
        CASE WHEN o.surrogate_key IS NULL THEN 'added' ELSE 'revised' END AS change_kind,

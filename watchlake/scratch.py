@@ -7,11 +7,18 @@ losing an executor costs a task retry and never the job.
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from watchlake.session import is_local
+from watchlake.sources.files import OwnPath, StoragePath
+
+_tables_of_block: ContextVar[list[OwnPath]] = ContextVar("working tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach; only a local session may go without one."""
@@ -19,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="watchlake-"))
     return context.getCheckpointDir()
@@ -27,18 +34,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return str(_new_path(spark, label))
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once and return them from storage.
+def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
+    """Compute `rows` once and return them from storage, in their own session or in `spark`.
 
-    This cuts lineage and fixes the rows for all later readers. Unlike an RDD checkpoint, the
-    written table allows column pruning and tells the planner its true size.
+    This cuts lineage and fixes the rows for all later steps. Unlike an RDD checkpoint, the written
+    table allows column pruning and tells the planner its true size.
     """
-    path = new_folder(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = spark or rows.sparkSession
+    path = _new_path(spark, label)
+    _tables_of_block.get([]).append(path)
+    rows.write.parquet(str(path))
+    return spark.read.schema(rows.schema).parquet(str(path))
 
 
 def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -46,3 +55,23 @@ def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tup
     observation = Observation()
     observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
     return materialize(observed, label), observation.get
+
+
+@contextmanager
+def working_tables() -> Iterator[None]:
+    """A block, or as a decorator a function, at whose end the tables it materialized are removed.
+
+    Outside such a block they stay, because a lazy result may still read them.
+    """
+    made: list[OwnPath] = []
+    outer = _tables_of_block.set(made)
+    try:
+        yield
+    finally:
+        _tables_of_block.reset(outer)
+        for path in made:
+            path.remove()
+
+
+def _new_path(spark: SparkSession, label: str) -> OwnPath:
+    return StoragePath(spark, shared_folder(spark)).new_child(label)

@@ -7,8 +7,9 @@ only make the jobs faster on large and skewed data.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -29,6 +30,12 @@ def build_session(app_name: str = "watchlake", settings: Mapping[str, str] | Non
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process on this machine."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those SQL settings that the user has not set."""
@@ -48,5 +55,7 @@ def session_with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> S
     inherited = session.conf.getAll
     for name, value in {**settings, **spark.conf.getAll}.items():
         if inherited.get(name) != value:
-            session.conf.set(name, value)
+            # Spark refuses settings that belong to the application rather than to a session.
+            with suppress(AnalysisException):
+                session.conf.set(name, value)
     return session

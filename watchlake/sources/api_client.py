@@ -80,6 +80,11 @@ class ApiClient:
     backoff: float = 1.0
     transport: Callable[[str, Mapping[str, str], float], Reply] = http_get
 
+    def __post_init__(self) -> None:
+        for url in (self.events_url, self.media_url):
+            if urllib.parse.urlsplit(url).scheme not in ("http", "https"):
+                raise ValueError(f"not an HTTP address: {url}")
+
     def media_tries(self, media_id: str) -> Iterator[Reply]:
         """Every try at a video's metadata."""
         return self._tries(self.media_url.format(media_id=urllib.parse.quote(media_id, safe="")))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import posixpath
+import uuid
 
 from pyarrow import fs
 from pyspark.sql import DataFrame
@@ -16,7 +17,8 @@ _NAME_ESCAPES = (("%", "%25"), (":", "%3A"), (r"(?<![^/])_", "%5F"), (r"(?<![^/]
 def restore_files(archive: DataFrame, zone: str) -> None:
     """Write each (`file_path`, `content`) row as a file below `zone`.
 
-    Executors write the files themselves. A retried task writes the same bytes to the same names.
+    Executors write the files themselves. A file gets its name only once it is complete, so no reader
+    sees half of one, and a retried task gives the same names the same bytes.
     """
 
     def write_files(batches):
@@ -29,8 +31,10 @@ def restore_files(archive: DataFrame, zone: str) -> None:
             for folder in {posixpath.dirname(path) for path in paths}:
                 storage.create_dir(folder)
             for path, content in zip(paths, batch["content"]):
-                with storage.open_output_stream(path, compression=None) as file:
+                hidden = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}"
+                with storage.open_output_stream(hidden) as file:
                     file.write(content.as_buffer())
+                storage.move(hidden, path)
             yield batch.select(["name"])
 
     name = F.col("file_path")

@@ -1,9 +1,14 @@
-"""Making stored tables queryable by name."""
+"""Making stored tables queryable by name.
+
+Paths are made absolute first, because the catalog would resolve relative ones against its warehouse.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from watchlake.sources.files import StoragePath
+
 
 def quoted(name: str) -> str:
     """A name as an SQL identifier, whatever characters it holds."""
@@ -21,6 +26,7 @@ def table_name(database: str, table: str) -> str:
 
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     """Create a database at `location` unless it exists."""
+    location = StoragePath(spark, location).qualified()
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {literal(location)}")
 
 
@@ -35,4 +41,4 @@ def register_table(spark: SparkSession, database: str, table: str, path: str, ta
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
         spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path=path, source=table_format)
+    spark.catalog.createTable(name, path=StoragePath(spark, path).qualified(), source=table_format)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from typing import Self
+
 from pyspark.sql import SparkSession
 
 
@@ -17,8 +20,8 @@ class StoragePath:
     def __str__(self) -> str:
         return self._text
 
-    def __truediv__(self, name: str) -> StoragePath:
-        return StoragePath(self._spark, f"{self._text}/{name}")
+    def __truediv__(self, name: str) -> Self:
+        return type(self)(self._spark, f"{self._text}/{name}")
 
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
@@ -29,6 +32,10 @@ class StoragePath:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
 
+    def qualified(self) -> str:
+        """The absolute form of this path, with its file system's scheme."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def depth(self) -> int:
         """The number of names in the absolute form of this path."""
         return self._file_system.makeQualified(self._path).depth()
@@ -40,6 +47,13 @@ class StoragePath:
         """Create an empty file, and any missing parent folders."""
         self._file_system.create(self._path, True).close()
 
+    def new_child(self, label: str) -> OwnPath:
+        """A path in this folder under a random name, which nothing else can be using."""
+        return OwnPath(self._spark, f"{self._text}/{label}-{uuid.uuid4().hex}")
+
+
+class OwnPath(StoragePath):
+    """A path from `new_child`, or one below it. Only these can be removed, as this run made all they hold."""
+
     def remove(self) -> None:
-        """Delete a folder that the caller itself has just made."""
         self._file_system.delete(self._path, True)

@@ -78,8 +78,10 @@ def stream_documents(spark: SparkSession, zone: str) -> DataFrame:
     if not root.exists():
         root.make_folder()
     session = session_with_defaults(spark, small_file_settings(spark))
-    pages = session.readStream.load(zone, "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
-    lines = session.readStream.text(zone, recursiveFileLookup=True, pathGlobFilter="part-*")
+    # By default, a file that arrives with a modification time over a week old would be passed over.
+    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+    pages = session.readStream.options(**options).load(zone, "binaryFile", _BINARY_FILES)
+    lines = session.readStream.options(**options).text(zone, pathGlobFilter="part-*")
     return _documents(pages, lines, root)
 
 

@@ -8,7 +8,6 @@ table finishes an interrupted copy. A table has one writer at a time.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Collection
 from typing import Any
 
@@ -38,10 +37,11 @@ class MergeTarget:
         self.partition_by = partition_by
         self._staged = StoragePath(spark, f"{self.path}/_staged")
         self._applied = StoragePath(spark, f"{self.path}/_applied")
-        for attempt in self._staged.names():
-            change_id = attempt.rpartition(".")[0]
-            if (self._staged / attempt / "ready").exists() and not self.has_applied(change_id):
-                self._publish(self._staged / attempt, change_id)
+        for name in self._staged.names():
+            attempt = self._staged / name
+            if (attempt / "ready").exists() and not (attempt / "recovered").exists():
+                self._publish(attempt)
+                (attempt / "recovered").touch()
 
     def partitions_of(self, rows: DataFrame) -> list[Any]:
         """The partitions that `rows` fall in: one value per calendar day or bucket."""
@@ -68,21 +68,24 @@ class MergeTarget:
         Partitions listed in `vacating` are emptied if `rows` has nothing for them. All others
         without rows stay as they are.
         """
-        name = change_id or uuid.uuid4().hex
-        attempt = self._staged / f"{name}.{uuid.uuid4().hex}"
+        attempt = self._staged.new_child("merge")
         staged = write_table(clustered(rows.select(*self.schema.names), self.partition_by), str(attempt / "rows"))
         if vacating:
             for value in set(vacating) - set(self.partitions_of(staged)):
-                (attempt / "vacated" / f"{self.partition_by}={value}").touch()
-        (attempt / "ready").touch()
-        self._publish(attempt, name)
+                (attempt / "vacates" / f"{self.partition_by}={value}").touch()
+        if change_id is not None:
+            (attempt / "applies" / change_id).touch()
+        ready = attempt / "ready"
+        ready.touch()
+        self._publish(attempt)
+        # The marker goes first, so that a half-removed attempt is never taken for a complete one.
+        ready.remove()
         attempt.remove()
-        if change_id is None:
-            (self._applied / name).remove()
 
-    def _publish(self, attempt: StoragePath, change_id: str) -> None:
+    def _publish(self, attempt: StoragePath) -> None:
         staged = self.spark.read.schema(self.schema).parquet(str(attempt / "rows"))
         replace_partitions(staged, self.path, self.partition_by)
-        for folder in (attempt / "vacated").names():
+        for folder in (attempt / "vacates").names():
             write_table(empty_table(self.spark, self.schema).drop(self.partition_by), f"{self.path}/{folder}")
-        (self._applied / change_id).touch()
+        for change_id in (attempt / "applies").names():
+            (self._applied / change_id).touch()

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchlake.schemas import PAGE_SIZE
-from watchlake.scratch import materialize_measured
+from watchlake.scratch import materialize_measured, working_tables
 from watchlake.sources import api_client
 from watchlake.sources.api_client import ApiClient
 from watchlake.sources.tables import append_rows, dataset_path, dataset_table
@@ -50,6 +50,7 @@ def recorded_poll(spark: SparkSession, folder: str) -> Poll:
     return Poll(*(dataset_table(spark, folder, name) for name in ("tracked_media", "media_replies", "api_pages")))
 
 
+@working_tables()
 def poll_api(
     tracked: DataFrame,
     client: ApiClient,

@@ -60,7 +60,7 @@ def start_bronze_append(spark: SparkSession, lake: Lake, trigger: Trigger = None
         write_batch(bronze.corrupt_documents(judged), lake.quarantined_files, batch_id)
 
     judged = bronze.judge_documents(landing.stream_documents(spark, lake.landing))
-    return start_stream(judged, append, lake.stream_state("bronze"), trigger)
+    return start_stream(judged, append, lake.stream_state("bronze"), trigger, batch_session=spark)
 
 
 def start_silver_dedup(landed: DataFrame, lake: Lake, trigger: Trigger = None) -> StreamingQuery:

@@ -5,42 +5,47 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from watchlake.scratch import new_folder
-from watchlake.session import default_settings
-from watchlake.sources.files import StoragePath
+from watchlake.scratch import materialize, working_tables
+from watchlake.session import default_settings, is_local
 
 Trigger = Mapping[str, Any] | None
 
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_STREAM_SETTINGS = {
-    # State lives on disk, and each batch uploads only its changes to the checkpoint.
-    "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 
 
 def start_stream(
-    stream: DataFrame, apply_batch: Callable[[DataFrame, int], None], checkpoint: str, trigger: Trigger = None
+    stream: DataFrame,
+    apply_batch: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    trigger: Trigger = None,
+    batch_session: SparkSession | None = None,
 ) -> StreamingQuery:
     """Call `apply_batch(rows, batch_id)` for each batch; after a stop it may see its last batch again.
 
-    The batch is first written to the shared folder. `apply_batch` can then read it several times
-    without running the stream's parsing and state updates again, and with adaptive execution,
-    which Spark turns off inside stateful streams.
+    The batch is first written to the shared folder and read in `batch_session`, by default the one
+    that defined the stream. `apply_batch` can then read it several times without repeating the
+    stream's parsing and state updates, and with adaptive execution, which is off inside stateful streams.
     """
-    spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        folder = new_folder(spark, "batch")
-        try:
-            batch.write.parquet(folder)
-            apply_batch(spark.read.schema(batch.schema).parquet(folder), batch_id)
-        finally:
-            StoragePath(spark, folder).remove()
+        with working_tables():
+            apply_batch(materialize(batch, "batch", batch_session or stream.sparkSession), batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
-    with default_settings(spark, _STREAM_SETTINGS):
+    with default_settings(stream.sparkSession, _state_settings(stream.sparkSession)):
         return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Keep state on disk and upload only each batch's changes to the checkpoint."""
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    if is_local(spark):
+        # Each shuffle partition is a state store of its own, and 200 are too many for one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return settings
