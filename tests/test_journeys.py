@@ -11,6 +11,7 @@ import pytest
 from tests.comparison import assert_rows, rows_of
 from tests.samples import at, frame, landed, play
 from watchlake.operators import centrality, identity, related, sessions
+from watchlake.session import default_settings
 
 HALF_HOUR = timedelta(minutes=30)
 UNUSABLE = [play("m0", None), play("m0", "v0", None), play("m0", "v0", "pending")]
@@ -103,16 +104,18 @@ def test_crawlers_of_a_large_catalog_cause_no_pairs(spark):
     )
 
 
-@pytest.mark.parametrize("remainder_limit", [0, 1_000])
-def test_households_follow_chains_but_not_gateways(spark, remainder_limit):
+@pytest.mark.parametrize("links_per_batch", ["1", "7", "1000"])
+def test_households_follow_chains_but_not_gateways(spark, links_per_batch):
     chain = [f"c{number:02}" for number in range(40)]
     random.Random(3).shuffle(chain)
     seen = [(key, f"link{number}") for number, pair in enumerate(itertools.pairwise(chain)) for key in pair]
     seen += [(f"h{number:02}", "home") for number in range(20)] * 2 + [(None, "home")]
     alone = [(f"g{number}", "gateway") for number in range(21)] + [("", ""), ("a", ""), ("b", None), ("d", None)]
     rows = frame(spark, "landing_events", [landed(visitor=key, ip=ip) for key, ip in seen + alone])
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": links_per_batch}):
+        groups = identity.identity_groups(rows)
     assert_rows(
-        identity.identity_groups(rows, remainder_limit=remainder_limit),
+        groups,
         [(key, "c00", 40) for key in chain]
         + [(f"h{number:02}", "h00", 20) for number in range(20)]
         + [(key, key, 1) for key, _ in alone],

@@ -82,7 +82,7 @@ def _stamp(events: DataFrame, poll: Poll, run_time: datetime) -> DataFrame:
 def _log_rejects(walk: DataFrame, poll: Poll, lake: Lake, run_time: datetime) -> None:
     """Append each bad reply, with the start of its body, to the lake's log of rejected replies."""
     failed_lookups = titles.failed_lookups(poll.tracked, poll.media_replies)
-    rejects = paging.walked_rejects(walk, poll.pages).unionByName(failed_lookups)
+    rejects = paging.walked_rejects(walk).unionByName(failed_lookups)
     written = Observation()
     entries = rejects.withColumn("rejected_at", instant_literal(run_time)).observe(written, F.count("*").alias("count"))
     append_rows(entries, lake.rejected_replies)

@@ -1,9 +1,9 @@
 """Recommending unseen videos.
 
-A video's score for a visitor mixes its popularity with how often other viewers move between it and
-the videos this visitor has played. Only two kinds of video can reach the top: neighbours of played
-videos, and the most popular unseen ones. Just those are scored, so the work is linear in the
-number of views instead of visitors times videos.
+A video's score for a visitor mixes its popularity with its affinity to the videos this visitor has
+played, which is learned from how viewers move between videos. Affinities are sparse, and a video
+without any scores by popularity alone. Scoring the videos with an affinity and the most popular
+unseen ones therefore gives the same top as scoring the whole catalog, in work linear in the views.
 """
 
 from __future__ import annotations
@@ -19,13 +19,14 @@ from watchlake.operators.ranking import number_rows, top_per_group
 from watchlake.operators.sessions import journey_plays, video_moves
 from watchlake.scratch import materialize, materialize_measured
 
-# The model's size: how many neighbours describe a video.
-NEIGHBOURS = 10
 # The share of a score that comes from the visitor's own plays rather than from popularity.
 TASTE_WEIGHT = 0.6
-# Smoothing of move counts, so that one chance move makes no strong neighbour.
+# Smoothing of move counts, so that one chance move makes no strong affinity.
 MOVE_DISCOUNT = 0.75
 PRIOR_MOVES = 10
+# An affinity is the part of a pair's share of moves that lies above this. A video's shares add up
+# to less than 1, so it has fewer than 1 / NOISE_SHARE affinities however many videos lead to it.
+NOISE_SHARE = 0.02
 
 # Taste is summed in whole units, so that the order of summation cannot decide between equal scores.
 _TASTE_UNITS = 1e15
@@ -33,7 +34,11 @@ _VIEW = ["visitor_id", "media_id"]
 
 
 class Recommender:
-    """Learns from the plays before `cut`; the model lives in working tables."""
+    """Learns from the plays before `cut`.
+
+    The model is two working tables: the `catalog` of (`media_id`, `popularity`, `rank`) and the
+    `affinities` of (`played`, `media_id`, `affinity`).
+    """
 
     def __init__(self, plays: DataFrame, cut: date, count: int = 10) -> None:
         self.count = count
@@ -41,71 +46,67 @@ class Recommender:
         training = used.where(F.col("date") < start_of(cut))
         self._later = used.where(F.col("date") >= start_of(cut)).select(*_VIEW).distinct()
         self._views, views = materialize_measured(training.select(*_VIEW).distinct(), "views", count=F.count("*"))
-        self._breadth = self._views.groupBy("visitor_id").agg(F.count("*").alias("videos"))
 
         popularity = self._views.groupBy("media_id").agg((F.count("*") / max(views["count"], 1)).alias("popularity"))
-        self._shelves = materialize(self._shelve(popularity), "shelves")
-        neighbours = lookup(_neighbours(materialize(video_moves(training), "moves")), popularity, "media_id")
-        offers = F.collect_list(F.struct("media_id", "popularity", "affinity")).alias("offers")
-        self._neighbours = neighbours.groupBy("played").agg(offers)
+        self.catalog = materialize(number_rows(popularity, [F.desc("popularity"), "media_id"], "rank"), "catalog")
+        self.affinities = materialize(_affinities(materialize(video_moves(training), "moves")), "affinities")
 
     def recommend(self) -> DataFrame:
         """Each visitor's best unseen videos as (`visitor_id`, `place`, `media_id`, `score`)."""
-        played = lookup(self._views.toDF("visitor_id", "played"), self._breadth, "visitor_id")
-        offers = lookup(played, self._neighbours, "played", "inner").select("visitor_id", "videos", F.inline("offers"))
-        taste = (F.col("affinity") / F.col("videos") * _TASTE_UNITS).cast("long").alias("taste")
-        return self._best_unseen(self._popular_offers(self._breadth).union(offers.select(*_VIEW, "popularity", taste)))
+        breadth = self._views.groupBy("visitor_id").agg(F.count("*").alias("videos"))
+        offers = self._offers_by_taste(breadth).union(self._offers_by_popularity(breadth))
+        unseen = (
+            offers.unionByName(self._views.withColumn("seen", F.lit(True)), allowMissingColumns=True)
+            .groupBy(*_VIEW)
+            .agg(F.max("popularity").alias("popularity"), F.sum("taste").alias("taste"), F.max("seen").alias("seen"))
+            .where(F.col("seen").isNull())
+        )
+        score = TASTE_WEIGHT * F.col("taste") / _TASTE_UNITS + (1 - TASTE_WEIGHT) * F.col("popularity")
+        scored = unseen.select(*_VIEW, score.alias("score"))
+        top = top_per_group(scored, "visitor_id", [F.desc("score"), "media_id"], self.count)
+        return top.select("visitor_id", "place", "media_id", "score")
 
     def report(self, recommended: DataFrame) -> DataFrame:
         """One row with the hit rate of `recommended` and that of the most popular unseen videos.
 
         Judged are the visitors who later played a known video new to them; a hit is such a video in their list.
         """
-        known = lookup(self._later, self._views.select("media_id").distinct(), "media_id", "left_semi")
-        wanted = materialize(known.join(self._views, _VIEW, "left_anti"), "later-views")
-        judged = self._breadth.join(wanted.select("visitor_id").distinct(), "visitor_id")
-        popular = self._best_unseen(self._popular_offers(judged))
-        lists = recommended.withColumn("by_model", F.lit(True)).union(popular.withColumn("by_model", F.lit(False)))
-        hits = (
-            lists.join(wanted, _VIEW)
+        ranks = self.catalog.select("media_id", "rank")
+        wanted = lookup(self._later.join(self._views, _VIEW, "left_anti"), ranks, "media_id", "inner")
+        judged = (
+            wanted.join(recommended, _VIEW, "left")
             .groupBy("visitor_id")
-            .agg(F.bool_or("by_model").alias("model_hit"), F.bool_or(~F.col("by_model")).alias("popular_hit"))
+            .agg(F.bool_or(F.col("place").isNotNull()).alias("model_hit"), F.min("rank").alias("wanted_rank"))
         )
-        return judged.join(hits, "visitor_id", "left").agg(
+        # In the popularity list, a wanted video moves up one place for each more popular one already seen.
+        popular_place = F.col("wanted_rank") - F.count_if(F.col("rank") < F.col("wanted_rank"))
+        seen = lookup(lookup(self._views, judged, "visitor_id", "inner"), ranks, "media_id")
+        outcomes = seen.groupBy(*judged.columns).agg((popular_place <= self.count).alias("popular_hit"))
+        return outcomes.agg(
             F.count("*").alias("visitors"),
             F.try_divide(F.count_if("model_hit"), F.count("*")).alias("hit_rate"),
             F.try_divide(F.count_if("popular_hit"), F.count("*")).alias("popularity_hit_rate"),
         )
 
-    def _shelve(self, popularity: DataFrame) -> DataFrame:
-        """All videos by falling popularity, on numbered shelves of `count`."""
-        ranked = number_rows(popularity, [F.desc("popularity"), "media_id"], "rank")
-        offers = F.collect_list(F.struct("media_id", "popularity", F.lit(0).alias("taste"))).alias("offers")
-        return ranked.groupBy(F.floor((F.col("rank") - 1) / self.count).alias("shelf")).agg(offers)
+    def _offers_by_taste(self, breadth: DataFrame) -> DataFrame:
+        """Each played video's affinities, weighted so that a visitor's taste is their mean over played videos."""
+        offer = F.struct("media_id", "popularity", "affinity")
+        neighbours = lookup(self.affinities, self.catalog, "media_id").groupBy("played")
+        played = lookup(self._views.toDF("visitor_id", "played"), breadth, "visitor_id")
+        offered = lookup(played, neighbours.agg(F.collect_list(offer).alias("offers")), "played", "inner")
+        taste = (F.col("affinity") / F.col("videos") * _TASTE_UNITS).cast("long").alias("taste")
+        return offered.select("visitor_id", "videos", F.inline("offers")).select(*_VIEW, "popularity", taste)
 
-    def _popular_offers(self, breadth: DataFrame) -> DataFrame:
+    def _offers_by_popularity(self, breadth: DataFrame) -> DataFrame:
         """For a visitor of n videos the n + `count` most popular, which leaves `count` whatever they saw."""
-        shelves = F.sequence(F.lit(0), F.ceil(F.col("videos") / self.count))
-        wanted = breadth.select("visitor_id", F.explode(shelves).alias("shelf"))
-        return lookup(wanted, self._shelves, "shelf", "inner").select("visitor_id", F.inline("offers"))
-
-    def _best_unseen(self, offers: DataFrame) -> DataFrame:
-        totals = (
-            offers.unionByName(self._views.withColumn("seen", F.lit(True)), allowMissingColumns=True)
-            .groupBy(*_VIEW)
-            .agg(F.max("popularity").alias("popularity"), F.sum("taste").alias("taste"), F.max("seen").alias("seen"))
-        )
-        score = TASTE_WEIGHT * F.col("taste") / _TASTE_UNITS + (1 - TASTE_WEIGHT) * F.col("popularity")
-        scored = totals.where(F.col("seen").isNull()).select(*_VIEW, score.alias("score"))
-        top = top_per_group(scored, "visitor_id", [F.desc("score"), "media_id"], self.count)
-        return top.select("visitor_id", "place", "media_id", "score")
+        wanted = breadth.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("videos") + self.count)))
+        return lookup(wanted, self.catalog, "rank", "inner").select(*_VIEW, "popularity", F.lit(0).alias("taste"))
 
 
-def _neighbours(moves: DataFrame) -> DataFrame:
-    """For each `played` video, the videos most often next to it in either direction, with their `affinity`."""
+def _affinities(moves: DataFrame) -> DataFrame:
+    """For each `played` video, the videos that viewers reach from it or leave for it more often than by chance."""
     either_way = moves.union(moves.select("to_media", "from_media", "moves")).toDF("played", "media_id", "moves")
     pairs = either_way.groupBy("played", "media_id").agg(F.sum("moves").alias("moves"))
     totals = either_way.groupBy("played").agg(F.sum("moves").alias("all_moves"))
-    strongest = top_per_group(pairs, "played", [F.desc("moves"), "media_id"], NEIGHBOURS).join(totals, "played")
-    affinity = (F.col("moves") - MOVE_DISCOUNT) / (F.col("all_moves") + PRIOR_MOVES)
-    return strongest.select("played", "media_id", affinity.alias("affinity"))
+    affinity = (F.col("moves") - MOVE_DISCOUNT) / (F.col("all_moves") + PRIOR_MOVES) - NOISE_SHARE
+    return lookup(pairs, totals, "played").where(affinity > 0).select("played", "media_id", affinity.alias("affinity"))

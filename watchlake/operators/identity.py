@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import pyarrow
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.operators.frames import lookup, not_null
@@ -11,24 +12,21 @@ from watchlake.scratch import materialize, materialize_measured
 
 # An address with more visitor keys than this is a gateway and links nobody.
 GATEWAY_LIMIT = 20
-# Contraction goes on until no more links than this are left, which one task can finish in seconds.
-REMAINDER_LIMIT = 500_000
 
 
-def identity_groups(
-    landed: DataFrame, gateway_limit: int = GATEWAY_LIMIT, remainder_limit: int = REMAINDER_LIMIT
-) -> DataFrame:
+def identity_groups(landed: DataFrame, gateway_limit: int = GATEWAY_LIMIT) -> DataFrame:
     """Each visitor key with the least key (`group_id`) and the size of the group it is chained to."""
     keyed = not_null(landed, "visitor_key").select(F.col("visitor_key").alias("visitor_id"), "ip")
-    sightings = keyed.where(F.col("ip") != "").distinct()
+    sightings = materialize(keyed.distinct(), "sightings")
     # Linking each key to the address's least key connects the same keys as linking all of them would.
-    anchors = sightings.groupBy("ip").agg(F.min("visitor_id").alias("anchor"), F.count("*").alias("keys"))
+    addresses = sightings.where(F.col("ip") != "").groupBy("ip")
+    anchors = addresses.agg(F.min("visitor_id").alias("anchor"), F.count("*").alias("keys"))
     shared = lookup(sightings, anchors.where(F.col("keys").between(2, gateway_limit)), "ip", "inner")
 
-    components = connected_components(shared.select("visitor_id", "anchor"), remainder_limit)
-    members = materialize(components.toDF("visitor_id", "component"), "household-members")
+    members = connected_components(shared.select("visitor_id", "anchor")).toDF("visitor_id", "component")
     groups = members.groupBy("component").agg(F.min("visitor_id").alias("group_id"), F.count("*").alias("group_size"))
-    everyone = keyed.select("visitor_id").distinct().join(lookup(members, groups, "component"), "visitor_id", "left")
+    households = lookup(members, groups, "component")
+    everyone = sightings.select("visitor_id").distinct().join(households, "visitor_id", "left")
     return everyone.select(
         "visitor_id",
         F.coalesce("group_id", "visitor_id").alias("group_id"),
@@ -36,60 +34,56 @@ def identity_groups(
     )
 
 
-def connected_components(links: DataFrame, remainder_limit: int = REMAINDER_LIMIT) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """(`node`, `component`) for every text id that the two columns of `links` tie to another.
 
     This is randomised contraction (Boegeholz, Brand and Todor, "In-database connected component
-    analysis"). Each pass merges every node into its neighbour with the least hash. The graph shrinks
-    by a constant share, so even a long chain takes only logarithmically many passes.
+    analysis"). Each pass merges every node into a nearby one with the least hash. The graph shrinks
+    by a constant share, so even a long chain takes only logarithmically many passes. Looking beyond
+    direct neighbours, as far as one Arrow batch reaches, spares the many small passes at the end.
     """
-    links = materialize(links.toDF("node", "other").where(F.col("node") != F.col("other")), "links")
-    merges = []
+    links = links.toDF("node", "other").where(F.col("node") != F.col("other"))
+    passes: list[DataFrame] = []
     while True:
-        leaders = materialize(_choose_leaders(links, seed=len(merges)), "leaders")
-        merges.append(leaders)
-        links, left = materialize_measured(_contract(links, leaders), "links", count=F.count("*"))
-        if left["count"] <= remainder_limit:
+        links, left = materialize_measured(links, "links", count=F.count("*"))
+        if not left["count"]:
             break
-    labels = _label_remainder(links)
-    for leaders in reversed(merges):
+        passes.append(materialize(_choose_leaders(links, seed=len(passes)), "leaders"))
+        links = _contract(links, passes[-1])
+
+    labels = links.toDF("node", "component")
+    for leaders in reversed(passes):
         resolved = lookup(leaders, labels.withColumnRenamed("node", "leader"), "leader")
         labels = resolved.select("node", F.coalesce("component", "leader").alias("component"))
-    return labels
+    return materialize(labels, "components")
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    def priority(name: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), name).alias("hash"), F.col(name).alias("id"))
+    """Each linked `node` with its `leader`: the node with the least hash that any one batch of links ties it to."""
 
-    ends = links.select(F.least(priority("node"), priority("other")).alias("best"), F.explode(F.array("node", "other")))
-    return ends.groupBy(F.col("col").alias("node")).agg(F.min("best")["id"].alias("leader"))
+    def lead_within_batches(batches):
+        for batch in batches:
+            ids = np.concatenate([batch["node"], batch["other"]])
+            hashes = np.concatenate([batch["node_hash"], batch["other_hash"]])
+            nodes = pd.DataFrame({"id": ids, "hash": hashes}).drop_duplicates("id").sort_values(["hash", "id"])
+            ends = pd.Index(nodes["id"]).get_indexer(ids).reshape(2, -1)
+            # Hook the greater root of each link under the lesser, and flatten, until all links are inside a tree.
+            roots = np.arange(len(nodes))
+            while (roots[ends[0]] != roots[ends[1]]).any():
+                np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
+            yield nodes.iloc[roots].assign(node=nodes["id"].to_numpy())
+
+    hashed = links.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in links.columns})
+    offers = hashed.mapInPandas(lead_within_batches, "id string, hash bigint, node string")
+    return offers.groupBy("node").agg(F.min(F.struct("hash", "id"))["id"].alias("leader"))
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The links that remain between different leaders."""
     ends = lookup(lookup(links, leaders, "node"), leaders.toDF("other", "other_leader"), "other")
     crossing = ends.where(F.col("leader") != F.col("other_leader"))
     return crossing.select(
         F.least("leader", "other_leader").alias("node"), F.greatest("leader", "other_leader").alias("other")
     ).distinct()
-
-
-def _label_remainder(links: DataFrame) -> DataFrame:
-    """Union-find over the links that contraction left, whose number the caller has checked."""
-
-    def label(batches):
-        parents = {}
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for batch in batches:
-            for node, other in zip(batch["node"].to_pylist(), batch["other"].to_pylist()):
-                parents[root(node)] = root(other)
-        if parents:
-            yield pyarrow.record_batch({"node": list(parents), "component": [root(node) for node in parents]})
-
-    return links.coalesce(1).mapInArrow(label, "node string, component string")

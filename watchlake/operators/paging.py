@@ -19,6 +19,7 @@ from watchlake.scratch import materialize
 PREVIEW_LENGTH = 200
 
 _API_EVENT = text_fields(API_EVENT_FIELDS)
+_REJECT_COLUMNS = ("request_id", "media_id", "page", "status", "reason", "body_preview")
 
 
 def judge_replies(replies: DataFrame) -> DataFrame:
@@ -37,9 +38,7 @@ def accepted(judged: DataFrame) -> DataFrame:
 
 def rejected(judged: DataFrame) -> DataFrame:
     """The bad ones among judged replies, with the start of the body for whoever reads the log."""
-    preview = F.substring("body", 1, PREVIEW_LENGTH).alias("body_preview")
-    bad = judged.where(F.col("reason").isNotNull())
-    return bad.select("request_id", "media_id", "page", "status", "reason", preview)
+    return _with_preview(judged).where(F.col("reason").isNotNull()).select(*_REJECT_COLUMNS)
 
 
 def split_replies(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -58,59 +57,20 @@ def reply_events(good_replies: DataFrame, *columns: Column | str) -> DataFrame:
     )
 
 
-def _page_states(tracked: DataFrame, replies: DataFrame, page_size: int) -> DataFrame:
-    """The `outcome` of the latest try at each page that a walk could reach.
-
-    Page 1 of each tracked video and the successor of each recorded page are added without a
-    request. They show as `missing` unless a real try takes their place.
-    """
-    page = F.col("page").cast("long")
-    tries = judge_replies(replies.where(F.col("page") >= 1)).select(
-        "media_id", "request_id", F.array_size("events").alias("event_count"), F.posexplode(F.array(page, page + 1))
-    )
-    tries = tries.select(
-        "media_id",
-        F.col("col").alias("page"),
-        F.when(F.col("pos") == 0, F.col("request_id")).alias("request_id"),
-        "event_count",
-    )
-    starts = tracked.select("media_id", F.lit(1).alias("page"), F.lit(True).alias("starts_walk"))
-    count = F.col("event_count")
-    outcome = (
-        F.when(F.col("request_id").isNull(), "missing")
-        .when(count.isNull(), "bad")
-        .when(count == 0, "empty")
-        .when(count < page_size, "short")
-        .otherwise("full")
-    )
-    return (
-        tries.unionByName(starts, allowMissingColumns=True)
-        .groupBy("media_id", "page")
-        .agg(
-            F.max("request_id").alias("request_id"),
-            F.max_by("event_count", "request_id").alias("event_count"),
-            F.bool_or("starts_walk").alias("starts_walk"),
-        )
-        .withColumn("outcome", outcome)
-    )
-
-
 def walk_pages(tracked: DataFrame, replies: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Each tracked video's pages from 1 up to and including the first that is not full.
 
-    Rows are (`media_id`, `page`, `request_id`, `event_count`, `outcome`). Bodies are parsed where
-    they are scanned and only these few columns are shuffled.
+    A row describes the latest try at a page: its `request_id`, `event_count` and `outcome`, and for
+    a bad one what was wrong. Bodies are parsed where they are scanned and are not shuffled.
     """
-    pages = materialize(_page_states(tracked, replies, page_size), "pages")
+    pages = materialize(_latest_tries(tracked, replies), "pages").withColumn("outcome", _outcome(page_size))
     stops = pages.groupBy("media_id").agg(
         F.min(F.when(F.col("outcome") != "full", F.col("page"))).alias("stop_page"),
         F.bool_or("starts_walk").alias("tracked"),
     )
-    return (
-        lookup(pages, stops.where("tracked"), "media_id", "inner")
-        .where(F.col("page") <= F.col("stop_page"))
-        .select("media_id", F.col("page").cast("int").alias("page"), "request_id", "event_count", "outcome")
-    )
+    walked = lookup(pages, stops.where("tracked"), "media_id", "inner").where(F.col("page") <= F.col("stop_page"))
+    walk = walked.withColumn("page", F.col("page").cast("int")).select(*_REJECT_COLUMNS, "event_count", "outcome")
+    return materialize(walk, "walk")
 
 
 def walk_summary(walk: DataFrame) -> DataFrame:
@@ -122,23 +82,61 @@ def walk_summary(walk: DataFrame) -> DataFrame:
     )
 
 
-def _replies_where(walk: DataFrame, replies: DataFrame, condition: Column) -> DataFrame:
-    return replies.join(walk.where(condition).select("request_id"), "request_id", "left_semi")
-
-
 def walked_events(walk: DataFrame, replies: DataFrame) -> DataFrame:
     """The declared fields of every event on the walked pages."""
-    read = _replies_where(walk, replies, F.col("event_count") > 0)
-    return reply_events(with_computed(read, "events", F.from_json("body", f"array<{_API_EVENT}>")), "media_id", "page")
+    decoded = with_computed(_pages_read(walk, replies), "events", F.from_json("body", f"array<{_API_EVENT}>"))
+    return reply_events(decoded, "media_id", "page")
 
 
 def walked_event_texts(walk: DataFrame, replies: DataFrame) -> DataFrame:
     """Every event on the walked pages as whole JSON text in `event`, beside its two time fields."""
-    read = _replies_where(walk, replies, F.col("event_count") > 0)
-    events = read.select("media_id", F.explode(F.from_json("body", "array<string>")).alias("event"))
+    event = F.explode(F.from_json("body", "array<string>")).alias("event")
+    events = _pages_read(walk, replies).select("media_id", event)
     return events.select("*", F.json_tuple("event", "received_at", "created_at").alias("received_at", "created_at"))
 
 
-def walked_rejects(walk: DataFrame, replies: DataFrame) -> DataFrame:
-    """The bad replies at which walks stopped."""
-    return rejected(judge_replies(_replies_where(walk, replies, F.col("outcome") == "bad")))
+def walked_rejects(walk: DataFrame) -> DataFrame:
+    """The bad replies at which walks stopped, in the layout of `rejected`."""
+    return walk.where(F.col("outcome") == "bad").select(*_REJECT_COLUMNS)
+
+
+def _latest_tries(tracked: DataFrame, replies: DataFrame) -> DataFrame:
+    """The latest try at each page that a walk could reach.
+
+    Page 1 of each tracked video and the successor of each recorded page are added without a try.
+    They keep a null `request_id` unless a real try takes their place.
+    """
+    page = F.col("page").cast("long")
+    this_try = F.struct("request_id", "status", "reason", "body_preview", F.array_size("events").alias("event_count"))
+    own_and_next = F.array(
+        F.struct(page.alias("page"), this_try.alias("latest")),
+        F.struct((page + 1).alias("page"), F.lit(None).alias("latest")),
+    )
+    tries = _with_preview(judge_replies(replies.where(page >= 1))).select("media_id", F.inline(own_and_next))
+    starts = tracked.select("media_id", F.lit(1).alias("page"), F.lit(True).alias("starts_walk"))
+    return (
+        tries.unionByName(starts, allowMissingColumns=True)
+        .groupBy("media_id", "page")
+        .agg(F.max("latest").alias("latest"), F.bool_or("starts_walk").alias("starts_walk"))
+        .select("media_id", "page", "starts_walk", "latest.*")
+    )
+
+
+def _outcome(page_size: int) -> Column:
+    count = F.col("event_count")
+    return (
+        F.when(F.col("request_id").isNull(), "missing")
+        .when(count.isNull(), "bad")
+        .when(count == 0, "empty")
+        .when(count < page_size, "short")
+        .otherwise("full")
+    )
+
+
+def _pages_read(walk: DataFrame, replies: DataFrame) -> DataFrame:
+    return replies.join(walk.where(F.col("event_count") > 0).select("request_id"), "request_id", "left_semi")
+
+
+def _with_preview(judged: DataFrame) -> DataFrame:
+    preview = F.when(F.col("reason").isNotNull(), F.substring("body", 1, PREVIEW_LENGTH))
+    return judged.withColumn("body_preview", preview)
