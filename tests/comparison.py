@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 
 from watchlake.schemas import DATASET_TABLES
+from watchlake.session import default_settings
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
@@ -43,6 +44,13 @@ def assert_rows(frame, expected) -> None:
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
 
 
+def executed_plan(frame) -> str:
+    """The physical plan as it stood once the frame had been computed."""
+    frame.collect()
+    with default_settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+        return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def connect(data_dir: str):
     """DuckDB with a view for each table of a dataset folder."""
     connection = duckdb.connect()

@@ -1,22 +1,28 @@
 """The commands, run in the tests' session."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from tests.comparison import assert_rows
-from tests.samples import page_body, replies, write_dataset
+from tests.samples import at, event, frame, page_body, replies, write_dataset, write_files
 from watchlake import cli
+from watchlake.streaming import live
 
+ON_TV = {"embed_url": "https://shop.example/tour", "device": {"platform": "tv"}}
+LOAD = {"load_date=2024-04-01/a.json": [event(), event(), event("m2", when=at(5), **ON_TV)]}
 
-def test_a_day_from_replies_to_panels_and_export(spark, lake, tmp_path):
+
+@pytest.mark.parametrize("mode", [["--marks"], ["--marks", "--incremental"]], ids=["rebuilt", "updated"])
+def test_a_day_from_replies_to_panels_and_export(spark, lake, tmp_path, mode):
     recorded = write_dataset(
         tmp_path / "poll",
         tracked_media=[("m1",), ("m2",)],
         media_replies=[(1, "m1", 200, '{"name": "Intro"}')],
         api_pages=replies(("m1", 1, page_body(3)), ("m2", 1, page_body(2))),
     )
-    cli.main(["daily", "--lake", lake.root, "--replies", recorded, "--marks", "--run-time", "2024-05-01T03:00Z"], spark)
+    cli.main(["daily", "--lake", lake.root, "--replies", recorded, *mode, "--run-time", "2024-05-01T03:00Z"], spark)
     cli.main(["dashboard", "--lake", lake.root, "--title", "Intro"], spark)
     cli.main(["export", "--lake", lake.root, "--title", "Intro", str(tmp_path / "csv")], spark)
 
@@ -26,6 +32,32 @@ def test_a_day_from_replies_to_panels_and_export(spark, lake, tmp_path):
     assert Path(lake.ingest_marks).exists()
 
 
+@pytest.mark.parametrize("build", ["refresh", "update"])
+def test_reports_read_the_tiers_of_a_lake(spark, lake, build):
+    write_files(lake.landing, LOAD)
+    cli.main([build, "--lake", lake.root], spark)
+    expected = {
+        "viewing_sessions": [("v1", at(), at(5), 2, 2, 50.0)],
+        "channel_performance": [("shop.example", "tv", 1, 1, 50.0, 1), (None, None, 1, 1, 50.0, 1)],
+        "load_quality_report": [(date(2024, 4, 1), 3, 2, 0, 0, 0, 0)],
+        "kpi_cube": [(title, country, 2, 1, 50.0, 2) for title in ("Intro", None) for country in ("US", None)],
+    }
+    cli.main(["report", *expected, "dashboard_refresh", "landing_schema_drift", "--lake", lake.root], spark)
+    for name, rows in expected.items():
+        assert_rows(spark.read.parquet(lake.report(name)), rows)
+
+
+@pytest.mark.parametrize("table", live.TABLES)
+def test_a_stream_works_off_the_landing_zone(spark, lake, table):
+    write_files(lake.landing, LOAD)
+    frame(spark, "stored_media", [("m1", "Intro"), ("m2", "Intro")]).write.parquet(lake.gold_table("dim_media"))
+    cli.main(["stream", table, "--lake", lake.root], spark)
+    if table in ("bronze", "silver"):
+        assert spark.read.parquet(getattr(lake, table)).count() == {"bronze": 3, "silver": 2}[table]
+    else:
+        assert_rows(spark.read.parquet(lake.gold_table(table)).select("plays"), [(2,)])
+
+
 def test_a_named_query_writes_its_result(spark, small_data_dir, tmp_path):
     cli.main(["query", "loyalty_split", "--data", small_data_dir, "--output", str(tmp_path / "out")], spark)
     assert spark.read.parquet(str(tmp_path / "out")).columns == ["returning_viewers", "one_time_viewers"]

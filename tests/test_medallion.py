@@ -7,6 +7,7 @@ import pytest
 
 from tests.comparison import assert_rows, rows_of
 from tests.samples import RUN_TIME, at, event, frame, landed, page_body, poll, write_files
+from watchlake.functions.times import days_between
 from watchlake.jobs import daily, medallion, publish
 from watchlake.lake import Lake
 from watchlake.operators import bronze, silver
@@ -32,7 +33,7 @@ def test_bronze_keeps_every_field_of_both_layouts(spark, lake):
     landing.append_events(frame(spark, "landing_events", [landed("line")]), lake.landing)
     rows = medallion.load_bronze(spark, lake, RUN_TIME)
     assert_rows(
-        rows.select("target_media_id", "chapters", "load_date"),
+        rows.select("target_media_id", "other_fields.chapters", "load_date"),
         [
             ("bare", "[1,2]", date(2024, 5, 2)),
             ("wrapped", "none", date(2024, 5, 2)),
@@ -41,16 +42,30 @@ def test_bronze_keeps_every_field_of_both_layouts(spark, lake):
         ],
     )
     bare = rows.where("source_file = 'load_date=2024-05-02/a.json'").first()
-    assert bare.other_fields == {"Country": "shadow", "a.b c": "1", "load_date": "own"}
+    assert bare.other_fields == {"chapters": "[1,2]", "Country": "shadow", "a.b c": "1", "load_date": "own"}
 
 
-def test_fields_beyond_the_column_limit_stay_readable(spark):
-    documents = frame(spark, landing.DOCUMENTS, [("a.json", json.dumps([{"ip": "x", "rare": 1}, *[{"usual": 2}] * 2]))])
-    events = bronze.document_events(bronze.judge_documents(documents))
-    names = bronze.field_names(events, max_columns=2)
-    rows = bronze.bronze_rows(events, names)
-    assert names == ["ip", "usual"]
-    assert_rows(rows.select(bronze.field(rows, "rare")).dropna(), [("1",)])
+def test_any_landed_field_can_be_read_as_a_typed_column(spark):
+    landed_events = [{"ip": "x", "rare": 1, "device": {"mobile": True}}, {"rare": "no number", "chapters": [1, 2]}]
+    documents = frame(spark, landing.DOCUMENTS, [("a.json", json.dumps(landed_events))])
+    rows = bronze.bronze_rows(bronze.document_events(bronze.judge_documents(documents)))
+    typed = bronze.as_landed(rows, "ip string, rare int, device struct<mobile: boolean>, chapters array<int>")
+    assert rows_of(typed) == [("x", 1, {"mobile": True}, None), (None, None, None, [1, 2])]
+
+
+def test_typed_events_survive_the_bronze_layout(spark):
+    on_tv = landed(embed_url="", device={"platform": "tv", "mobile": False})
+    events = frame(spark, "landing_events", [landed(), on_tv])
+    assert rows_of(bronze.as_landed(bronze.from_landed(events))) == rows_of(events)
+
+
+def test_validation_splits_files_into_two_tables(spark, tmp_path):
+    files = [("a.json", json.dumps([event(), event()])), ("cut.json", CUT_SHORT), ("blank.json", "\n")]
+    valid, quarantine = str(tmp_path / "valid"), str(tmp_path / "quarantine")
+    verdicts = medallion.validate_documents(frame(spark, landing.DOCUMENTS, files), valid, quarantine, RUN_TIME)
+    assert_rows(verdicts, [("a.json", "valid", 2), ("cut.json", "corrupt", 0), ("blank.json", "blank", 0)])
+    assert_rows(spark.read.parquet(valid).select("source_file", "target_media_id"), [("a.json", "m1")] * 2)
+    assert_rows(spark.read.parquet(quarantine), [("cut.json", CUT_SHORT)])
 
 
 @pytest.mark.parametrize("table_format", ["parquet", "orc"])
@@ -63,16 +78,18 @@ def test_corrupt_files_are_set_aside_and_never_become_plays(spark, tmp_path, tab
     assert_rows(star.fact, [("m1", "v1", at(), 1, 1.0, 45, 50.0), ("m1", None, None, 1, 1.0, 45, 50.0)])
     assert_rows(star.media, [("m1", "Intro", "On-Site Embedded Channel", at())])
     assert_rows(star.visitors, [("v1", "192.0.2.0", "US"), (None, "192.0.2.0", "US")])
-    assert_rows(spark.read.parquet(lake.quarantined_files), [("load_date=2024-05-02/cut.json", CUT_SHORT)])
+    assert_rows(medallion.read_corrupt_files(spark, lake), [("load_date=2024-05-02/cut.json", CUT_SHORT)])
 
 
 def test_a_refresh_replaces_rows_and_schema_and_defaults_absent_fields(spark, lake):
+    spark.range(1).toDF("retired").write.parquet(lake.bronze)
     write_files(lake.landing, {"load_date=2024-05-02/a.json": [event("old", retired=1)]})
     medallion.refresh_all(spark, lake, RUN_TIME)
     outdated = {"target_media_id": "new", "visitor_id": "v9", "percent_watched": 5, "country": None}
     write_files(lake.landing, {"load_date=2024-05-02/a.json": [outdated, outdated]})
     star = medallion.refresh_all(spark, lake, RUN_TIME)
-    assert "retired" not in medallion.read_bronze(spark, lake).columns
+    assert "retired" not in spark.read.parquet(lake.bronze, mergeSchema=True).columns
+    assert medallion.read_bronze(spark, lake).where("map_contains_key(other_fields, 'retired')").isEmpty()
     assert_rows(star.fact, [("new", "anonymous_visitor", datetime(2024, 5, 1, 3), 1, 1.0, 45, 100.0)])
     assert_rows(star.visitors, [("anonymous_visitor", "127.0.0.1", None)])
 
@@ -97,9 +114,9 @@ def test_a_backfill_replaces_only_days_that_have_events(spark, lake):
     changed = {1: [event("outside")], 2: [event("new", added="yes")], 3: CUT_SHORT}
     write_files(lake.landing, {f"load_date=2024-05-0{day}/a.json": content for day, content in changed.items()})
     for _ in range(2):
-        medallion.backfill_bronze(spark, lake, date(2024, 5, 2), date(2024, 5, 4), RUN_TIME)
+        medallion.backfill_bronze(spark, lake, days_between(date(2024, 5, 2), date(2024, 5, 4)), RUN_TIME)
         assert_rows(
-            medallion.read_bronze(spark, lake).selectExpr("day(load_date)", "target_media_id", "added"),
+            medallion.read_bronze(spark, lake).selectExpr("day(load_date)", "target_media_id", "other_fields.added"),
             [(1, "old", None), (2, "new", "yes"), (3, "old", None)],
         )
 
@@ -107,7 +124,7 @@ def test_a_backfill_replaces_only_days_that_have_events(spark, lake):
 def test_a_read_error_stops_a_backfill(spark, lake):
     write_files(lake.landing, {"load_date=2024-05-02/part-00000-a.json.gz": "not compressed at all"})
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        medallion.backfill_bronze(spark, lake, date(2024, 5, 2), date(2024, 5, 2), RUN_TIME)
+        medallion.backfill_bronze(spark, lake, [date(2024, 5, 2)], RUN_TIME)
 
 
 def test_restored_files_stay_in_the_zone_and_keep_their_names(spark, tmp_path):

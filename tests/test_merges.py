@@ -8,7 +8,7 @@ import pytest
 from tests.comparison import assert_rows, rows_of
 from tests.samples import at, frame, landed, play, text
 from watchlake.jobs import merges
-from watchlake.sources import merge_target
+from watchlake.sources import merge_target, tables
 
 LOADS = [
     [landed(percent="80", load=1), landed(visitor=None, when=None, load=1), landed(when=at(days=1), load=1)],
@@ -56,12 +56,42 @@ def test_a_stop_within_a_merge_loses_nothing(spark, lake, failing, step, damage)
 
 
 def test_a_completed_recovery_is_not_repeated_over_later_merges(spark, lake, failing):
+    merges.merge_into_silver(load(spark, 2), lake.silver)
     with failing(merge_target, "replace_partitions"):
         merges.merge_into_silver(load(spark, 0), lake.silver)
-    merges.merge_into_silver(load(spark, 1).union(load(spark, 2)), lake.silver)
+    merges.merge_into_silver(load(spark, 1), lake.silver)
+    assert_rows(silver_rows(spark, lake), SILVER)
+
+
+def test_a_first_load_that_stopped_halfway_can_be_merged_again(spark, lake, failing):
+    def write_one_day(rows, path, partition_by):
+        tables.replace_partitions(rows.where("day = '2024-01-01'"), path, partition_by)
+
+    everything = load(spark, 0).union(load(spark, 1)).union(load(spark, 2))
+    with failing(merge_target, "replace_partitions", write_one_day):
+        merges.merge_into_silver(everything, lake.silver)
+    merges.merge_into_silver(everything, lake.silver)
     assert_rows(silver_rows(spark, lake), SILVER)
 
 
+def test_a_rebuilt_table_is_not_merged_into(spark, lake):
+    frame(spark, "stored_visitors", [("v9", None, None)]).write.parquet(lake.gold)
+    with pytest.raises(ValueError, match="not laid out for merges"):
+        merges.merge_into_visitors(load(spark, 0), lake.gold)
+    assert_rows(spark.read.parquet(lake.gold), [("v9", None, None)])
+
+
+def test_a_stopped_dimension_merge_loses_no_stored_row(spark, lake, failing):
+    def lose_all_files(rows, path, partition_by):
+        for file in Path(path).glob(f"{partition_by}=*/*.parquet"):
+            file.unlink()
+
+    merges.start_visitors(frame(spark, "stored_visitors", [("v9", None, None)]), lake.gold)
+    with failing(merge_target, "replace_partitions", lose_all_files):
+        merges.merge_into_visitors(load(spark, 2), lake.gold)
+    assert_rows(merges.merge_into_visitors(load(spark, 2), lake.gold).select("visitor_id"), [("v9",), ("v2",)])
+
+
 def test_the_rollup_is_restated_after_a_stop(spark, lake, failing):
     rollup = lake.gold_table("rollup")
     merges.merge_into_daily_rollup(load(spark, 0), lake.silver, rollup)
@@ -75,24 +105,25 @@ def test_the_rollup_is_restated_after_a_stop(spark, lake, failing):
 
 def test_a_stopped_fact_merge_loses_no_stored_play(spark, lake, failing):
     stored = [play("m1", "v1", count=3), play("m1", "v9", percent=float("nan"))]
-    merges.FACT_UPSERT.create(frame(spark, "stored_plays", stored), lake.gold)
+    merges.start_fact(frame(spark, "stored_plays", stored), lake.gold)
     with failing(merge_target, "replace_partitions", lose_first_day):
-        merges.FACT_UPSERT.apply(load(spark, 1), lake.gold)
-    merged = merges.FACT_UPSERT.apply(load(spark, 1), lake.gold).drop("outcome")
+        merges.merge_into_fact(load(spark, 1), lake.gold)
+    merged = merges.merge_into_fact(load(spark, 1), lake.gold).drop("outcome")
     assert_rows(merged, [play("m1", "v1", percent=30.0, count=3), stored[1], play("m1", None, None, None)])
 
 
 def test_outcomes_describe_the_latest_merge_only(spark, lake):
-    merges.FACT_UPSERT.apply(load(spark, 0), lake.gold)
-    outcomes = merges.FACT_UPSERT.apply(load(spark, 2), lake.gold).groupBy("outcome").count()
+    merges.merge_into_fact(load(spark, 0), lake.gold)
+    outcomes = merges.merge_into_fact(load(spark, 2), lake.gold).groupBy("outcome").count()
     assert_rows(outcomes, [("kept", 3), ("inserted", 1)])
 
 
 @pytest.mark.parametrize(
-    "upsert, table, stored, expected",
+    "start, merge, table, stored, expected",
     [
         (
-            merges.MEDIA_UPSERT,
+            merges.start_media,
+            merges.merge_into_media,
             "stored_media",
             [("m1", "Old", "Web", "pending"), (None, None, "Web", text(at()))],
             [
@@ -102,7 +133,8 @@ def test_outcomes_describe_the_latest_merge_only(spark, lake):
             ],
         ),
         (
-            merges.VISITOR_UPSERT,
+            merges.start_visitors,
+            merges.merge_into_visitors,
             "stored_visitors",
             [("v1", "192.0.2.1", "US"), ("v9", None, None)],
             [("v1", None, "DE", "updated"), ("v9", None, None, "kept"), (None, "192.0.2.1", "US", "inserted")],
@@ -110,13 +142,13 @@ def test_outcomes_describe_the_latest_merge_only(spark, lake):
     ],
     ids=["media", "visitors"],
 )
-def test_a_dimension_takes_the_same_load_twice(spark, lake, upsert, table, stored, expected):
+def test_a_dimension_takes_the_same_load_twice(spark, lake, start, merge, table, stored, expected):
     rows = [
         landed(when=at(5), media_name="New", ip=None, country="DE"),
         landed(when="pending", load=2, media_name="Unknown Title"),
         landed("m2", None, at(9), media_name=None),
     ]
     events = frame(spark, "landing_events", rows)
-    upsert.create(frame(spark, table, stored), lake.gold)
-    assert_rows(upsert.apply(events, lake.gold), expected)
-    assert {row[:-1] for row in rows_of(upsert.apply(events, lake.gold))} == {row[:-1] for row in expected}
+    start(frame(spark, table, stored), lake.gold)
+    assert_rows(merge(events, lake.gold), expected)
+    assert {row[:-1] for row in rows_of(merge(events, lake.gold))} == {row[:-1] for row in expected}

@@ -10,7 +10,7 @@ from urllib.parse import urlsplit
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, executed_plan
 from tests.samples import play, star
 from watchlake import scratch
 from watchlake.jobs import publish
@@ -22,12 +22,6 @@ from watchlake.plans.dataset import new_database
 from watchlake.session import default_settings, session_with_defaults
 
 
-def executed_plan(frame) -> str:
-    frame.collect()
-    with default_settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
-        return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
-
-
 @contextmanager
 def as_if_large(spark):
     """Make Spark treat small tables as too large to broadcast and small partitions as worth splitting."""

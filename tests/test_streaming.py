@@ -3,11 +3,13 @@
 import os
 import time
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from tests.comparison import assert_rows
 from tests.samples import at, event, frame, landed, page_body, replies, write_files
+from watchlake.jobs import medallion
 from watchlake.schemas import DATASET_TABLES
 from watchlake.sources import landing, merge_target, tables
 from watchlake.streaming import audience, intake
@@ -27,24 +29,26 @@ def deliver(spark, tmp_path):
     return run
 
 
-def test_bronze_takes_each_file_once(spark, lake, failing):
+def test_bronze_takes_each_file_once(spark, lake):
     def run():
         intake.start_bronze_append(spark, lake).awaitTermination()
 
     # The HTML file is made up to be corrupt.
     write_files(lake.landing, {"load_date=2024-05-02/a.json": [event(new=1), event()], "b.json": "<html>"})
-    with failing(intake, "write_batch", tables.write_batch):
-        run()
+    run()
+    # What a stop between writing a batch and committing it to the checkpoint leaves behind.
+    for commit in Path(lake.stream_state("bronze"), "commits").iterdir():
+        commit.unlink()
     run()
     landing.append_events(frame(spark, "landing_events", [landed("m2")]), lake.landing)
     run()
     run()
-    rows = tables.read_or_empty(spark, lake.bronze, intake.BRONZE).where("bronze_ingested_at IS NOT NULL")
+    rows = medallion.read_bronze(spark, lake).where("bronze_ingested_at IS NOT NULL")
     assert_rows(
         rows.select("load_date", "target_media_id", "other_fields.new"),
         [(date(2024, 5, 2), "m1", "1"), (date(2024, 5, 2), "m1", None), (date(2024, 4, 1), "m2", None)],
     )
-    assert_rows(spark.read.parquet(lake.quarantined_files).drop("batch_id"), [("b.json", "<html>")])
+    assert_rows(medallion.read_corrupt_files(spark, lake), [("b.json", "<html>")])
 
 
 def test_a_file_that_arrives_with_an_old_modification_time_is_loaded(spark, lake):

@@ -8,10 +8,12 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchlake.jobs import daily, ingest, medallion, publish
+from watchlake.functions.times import days_between
+from watchlake.jobs import daily, increments, ingest, medallion, publish
 from watchlake.lake import Lake
 from watchlake.operators.star import Selection
 from watchlake.plans import (
@@ -29,10 +31,13 @@ from watchlake.scratch import working_tables
 from watchlake.session import build_session
 from watchlake.sources import polling
 from watchlake.sources.api_client import ApiClient
+from watchlake.sources.tables import write_table
+from watchlake.streaming import live
 
 TOKEN_VARIABLE = "WATCHLAKE_API_TOKEN"
 
-_QUERY_MODULES = (ingestion, refinement, maintenance, audits, dashboard, audience, streams, estimates, predictions)
+REPORT_MODULES = (audits, dashboard, audience, estimates, predictions)
+QUERY_MODULES = (ingestion, refinement, maintenance, streams, *REPORT_MODULES)
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -44,11 +49,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         options.run(spark or build_session(f"watchlake {options.command}"), options)
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of the `plans` modules, by name."""
+def named_queries(modules: Sequence[ModuleType] = QUERY_MODULES) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of `plans` modules, by name."""
     return {
         name: function
-        for module in _QUERY_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -73,23 +78,40 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rebuild bronze, silver and gold from the landing zone."""
+    """Rebuild bronze, silver and gold from the whole landing zone."""
     medallion.refresh_all(spark, _lake(options), options.run_time, options.mask_addresses)
 
 
+def _update(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fold only the new loads into bronze, silver and gold."""
+    increments.update_tiers(spark, _lake(options), options.run_time, options.mask_addresses, options.since)
+
+
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Reload a range of load days into bronze."""
-    medallion.backfill_bronze(spark, _lake(options), options.first, options.last, options.run_time)
+    medallion.backfill_bronze(spark, _lake(options), days_between(options.first, options.last), options.run_time)
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Ingest a recorded poll, rebuild all tiers, register gold and show the latest days."""
-    poll = polling.recorded_poll(spark, options.replies)
-    lake = _lake(options)
-    trend = daily.run_day(poll, lake, options.database, options.run_time, options.marks, options.mask_addresses)
+    """Ingest a recorded poll, bring all tiers up to date, register gold and show the latest days."""
+    trend = daily.run_day(
+        polling.recorded_poll(spark, options.replies),
+        _lake(options),
+        options.database,
+        options.run_time,
+        use_marks=options.marks,
+        incremental=options.incremental,
+        mask_addresses=options.mask_addresses,
+    )
     trend.orderBy("day", ascending=False).show()
 
 
+def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep one table current from the files that arrive in the landing zone."""
+    trigger = {"processingTime": options.every} if options.every else None
+    live.start_from_landing(spark, _lake(options), options.table, trigger).awaitTermination()
+
+
 def _register(spark: SparkSession, options: argparse.Namespace) -> None:
     """Register the gold tables in the catalog and describe them."""
     publish.register_gold(spark, _lake(options), options.database)
@@ -108,6 +130,13 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     publish.export_records(publish.stored_star(spark, _lake(options)).where(_selection(options)), options.output)
 
 
+def _report(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run audits, audience reports or models over a lake, each into the lake's folder reports/<name>."""
+    lake, reports = _lake(options), named_queries(REPORT_MODULES)
+    for name in options.reports:
+        write_table(reports[name](spark, lake), lake.report(name), table_format=lake.table_format).show(truncate=40)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query over a dataset folder."""
     result = named_queries()[options.name](spark, options.data)
@@ -126,45 +155,24 @@ def _selection(options: argparse.Namespace) -> Selection:
 
 
 def _parser() -> argparse.ArgumentParser:
-    day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
-    known_options = {
-        "--lake": {"required": True, "help": "storage location of all tiers"},
-        "--table-format": {"default": "parquet", "help": "format of bronze, silver and gold"},
-        "--replies": {"required": True, "help": "folder of a poll's recorded replies"},
-        "--run-time": {"type": datetime.fromisoformat, "default": datetime.now(timezone.utc), "help": "default: now"},
-        "--marks": {"action": "store_true", "help": "keep one high-water mark per video, not one checkpoint"},
-        "--mask-addresses": {"action": "store_true", "help": "keep full addresses out of gold"},
-        "--database": {"default": "video_analytics", "help": "catalog database of the gold tables"},
-        "--first": {**day, "required": True},
-        "--last": {**day, "required": True},
-        "--start": day,
-        "--end": day,
-        "--title": {},
-        "--country": {},
-        "--tracked": {"required": True, "help": "text file with one video id per line"},
-        "--events-url": {"required": True},
-        "--media-url": {"required": True, "help": "with a {media_id} placeholder"},
-        "--api-version": {"default": ApiClient.version},
-        "--version-header": {"default": ApiClient.version_header},
-        "--connections": {"type": int, "default": polling.CONNECTIONS, "help": "requests open at a time"},
-        "name": {"choices": sorted(named_queries()), "metavar": "name", "help": "one of: %(choices)s"},
-        "--data": {"required": True, "help": "dataset folder"},
-        "--output": {"help": "new Parquet folder for the result; without it, the first rows are shown"},
-        "output": {"help": "new folder for the CSV files"},
-    }
     lake, selection = ["--lake", "--table-format"], ["--start", "--end", "--title", "--country"]
     api = ["--events-url", "--media-url", "--api-version", "--version-header", "--connections"]
+    build = [*lake, "--run-time", "--mask-addresses"]
     commands = {
         "poll": (_poll, ["--tracked", "--replies", *api]),
         "ingest": (_ingest, [*lake, "--replies", "--run-time", "--marks"]),
-        "refresh": (_refresh, [*lake, "--run-time", "--mask-addresses"]),
+        "refresh": (_refresh, build),
+        "update": (_update, [*build, "--since"]),
         "backfill": (_backfill, [*lake, "--first", "--last", "--run-time"]),
-        "daily": (_daily, [*lake, "--replies", "--database", "--run-time", "--marks", "--mask-addresses"]),
+        "daily": (_daily, [*build, "--replies", "--database", "--marks", "--incremental"]),
+        "stream": (_stream, ["table", *lake, "--every"]),
         "register": (_register, [*lake, "--database"]),
         "dashboard": (_dashboard, [*lake, "--database", *selection]),
         "export": (_export, [*lake, *selection, "output"]),
+        "report": (_report, ["reports", *lake]),
         "query": (_query, ["name", "--data", "--output"]),
     }
+    known_options = _known_options()
     parser = argparse.ArgumentParser(prog="watchlake", description="Video-engagement analytics on Spark.")
     subparsers = parser.add_subparsers(dest="command", required=True)
     for name, (run, option_names) in commands.items():
@@ -173,3 +181,38 @@ def _parser() -> argparse.ArgumentParser:
         for option in option_names:
             command.add_argument(option, **known_options[option])
     return parser
+
+
+def _known_options() -> dict[str, dict]:
+    day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    named = {"metavar": "name", "help": "one of: %(choices)s"}
+    return {
+        "--lake": {"required": True, "help": "storage location of all tiers"},
+        "--table-format": {"default": "parquet", "help": "format of bronze, silver and gold"},
+        "--replies": {"required": True, "help": "folder of a poll's recorded replies"},
+        "--run-time": {"type": datetime.fromisoformat, "default": datetime.now(timezone.utc), "help": "default: now"},
+        "--marks": {"action": "store_true", "help": "keep one high-water mark per video, not one checkpoint"},
+        "--incremental": {"action": "store_true", "help": "update the tiers from new loads instead of rebuilding them"},
+        "--mask-addresses": {"action": "store_true", "help": "keep full addresses out of gold"},
+        "--database": {"default": "video_analytics", "help": "catalog database of the gold tables"},
+        "--since": {**day, "help": "also look for added files in the load folders from this day on"},
+        "--first": {**day, "required": True, "help": "first load day"},
+        "--last": {**day, "required": True, "help": "last load day"},
+        "--start": {**day, "help": "first UTC day; the range needs both ends"},
+        "--end": {**day, "help": "last UTC day"},
+        "--title": {"help": "exact video title"},
+        "--country": {"help": "exact visitor country"},
+        "--tracked": {"required": True, "help": "text file with one video id per line"},
+        "--events-url": {"required": True, "help": "the paged events endpoint"},
+        "--media-url": {"required": True, "help": "the metadata endpoint, with a {media_id} placeholder"},
+        "--api-version": {"default": ApiClient.version},
+        "--version-header": {"default": ApiClient.version_header},
+        "--connections": {"type": int, "default": polling.CONNECTIONS, "help": "requests open at a time"},
+        "table": {"choices": live.TABLES},
+        "--every": {"help": "keep running with a batch at this interval, such as '5 minutes', instead of stopping"},
+        "reports": {"choices": sorted(named_queries(REPORT_MODULES)), "nargs": "+", **named},
+        "name": {"choices": sorted(named_queries()), **named},
+        "--data": {"required": True, "help": "dataset folder"},
+        "--output": {"help": "new Parquet folder for the result; without it, the first rows are shown"},
+        "output": {"help": "new folder for the CSV files"},
+    }

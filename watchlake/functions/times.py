@@ -7,8 +7,6 @@ from datetime import date, datetime, time, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECONDS_PER_DAY = 86_400
-
 # The usual spelling, with seconds and a zone, which Spark's cast reads as it stands.
 _COMPLETE_INSTANT = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 # Any ISO 8601 calendar date or date-time. Groups: year, month, day, hour, minute, second, fraction, offset.
@@ -65,6 +63,11 @@ def instant_literal(moment: datetime) -> Column:
     return F.lit(iso_text(moment)).cast("timestamp")
 
 
+def days_between(first: date, last: date) -> list[date]:
+    """The days from `first` to `last`, both included."""
+    return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+
+
 def start_of(day: date) -> Column:
     """The instant at which a UTC day begins."""
     return instant_literal(datetime.combine(day, time.min))

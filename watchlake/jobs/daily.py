@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from watchlake.jobs import ingest, medallion, publish
+from watchlake.jobs import increments, ingest, medallion, publish
 from watchlake.lake import Lake
 from watchlake.operators import metrics
 from watchlake.scratch import working_tables
@@ -18,18 +18,29 @@ logger = logging.getLogger(__name__)
 
 @working_tables()
 def run_day(
-    poll: Poll, lake: Lake, database: str, run_time: datetime, use_marks: bool = False, mask_addresses: bool = False
+    poll: Poll,
+    lake: Lake,
+    database: str,
+    run_time: datetime,
+    *,
+    use_marks: bool = False,
+    incremental: bool = False,
+    mask_addresses: bool = False,
 ) -> DataFrame:
     """Ingest, rebuild all tiers, register gold and return the daily trend from the registered fact.
 
-    A failed stage raises, so no later one runs. Starting over is always safe: events that land
-    twice are deduplicated, and every other stage replaces its output.
+    With `incremental`, the tiers are updated from the new loads rather than rebuilt. A failed stage
+    raises, so no later one runs. Starting over is always safe: events that land twice are
+    deduplicated, and every other stage can be repeated.
     """
     spark = poll.pages.sparkSession
+    land_events = ingest.ingest_since_marks if use_marks else ingest.ingest_since_checkpoint
+    build_tiers = increments.update_tiers if incremental else medallion.refresh_all
+
     logger.info("stage 1 of 3: ingest")
-    (ingest.ingest_since_marks if use_marks else ingest.ingest_since_checkpoint)(poll, lake, run_time)
-    logger.info("stage 2 of 3: rebuild bronze, silver and gold")
-    medallion.refresh_all(spark, lake, run_time, mask_addresses)
+    land_events(poll, lake, run_time)
+    logger.info("stage 2 of 3: build bronze, silver and gold")
+    build_tiers(spark, lake, run_time, mask_addresses)
     logger.info("stage 3 of 3: register gold in %s", database)
     publish.register_gold(spark, lake, database)
     return metrics.daily_trend(publish.registered_star(spark, database).plays(), metrics.active_videos())

@@ -8,20 +8,19 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from watchlake.lake import Lake
 from watchlake.operators import bronze, gold, silver
 from watchlake.operators.star import Star
-from watchlake.schemas import DIM_MEDIA, DIM_VISITOR, FACT_ENGAGEMENT, LANDED_FIELDS
-from watchlake.scratch import materialize, materialize_measured, working_tables
+from watchlake.schemas import BRONZE, BRONZE_PARTITIONS, DIM_MEDIA, DIM_VISITOR, FACT_ENGAGEMENT
+from watchlake.scratch import materialize
 from watchlake.session import default_settings
 from watchlake.sources import landing
-from watchlake.sources.files import StoragePath
-from watchlake.sources.tables import empty_table, replace_partitions, write_table
+from watchlake.sources.tables import empty_table, is_partitioned, read_or_empty, replace_partitions, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -32,41 +31,51 @@ def refresh_all(spark: SparkSession, lake: Lake, run_time: datetime, mask_addres
     A missing or empty landing zone is no error and gives empty results. It is more often a wrong
     path than an empty history, though, so it never replaces tables that exist.
     """
-    rows, is_stored = _load_bronze(spark, lake, run_time)
-    if not is_stored:
-        return _build_star(silver.conform(rows, run_time), mask_addresses)
-    return refresh_gold(refresh_silver(rows, lake, run_time), lake, mask_addresses)
+    if _would_wipe(spark, lake):
+        return gold.build_star(silver.conform(empty_table(spark, BRONZE)), mask_addresses)
+    events, absent_fields = _replace_bronze(spark, lake, run_time)
+    return refresh_gold(refresh_silver(events.drop(*absent_fields), lake, run_time), lake, mask_addresses)
 
 
 def load_bronze(spark: SparkSession, lake: Lake, run_time: datetime) -> DataFrame:
-    """Replace bronze with every landed event and field, and set corrupt files aside.
+    """Replace bronze with every landed event and field, and return its events.
 
     As in `refresh_all`, a landing zone without files leaves an existing table alone.
     """
-    return _load_bronze(spark, lake, run_time)[0]
+    if _would_wipe(spark, lake):
+        return _events_of(empty_table(spark, BRONZE))
+    events, _ = _replace_bronze(spark, lake, run_time)
+    return events
 
 
-def validate_documents(documents: DataFrame, lake: Lake, run_time: datetime) -> DataFrame:
-    """Write valid documents' events to bronze and corrupt documents to quarantine; return each verdict."""
-    judged = materialize(bronze.judge_documents(documents), "documents")
-    _store_bronze(judged, _bronze_rows(judged, run_time), lake)
-    return bronze.verdicts(judged)
+def backfill_bronze(spark: SparkSession, lake: Lake, load_dates: Iterable[date], run_time: datetime) -> None:
+    """Reload some load days into a Parquet bronze table.
 
-
-@working_tables()
-def backfill_bronze(spark: SparkSession, lake: Lake, first: date, last: date, run_time: datetime) -> None:
-    """Reload the load days from `first` to `last` into a Parquet bronze table.
-
-    Only those days' folders are read. A day whose folder is missing or holds no events keeps its rows.
+    Only those days' folders are read. A day whose folder is missing or holds no events keeps its events.
     """
-    days = (first + timedelta(days=offset) for offset in range((last - first).days + 1))
-    judged, _ = _judge_landing(spark, lake, days)
-    replace_partitions(_bronze_rows(judged, run_time), lake.bronze, "load_date")
+    with default_settings(spark, landing.small_file_settings(spark)):
+        rows = bronze.bronze_rows(_landed_records(spark, lake, load_dates), run_time)
+        replace_partitions(rows, lake.bronze, BRONZE_PARTITIONS)
 
 
 def read_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
-    """Bronze with the fields of all its loads, which can differ after a backfill."""
-    return spark.read.format(lake.table_format).load(lake.bronze, mergeSchema=True)
+    """The events in bronze, whether a refresh, a backfill or the stream loaded them."""
+    return _events_of(read_or_empty(spark, lake.bronze, BRONZE, lake.table_format))
+
+
+def read_corrupt_files(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Path and raw text of the files that loading bronze has set aside."""
+    corrupt = read_or_empty(spark, lake.bronze, BRONZE, lake.table_format).where(F.col("verdict") == bronze.CORRUPT)
+    return corrupt.select(F.col("source_file").alias("file_path"), F.col("corrupt_content").alias("content"))
+
+
+def validate_documents(documents: DataFrame, valid_path: str, quarantine_path: str, run_time: datetime) -> DataFrame:
+    """Split raw files into a table of valid events and a quarantine table, and return each file's verdict."""
+    judged = bronze.judge_documents(documents)
+    write_table(_events_of(bronze.bronze_rows(bronze.document_events(judged), run_time)), valid_path)
+    verdicts = materialize(bronze.verdicts(judged), "verdicts")
+    write_table(verdicts.where(F.col("verdict") == bronze.CORRUPT).select("file_path", "content"), quarantine_path)
+    return verdicts.select("file_path", "verdict", "events")
 
 
 def refresh_silver(landed: DataFrame, lake: Lake, run_time: datetime) -> DataFrame:
@@ -77,7 +86,7 @@ def refresh_silver(landed: DataFrame, lake: Lake, run_time: datetime) -> DataFra
 
 def refresh_gold(events: DataFrame, lake: Lake, mask_addresses: bool = False) -> Star:
     """Replace the three gold tables with those built from silver `events`."""
-    return write_star(_build_star(events, mask_addresses), lake)
+    return write_star(gold.build_star(events, mask_addresses), lake)
 
 
 def write_star(star: Star, lake: Lake) -> Star:
@@ -95,40 +104,26 @@ def write_gold_table(rows: DataFrame, lake: Lake, name: str) -> DataFrame:
     return write_table(rows, lake.gold_table(name), table_format=lake.table_format)
 
 
-def _build_star(events: DataFrame, mask_addresses: bool) -> Star:
-    visitors = gold.visitor_dimension(events)
-    visitors = gold.mask_addresses(visitors) if mask_addresses else visitors
-    return Star(gold.engagement_fact(events), gold.media_dimension(events), visitors)
-
-
-def _judge_landing(spark: SparkSession, lake: Lake, days: Iterable[date] | None = None) -> tuple[DataFrame, int]:
-    """Open and parse each landing file once; return the judged documents and their number."""
+def _replace_bronze(spark: SparkSession, lake: Lake, run_time: datetime) -> tuple[DataFrame, list[str]]:
+    """Write bronze in one pass over the zone; return its events and the fields of silver that no event has."""
+    presence = Observation()
     with default_settings(spark, landing.small_file_settings(spark)):
-        judged = bronze.judge_documents(landing.read_documents(spark, lake.landing, days))
-        judged, measured = materialize_measured(judged, "documents", count=F.count("*"))
-    return judged, measured["count"]
-
-
-@working_tables()
-def _load_bronze(spark: SparkSession, lake: Lake, run_time: datetime) -> tuple[DataFrame, bool]:
-    judged, documents = _judge_landing(spark, lake)
-    rows = _bronze_rows(judged, run_time)
-    if not documents and _has_loads(spark, lake):
-        logger.warning("no files in %s; the existing tables are left as they are", lake.landing)
-        return empty_table(spark, rows.schema), False
-    return _store_bronze(judged, rows, lake), True
+        records = _landed_records(spark, lake).observe(presence, *silver.field_presence())
+        stored = write_table(bronze.bronze_rows(records, run_time), lake.bronze, BRONZE_PARTITIONS, lake.table_format)
+    return _events_of(stored), [name for name, is_present in presence.get.items() if not is_present]
 
 
-def _has_loads(spark: SparkSession, lake: Lake) -> bool:
-    return any(name.startswith("load_date=") for name in StoragePath(spark, lake.bronze).names())
+def _landed_records(spark: SparkSession, lake: Lake, load_dates: Iterable[date] | None = None) -> DataFrame:
+    return bronze.document_records(bronze.judge_documents(landing.read_documents(spark, lake.landing, load_dates)))
 
 
-def _bronze_rows(judged: DataFrame, run_time: datetime) -> DataFrame:
-    events = bronze.document_events(judged)
-    names = bronze.field_names(events)
-    return bronze.bronze_rows(events, LANDED_FIELDS if not names and events.isEmpty() else names, run_time)
+def _events_of(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("verdict") == bronze.VALID).drop("verdict", "corrupt_content")
 
 
-def _store_bronze(judged: DataFrame, rows: DataFrame, lake: Lake) -> DataFrame:
-    write_table(bronze.corrupt_documents(judged), lake.quarantined_files)
-    return write_table(rows, lake.bronze, "load_date", lake.table_format)
+def _would_wipe(spark: SparkSession, lake: Lake) -> bool:
+    """Whether bronze has rows although the landing zone has no files."""
+    if is_partitioned(spark, lake.bronze) and landing.read_documents(spark, lake.landing).isEmpty():
+        logger.warning("no files in %s; the existing tables are left as they are", lake.landing)
+        return True
+    return False

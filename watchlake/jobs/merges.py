@@ -1,14 +1,12 @@
-"""Keeping silver, gold and summaries current load by load, without rebuilding them.
+"""Merging a load into a stored table instead of rebuilding it.
 
 Event tables are partitioned by the event's own UTC day. All copies of an event share that day, so
-a merge reads and rewrites only the days that its load touches. Dimensions are partitioned by a hash
-bucket of their key. Merging a load again changes no event, title or address.
+a merge reads and rewrites only the days that its load touches. A load's keys are spread all over a
+dimension, so that is rewritten whole. Merging a load again changes no event, title or address.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,105 +15,98 @@ from pyspark.sql import functions as F
 from watchlake.operators import gold, silver
 from watchlake.operators.frames import with_instant
 from watchlake.operators.metrics import avg_watched_pct, unique_visitors
-from watchlake.sources.merge_target import MergeTarget, with_bucket
-from watchlake.sources.tables import clustered, read_or_empty, replace_partitions, write_table
+from watchlake.sources.merge_target import ONLY_PARTITION, MergeTarget
+from watchlake.sources.tables import clustered, read_or_empty, replace_partitions
 
-SILVER = (
-    "media_id string, visitor_id string, captured_timestamp string, surrogate_key string, extracted_at string, "
-    "watched_percent double, title string, ip_address string, country string, day date"
-)
+_EVENT = "media_id string, visitor_id string, captured_timestamp string"
+_VERSION = "extracted_at string, watched_percent double"
+
+SILVER = f"{_EVENT}, surrogate_key string, {_VERSION}, title string, ip_address string, country string, day date"
+# What a summary must remember of each event to tell a late one from a revised one.
+EVENT_LEDGER = f"{_EVENT}, {_VERSION}, day date"
 DAILY_ROLLUP = "day date, media_id string, plays bigint, unique_visitors bigint, avg_watched_pct double"
 
+# Merged gold tables also say, in `outcome` or `is_new`, what the last merge did to each row.
+FACT = (
+    "media_id string, visitor_id string, date string, play_count bigint, play_rate double, "
+    "total_watch_time bigint, watched_percent double, outcome string, day date"
+)
+MEDIA = "media_id string, title string, channel string, created_at timestamp, is_new boolean"
+VISITORS = "visitor_id string, ip_address string, country string, outcome string"
+UPKEEP_COLUMNS = ("outcome", "is_new", ONLY_PARTITION)
+
 
 def silver_table(spark: SparkSession, path: str) -> MergeTarget:
+    """The merged silver table at `path`."""
     return MergeTarget(spark, path, SILVER, "day")
 
 
 def merge_into_silver(landed: DataFrame, path: str) -> list[date | None]:
     """Insert a load's new events and let later extractions replace known ones; return the days touched."""
-    table = silver_table(landed.sparkSession, path)
-    copies = silver.with_event_day(silver.conform(landed))
-    days = table.partitions_of(copies)
-    merged = silver.latest_copies(table.read(days).drop("surrogate_key").unionByName(copies))
-    table.rewrite(silver.with_surrogate_key(merged))
-    return days
+    return _merge_copies(landed, silver_table(landed.sparkSession, path))
 
 
-def merge_into_daily_rollup(landed: DataFrame, silver_path: str, rollup_path: str) -> None:
-    """Merge a load into silver, then restate the summary per day and video for the days it touched.
+def merge_into_daily_rollup(landed: DataFrame, ledger_path: str, rollup_path: str) -> None:
+    """Merge a load into a narrow ledger of events, then restate the summary per day and video for its days.
 
     Distinct counts and revised percents cannot be added to stored totals, so those days are
     summarised afresh. That also makes the job safe to repeat.
     """
-    days = [day for day in merge_into_silver(landed, silver_path) if day is not None]
-    events = silver_table(landed.sparkSession, silver_path).read(days)
+    ledger = MergeTarget(landed.sparkSession, ledger_path, EVENT_LEDGER, "day")
+    events = ledger.read([day for day in _merge_copies(landed, ledger) if day is not None])
     summary = events.groupBy("day", "media_id").agg(F.count("*").alias("plays"), unique_visitors(), avg_watched_pct())
     replace_partitions(clustered(summary, "day"), rollup_path, "day")
 
 
 def read_daily_rollup(spark: SparkSession, path: str) -> DataFrame:
+    """The summary that `merge_into_daily_rollup` keeps at `path`."""
     return read_or_empty(spark, path, DAILY_ROLLUP)
 
 
-@dataclass(frozen=True)
-class GoldUpsert:
-    """How one gold table takes in loads.
+def start_fact(plays: DataFrame, path: str) -> None:
+    """Start a merged fact table from existing plays, whose `date` is the raw time text that events are matched by."""
+    rows = silver.with_event_day(plays, "date").withColumn("outcome", F.lit("kept"))
+    MergeTarget(plays.sparkSession, path, FACT, "day").create(rows)
 
-    `merge` maps stored rows and conformed events to the new rows, and says in the `audit` column
-    what happened to each. `partitioned` adds the partition column to table rows and events alike.
-    """
 
-    schema: str
-    partition_by: str
-    partitioned: Callable[[DataFrame], DataFrame]
-    merge: Callable[[DataFrame, DataFrame], DataFrame]
-    audit: str
-    untouched: str | bool
-    time_columns: tuple[str, ...] = ()
-
-    def create(self, rows: DataFrame, path: str) -> None:
-        """Start the table at `path` from existing gold rows."""
-        for column in self.time_columns:
-            rows = with_instant(rows, column)
-        rows = self.partitioned(rows.withColumn(self.audit, F.lit(self.untouched)))
-        write_table(clustered(rows, self.partition_by), path, self.partition_by)
-
-    def apply(self, landed: DataFrame, path: str) -> DataFrame:
-        """Merge a load into the table, and return all its rows with what this load did to them."""
-        table = MergeTarget(landed.sparkSession, path, self.schema, self.partition_by)
-        copies = silver.conform(landed)
-        touched = table.partitions_of(self.partitioned(copies.withColumnRenamed("captured_timestamp", "date")))
-        stored = table.read(touched).drop(self.audit, self.partition_by)
-        table.rewrite(self.partitioned(self.merge(stored, copies)))
-        audit = F.when(table.is_in(touched), F.col(self.audit)).otherwise(self.untouched)
-        return table.read().withColumn(self.audit, audit).drop(self.partition_by)
-
-
-FACT_UPSERT = GoldUpsert(
-    schema=(
-        "media_id string, visitor_id string, date string, play_count bigint, play_rate double, "
-        "total_watch_time bigint, watched_percent double, outcome string, day date"
-    ),
-    partition_by="day",
-    partitioned=lambda rows: silver.with_event_day(rows, "date"),
-    merge=gold.merge_plays,
-    audit="outcome",
-    untouched="kept",
-)
-MEDIA_UPSERT = GoldUpsert(
-    schema="media_id string, title string, channel string, created_at timestamp, is_new boolean, bucket int",
-    partition_by="bucket",
-    partitioned=lambda rows: with_bucket(rows, "media_id"),
-    merge=gold.merge_media,
-    audit="is_new",
-    untouched=False,
-    time_columns=("created_at",),
-)
-VISITOR_UPSERT = GoldUpsert(
-    schema="visitor_id string, ip_address string, country string, outcome string, bucket int",
-    partition_by="bucket",
-    partitioned=lambda rows: with_bucket(rows, "visitor_id"),
-    merge=gold.merge_visitors,
-    audit="outcome",
-    untouched="kept",
-)
+def merge_into_fact(landed: DataFrame, path: str) -> DataFrame:
+    """Insert a load's new plays and revise known ones; return all plays with what this load did to them."""
+    table = MergeTarget(landed.sparkSession, path, FACT, "day")
+    copies = silver.conform(landed)
+    days = table.days_of(silver.with_event_day(copies))
+    table.rewrite(silver.with_event_day(gold.merge_plays(table.read(days), copies), "date"))
+    return table.read().withColumn("outcome", F.when(table.is_on(days), F.col("outcome")).otherwise("kept")).drop("day")
+
+
+def start_media(media: DataFrame, path: str) -> None:
+    """Start a merged media dimension from existing rows."""
+    rows = with_instant(media, "created_at").withColumn("is_new", F.lit(False))
+    MergeTarget(media.sparkSession, path, MEDIA).create(rows)
+
+
+def merge_into_media(landed: DataFrame, path: str) -> DataFrame:
+    """Add a load's new videos and retitle known ones; return the whole dimension."""
+    table = MergeTarget(landed.sparkSession, path, MEDIA)
+    table.rewrite(gold.merge_media(table.read(), silver.conform(landed)))
+    return table.read()
+
+
+def start_visitors(visitors: DataFrame, path: str) -> None:
+    """Start a merged visitor dimension from existing rows."""
+    MergeTarget(visitors.sparkSession, path, VISITORS).create(visitors.withColumn("outcome", F.lit("kept")))
+
+
+def merge_into_visitors(landed: DataFrame, path: str) -> DataFrame:
+    """Add a load's new visitors and move known ones; return the whole dimension."""
+    table = MergeTarget(landed.sparkSession, path, VISITORS)
+    table.rewrite(gold.merge_visitors(table.read(), silver.conform(landed)))
+    return table.read()
+
+
+def _merge_copies(landed: DataFrame, table: MergeTarget) -> list[date | None]:
+    """Keep each event's latest copy, stored or landed, on the days of the load; return those days."""
+    columns = [name for name in table.schema.names if name != "surrogate_key"]
+    copies = silver.with_event_day(silver.conform(landed)).select(*columns)
+    days = table.days_of(copies)
+    table.rewrite(silver.with_surrogate_key(silver.latest_copies(table.read(days).select(*columns).union(copies))))
+    return days

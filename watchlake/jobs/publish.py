@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from watchlake.functions.values import without_nan
 from watchlake.jobs.medallion import write_gold_table, write_star
+from watchlake.jobs.merges import UPKEEP_COLUMNS
 from watchlake.lake import Lake
 from watchlake.operators import panels
 from watchlake.operators.frames import with_instant
 from watchlake.operators.star import Selection, Star
-from watchlake.schemas import DIM_MEDIA, DIM_VISITOR, FACT_ENGAGEMENT
+from watchlake.schemas import DIM_MEDIA, DIM_VISITOR, FACT_ENGAGEMENT, GOLD_SCHEMAS
 from watchlake.sources import catalog, csv_files
-from watchlake.sources.tables import read_table
+from watchlake.sources.tables import empty_table, has_data_files, read_table
 
 GOLD_TABLES = (FACT_ENGAGEMENT, DIM_MEDIA, DIM_VISITOR)
 
@@ -27,7 +28,8 @@ def register_gold(spark: SparkSession, lake: Lake, database: str, paths: Mapping
     """Name the gold tables in `database`, over their folders in the lake unless `paths` has others."""
     catalog.create_database(spark, database, f"{lake.root}/warehouse")
     for name in GOLD_TABLES:
-        catalog.register_table(spark, database, name, (paths or {}).get(name, lake.gold_table(name)), lake.table_format)
+        path = (paths or {}).get(name, lake.gold_table(name))
+        catalog.register_table(spark, database, name, path, lake.table_format, GOLD_SCHEMAS[name])
 
 
 def publish_gold(star: Star, lake: Lake, database: str) -> None:
@@ -38,12 +40,19 @@ def publish_gold(star: Star, lake: Lake, database: str) -> None:
 
 def registered_star(spark: SparkSession, database: str) -> Star:
     """The gold tables by catalog name."""
-    return Star(*(spark.table(catalog.table_name(database, name)) for name in GOLD_TABLES))
+    return Star(*(spark.table(catalog.table_name(database, name)).drop(*UPKEEP_COLUMNS) for name in GOLD_TABLES))
+
+
+def stored_table(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
+    """A gold table by path, whether it was rebuilt or merged; empty before its first load."""
+    if not has_data_files(spark, lake.gold_table(name)):
+        return empty_table(spark, GOLD_SCHEMAS[name])
+    return read_table(spark, lake.gold_table(name), lake.table_format).drop(*UPKEEP_COLUMNS)
 
 
 def stored_star(spark: SparkSession, lake: Lake) -> Star:
     """The gold tables by path, for sessions without a lasting catalog."""
-    return Star(*(read_table(spark, lake.gold_table(name), lake.table_format) for name in GOLD_TABLES))
+    return Star(*(stored_table(spark, lake, name) for name in GOLD_TABLES))
 
 
 def describe_gold(spark: SparkSession, database: str) -> DataFrame:

@@ -36,10 +36,6 @@ class Lake:
     def gold(self) -> str:
         return f"{self.root}/gold"
 
-    @property
-    def quarantined_files(self) -> str:
-        return f"{self.root}/quarantine/files"
-
     @property
     def rejected_replies(self) -> str:
         return f"{self.root}/quarantine/replies"
@@ -55,5 +51,8 @@ class Lake:
     def gold_table(self, name: str) -> str:
         return f"{self.gold}/{name}"
 
+    def report(self, name: str) -> str:
+        return f"{self.root}/reports/{name}"
+
     def stream_state(self, name: str) -> str:
         return f"{self.root}/state/streams/{name}"

@@ -1,107 +1,105 @@
 """From raw landing documents to bronze rows.
 
-Bronze has one text column per landed field, with nested values as their JSON. Loads whose fields
-or types differ can therefore always be read together, and typing is left to silver.
+Bronze has one layout whatever a load holds, so the landing zone is read once, with no schema to
+infer, and loads whose fields differ can be read together. The fields that silver needs are text
+columns. All others, however new, are entries of the map `other_fields`, with nested values as JSON.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, StructField
+from pyspark.sql.types import AtomicType, StructField, StructType
 
 from watchlake.functions.json_text import ANY_FIELDS, wrapped_object_array
 from watchlake.functions.times import instant_literal
 from watchlake.operators.frames import with_computed
-from watchlake.schemas import LANDED_FIELDS, WRAPPER_FIELD
+from watchlake.schemas import LANDED_FIELDS, LANDING_EVENTS, WRAPPER_FIELD
 
-MAX_FIELD_COLUMNS = 500
+VALID, BLANK, CORRUPT = "valid", "blank", "corrupt"
 
-_OWN_COLUMNS = ("source_file", "load_date", "other_fields", "bronze_ingested_at")
+
+def load_date_of(file_path: Column | str) -> Column:
+    """The day in a path's `load_date=` folder; null if it has none."""
+    return F.regexp_extract(file_path, r"(?:^|/)load_date=(\d{4}-\d\d-\d\d)/", 1).try_cast("date")
 
 
 def judge_documents(documents: DataFrame, wrapper: str = WRAPPER_FIELD) -> DataFrame:
-    """Give each (`file_path`, `content`) its `load_date`, its `verdict` and, if `valid`, its `events`.
+    """Give each (`file_path`, `content`) its `load_date`, its `verdict` and, if valid, its `events`.
 
-    The other verdicts are `blank` and `corrupt`; nothing is salvaged from a file cut short. Only
-    corrupt documents keep their `content`.
+    Nothing is salvaged from a file cut short. Only corrupt documents keep their `content`.
     """
     content = F.col("content")
     decoded = with_computed(documents, "events", wrapped_object_array(content, wrapper, ANY_FIELDS))
-    verdict = F.when(F.col("events").isNotNull(), "valid").when(content.rlike(r"\S"), "corrupt").otherwise("blank")
+    verdict = F.when(F.col("events").isNotNull(), VALID).when(content.rlike(r"\S"), CORRUPT).otherwise(BLANK)
     return decoded.select(
         "file_path",
-        F.regexp_extract("file_path", r"(?:^|/)load_date=(\d{4}-\d\d-\d\d)/", 1).try_cast("date").alias("load_date"),
+        load_date_of("file_path").alias("load_date"),
         verdict.alias("verdict"),
         "events",
-        F.when(verdict == "corrupt", content).alias("content"),
+        F.when(verdict == CORRUPT, content).alias("content"),
     )
 
 
-def corrupt_documents(judged: DataFrame) -> DataFrame:
-    """Path and raw text of the documents to set aside."""
-    return judged.where(F.col("verdict") == "corrupt").select("file_path", "content")
-
-
 def verdicts(judged: DataFrame) -> DataFrame:
-    """Each document's verdict and number of events."""
-    events = F.coalesce(F.array_size("events"), F.lit(0)).cast("long")
-    return judged.select("file_path", "verdict", events.alias("events"))
+    """Judged documents with the number of their `events` in place of the events themselves."""
+    return judged.withColumn("events", F.coalesce(F.array_size("events"), F.lit(0)).cast("long"))
 
 
 def document_events(judged: DataFrame) -> DataFrame:
-    """One row per event of the valid documents: `source_file`, `load_date` and the map `fields`."""
-    return judged.select(F.col("file_path").alias("source_file"), "load_date", F.explode("events").alias("fields"))
+    """One row per event of the valid documents, with the event as the map `fields`."""
+    return judged.withColumn("fields", F.explode("events")).drop("events")
 
 
-def field_names(events: DataFrame, max_columns: int = MAX_FIELD_COLUMNS) -> list[str]:
-    """The landed fields that get a bronze column: the known ones first, then the most frequent.
+def document_records(judged: DataFrame) -> DataFrame:
+    """`document_events`, plus one row without `fields` for each corrupt document."""
+    records = judged.withColumn("fields", F.explode_outer("events")).drop("events")
+    return records.where(F.col("fields").isNotNull() | F.col("content").isNotNull())
 
-    A field beyond `max_columns`, or one whose name cannot be a column beside the others, is not
-    lost: `bronze_rows` keeps it in `other_fields`.
-    """
-    name = F.col("name")
-    found = events.select(F.explode(F.map_keys("fields")).alias("name")).groupBy("name").count()
-    usable = found.where(name.rlike(r"^[A-Za-z]\w{0,127}\z"))
-    ordered = usable.orderBy(name.isin(*LANDED_FIELDS).desc(), F.desc("count"), name)
-    taken = {*_OWN_COLUMNS, *LANDED_FIELDS}
-    names = []
-    for row in ordered.take(max_columns):
-        if row.name in LANDED_FIELDS or row.name.lower() not in taken:
-            taken.add(row.name.lower())
-            names.append(row.name)
-    return sorted(names)
-
-
-def bronze_rows(events: DataFrame, names: Sequence[str], run_time: datetime | None = None) -> DataFrame:
-    """Spread the named fields into columns, keeping any others in the map `other_fields`."""
+
+def bronze_rows(records: DataFrame, run_time: datetime | None = None) -> DataFrame:
+    """The events or records of documents in the bronze layout."""
     fields = F.col("fields")
-    return events.select(
-        *(fields[name].alias(name) for name in names),
-        F.map_filter(fields, lambda name, _: ~name.isin(*names)).alias("other_fields"),
-        "source_file",
+    return records.select(
+        *(fields[name].alias(name) for name in LANDED_FIELDS),
+        F.map_filter(fields, lambda name, _: ~name.isin(*LANDED_FIELDS)).alias("other_fields"),
+        F.col("content").alias("corrupt_content"),
+        F.col("file_path").alias("source_file"),
         _ingested_at(run_time),
+        "verdict",
         "load_date",
     )
 
 
-def field(bronze: DataFrame, name: str) -> Column:
-    """A landed field of bronze rows, whether or not it has a column of its own; null where absent."""
-    return F.col(name) if name in bronze.columns else F.col("other_fields")[name]
-
-
-def table_as_bronze(landed: DataFrame, run_time: datetime | None = None) -> DataFrame:
+def from_landed(landed: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """Bronze rows from landed events that are already decoded into typed columns."""
 
     def as_text(column: StructField) -> Column:
         value = F.col(column.name)
-        text = value.cast("string") if isinstance(column.dataType, AtomicType) else F.to_json(value)
-        return text.alias(column.name)
+        return value.cast("string") if isinstance(column.dataType, AtomicType) else F.to_json(value)
+
+    others = landed.drop("load_date", *LANDED_FIELDS).schema
+    other_fields = F.map_from_arrays(F.lit(others.names), F.array(*map(as_text, others))).cast(ANY_FIELDS)
+    return landed.select(
+        *LANDED_FIELDS,
+        other_fields.alias("other_fields"),
+        _ingested_at(run_time),
+        F.lit(VALID).alias("verdict"),
+        "load_date",
+    )
+
+
+def as_landed(bronze: DataFrame, schema: str = LANDING_EVENTS) -> DataFrame:
+    """Bronze events as the typed columns of `schema`, which may name any landed field; absent ones are null."""
+
+    def typed(column: StructField) -> Column:
+        value = F.col(column.name) if column.name in bronze.columns else F.col("other_fields")[column.name]
+        is_plain = isinstance(column.dataType, AtomicType)
+        return (value.try_cast(column.dataType) if is_plain else F.from_json(value, column.dataType)).alias(column.name)
 
-    return landed.select(*map(as_text, landed.drop("load_date").schema), _ingested_at(run_time), "load_date")
+    return bronze.select(*map(typed, StructType.fromDDL(schema)))
 
 
 def load_summary(bronze: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from watchlake.functions.times import parse_instant
 from watchlake.functions.values import masked_address
 from watchlake.operators.frames import keep_greatest, lookup, with_instant
 from watchlake.operators.silver import latest_copies
+from watchlake.operators.star import Star
 from watchlake.schemas import CHANNEL, EVENT_KEY, PLAY_COUNT, PLAY_RATE, TOTAL_WATCH_TIME, UNKNOWN_TITLE
 
 PLAY_KEY = ("media_id", "visitor_id", "date")
@@ -55,6 +56,12 @@ def mask_addresses(visitors: DataFrame) -> DataFrame:
     return visitors.withColumn("ip_address", masked_address(F.col("ip_address")))
 
 
+def build_star(events: DataFrame, masked: bool = False) -> Star:
+    """The three gold tables from silver `events`, optionally with masked addresses."""
+    visitors = visitor_dimension(events)
+    return Star(engagement_fact(events), media_dimension(events), mask_addresses(visitors) if masked else visitors)
+
+
 def merge_media(stored: DataFrame, copies: DataFrame, channel: str = CHANNEL) -> DataFrame:
     """The media dimension after a load, with `is_new`.
 

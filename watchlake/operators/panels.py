@@ -16,7 +16,7 @@ _LOYALTY_SPLIT = ("returning_viewers", "one_time_viewers")
 
 def opening_plays(star: Star) -> DataFrame:
     """The plays a dashboard opens with: its date filter starts as the full span, if there is one."""
-    plays = star.plays().select(*star.fact.columns)
+    plays = star.plays().select(*star.fact.drop("day").columns)
     return with_instant(plays) if dated(star.fact).isEmpty() else dated(plays)
 
 

@@ -67,16 +67,19 @@ def conform(
     return landed.select(*(value.alias(name) for name, value in columns.items()))
 
 
+def field_presence() -> list[Column]:
+    """Aggregates over events in the map `fields`: whether any has a source field, even as null, under its name."""
+    return [F.bool_or(F.map_contains_key("fields", field)).alias(field) for field in SOURCE_FIELDS.values()]
+
+
 def conform_by_load(
     events: DataFrame, run_time: datetime | None = None, defaults: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Like `conform` for (`load_date`, `fields`) rows, judging per load whether a field is absent."""
     fallback = _defaults(run_time, defaults)
-    presence = events.groupBy("load_date").agg(
-        *(F.bool_or(F.map_contains_key("fields", field)).alias(f"has_{field}") for field in SOURCE_FIELDS.values())
-    )
+    presence = events.groupBy("load_date").agg(F.struct(*field_presence()).alias("load_has"))
     columns = (
-        F.when(F.col(f"has_{field}"), F.col("fields")[field]).otherwise(fallback[column]).alias(column)
+        F.when(F.col("load_has")[field], F.col("fields")[field]).otherwise(fallback[column]).alias(column)
         for column, field in SOURCE_FIELDS.items()
     )
     # The broadcast side has one row per calendar day.
@@ -90,6 +93,7 @@ def latest_copies(copies: DataFrame) -> DataFrame:
 
 
 def with_surrogate_key(events: DataFrame) -> DataFrame:
+    """Add the `surrogate_key` by which downstream users refer to an event."""
     return events.withColumn("surrogate_key", surrogate_key(*EVENT_KEY))
 
 

@@ -46,7 +46,8 @@ class Selection:
 class Star:
     """The gold tables under a selection.
 
-    The fact's `date` may be a timestamp or time text. A dimension may be left out if nothing needs it.
+    The fact's `date` may be a timestamp or time text. If it is partitioned by `day`, a date range reads
+    only its own days. A dimension may be left out if nothing needs it.
     """
 
     fact: DataFrame
@@ -63,7 +64,9 @@ class Star:
         Spark cannot know that dimension keys are unique, so it would run an unused join anyway.
         """
         rows, chosen = self.fact, self.selection
-        if chosen.has_range:
+        if chosen.has_range and "day" in rows.columns:
+            rows = rows.where(F.col("day").between(chosen.start, chosen.end))
+        elif chosen.has_range:
             rows = with_instant(rows).where(F.col("date").between(start_of(chosen.start), end_of(chosen.end)))
         if media or chosen.has_title:
             rows = lookup(rows, self.media, "media_id", suffix="_media")
@@ -73,7 +76,7 @@ class Star:
             rows = lookup(rows, self.visitors, "visitor_id", suffix="_visitor")
         if chosen.has_country:
             rows = rows.where(F.col("country") == chosen.country)
-        return rows
+        return rows.drop("day")
 
     def records(self) -> DataFrame:
         """The selected plays with all attributes of their video and visitor, and `date` as an instant."""

@@ -5,59 +5,59 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlake.operators import centrality, channels, identity, related, sessions, trends
-from watchlake.plans.dataset import landing_events, stored_plays
+from watchlake.plans.dataset import Source, landing_events, stored_plays
 
 
-def channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_performance(spark: SparkSession, source: Source) -> DataFrame:
     """On which sites and kinds of device videos are played, and how deeply."""
-    return channels.channel_performance(landing_events(spark, data_dir))
+    return channels.channel_performance(landing_events(spark, source))
 
 
-def video_retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def video_retention_curve(spark: SparkSession, source: Source) -> DataFrame:
     """The share of each video's plays that reach each depth."""
-    return trends.retention_curve(stored_plays(spark, data_dir))
+    return trends.retention_curve(stored_plays(spark, source))
 
 
-def rolling_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_audience(spark: SparkSession, source: Source) -> DataFrame:
     """First-time visitors and 1-, 7- and 28-day unique visitors per day."""
-    return trends.rolling_audience(stored_plays(spark, data_dir))
+    return trends.rolling_audience(stored_plays(spark, source))
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """How many of each week's new visitors come back in later weeks."""
-    return trends.cohort_retention(stored_plays(spark, data_dir))
+    return trends.cohort_retention(stored_plays(spark, source))
 
 
-def weekly_video_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_video_growth(spark: SparkSession, source: Source) -> DataFrame:
     """The week-over-week change in each video's plays."""
-    return trends.weekly_video_growth(stored_plays(spark, data_dir))
+    return trends.weekly_video_growth(stored_plays(spark, source))
 
 
-def viewing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def viewing_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Each visitor's plays grouped into sessions that end after half an hour of silence."""
-    return sessions.viewing_sessions(stored_plays(spark, data_dir))
+    return sessions.viewing_sessions(stored_plays(spark, source))
 
 
-def next_video_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def next_video_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """What viewers watch next: counts and shares of moves between videos."""
-    return sessions.video_transitions(stored_plays(spark, data_dir))
+    return sessions.video_transitions(stored_plays(spark, source))
 
 
-def burst_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def burst_traffic(spark: SparkSession, source: Source) -> DataFrame:
     """Visitors whose plays come in machine-like bursts."""
-    return sessions.burst_visitors(stored_plays(spark, data_dir))
+    return sessions.burst_visitors(stored_plays(spark, source))
 
 
-def related_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+def related_videos(spark: SparkSession, source: Source) -> DataFrame:
     """For each video, the five whose audiences overlap most with its own."""
-    return related.related_videos(stored_plays(spark, data_dir))
+    return related.related_videos(stored_plays(spark, source))
 
 
-def video_journey_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+def video_journey_rank(spark: SparkSession, source: Source) -> DataFrame:
     """How central each video is to viewers' journeys."""
-    return centrality.journey_rank(stored_plays(spark, data_dir))
+    return centrality.journey_rank(stored_plays(spark, source))
 
 
-def visitor_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def visitor_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Visitor keys stitched into households through shared addresses."""
-    return identity.identity_groups(landing_events(spark, data_dir))
+    return identity.identity_groups(landing_events(spark, source))

@@ -7,51 +7,50 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlake.operators import bronze, quality
-from watchlake.plans.dataset import landing_events, stored_plays, stored_star
-from watchlake.sources.tables import dataset_table
+from watchlake.plans.dataset import Source, landing_events, stored_plays, stored_star, table
 
 
-def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Per video, the events that the API serves but that never landed."""
-    return quality.reconcile_ingest(dataset_table(spark, data_dir, "api_pages"), landing_events(spark, data_dir))
+    return quality.reconcile_ingest(table(spark, source, "api_pages"), landing_events(spark, source))
 
 
-def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Which fields each load carries, to catch renamed and dropped ones before defaults hide them."""
-    documents = dataset_table(spark, data_dir, "landing_files")
+    documents = table(spark, source, "landing_files")
     return quality.schema_drift(bronze.document_events(bronze.judge_documents(documents)))
 
 
-def load_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_quality_report(spark: SparkSession, source: Source) -> DataFrame:
     """Volume, repeats and unusable values per load day, including days on which nothing landed."""
-    return quality.load_quality(landing_events(spark, data_dir))
+    return quality.load_quality(landing_events(spark, source))
 
 
-def redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def redelivery_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Events whose copies disagree, so that the choice of copy changes reported numbers."""
-    return quality.redelivery_conflicts(landing_events(spark, data_dir))
+    return quality.redelivery_conflicts(landing_events(spark, source))
 
 
-def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrival_report(spark: SparkSession, source: Source) -> DataFrame:
     """How later loads restated each day's play count."""
-    return quality.late_arrivals(landing_events(spark, data_dir))
+    return quality.late_arrivals(landing_events(spark, source))
 
 
-def lookback_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookback_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """How many late events each candidate lookback would catch, to choose one for the ingestion."""
-    return quality.lookback_coverage(landing_events(spark, data_dir))
+    return quality.lookback_coverage(landing_events(spark, source))
 
 
-def double_counted_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+def double_counted_plays(spark: SparkSession, source: Source) -> DataFrame:
     """Plays that deduplication by exact text lets through twice."""
-    return quality.double_counted_plays(stored_plays(spark, data_dir))
+    return quality.double_counted_plays(stored_plays(spark, source))
 
 
-def silver_version_diff(spark: SparkSession, data_dir: str, last_load: date = date(2024, 4, 15)) -> DataFrame:
+def silver_version_diff(spark: SparkSession, source: Source, last_load: date = date(2024, 4, 15)) -> DataFrame:
     """The events added or revised since silver stood at `last_load`."""
-    return quality.changes_since(landing_events(spark, data_dir), last_load)
+    return quality.changes_since(landing_events(spark, source), last_load)
 
 
-def gold_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_integrity_check(spark: SparkSession, source: Source) -> DataFrame:
     """Violations of the keys and ranges that the gold tables declare but nothing enforces."""
-    return quality.gold_integrity(stored_star(spark, data_dir))
+    return quality.gold_integrity(stored_star(spark, source))

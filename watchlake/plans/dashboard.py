@@ -7,118 +7,118 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlake.jobs import medallion, publish
+from watchlake.lake import Lake
 from watchlake.operators import metrics, panels
 from watchlake.operators.star import Selection, Star
-from watchlake.plans.dataset import new_database, new_lake, stored_plays, stored_star
-from watchlake.schemas import DIM_MEDIA, DIM_VISITOR, FACT_ENGAGEMENT
+from watchlake.plans.dataset import GOLD_SNAPSHOTS, Source, new_database, output_lake, stored_plays, stored_star, table
 from watchlake.scratch import new_folder
-from watchlake.sources.tables import dataset_path, dataset_table
+from watchlake.sources.tables import dataset_path
 
 EVERYTHING = Selection()
 DETAIL_SELECTION = Selection(date(2024, 2, 1), date(2024, 2, 29), title="Welcome Tour", country="US")
 EXPORT_SELECTION = Selection(date(2024, 2, 1), date(2024, 3, 31))
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def dashboard_refresh(spark: SparkSession, source: Source, selection: Selection = EVERYTHING) -> DataFrame:
     """Every panel of the dashboard, computed from the gold tables by catalog name."""
-    tables = {FACT_ENGAGEMENT: "stored_plays", DIM_MEDIA: "stored_media", DIM_VISITOR: "stored_visitors"}
-    paths = {name: dataset_path(data_dir, table) for name, table in tables.items()}
+    snapshots = {} if isinstance(source, Lake) else GOLD_SNAPSHOTS
+    paths = {name: dataset_path(source, snapshot) for snapshot, name in snapshots.items()}
     database = new_database()
-    publish.register_gold(spark, new_lake(spark), database, paths)
+    publish.register_gold(spark, output_lake(spark, source), database, paths)
     return publish.dashboard_panels(spark, database, selection)
 
 
-def enriched_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_view(spark: SparkSession, source: Source) -> DataFrame:
     """Every play with the attributes of its video and its visitor."""
-    return stored_star(spark, data_dir).records()
+    return stored_star(spark, source).records()
 
 
-def filtered_records(spark: SparkSession, data_dir: str, selection: Selection = DETAIL_SELECTION) -> DataFrame:
+def filtered_records(spark: SparkSession, source: Source, selection: Selection = DETAIL_SELECTION) -> DataFrame:
     """The detail table: the enriched plays of a selection."""
-    return stored_star(spark, data_dir).where(selection).records()
+    return stored_star(spark, source).where(selection).records()
 
 
-def csv_export(spark: SparkSession, data_dir: str, selection: Selection = EXPORT_SELECTION) -> DataFrame:
+def csv_export(spark: SparkSession, source: Source, selection: Selection = EXPORT_SELECTION) -> DataFrame:
     """Export a selection's records as CSV, and return the export as read back."""
-    return publish.export_records(stored_star(spark, data_dir).where(selection), new_folder(spark, "export"))
+    return publish.export_records(stored_star(spark, source).where(selection), new_folder(spark, "export"))
 
 
-def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_options(spark: SparkSession, source: Source) -> DataFrame:
     """The sorted choices of the title and country filters."""
-    return metrics.filter_options(stored_star(spark, data_dir))
+    return metrics.filter_options(stored_star(spark, source))
 
 
-def date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_bounds(spark: SparkSession, source: Source) -> DataFrame:
     """Whether there is data, and the span that presets the date filter."""
-    return metrics.date_bounds(stored_plays(spark, data_dir))
+    return metrics.date_bounds(stored_plays(spark, source))
 
 
-def headline_kpis(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def headline_kpis(spark: SparkSession, source: Source, selection: Selection = EVERYTHING) -> DataFrame:
     """Total plays, unique visitors, mean percent watched and active videos."""
-    return metrics.headline_kpis(_selected_plays(spark, data_dir, selection))
+    return metrics.headline_kpis(_selected_plays(spark, source, selection))
 
 
-def daily_trend(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def daily_trend(spark: SparkSession, source: Source, selection: Selection = EVERYTHING) -> DataFrame:
     """Plays and unique visitors per day."""
-    return metrics.daily_trend(_selected_plays(spark, data_dir, selection))
+    return metrics.daily_trend(_selected_plays(spark, source, selection))
 
 
-def watch_histogram(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def watch_histogram(spark: SparkSession, source: Source, selection: Selection = EVERYTHING) -> DataFrame:
     """The distribution of watch depth."""
-    return metrics.watch_histogram(_selected_plays(spark, data_dir, selection))
+    return metrics.watch_histogram(_selected_plays(spark, source, selection))
 
 
-def video_performance(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def video_performance(spark: SparkSession, source: Source, selection: Selection = EVERYTHING) -> DataFrame:
     """Which titles get the most plays, from how many people, and how much of them is watched."""
-    return metrics.video_performance(_selected_plays(spark, data_dir, selection, media=True))
+    return metrics.video_performance(_selected_plays(spark, source, selection, media=True))
 
 
-def visitors_by_country(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def visitors_by_country(spark: SparkSession, source: Source, selection: Selection = EVERYTHING) -> DataFrame:
     """Unique visitors in every country."""
-    visitors = dataset_table(spark, data_dir, "stored_visitors")
-    return metrics.visitors_by_country(_selected_plays(spark, data_dir, selection), visitors)
+    visitors = table(spark, source, "stored_visitors")
+    return metrics.visitors_by_country(_selected_plays(spark, source, selection), visitors)
 
 
-def top_countries(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def top_countries(spark: SparkSession, source: Source, selection: Selection = EVERYTHING) -> DataFrame:
     """The twenty countries with the most unique visitors."""
-    visitors = dataset_table(spark, data_dir, "stored_visitors")
-    return metrics.top_countries(_selected_plays(spark, data_dir, selection), visitors)
+    visitors = table(spark, source, "stored_visitors")
+    return metrics.top_countries(_selected_plays(spark, source, selection), visitors)
 
 
-def top_videos_per_country(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def top_videos_per_country(spark: SparkSession, source: Source, selection: Selection = EVERYTHING) -> DataFrame:
     """The ten most played titles in each visitor country."""
-    star = stored_star(spark, data_dir).where(selection)
+    star = stored_star(spark, source).where(selection)
     return metrics.top_videos_per_country(star.plays(media=True, visitors=True))
 
 
-def plays_per_visitor(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def plays_per_visitor(spark: SparkSession, source: Source, selection: Selection = EVERYTHING) -> DataFrame:
     """Total plays of each visitor."""
-    return metrics.plays_per_visitor(_selected_plays(spark, data_dir, selection))
+    return metrics.plays_per_visitor(_selected_plays(spark, source, selection))
 
 
-def loyalty_split(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def loyalty_split(spark: SparkSession, source: Source, selection: Selection = EVERYTHING) -> DataFrame:
     """How many viewers returned and how many played only once."""
-    return metrics.loyalty_split(_selected_plays(spark, data_dir, selection))
+    return metrics.loyalty_split(_selected_plays(spark, source, selection))
 
 
-def selection_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def selection_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """The headline numbers and loyalty split of every saved selection."""
-    plays = stored_star(spark, data_dir).plays(media=True, visitors=True)
-    return panels.selection_kpis(plays, dataset_table(spark, data_dir, "saved_selections"))
+    plays = stored_star(spark, source).plays(media=True, visitors=True)
+    return panels.selection_kpis(plays, table(spark, source, "saved_selections"))
 
 
-def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+def kpi_cube(spark: SparkSession, source: Source) -> DataFrame:
     """Write the headline numbers for every choice of title and country."""
-    cube = panels.kpi_cube(stored_star(spark, data_dir).plays(media=True, visitors=True))
-    return medallion.write_gold_table(cube, new_lake(spark), "kpi_cube")
+    cube = panels.kpi_cube(stored_star(spark, source).plays(media=True, visitors=True))
+    return medallion.write_gold_table(cube, output_lake(spark, source), "kpi_cube")
 
 
-def _selected_plays(spark: SparkSession, data_dir: str, selection: Selection, media: bool = False) -> DataFrame:
+def _selected_plays(spark: SparkSession, source: Source, selection: Selection, media: bool = False) -> DataFrame:
     """A selection's plays; a dimension is not even opened unless it is needed."""
     star = Star(
-        stored_plays(spark, data_dir),
-        dataset_table(spark, data_dir, "stored_media") if media or selection.has_title else None,
-        dataset_table(spark, data_dir, "stored_visitors") if selection.has_country else None,
+        stored_plays(spark, source),
+        table(spark, source, "stored_media") if media or selection.has_title else None,
+        table(spark, source, "stored_visitors") if selection.has_country else None,
         selection,
     )
     return star.plays(media=media)

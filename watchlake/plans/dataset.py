@@ -1,4 +1,4 @@
-"""What the named queries share: a dataset's star schema, its loads, and a lake to work in."""
+"""What the named queries share: where their input comes from, and a lake to write in."""
 
 from __future__ import annotations
 
@@ -7,13 +7,23 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from watchlake.jobs import medallion, publish
 from watchlake.lake import Lake
+from watchlake.operators import bronze
 from watchlake.operators.frames import split_by_range
 from watchlake.operators.star import Star
+from watchlake.schemas import DIM_MEDIA, DIM_VISITOR, FACT_ENGAGEMENT
 from watchlake.scratch import new_folder
+from watchlake.sources import landing
 from watchlake.sources.archive import restore_files
 from watchlake.sources.tables import dataset_table
 
+# What a report reads: a dataset folder, or a lake that the jobs maintain.
+Source = str | Lake
+
+# The dataset tables that are snapshots of gold tables.
+GOLD_SNAPSHOTS = {"stored_plays": FACT_ENGAGEMENT, "stored_media": DIM_MEDIA, "stored_visitors": DIM_VISITOR}
+
 # Default clocks, which make results repeatable: just after the recorded poll, and after the last raw files.
 POLL_RUN_TIME = datetime(2024, 5, 1, 3, tzinfo=timezone.utc)
 FILES_RUN_TIME = datetime(2024, 5, 11, tzinfo=timezone.utc)
@@ -21,22 +31,40 @@ FILES_RUN_TIME = datetime(2024, 5, 11, tzinfo=timezone.utc)
 BATCHES = 3
 
 
-def stored_plays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dataset_table(spark, data_dir, "stored_plays")
+def table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """A table of a dataset folder, or the tier of a lake that holds the same.
+
+    Tables that match no tier, such as `saved_selections`, are looked for at the top of the lake.
+    """
+    if not isinstance(source, Lake):
+        return dataset_table(spark, source, name)
+    if name in GOLD_SNAPSHOTS:
+        return publish.stored_table(spark, source, GOLD_SNAPSHOTS[name])
+    if name == "landing_events":
+        return bronze.as_landed(medallion.read_bronze(spark, source))
+    if name == "landing_files":
+        return landing.read_documents(spark, source.landing)
+    return dataset_table(spark, source.root, name)
+
 
+def stored_plays(spark: SparkSession, source: Source) -> DataFrame:
+    """The engagement fact."""
+    return table(spark, source, "stored_plays")
 
-def landing_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dataset_table(spark, data_dir, "landing_events")
 
+def landing_events(spark: SparkSession, source: Source) -> DataFrame:
+    """Every delivered event, copies included."""
+    return table(spark, source, "landing_events")
 
-def stored_star(spark: SparkSession, data_dir: str) -> Star:
-    return Star(*(dataset_table(spark, data_dir, name) for name in ("stored_plays", "stored_media", "stored_visitors")))
 
+def stored_star(spark: SparkSession, source: Source) -> Star:
+    """The fact and both dimensions."""
+    return Star(*(table(spark, source, name) for name in GOLD_SNAPSHOTS))
 
-def placed_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def placed_plays(spark: SparkSession, source: Source) -> DataFrame:
     """The stored plays with their visitor's address and country."""
-    star = Star(stored_plays(spark, data_dir), visitors=dataset_table(spark, data_dir, "stored_visitors"))
-    return star.plays(visitors=True)
+    return Star(stored_plays(spark, source), visitors=table(spark, source, "stored_visitors")).plays(visitors=True)
 
 
 def landed_loads(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> list[DataFrame]:
@@ -45,9 +73,15 @@ def landed_loads(spark: SparkSession, data_dir: str, batches: int = BATCHES) ->
 
 
 def new_lake(spark: SparkSession) -> Lake:
+    """An empty lake in the shared folder."""
     return Lake(new_folder(spark, "lake"))
 
 
+def output_lake(spark: SparkSession, source: Source) -> Lake:
+    """Where a report publishes its tables: the lake it read, or for a dataset a new one."""
+    return source if isinstance(source, Lake) else new_lake(spark)
+
+
 def lake_with_files(spark: SparkSession, data_dir: str) -> Lake:
     """A new lake whose landing zone holds the dataset's archived raw files."""
     lake = new_lake(spark)

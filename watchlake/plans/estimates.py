@@ -6,25 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchlake.jobs.medallion import write_gold_table
 from watchlake.operators import sketches
-from watchlake.plans.dataset import landing_events, new_lake, placed_plays, stored_plays
+from watchlake.plans.dataset import Source, landing_events, output_lake, placed_plays, stored_plays
 
 
-def approx_video_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_video_reach(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated unique visitors per video and overall."""
-    return sketches.video_reach(stored_plays(spark, data_dir))
+    return sketches.video_reach(stored_plays(spark, source))
 
 
-def reach_summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def reach_summary_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Store a visitor sketch per day and country, and answer daily, weekly and monthly reach from those."""
-    summaries = sketches.daily_reach_summaries(placed_plays(spark, data_dir))
-    return sketches.reach_by_period(write_gold_table(summaries, new_lake(spark), "daily_reach"))
+    summaries = sketches.daily_reach_summaries(placed_plays(spark, source))
+    return sketches.reach_by_period(write_gold_table(summaries, output_lake(spark, source), "daily_reach"))
 
 
-def approx_watch_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_watch_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated quartiles and 90th percentile of watch depth per video."""
-    return sketches.watch_quantiles(stored_plays(spark, data_dir))
+    return sketches.watch_quantiles(stored_plays(spark, source))
 
 
-def heavy_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+def heavy_addresses(spark: SparkSession, source: Source) -> DataFrame:
     """Addresses, such as gateways and kiosks, that send an outsized share of the traffic."""
-    return sketches.heavy_addresses(landing_events(spark, data_dir))
+    return sketches.heavy_addresses(landing_events(spark, source))

@@ -6,8 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchlake.jobs import medallion, merges
+from watchlake.functions.times import days_between
+from watchlake.jobs import increments, medallion, merges
 from watchlake.operators import bronze, titles
+from watchlake.operators.frames import split_by_range
 from watchlake.plans.dataset import (
     BATCHES,
     FILES_RUN_TIME,
@@ -17,7 +19,8 @@ from watchlake.plans.dataset import (
     landing_events,
     new_lake,
 )
-from watchlake.schemas import DIM_MEDIA, DIM_VISITOR, FACT_ENGAGEMENT
+from watchlake.schemas import BRONZE_PARTITIONS, DIM_MEDIA, DIM_VISITOR, FACT_ENGAGEMENT, GOLD_SCHEMAS
+from watchlake.sources.archive import restore_files
 from watchlake.sources.tables import clustered, dataset_table, read_or_empty, write_table
 
 
@@ -26,11 +29,20 @@ def load_date_backfill(
 ) -> DataFrame:
     """Reload a range of load days from raw files into a bronze table of the landed events; summarise each day."""
     lake = lake_with_files(spark, data_dir)
-    history = bronze.table_as_bronze(landing_events(spark, data_dir), POLL_RUN_TIME)
-    write_table(clustered(history, "load_date"), lake.bronze, "load_date")
-    medallion.backfill_bronze(spark, lake, first, last, FILES_RUN_TIME)
-    summarised = "target_media_id string, visitor_key string, load_date date"
-    return bronze.load_summary(read_or_empty(spark, lake.bronze, summarised))
+    history = bronze.from_landed(landing_events(spark, data_dir), POLL_RUN_TIME)
+    write_table(clustered(history, "load_date"), lake.bronze, BRONZE_PARTITIONS)
+    medallion.backfill_bronze(spark, lake, days_between(first, last), FILES_RUN_TIME)
+    return bronze.load_summary(medallion.read_bronze(spark, lake))
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+    """Update all tiers each time further days of raw files have landed, and return the final fact."""
+    lake = new_lake(spark)
+    files = dataset_table(spark, data_dir, "landing_files").withColumn("load_date", bronze.load_date_of("file_path"))
+    for arrivals in split_by_range(files, "load_date", batches):
+        restore_files(arrivals, lake.landing)
+        increments.update_tiers(spark, lake, FILES_RUN_TIME)
+    return read_or_empty(spark, lake.gold_table(FACT_ENGAGEMENT), GOLD_SCHEMAS[FACT_ENGAGEMENT])
 
 
 def silver_upsert(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
@@ -44,34 +56,34 @@ def silver_upsert(spark: SparkSession, data_dir: str, batches: int = BATCHES) ->
 def daily_rollup_merge(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Keep a summary per day and video current batch by batch, and return the final summary."""
     lake = new_lake(spark)
-    rollup = lake.gold_table("daily_rollup")
+    ledger, rollup = lake.gold_table("daily_rollup_ledger"), lake.gold_table("daily_rollup")
     for load in landed_loads(spark, data_dir, batches):
-        merges.merge_into_daily_rollup(load, lake.silver, rollup)
+        merges.merge_into_daily_rollup(load, ledger, rollup)
     return merges.read_daily_rollup(spark, rollup)
 
 
 def fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the landed events into the stored fact, and return each play with its outcome."""
-    return _upsert(spark, data_dir, merges.FACT_UPSERT, "stored_plays", FACT_ENGAGEMENT)
+    path = new_lake(spark).gold_table(FACT_ENGAGEMENT)
+    merges.start_fact(dataset_table(spark, data_dir, "stored_plays"), path)
+    return merges.merge_into_fact(landing_events(spark, data_dir), path)
 
 
 def dim_media_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add new videos to the stored dimension and give known ones their newest real title."""
-    return _upsert(spark, data_dir, merges.MEDIA_UPSERT, "stored_media", DIM_MEDIA)
+    path = new_lake(spark).gold_table(DIM_MEDIA)
+    merges.start_media(dataset_table(spark, data_dir, "stored_media"), path)
+    return merges.merge_into_media(landing_events(spark, data_dir), path)
 
 
 def dim_visitor_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add new visitors to the stored dimension and move known ones to their latest address."""
-    return _upsert(spark, data_dir, merges.VISITOR_UPSERT, "stored_visitors", DIM_VISITOR)
+    path = new_lake(spark).gold_table(DIM_VISITOR)
+    merges.start_visitors(dataset_table(spark, data_dir, "stored_visitors"), path)
+    return merges.merge_into_visitors(landing_events(spark, data_dir), path)
 
 
 def media_title_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each video's titles as dated versions."""
     history = titles.title_history(landing_events(spark, data_dir))
     return medallion.write_gold_table(history, new_lake(spark), "media_title_history")
-
-
-def _upsert(spark: SparkSession, data_dir: str, upsert: merges.GoldUpsert, stored: str, name: str) -> DataFrame:
-    path = new_lake(spark).gold_table(name)
-    upsert.create(dataset_table(spark, data_dir, stored), path)
-    return upsert.apply(landing_events(spark, data_dir), path)

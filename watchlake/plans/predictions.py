@@ -9,49 +9,49 @@ from pyspark.sql import DataFrame, SparkSession
 from watchlake.jobs.publish import publish_model
 from watchlake.models import forecast, propensity, segments, watch_depth
 from watchlake.models.recommendations import Recommender
-from watchlake.plans.dataset import new_lake, placed_plays, stored_plays
+from watchlake.plans.dataset import Source, output_lake, placed_plays, stored_plays
 from watchlake.scratch import materialize
 
 # Plays from this UTC day on are held out to judge the models.
 CUT = date(2024, 3, 18)
 
 
-def daily_plays_forecast(spark: SparkSession, data_dir: str, cut: date = CUT) -> DataFrame:
+def daily_plays_forecast(spark: SparkSession, source: Source, cut: date = CUT) -> DataFrame:
     """Daily plays per country for the two weeks from `cut`, beside a same-weekday baseline."""
-    daily = materialize(forecast.daily_country_plays(placed_plays(spark, data_dir)), "daily-plays")
+    daily = materialize(forecast.daily_country_plays(placed_plays(spark, source)), "daily-plays")
     return publish_model(
         forecast.forecast_plays(daily, cut),
         lambda stored: forecast.forecast_report(stored, daily),
-        new_lake(spark),
+        output_lake(spark, source),
         "daily_plays_forecast",
     )
 
 
-def return_propensity(spark: SparkSession, data_dir: str, cut: date = CUT) -> DataFrame:
+def return_propensity(spark: SparkSession, source: Source, cut: date = CUT) -> DataFrame:
     """Each known viewer's chance of playing again within two weeks from `cut`."""
-    visits = materialize(propensity.visit_days(stored_plays(spark, data_dir)), "visit-days")
+    visits = materialize(propensity.visit_days(stored_plays(spark, source)), "visit-days")
     return publish_model(
         propensity.return_propensity(visits, cut),
         lambda stored: propensity.propensity_report(stored, visits, cut),
-        new_lake(spark),
+        output_lake(spark, source),
         "return_propensity",
     )
 
 
-def watch_depth_model(spark: SparkSession, data_dir: str, cut: date = CUT) -> DataFrame:
+def watch_depth_model(spark: SparkSession, source: Source, cut: date = CUT) -> DataFrame:
     """The plays from `cut` on, with the watch depth predicted from earlier ones."""
-    scored = watch_depth.predict_watch_depth(stored_plays(spark, data_dir), cut)
-    stored = publish_model(scored, watch_depth.watch_depth_report, new_lake(spark), "watch_depth")
+    scored = watch_depth.predict_watch_depth(stored_plays(spark, source), cut)
+    stored = publish_model(scored, watch_depth.watch_depth_report, output_lake(spark, source), "watch_depth")
     return stored.drop("baseline_percent")
 
 
-def video_recommendations(spark: SparkSession, data_dir: str, cut: date = CUT) -> DataFrame:
+def video_recommendations(spark: SparkSession, source: Source, cut: date = CUT) -> DataFrame:
     """Ten unseen videos for each visitor, learned from the plays before `cut`."""
-    model = Recommender(stored_plays(spark, data_dir), cut)
-    return publish_model(model.recommend(), model.report, new_lake(spark), "video_recommendations")
+    model = Recommender(stored_plays(spark, source), cut)
+    return publish_model(model.recommend(), model.report, output_lake(spark, source), "video_recommendations")
 
 
-def viewer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def viewer_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Viewers clustered into four behaviour segments."""
-    segmented = segments.viewer_segments(stored_plays(spark, data_dir))
-    return publish_model(segmented, segments.segment_report, new_lake(spark), "viewer_segments")
+    segmented = segments.viewer_segments(stored_plays(spark, source))
+    return publish_model(segmented, segments.segment_report, output_lake(spark, source), "viewer_segments")

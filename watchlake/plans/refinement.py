@@ -20,7 +20,8 @@ from watchlake.plans.dataset import (
     stored_star,
 )
 from watchlake.plans.ingestion import LAST_INGESTION
-from watchlake.schemas import DIM_MEDIA, DIM_VISITOR, EVENT_KEY, FACT_ENGAGEMENT, LANDED_FIELDS
+from watchlake.schemas import DIM_MEDIA, DIM_VISITOR, EVENT_KEY, FACT_ENGAGEMENT, LANDED_FIELDS, LANDING_EVENTS
+from watchlake.scratch import new_folder
 from watchlake.sources import landing, state
 from watchlake.sources.polling import recorded_poll
 from watchlake.sources.tables import dataset_table
@@ -44,15 +45,16 @@ def medallion_refresh(spark: SparkSession, data_dir: str, run_time: datetime = F
 def bronze_load(spark: SparkSession, data_dir: str, run_time: datetime = FILES_RUN_TIME) -> DataFrame:
     """Load the raw landing files into bronze, and return its best-known fields."""
     rows = medallion.load_bronze(spark, lake_with_files(spark, data_dir), run_time)
-    fields = {name: bronze.field(rows, name) for name in (*LANDED_FIELDS, "visitor_id", "embed_url")}
-    fields["percent_viewed"] = finite_number(fields["percent_viewed"])
-    fields["device_platform"] = F.get_json_object(bronze.field(rows, "device"), "$.platform")
-    return rows.select(*(value.alias(name) for name, value in fields.items()), "bronze_ingested_at")
+    texts = [*LANDED_FIELDS, "visitor_id", "embed_url"]
+    events = bronze.as_landed(rows, f"{LANDING_EVENTS}, visitor_id string, bronze_ingested_at timestamp")
+    shown = events.select(*texts, F.col("device.platform").alias("device_platform"), "bronze_ingested_at")
+    return shown.withColumn("percent_viewed", finite_number(F.col("percent_viewed")))
 
 
 def quarantine_corrupt(spark: SparkSession, data_dir: str, run_time: datetime = FILES_RUN_TIME) -> DataFrame:
     """Pass valid files' events on, set corrupt files aside, and return the verdict on each file."""
-    return medallion.validate_documents(dataset_table(spark, data_dir, "landing_files"), new_lake(spark), run_time)
+    documents = dataset_table(spark, data_dir, "landing_files")
+    return medallion.validate_documents(documents, new_folder(spark, "valid"), new_folder(spark, "corrupt"), run_time)
 
 
 def default_missing_columns(spark: SparkSession, data_dir: str, run_time: datetime = FILES_RUN_TIME) -> DataFrame:

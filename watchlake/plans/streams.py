@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from watchlake.functions.values import finite_number
+from watchlake.jobs import medallion
 from watchlake.lake import Lake
 from watchlake.operators.frames import split_by_range
 from watchlake.plans.dataset import BATCHES, landed_loads, new_lake
@@ -27,7 +28,7 @@ def bronze_append_lineage(spark: SparkSession, data_dir: str, batches: int = BAT
     for arrivals in split_by_range(files, "arrival", batches):
         restore_files(arrivals, lake.landing)
         intake.start_bronze_append(spark, lake).awaitTermination()
-    events = read_or_empty(spark, lake.bronze, intake.BRONZE).drop("other_fields", "bronze_ingested_at")
+    events = medallion.read_bronze(spark, lake).select("source_file", "load_date", *LANDED_FIELDS)
     return events.withColumn("percent_viewed", finite_number(F.col("percent_viewed")))
 
 

@@ -26,6 +26,21 @@ TOTAL_WATCH_TIME = 45
 DIM_MEDIA = "dim_media"
 DIM_VISITOR = "dim_visitor"
 FACT_ENGAGEMENT = "fact_media_engagement"
+GOLD_SCHEMAS = {
+    FACT_ENGAGEMENT: (
+        "media_id string, visitor_id string, date timestamp, play_count bigint, play_rate double, "
+        "total_watch_time bigint, watched_percent double"
+    ),
+    DIM_MEDIA: "media_id string, title string, channel string, created_at timestamp",
+    DIM_VISITOR: "visitor_id string, ip_address string, country string",
+}
+
+# Bronze keeps events under `verdict=valid`, and apart from them the text of broken files under `verdict=corrupt`.
+BRONZE_PARTITIONS = ["verdict", "load_date"]
+BRONZE = (
+    f"{', '.join(f'{name} string' for name in LANDED_FIELDS)}, other_fields map<string, string>, "
+    "corrupt_content string, source_file string, bronze_ingested_at timestamp, verdict string, load_date date"
+)
 
 LANDING_EVENTS = (
     "target_media_id string, media_name string, visitor_key string, ip string, country string, "

@@ -21,6 +21,10 @@ RECOMMENDED_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The default INT96 encoding carries no statistics, so date filters could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Merges and streams repeat their plans for each batch, and together those exceed the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python call site of every column expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -36,6 +40,11 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings that list many folders or files in one task per core, instead of one task for each."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those SQL settings that the user has not set."""

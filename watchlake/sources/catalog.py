@@ -6,8 +6,10 @@ Paths are made absolute first, because the catalog would resolve relative ones a
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from watchlake.sources.files import StoragePath
+from watchlake.sources.tables import has_data_files, is_partitioned
 
 
 def quoted(name: str) -> str:
@@ -21,6 +23,7 @@ def literal(text: str) -> str:
 
 
 def table_name(database: str, table: str) -> str:
+    """A table's qualified name for use in SQL."""
     return f"{quoted(database)}.{quoted(table)}"
 
 
@@ -30,15 +33,26 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {literal(location)}")
 
 
-def register_table(spark: SparkSession, database: str, table: str, path: str, table_format: str = "parquet") -> None:
+def register_table(
+    spark: SparkSession,
+    database: str,
+    table: str,
+    path: str,
+    table_format: str = "parquet",
+    empty_schema: str | None = None,
+) -> None:
     """Point `database.table` at the data in `path`, replacing an earlier registration.
 
-    The table is external, so dropping its old entry removes no data. A managed table of the same
-    name would lose its files that way and is refused instead.
+    The schema is that of the data, or `empty_schema` while there is none. The table is external, so
+    dropping its old entry removes no data. A managed table of the same name would lose its files
+    that way and is refused instead.
     """
     name = table_name(database, table)
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
         spark.sql(f"DROP TABLE {name}")
-    spark.catalog.createTable(name, path=StoragePath(spark, path).qualified(), source=table_format)
+    schema = StructType.fromDDL(empty_schema) if empty_schema and not has_data_files(spark, path) else None
+    spark.catalog.createTable(name, StoragePath(spark, path).qualified(), table_format, schema)
+    if table_format == "parquet" and is_partitioned(spark, path):
+        spark.catalog.recoverPartitions(name)

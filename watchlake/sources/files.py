@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import SparkSession
@@ -26,11 +27,17 @@ class StoragePath:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted names directly inside this folder; none if it is missing."""
-        if not self.exists():
-            return []
-        return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._path))
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted names directly inside this folder that match a glob `pattern`; none if it is missing."""
+        return sorted(entry.getPath().getName() for entry in self._entries(pattern))
+
+    def holds(self, pattern: str) -> bool:
+        """Whether a name directly inside this folder matches a glob `pattern`."""
+        return len(self._entries(pattern)) > 0
+
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
 
     def qualified(self) -> str:
         """The absolute form of this path, with its file system's scheme."""
@@ -51,6 +58,11 @@ class StoragePath:
         """A path in this folder under a random name, which nothing else can be using."""
         return OwnPath(self._spark, f"{self._text}/{label}-{uuid.uuid4().hex}")
 
+    def _entries(self, pattern: str) -> Sequence:
+        if not self.exists():
+            return []
+        return self._file_system.listStatus(self._path, self._spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+
 
 class OwnPath(StoragePath):
     """A path from `new_child`, or one below it. Only these can be removed, as this run made all they hold."""

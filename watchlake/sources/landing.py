@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchlake.schemas import LANDING_EVENTS
-from watchlake.session import session_with_defaults
+from watchlake.session import listing_settings, session_with_defaults
 from watchlake.sources.files import StoragePath
 from watchlake.sources.tables import empty_table
 
@@ -26,13 +26,19 @@ _BINARY_FILES = "path string not null, modificationTime timestamp not null, leng
 def small_file_settings(spark: SparkSession) -> dict[str, str]:
     """Settings for reading very many small files.
 
-    By default Spark lists each new file of a stream in a task of its own and reads only 32 files
-    per task, which leaves as many tiny files in the next tier.
+    By default a task reads only 32 of them, which leaves as many tiny files in the next tier.
     """
-    return {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.files.openCostInBytes": "256k",
-    }
+    return {**listing_settings(spark), "spark.sql.files.openCostInBytes": "256k"}
+
+
+def load_sizes(spark: SparkSession, zone: str, since: date = date.min) -> dict[date, int]:
+    """The bytes in each load day's folder from `since` on, oldest first."""
+    root, sizes = StoragePath(spark, zone), {}
+    for name in root.names("load_date=????-??-??"):
+        day = date.fromisoformat(name.removeprefix("load_date="))
+        if day >= since:
+            sizes[day] = (root / name).size()
+    return sizes
 
 
 def append_events(events: DataFrame, zone: str) -> None:

@@ -1,4 +1,4 @@
-"""Merging into a plain partitioned Parquet table without putting its rows at risk.
+"""Merging into a plain Parquet table without putting its rows at risk.
 
 Overwriting the partitions that a job reads loses them if it stops between deleting the old files
 and moving in the new. So merged rows are first staged beside the table and only then copied over
@@ -9,83 +9,110 @@ table finishes an interrupted copy. A table has one writer at a time.
 from __future__ import annotations
 
 from collections.abc import Collection
-from typing import Any
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from watchlake.sources.files import StoragePath
-from watchlake.sources.tables import clustered, empty_table, read_or_empty, replace_partitions, write_table
-
-# Part of the layout of stored tables. It does not limit parallelism: a bucket can hold many files.
-BUCKETS = 8
-
-
-def with_bucket(rows: DataFrame, key: str) -> DataFrame:
-    """Add the `bucket` that partitions a table which has no natural day."""
-    return rows.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int"))
+from watchlake.sources.tables import (
+    clustered,
+    empty_table,
+    is_partitioned,
+    partition_folder,
+    read_or_empty,
+    read_partitions,
+    replace_partitions,
+    write_table,
+)
+
+# A table without days lies in one partition of this name. Spark prepares a partition's new files
+# before it swaps them in, whereas it empties an unpartitioned table for the length of the write.
+ONLY_PARTITION = "part"
 
 
 class MergeTarget:
-    """A Parquet table whose partitions are rewritten by merges; opening it completes a stopped merge."""
+    """A Parquet table that merges rewrite: day by day if it has a `day_column`, else whole.
+
+    Opening the table completes a merge that stopped midway.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, day_column: str | None = None) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.partition_by = partition_by
+        self.schema = StructType.fromDDL(schema)
+        self.day_column = day_column
+        self._partition_by = day_column or ONLY_PARTITION
         self._staged = StoragePath(spark, f"{self.path}/_staged")
         self._applied = StoragePath(spark, f"{self.path}/_applied")
         for name in self._staged.names():
             attempt = self._staged / name
             if (attempt / "ready").exists() and not (attempt / "recovered").exists():
-                self._publish(attempt)
+                self._publish(read_or_empty(spark, str(attempt / "rows"), self.schema), attempt)
                 (attempt / "recovered").touch()
 
-    def partitions_of(self, rows: DataFrame) -> list[Any]:
-        """The partitions that `rows` fall in: one value per calendar day or bucket."""
-        return [row[0] for row in rows.select(self.partition_by).distinct().collect()]
+    def days_of(self, rows: DataFrame) -> list[date | None]:
+        """The days that `rows` fall on, null included. The calendar bounds their number."""
+        return [row[0] for row in rows.select(self.day_column).distinct().collect()]
 
-    def read(self, partitions: Collection[Any] | None = None) -> DataFrame:
-        """The table's rows, or only those of the given partitions."""
-        rows = read_or_empty(self.spark, self.path, self.schema)
-        return rows if partitions is None else rows.where(self.is_in(partitions))
+    def read(self, days: Collection[date | None] | None = None) -> DataFrame:
+        """The table's rows, or only those of the given days."""
+        if days is None:
+            return read_or_empty(self.spark, self.path, self.schema)
+        return read_partitions(self.spark, self.path, self.schema, self.day_column, days)
 
-    def is_in(self, partitions: Collection[Any]) -> Column:
-        """Whether a row lies in one of `partitions`, among which null is a value like any other."""
-        partition = F.col(self.partition_by)
-        listed = partition.isin([value for value in partitions if value is not None])
-        return listed | partition.isNull() if None in partitions else listed
+    def is_on(self, days: Collection[date | None]) -> Column:
+        """Whether a row lies on one of `days`, among which null is a value like any other."""
+        day = F.col(self.day_column)
+        listed = day.isin([value for value in days if value is not None])
+        return listed | day.isNull() if None in days else listed
 
     def has_applied(self, change_id: str) -> bool:
         """Whether a rewrite under this id has completed, which lets a replayed batch be skipped."""
         return (self._applied / change_id).exists()
 
-    def rewrite(self, rows: DataFrame, change_id: str | None = None, vacating: Collection[Any] = ()) -> None:
-        """Make `rows`, which may be computed from this table, the content of their partitions.
+    def create(self, rows: DataFrame) -> None:
+        """Start the table anew with `rows`, which are not computed from it."""
+        write_table(self._with_partition(self._laid_out(rows)), self.path, self._partition_by)
 
-        Partitions listed in `vacating` are emptied if `rows` has nothing for them. All others
-        without rows stay as they are.
+    def rewrite(self, rows: DataFrame, change_id: str | None = None, vacating: Collection[date] = ()) -> None:
+        """Make `rows`, which may be computed from this table, the content of their days or of the whole table.
+
+        A change that must not be applied twice needs a `change_id`. Days listed in `vacating` are
+        emptied if `rows` has nothing for them; all other days without rows stay as they are.
         """
+        if StoragePath(self.spark, self.path).holds("*.parquet"):
+            raise ValueError(f"{self.path} is not laid out for merges; start a merged table from its rows first")
+        if change_id is None and not is_partitioned(self.spark, self.path):
+            # Nothing is stored that a stop could lose, so the first and largest load is written only once.
+            replace_partitions(self._with_partition(self._laid_out(rows)), self.path, self._partition_by)
+            return
         attempt = self._staged.new_child("merge")
-        staged = write_table(clustered(rows.select(*self.schema.names), self.partition_by), str(attempt / "rows"))
+        staged = write_table(self._laid_out(rows), str(attempt / "rows"), self.day_column)
         if vacating:
-            for value in set(vacating) - set(self.partitions_of(staged)):
-                (attempt / "vacates" / f"{self.partition_by}={value}").touch()
+            filled = set((attempt / "rows").names())
+            for folder in {partition_folder(self.day_column, day) for day in vacating} - filled:
+                (attempt / "vacates" / folder).touch()
         if change_id is not None:
             (attempt / "applies" / change_id).touch()
         ready = attempt / "ready"
         ready.touch()
-        self._publish(attempt)
+        self._publish(staged, attempt)
         # The marker goes first, so that a half-removed attempt is never taken for a complete one.
         ready.remove()
         attempt.remove()
 
-    def _publish(self, attempt: StoragePath) -> None:
-        staged = self.spark.read.schema(self.schema).parquet(str(attempt / "rows"))
-        replace_partitions(staged, self.path, self.partition_by)
+    def _publish(self, staged: DataFrame, attempt: StoragePath) -> None:
+        replace_partitions(self._with_partition(staged), self.path, self._partition_by)
         for folder in (attempt / "vacates").names():
-            write_table(empty_table(self.spark, self.schema).drop(self.partition_by), f"{self.path}/{folder}")
+            write_table(empty_table(self.spark, self.schema).drop(self.day_column), f"{self.path}/{folder}")
         for change_id in (attempt / "applies").names():
             (self._applied / change_id).touch()
+
+    def _laid_out(self, rows: DataFrame) -> DataFrame:
+        rows = rows.select(*self.schema.names)
+        return clustered(rows, self.day_column) if self.day_column else rows
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
+        return rows if self.day_column else rows.withColumn(ONLY_PARTITION, F.lit("all"))

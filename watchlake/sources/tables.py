@@ -2,18 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from contextlib import AbstractContextManager
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from watchlake.schemas import DATASET_TABLES
+from watchlake.session import default_settings, listing_settings
 from watchlake.sources.files import StoragePath
 
+# What Spark calls the partition of a null value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A typed frame without rows, which the optimizer knows to be empty."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields)).limit(0)
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in _struct(schema))
+    return spark.range(0).select(*nulls).limit(0)
 
 
 def dataset_path(data_dir: str, name: str) -> str:
@@ -28,28 +36,51 @@ def dataset_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str, table_format: str = "parquet") -> DataFrame:
     """A stored table with the schema it was written with."""
-    return spark.read.format(table_format).load(path)
+    with _listing(spark):
+        return spark.read.load(path, table_format)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The declared columns of a Parquet table that may not have been written yet."""
-    empty = empty_table(spark, schema)
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str, table_format: str = "parquet") -> DataFrame:
+    """The declared columns of a table that may not have been written yet."""
     if not StoragePath(spark, path).exists():
-        return empty
-    return spark.read.schema(empty.schema).parquet(path).select(*empty.columns)
+        return empty_table(spark, schema)
+    return _read_declared(spark, path, _struct(schema), table_format)
+
+
+def read_partitions(
+    spark: SparkSession, path: str, schema: StructType, column: str, days: Iterable[date | None]
+) -> DataFrame:
+    """Some days of a Parquet table that is partitioned by `column`. The files of other days are not even listed."""
+    folders = {partition_folder(column, day) for day in days} & set(StoragePath(spark, path).names())
+    if not folders:
+        return empty_table(spark, schema)
+    with _listing(spark):
+        rows = spark.read.schema(schema).option("basePath", path).parquet(*(f"{path}/{name}" for name in folders))
+    return rows.select(*schema.names)
+
+
+def partition_folder(column: str, day: date | None) -> str:
+    """The name of the folder that holds one day of a partitioned table."""
+    return f"{column}={_NULL_PARTITION if day is None else day}"
+
+
+def has_data_files(spark: SparkSession, path: str) -> bool:
+    """Whether `path` holds anything that a schema could be read from. A partitioned table without rows does not."""
+    return StoragePath(spark, path).holds("[!_.]*")
+
+
+def is_partitioned(spark: SparkSession, path: str) -> bool:
+    """Whether `path` holds a table with at least one partition folder."""
+    return StoragePath(spark, path).holds("*=*")
 
 
 def write_table(
-    rows: DataFrame, path: str, partition_by: str | None = None, table_format: str = "parquet"
+    rows: DataFrame, path: str, partition_by: str | list[str] | None = None, table_format: str = "parquet"
 ) -> DataFrame:
     """Replace a table's rows and schema, and return the table as read back."""
     writer = rows.write.options(overwriteSchema="true", partitionOverwriteMode="static")
     writer.save(path, format=table_format, mode="overwrite", partitionBy=partition_by)
-    reader = rows.sparkSession.read.format(table_format)
-    if table_format in ("parquet", "orc"):
-        # Plain file formats keep no schema for a partitioned table without rows.
-        reader = reader.schema(rows.schema)
-    return reader.load(path)
+    return _read_declared(rows.sparkSession, path, rows.schema, table_format)
 
 
 def append_rows(rows: DataFrame, path: str) -> None:
@@ -62,7 +93,7 @@ def clustered(rows: DataFrame, partition_by: str) -> DataFrame:
     return rows.hint("rebalance", partition_by)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
+def replace_partitions(rows: DataFrame, path: str, partition_by: str | list[str]) -> None:
     """Replace exactly those partitions of a Parquet table that `rows` has rows for."""
     rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=partition_by)
 
@@ -70,3 +101,18 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Add a stream's batch to a table in a folder of its own, so that a replay replaces it."""
     rows.write.parquet(f"{path}/batch_id={batch_id}", mode="overwrite")
+
+
+def _read_declared(spark: SparkSession, path: str, schema: StructType, table_format: str) -> DataFrame:
+    # Plain files keep no schema for a partitioned table without rows; transactional formats refuse a given one.
+    declared = schema if table_format in ("parquet", "orc") else None
+    with _listing(spark):
+        return spark.read.load(path, table_format, declared).select(*schema.names)
+
+
+def _listing(spark: SparkSession) -> AbstractContextManager[None]:
+    return default_settings(spark, listing_settings(spark))
+
+
+def _struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -21,11 +21,11 @@ from watchlake.operators import sessions, silver
 from watchlake.operators.frames import dated, keep_greatest, lookup, not_null, with_instant
 from watchlake.operators.ranking import top_per_group
 from watchlake.schemas import EVENT_KEY
-from watchlake.sources.merge_target import MergeTarget, with_bucket
+from watchlake.sources.merge_target import MergeTarget
 from watchlake.sources.tables import read_or_empty, write_batch
 from watchlake.streaming.deliveries import first_deliveries, is_new, with_batch_time
 from watchlake.streaming.dimensions import join_dimension
-from watchlake.streaming.runner import Trigger, start_stream
+from watchlake.streaming.runner import Trigger, from_storage, start_stream
 
 
 @dataclass(frozen=True)
@@ -34,11 +34,8 @@ class LiveTable:
 
     name: str
     columns: str
-    upkeep: str
-    partition_by: str
-
-    def open(self, spark: SparkSession, lake: Lake) -> MergeTarget:
-        return MergeTarget(spark, lake.gold_table(self.name), f"{self.columns}, {self.upkeep}", self.partition_by)
+    upkeep: tuple[str, ...] = ()
+    day_column: str | None = None
 
     def read(self, spark: SparkSession, lake: Lake) -> DataFrame:
         """The table as of the stream's last completed batch."""
@@ -48,34 +45,32 @@ class LiveTable:
         self, stream: DataFrame, fold: Callable[[MergeTarget, DataFrame, int], None], lake: Lake, trigger: Trigger
     ) -> StreamingQuery:
         """Call `fold(table, rows, batch_id)` for each batch that the table has not taken in yet."""
+        spark, schema = stream.sparkSession, ", ".join([self.columns, *self.upkeep])
 
         def apply_batch(rows: DataFrame, batch_id: int) -> None:
-            table = self.open(rows.sparkSession, lake)
+            table = MergeTarget(spark, lake.gold_table(self.name), schema, self.day_column)
             if not table.has_applied(str(batch_id)):
                 fold(table, rows, batch_id)
 
-        return start_stream(stream, apply_batch, lake.stream_state(self.name), trigger)
+        return start_stream(stream, from_storage(apply_batch, spark), lake.stream_state(self.name), trigger)
 
 
-DAILY_TREND = LiveTable("daily_trend", "day date, plays bigint, unique_visitors bigint", "year int", "year")
+DAILY_TREND = LiveTable("daily_trend", "day date, plays bigint, unique_visitors bigint")
 VIDEO_PERFORMANCE = LiveTable(
     "video_performance",
     "title string, plays bigint, unique_visitors bigint, avg_watched_pct double",
-    "percent_sum double, percent_count bigint, bucket int",
-    "bucket",
+    upkeep=("percent_sum double", "percent_count bigint"),
 )
 VISITOR_LOYALTY = LiveTable(
     "visitor_loyalty",
     "visitor_id string, plays bigint, is_returning boolean, "
     "first_seen timestamp, returned_at timestamp, last_seen timestamp",
-    "bucket int",
-    "bucket",
 )
 VIEWING_SESSIONS = LiveTable(
     "viewing_sessions",
     "visitor_id string, session_start timestamp, session_end timestamp, plays bigint",
-    "end_day date",
-    "end_day",
+    upkeep=("end_day date",),
+    day_column="end_day",
 )
 
 _REVISIONS = "media_id string, visitor_id string, captured_timestamp string, percent double, batch_id bigint"
@@ -85,7 +80,7 @@ def start_daily_trend(landed: DataFrame, lake: Lake, trigger: Trigger = None) ->
     """Keep `DAILY_TREND` current: plays and exact unique visitors per UTC day."""
 
     def fold(table: MergeTarget, new: DataFrame, batch_id: int) -> None:
-        gains = new.select("day", *_sighting_counts(F.lit(True)), F.year("day").alias("year"))
+        gains = new.select("day", *_sighting_counts(F.lit(True)))
         table.rewrite(_add_to_stored(table, gains, "day"), str(batch_id))
 
     events = not_null(silver.with_event_day(silver.conform(landed).select(*EVENT_KEY)), "day")
@@ -110,7 +105,7 @@ def start_video_performance(landed: DataFrame, media: DataFrame, lake: Lake, tri
 
         gains = changes.select("title", *_sighting_counts(F.col("is_new")), *_percent_counts(F.col("percent"), 1))
         losses = counted.select("title", *_sighting_counts(F.lit(False)), *_percent_counts(counted_percent, -1))
-        totals = _add_to_stored(table, with_bucket(gains, "title"), "title", with_bucket(losses, "title"))
+        totals = _add_to_stored(table, gains.union(losses), "title")
         table.rewrite(totals.withColumn("avg_watched_pct", F.try_divide("percent_sum", "percent_count")), str(batch_id))
 
     copies = silver.conform(landed).select(*EVENT_KEY, "extracted_at", "watched_percent")
@@ -131,9 +126,7 @@ def start_visitor_loyalty(landed: DataFrame, lake: Lake, trigger: Trigger = None
     """Keep `VISITOR_LOYALTY` current: each visitor's plays and their first, second and last event time."""
 
     def fold(table: MergeTarget, new: DataFrame, batch_id: int) -> None:
-        stored = table.read(table.partitions_of(with_bucket(new, "visitor_id")))
-        merged = _merge_loyalty(stored, with_instant(new, "captured_timestamp", "seen_at"))
-        table.rewrite(with_bucket(merged, "visitor_id"), str(batch_id))
+        table.rewrite(_merge_loyalty(table.read(), with_instant(new, "captured_timestamp", "seen_at")), str(batch_id))
 
     return VISITOR_LOYALTY.maintain(_new_visitor_events(landed), fold, lake, trigger)
 
@@ -149,12 +142,12 @@ def start_viewing_sessions(
 
     def fold(table: MergeTarget, new: DataFrame, batch_id: int) -> None:
         plays = dated(new, "captured_timestamp", "date")
-        days = table.partitions_of(plays.withColumn("end_day", utc_day(F.col("date"))))
+        days = table.days_of(plays.withColumn("end_day", utc_day(F.col("date"))))
         if not days:
             return
         reach = [utc_day(shifted(F.col("session_start"), -gap)), utc_day(shifted(F.col("session_end"), gap))]
         recent = table.read().where(F.col("end_day") >= min(days) - timedelta(days=gap.days + 1))
-        nearby = table.partitions_of(recent.where(F.exists(F.lit(days), lambda day: day.between(*reach))))
+        nearby = table.days_of(recent.where(F.exists(F.lit(days), lambda day: day.between(*reach))))
         spans = table.read({*days, *nearby}).unionByName(sessions.activity_spans(plays, gap), allowMissingColumns=True)
         merged = sessions.merge_spans(spans, gap).withColumn("end_day", utc_day(F.col("session_end")))
         table.rewrite(merged, str(batch_id), vacating=nearby)
@@ -190,12 +183,10 @@ def _percent_counts(percent: Column, sign: int) -> list[Column]:
     ]
 
 
-def _add_to_stored(table: MergeTarget, gains: DataFrame, key: str, losses: DataFrame | None = None) -> DataFrame:
-    """Sum per `key` the stored rows of the partitions that `gains` touch, the gains, and negative `losses`."""
-    rows = table.read(table.partitions_of(gains)).select(*gains.columns).union(gains)
-    rows = rows if losses is None else rows.unionByName(losses)
-    measures = [name for name in gains.columns if name not in (key, table.partition_by)]
-    return rows.groupBy(key, table.partition_by).agg(*(F.sum(name).alias(name) for name in measures))
+def _add_to_stored(table: MergeTarget, gains: DataFrame, key: str) -> DataFrame:
+    """Per `key`, the stored measures plus their `gains`, which can be negative."""
+    rows = table.read().select(*gains.columns).union(gains)
+    return rows.groupBy(key).agg(*(F.sum(name).alias(name) for name in gains.columns if name != key))
 
 
 def _merge_loyalty(stored: DataFrame, events: DataFrame) -> DataFrame:

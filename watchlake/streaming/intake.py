@@ -1,7 +1,6 @@
-"""Streams that carry events into the landing sink, bronze and silver.
+"""Streams that carry events into the landing sink, bronze and silver, each row exactly once.
 
-Each writes a batch to a `batch_id=` folder of its own, which a replay replaces, so rows arrive
-exactly once. These tables belong to their stream: give them a lake that no batch job rebuilds.
+These tables belong to their stream: give them a lake that no batch job rebuilds or updates.
 """
 
 from __future__ import annotations
@@ -12,27 +11,29 @@ from pyspark.sql.streaming import StreamingQuery
 
 from watchlake.lake import Lake
 from watchlake.operators import bronze, paging, silver, titles
-from watchlake.schemas import EVENT_KEY, LANDED_FIELDS
+from watchlake.schemas import BRONZE_PARTITIONS, EVENT_KEY, LANDED_FIELDS
 from watchlake.sources import landing
 from watchlake.sources.tables import write_batch
 from watchlake.streaming.deliveries import first_deliveries
-from watchlake.streaming.runner import Trigger, start_stream
+from watchlake.streaming.runner import Trigger, checkpointed, from_storage, start_stream
 
-# The schemas of the three tables, for readers that may come before the first batch.
+# The schemas of two of the tables, for readers that may come before the first batch.
 STREAMED_EVENTS = (
     "request_id bigint, event_no int, target_media_id string, media_name string, visitor_key string, ip string, "
     "country string, received_at string, created_at string, percent_viewed double, extracted_at timestamp"
 )
-BRONZE = (
-    f"source_file string, load_date date, {', '.join(f'{name} string' for name in LANDED_FIELDS)}, "
-    "other_fields map<string, string>, bronze_ingested_at timestamp"
-)
 SILVER = (
     "media_id string, visitor_id string, captured_timestamp string, surrogate_key string, title string, "
     "ip_address string, country string, watched_percent double"
 )
 
 
+def landed_stream(spark: SparkSession, zone: str) -> DataFrame:
+    """The events of a landing zone's valid files as they arrive: the input of the silver and audience streams."""
+    events = bronze.document_events(bronze.judge_documents(landing.stream_documents(spark, zone)))
+    return bronze.bronze_rows(events).select(*LANDED_FIELDS)
+
+
 def start_api_events(
     replies: DataFrame, media_replies: DataFrame, lake: Lake, trigger: Trigger = None
 ) -> StreamingQuery:
@@ -46,21 +47,14 @@ def start_api_events(
         write_batch(paging.rejected(judged), lake.rejected_replies, batch_id)
 
     judged = paging.judge_replies(replies).withColumn("body", F.when(F.col("reason").isNotNull(), F.col("body")))
-    return start_stream(judged, land, lake.stream_state("api_events"), trigger)
+    return start_stream(judged, from_storage(land, replies.sparkSession), lake.stream_state("api_events"), trigger)
 
 
 def start_bronze_append(spark: SparkSession, lake: Lake, trigger: Trigger = None) -> StreamingQuery:
-    """Append each new landing file's events to bronze with their `source_file`, and quarantine corrupt files.
-
-    A stream's schema is declared, so fields other than the known ones go to `other_fields`.
-    """
-
-    def append(judged: DataFrame, batch_id: int) -> None:
-        write_batch(bronze.bronze_rows(bronze.document_events(judged), LANDED_FIELDS), lake.bronze, batch_id)
-        write_batch(bronze.corrupt_documents(judged), lake.quarantined_files, batch_id)
-
-    judged = bronze.judge_documents(landing.stream_documents(spark, lake.landing))
-    return start_stream(judged, append, lake.stream_state("bronze"), trigger, batch_session=spark)
+    """Append each new landing file's events to bronze with their `source_file`, and set corrupt files aside."""
+    records = bronze.document_records(bronze.judge_documents(landing.stream_documents(spark, lake.landing)))
+    writer = checkpointed(bronze.bronze_rows(records), lake.stream_state("bronze"), trigger)
+    return writer.start(lake.bronze, "parquet", partitionBy=BRONZE_PARTITIONS)
 
 
 def start_silver_dedup(landed: DataFrame, lake: Lake, trigger: Trigger = None) -> StreamingQuery:

@@ -1,4 +1,4 @@
-"""Starting checkpointed streams that hand each batch to a function."""
+"""Starting checkpointed streams."""
 
 from __future__ import annotations
 
@@ -6,44 +6,49 @@ from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from watchlake.scratch import materialize, working_tables
 from watchlake.session import default_settings, is_local
 
 Trigger = Mapping[str, Any] | None
+BatchHandler = Callable[[DataFrame, int], None]
 
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def start_stream(
-    stream: DataFrame,
-    apply_batch: Callable[[DataFrame, int], None],
-    checkpoint: str,
-    trigger: Trigger = None,
-    batch_session: SparkSession | None = None,
-) -> StreamingQuery:
-    """Call `apply_batch(rows, batch_id)` for each batch; after a stop it may see its last batch again.
+def checkpointed(stream: DataFrame, checkpoint: str, trigger: Trigger = None) -> DataStreamWriter:
+    """A writer that resumes from `checkpoint` and, without a `trigger`, stops once it has caught up."""
+    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True}))
 
-    The batch is first written to the shared folder and read in `batch_session`, by default the one
-    that defined the stream. `apply_batch` can then read it several times without repeating the
-    stream's parsing and state updates, and with adaptive execution, which is off inside stateful streams.
+
+def start_stream(stream: DataFrame, handle: BatchHandler, checkpoint: str, trigger: Trigger = None) -> StreamingQuery:
+    """Call `handle(rows, batch_id)` for each batch; after a stop it may see its last batch again."""
+    writer = checkpointed(stream, checkpoint, trigger).outputMode("update").foreachBatch(handle)
+    with default_settings(stream.sparkSession, _state_settings(stream.sparkSession)):
+        return writer.start()
+
+
+def from_storage(handle: BatchHandler, spark: SparkSession) -> BatchHandler:
+    """Let `handle` read each batch from a working table in `spark`.
+
+    It can then use the rows several times without repeating the stream's parsing and state updates,
+    and with adaptive execution, which is off inside stateful streams.
     """
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
+    def handle_stored(batch: DataFrame, batch_id: int) -> None:
         with working_tables():
-            apply_batch(materialize(batch, "batch", batch_session or stream.sparkSession), batch_id)
+            handle(materialize(batch, "batch", spark), batch_id)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
-    with default_settings(stream.sparkSession, _state_settings(stream.sparkSession)):
-        return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return handle_stored
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """Keep state on disk and upload only each batch's changes to the checkpoint."""
+    """Keep state on disk, upload only each batch's changes, and spare the lookup per write that counts state rows."""
     settings = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
     if is_local(spark):
         # Each shuffle partition is a state store of its own, and 200 are too many for one machine.
