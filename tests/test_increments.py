@@ -50,7 +50,8 @@ def test_updates_touch_only_their_days_and_give_the_plays_of_a_rebuild(spark, la
 
     updated = rows_of(star.plays())
     assert_rows(medallion.refresh_all(spark, lake, RUN_TIME).fact, updated)
-    assert update(spark, lake) == [FIRST, SECOND]
+    with pytest.raises(ValueError, match="rebuilt table"):
+        update(spark, lake)
     assert_rows(publish.stored_star(spark, lake).plays(), updated)
 
 

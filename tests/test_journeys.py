@@ -34,14 +34,15 @@ def plays(spark, timelines):
     return frame(spark, "stored_plays", rows + UNUSABLE)
 
 
-def test_sessions(plays, timelines):
+@pytest.mark.parametrize("busy_plays", [0, 70, sessions.BUSY_PLAYS])
+def test_sessions(plays, timelines, busy_plays):
     expected = []
     for visitor, timeline in timelines.items():
         breaks = [n for n in range(1, len(timeline)) if timeline[n][0] - timeline[n - 1][0] > HALF_HOUR]
         for start, end in itertools.pairwise([0, *breaks, len(timeline)]):
             times, videos = zip(*timeline[start:end])
             expected.append((visitor, times[0], times[-1], len(times), len(set(videos)), 50.0))
-    assert_rows(sessions.viewing_sessions(plays), expected)
+    assert_rows(sessions.viewing_sessions(plays, busy_plays=busy_plays), expected)
 
 
 def test_moves(plays, timelines):

@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -12,6 +13,9 @@ from watchlake.cli import named_queries
 from watchlake.plans import streams
 from watchlake.plans.sql_fragments import COPIES
 
+# A query over small tables keeps about one core busy.
+QUERIES_AT_ONCE = 5
+
 
 def _statement(query):
     module = f"{query.__module__}_sql"
@@ -30,9 +34,22 @@ def dataset(request, spark, data_dir, tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp(request.param), **tables)
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, dataset):
+    """For each selected query, its comparison with SQL under way in a session of its own."""
+
+    def compare(query):
+        assert_matches_sql(query(spark.newSession(), dataset), dataset, _statement(query))
+
+    selected = (item.callspec.params["query"] for item in request.session.items if "comparisons" in item.fixturenames)
+    pool = ThreadPoolExecutor(QUERIES_AT_ONCE)
+    yield {query: pool.submit(compare, query) for query in dict.fromkeys(selected)}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", WITH_SQL)
-def test_query_agrees_with_its_sql(spark, dataset, query):
-    assert_matches_sql(query(spark, dataset), dataset, _statement(query))
+def test_query_agrees_with_its_sql(comparisons, query):
+    comparisons[query].result()
 
 
 def test_streamed_silver_holds_one_whole_copy_of_each_event(spark, dataset):

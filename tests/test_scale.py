@@ -19,7 +19,7 @@ from watchlake.operators.frames import keep_greatest, lookup, split_by_range
 from watchlake.operators.star import Selection
 from watchlake.plans import dashboard
 from watchlake.plans.dataset import new_database
-from watchlake.session import default_settings, session_with_defaults
+from watchlake.session import RECOMMENDED_SETTINGS, default_settings, session_with_defaults
 
 
 @contextmanager
@@ -32,8 +32,13 @@ def as_if_large(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     }
-    with default_settings(spark, settings):
-        yield
+    measured_limit = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    spark.conf.set(measured_limit, "-1")
+    try:
+        with default_settings(spark, settings):
+            yield
+    finally:
+        spark.conf.set(measured_limit, RECOMMENDED_SETTINGS[measured_limit])
 
 
 def hot_rows(spark):

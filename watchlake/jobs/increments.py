@@ -22,8 +22,8 @@ from watchlake.operators import gold
 from watchlake.schemas import DIM_MEDIA, DIM_VISITOR, FACT_ENGAGEMENT, GOLD_SCHEMAS
 from watchlake.sources import landing
 from watchlake.sources.files import StoragePath
-from watchlake.sources.merge_target import MergeTarget
-from watchlake.sources.tables import empty_table, replace_partitions
+from watchlake.sources.merge_target import check_mergeable
+from watchlake.sources.tables import replace_partitions
 
 logger = logging.getLogger(__name__)
 
@@ -36,16 +36,13 @@ def update_tiers(
     A load is marked as done only after gold has it, and every step can be repeated, so an update
     that stopped is simply run again. `since` looks for files that were added to older folders.
     """
-    if lake.table_format != "parquet":
-        raise ValueError("only Parquet tables can be updated load by load")
-    # The marks lie inside silver, so that a full refresh clears them together with the layout by day.
+    _check_layout(spark, lake)
+    # The marks lie inside silver, so that they cannot outlive the table they describe.
     done = StoragePath(spark, f"{lake.silver}/_loads")
     pending = _pending_loads(spark, lake, done.names(), since)
     if not pending:
         return []
     logger.info("updating %s from %d load days", lake.root, len(pending))
-    if not done.exists():
-        _clear_tables(spark, lake)
 
     medallion.backfill_bronze(spark, lake, pending, run_time)
     landed = medallion.read_bronze(spark, lake).where(F.col("load_date").isin(*pending))
@@ -71,14 +68,8 @@ def _pending_loads(spark: SparkSession, lake: Lake, marks: list[str], since: dat
     return {day: mark for day, size in sizes.items() if (mark := f"{day}_{size}") not in marks}
 
 
-def _clear_tables(spark: SparkSession, lake: Lake) -> None:
-    """Replace what a full refresh or an unfinished first update has left with empty tables."""
-    tables = [
-        merges.silver_table(spark, lake.silver),
-        MergeTarget(spark, lake.gold_table(DIM_MEDIA), merges.MEDIA),
-        MergeTarget(spark, lake.gold_table(DIM_VISITOR), merges.VISITORS),
-        MergeTarget(spark, lake.gold_table(FACT_ENGAGEMENT), f"{GOLD_SCHEMAS[FACT_ENGAGEMENT]}, day date", "day"),
-    ]
-    for table in tables:
-        if StoragePath(spark, table.path).exists():
-            table.create(empty_table(spark, table.schema))
+def _check_layout(spark: SparkSession, lake: Lake) -> None:
+    if lake.table_format != "parquet":
+        raise ValueError("only Parquet tables can be updated load by load")
+    for path in (lake.silver, *map(lake.gold_table, GOLD_SCHEMAS)):
+        check_mergeable(spark, path)

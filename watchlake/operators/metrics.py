@@ -20,18 +20,22 @@ TOP_COUNTRIES = 20
 
 
 def total_plays() -> Column:
+    """The sum of plays; 0 without rows."""
     return zero_if_null(F.sum("play_count")).alias("plays")
 
 
 def unique_visitors() -> Column:
+    """The number of distinct known visitors."""
     return F.count_distinct("visitor_id").alias("unique_visitors")
 
 
 def avg_watched_pct() -> Column:
+    """The unweighted mean percent watched, skipping null and NaN."""
     return F.avg(without_nan(F.col("watched_percent"))).alias("avg_watched_pct")
 
 
 def active_videos() -> Column:
+    """The number of distinct videos played, by id rather than title."""
     return F.count_distinct("media_id").alias("active_videos")
 
 

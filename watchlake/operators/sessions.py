@@ -1,7 +1,7 @@
 """What each visitor does over time: sessions, moves between videos and bursts.
 
-A kiosk or crawler can hold a large share of all plays, so nothing here orders a visitor's plays in
-one task. Plays are handled per visitor and time slot, and only a summary of each slot meets the
+A kiosk or crawler can hold a large share of all plays, so nothing here orders such a visitor's
+plays in one task. They are handled per time slot, and only a summary of each slot meets the
 visitor's other slots. The calendar bounds the number of those.
 """
 
@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from watchlake.functions.times import shifted, time_slot
 from watchlake.operators.frames import dated, lookup, not_null
 from watchlake.operators.metrics import avg_watched_pct, total_plays
-from watchlake.scratch import materialize
+from watchlake.scratch import materialize, materialize_measured
 
 SESSION_GAP = timedelta(minutes=30)
+# Up to this many plays of one visitor may be put in order by one task.
+BUSY_PLAYS = 10_000
 
 # Short enough to spread a busy hour over tasks, long enough that a year has only about 100,000.
 _ORDERING_SLOT = timedelta(minutes=5)
@@ -45,12 +47,35 @@ def merge_spans(spans: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     return merged.withColumnRenamed("session", "session_start")
 
 
-def viewing_sessions(plays: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """One row per run of a visitor's plays with no pause longer than `gap`."""
-    used = dated(not_null(plays, "visitor_id"))
+def viewing_sessions(plays: DataFrame, gap: timedelta = SESSION_GAP, busy_plays: int = BUSY_PLAYS) -> DataFrame:
+    """One row per run of a visitor's plays with no pause longer than `gap`.
+
+    Nearly all visitors have few plays and need a single shuffle. Only those with more than
+    `busy_plays` take the longer way over time slots.
+    """
+    known = not_null(plays, "visitor_id")
+    busy = known.groupBy("visitor_id").count().where(F.col("count") > busy_plays)
+    busy, found = materialize_measured(busy, "busy-visitors", visitors=F.count("*"))
+    if not found["visitors"]:
+        return _sessions_by_play(known, gap)
+    ordinary = _sessions_by_play(lookup(known, busy, "visitor_id", "left_anti"), gap)
+    return ordinary.union(_sessions_by_slot(lookup(known, busy, "visitor_id", "left_semi"), gap))
+
+
+def _sessions_by_play(plays: DataFrame, gap: timedelta) -> DataFrame:
+    spans = dated(plays).withColumns({"session_start": F.col("date"), "session_end": F.col("date")})
+    return _session_totals(with_session(spans, gap))
+
+
+def _sessions_by_slot(plays: DataFrame, gap: timedelta) -> DataFrame:
+    used = dated(plays)
     slots = with_session(activity_spans(used, gap), gap).select("visitor_id", "slot", "session")
     labelled = lookup(used.withColumn("slot", time_slot(F.col("date"), gap)), slots, ["visitor_id", "slot"])
-    return labelled.groupBy("visitor_id", F.col("session").alias("session_start")).agg(
+    return _session_totals(labelled)
+
+
+def _session_totals(labelled_plays: DataFrame) -> DataFrame:
+    return labelled_plays.groupBy("visitor_id", F.col("session").alias("session_start")).agg(
         F.max("date").alias("session_end"),
         total_plays(),
         F.count_distinct("media_id").alias("videos"),

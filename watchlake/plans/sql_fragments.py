@@ -2,6 +2,7 @@
 
 
 def instant(text: str) -> str:
+    """ISO 8601 text as an instant, else null."""
     return rf"""(CASE
         WHEN regexp_full_match({text}, '\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)')
             THEN make_timestamp(epoch_us(TRY_CAST({text} AS TIMESTAMPTZ)))
@@ -10,6 +11,7 @@ def instant(text: str) -> str:
 
 
 def finite(text: str) -> str:
+    """Text as a finite number, else null."""
     return f"(CASE WHEN isfinite(TRY_CAST({text} AS DOUBLE)) THEN TRY_CAST({text} AS DOUBLE) END)"
 
 

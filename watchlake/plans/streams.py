@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +20,10 @@ from watchlake.sources.tables import dataset_table, read_or_empty
 from watchlake.streaming import audience, intake
 from watchlake.streaming.replay import replay
 
+# The landed fields that tell events apart, and those that also decide which copy's percent counts.
+_KEY_FIELDS = ("target_media_id", "visitor_key", "received_at")
+_PERCENT_FIELDS = (*_KEY_FIELDS, "extracted_at", "percent_viewed")
+
 
 def bronze_append_lineage(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Append raw files to bronze as they arrive, recording the file that each row came from."""
@@ -42,39 +46,47 @@ def stream_api_events(spark: SparkSession, data_dir: str, batches: int = BATCHES
 
 def stream_silver_dedup(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Deduplicate the stream of landed events into silver."""
-    lake = _replay_loads(spark, data_dir, batches, intake.start_silver_dedup)
+    lake = _replay_loads(spark, data_dir, batches, LANDED_FIELDS, intake.start_silver_dedup)
     return read_or_empty(spark, lake.silver, intake.SILVER)
 
 
 def stream_daily_trend(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Keep daily plays and unique visitors current from the stream of landed events."""
-    return audience.DAILY_TREND.read(spark, _replay_loads(spark, data_dir, batches, audience.start_daily_trend))
+    lake = _replay_loads(spark, data_dir, batches, _KEY_FIELDS, audience.start_daily_trend)
+    return audience.DAILY_TREND.read(spark, lake)
 
 
 def stream_video_performance(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Keep plays and watch depth per title current, correcting for revised events."""
     media = dataset_table(spark, data_dir, "stored_media")
-    lake = _replay_loads(
-        spark, data_dir, batches, lambda landed, lake: audience.start_video_performance(landed, media, lake)
-    )
-    return audience.VIDEO_PERFORMANCE.read(spark, lake)
+
+    def start(landed: DataFrame, lake: Lake) -> StreamingQuery:
+        return audience.start_video_performance(landed, media, lake)
+
+    return audience.VIDEO_PERFORMANCE.read(spark, _replay_loads(spark, data_dir, batches, _PERCENT_FIELDS, start))
 
 
 def stream_visitor_loyalty(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Track when each one-time viewer became a returning one."""
-    return audience.VISITOR_LOYALTY.read(spark, _replay_loads(spark, data_dir, batches, audience.start_visitor_loyalty))
+    lake = _replay_loads(spark, data_dir, batches, _KEY_FIELDS, audience.start_visitor_loyalty)
+    return audience.VISITOR_LOYALTY.read(spark, lake)
 
 
 def stream_viewing_sessions(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Build viewing sessions, extending and joining them as late events arrive."""
-    lake = _replay_loads(spark, data_dir, batches, audience.start_viewing_sessions)
+    lake = _replay_loads(spark, data_dir, batches, _KEY_FIELDS, audience.start_viewing_sessions)
     return audience.VIEWING_SESSIONS.read(spark, lake)
 
 
 def _replay_loads(
-    spark: SparkSession, data_dir: str, batches: int, start: Callable[[DataFrame, Lake], StreamingQuery]
+    spark: SparkSession,
+    data_dir: str,
+    batches: int,
+    fields: Sequence[str],
+    start: Callable[[DataFrame, Lake], StreamingQuery],
 ) -> Lake:
+    """Stream the `fields` of all landed events through a job, and return the new lake that it wrote to."""
     lake = new_lake(spark)
-    deliveries = (load.select(*LANDED_FIELDS) for load in landed_loads(spark, data_dir, batches))
+    deliveries = (load.select(*fields) for load in landed_loads(spark, data_dir, batches))
     replay(deliveries, new_folder(spark, "inbox"), lambda landed: start(landed, lake))
     return lake

@@ -17,6 +17,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # This applies to a side's measured size, so it can be higher than the limit for estimated sizes.
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     # Beyond 2,000 reducers Spark averages shuffle block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # The default INT96 encoding carries no statistics, so date filters could skip no row group.

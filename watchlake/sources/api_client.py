@@ -24,6 +24,8 @@ MAX_PAUSE_SECONDS = 120.0
 
 @dataclass(frozen=True)
 class Reply:
+    """What one request got back; `retry_after` is the pause in seconds that the server asked for."""
+
     status: int
     content_type: str | None = None
     body: str | None = None

@@ -26,9 +26,15 @@ _BINARY_FILES = "path string not null, modificationTime timestamp not null, leng
 def small_file_settings(spark: SparkSession) -> dict[str, str]:
     """Settings for reading very many small files.
 
-    By default a task reads only 32 of them, which leaves as many tiny files in the next tier.
+    By default a task reads only 32 of them, which leaves as many tiny files in the next tier, and a
+    single process lists up to a month of folders and asks for the location of every file's blocks.
     """
-    return {**listing_settings(spark), "spark.sql.files.openCostInBytes": "256k"}
+    return {
+        **listing_settings(spark),
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "4",
+        "spark.sql.sources.ignoreDataLocality": "true",
+    }
 
 
 def load_sizes(spark: SparkSession, zone: str, since: date = date.min) -> dict[date, int]:

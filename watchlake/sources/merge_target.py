@@ -32,6 +32,12 @@ from watchlake.sources.tables import (
 ONLY_PARTITION = "part"
 
 
+def check_mergeable(spark: SparkSession, path: str) -> None:
+    """Refuse a folder that holds an unpartitioned table, whose rows would be hidden by partitions beside them."""
+    if StoragePath(spark, path).holds("*.parquet"):
+        raise ValueError(f"{path} holds a rebuilt table, which is not laid out for merges; they need a new folder")
+
+
 class MergeTarget:
     """A Parquet table that merges rewrite: day by day if it has a `day_column`, else whole.
 
@@ -82,8 +88,7 @@ class MergeTarget:
         A change that must not be applied twice needs a `change_id`. Days listed in `vacating` are
         emptied if `rows` has nothing for them; all other days without rows stay as they are.
         """
-        if StoragePath(self.spark, self.path).holds("*.parquet"):
-            raise ValueError(f"{self.path} is not laid out for merges; start a merged table from its rows first")
+        check_mergeable(self.spark, self.path)
         if change_id is None and not is_partitioned(self.spark, self.path):
             # Nothing is stored that a stop could lose, so the first and largest load is written only once.
             replace_partitions(self._with_partition(self._laid_out(rows)), self.path, self._partition_by)
