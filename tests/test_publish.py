@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 
 from tests.comparison import assert_rows
 from tests.samples import at, frame, play, star
@@ -31,6 +32,13 @@ def test_a_lake_at_a_relative_path_with_odd_characters_can_be_registered(spark,
     assert publish.registered_star(spark, database).fact.count() == 1
 
 
+def test_a_mistyped_lake_is_an_error_and_not_an_empty_dashboard(spark, lake):
+    with pytest.raises(AnalysisException):
+        publish.register_gold(spark, lake, new_database())
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        publish.stored_star(spark, lake)
+
+
 def test_a_managed_table_is_never_dropped(spark, lake):
     database = new_database()
     catalog.create_database(spark, database, lake.root)

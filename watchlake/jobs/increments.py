@@ -36,7 +36,7 @@ def update_tiers(
     A load is marked as done only after gold has it, and every step can be repeated, so an update
     that stopped is simply run again. `since` looks for files that were added to older folders.
     """
-    _check_layout(spark, lake)
+    _prepare_folders(spark, lake)
     # The marks lie inside silver, so that they cannot outlive the table they describe.
     done = StoragePath(spark, f"{lake.silver}/_loads")
     pending = _pending_loads(spark, lake, done.names(), since)
@@ -68,8 +68,10 @@ def _pending_loads(spark: SparkSession, lake: Lake, marks: list[str], since: dat
     return {day: mark for day, size in sizes.items() if (mark := f"{day}_{size}") not in marks}
 
 
-def _check_layout(spark: SparkSession, lake: Lake) -> None:
+def _prepare_folders(spark: SparkSession, lake: Lake) -> None:
+    """Refuse tables in another layout, and let a new lake have empty ones before its first event."""
     if lake.table_format != "parquet":
         raise ValueError("only Parquet tables can be updated load by load")
     for path in (lake.silver, *map(lake.gold_table, GOLD_SCHEMAS)):
         check_mergeable(spark, path)
+        StoragePath(spark, path).make_folder()

@@ -17,7 +17,7 @@ from watchlake.operators.frames import with_instant
 from watchlake.operators.star import Selection, Star
 from watchlake.schemas import DIM_MEDIA, DIM_VISITOR, FACT_ENGAGEMENT, GOLD_SCHEMAS
 from watchlake.sources import catalog, csv_files
-from watchlake.sources.tables import empty_table, has_data_files, read_table
+from watchlake.sources.tables import empty_table, is_bare_folder, read_table
 
 GOLD_TABLES = (FACT_ENGAGEMENT, DIM_MEDIA, DIM_VISITOR)
 
@@ -44,8 +44,8 @@ def registered_star(spark: SparkSession, database: str) -> Star:
 
 
 def stored_table(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
-    """A gold table by path, whether it was rebuilt or merged; empty before its first load."""
-    if not has_data_files(spark, lake.gold_table(name)):
+    """A gold table by path, whether it was rebuilt or merged."""
+    if is_bare_folder(spark, lake.gold_table(name)):
         return empty_table(spark, GOLD_SCHEMAS[name])
     return read_table(spark, lake.gold_table(name), lake.table_format).drop(*UPKEEP_COLUMNS)
 

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from watchlake.sources.files import StoragePath
-from watchlake.sources.tables import has_data_files, is_partitioned
+from watchlake.sources.tables import is_bare_folder, is_partitioned
 
 
 def quoted(name: str) -> str:
@@ -43,7 +43,7 @@ def register_table(
 ) -> None:
     """Point `database.table` at the data in `path`, replacing an earlier registration.
 
-    The schema is that of the data, or `empty_schema` while there is none. The table is external, so
+    The schema is that of the data, or `empty_schema` for a folder without any. The table is external, so
     dropping its old entry removes no data. A managed table of the same name would lose its files
     that way and is refused instead.
     """
@@ -52,7 +52,7 @@ def register_table(
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
         spark.sql(f"DROP TABLE {name}")
-    schema = StructType.fromDDL(empty_schema) if empty_schema and not has_data_files(spark, path) else None
+    schema = StructType.fromDDL(empty_schema) if empty_schema and is_bare_folder(spark, path) else None
     spark.catalog.createTable(name, StoragePath(spark, path).qualified(), table_format, schema)
     if table_format == "parquet" and is_partitioned(spark, path):
         spark.catalog.recoverPartitions(name)

@@ -64,9 +64,10 @@ def partition_folder(column: str, day: date | None) -> str:
     return f"{column}={_NULL_PARTITION if day is None else day}"
 
 
-def has_data_files(spark: SparkSession, path: str) -> bool:
-    """Whether `path` holds anything that a schema could be read from. A partitioned table without rows does not."""
-    return StoragePath(spark, path).holds("[!_.]*")
+def is_bare_folder(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists but holds no file to read a schema from, like a partitioned table without rows."""
+    folder = StoragePath(spark, path)
+    return folder.exists() and not folder.holds("[!_.]*")
 
 
 def is_partitioned(spark: SparkSession, path: str) -> bool:

@@ -91,8 +91,8 @@ def start_daily_trend(landed: DataFrame, lake: Lake, trigger: Trigger = None) ->
 def start_video_performance(landed: DataFrame, media: DataFrame, lake: Lake, trigger: Trigger = None) -> StreamingQuery:
     """Keep `VIDEO_PERFORMANCE` current: plays, exact unique visitors and watch depth per title of `media`.
 
-    When a later extraction revises an event, the percent counted so far is taken back. The state
-    knows the percent of the first delivery, and a log of just the revised events knows later ones.
+    When a later extraction revises an event, the percent counted so far is taken back. Titles are
+    part of the state, so after renaming videos in `media`, replay the history into a new lake.
     """
     revision_log = lake.stream_state("video_performance_revisions")
 
@@ -100,11 +100,10 @@ def start_video_performance(landed: DataFrame, media: DataFrame, lake: Lake, tri
         revised = changes.where("NOT is_new")
         write_batch(revised.select(*EVENT_KEY, "percent"), revision_log, batch_id)
         earlier = read_or_empty(table.spark, revision_log, _REVISIONS).where(F.col("batch_id") < batch_id)
-        counted = lookup(revised.drop("percent"), keep_greatest(earlier, EVENT_KEY, ["batch_id"]), EVENT_KEY)
-        counted_percent = F.when(F.col("batch_id").isNull(), F.col("first_percent")).otherwise(F.col("percent"))
+        counted = _counted_so_far(revised, earlier)
 
-        gains = changes.select("title", *_sighting_counts(F.col("is_new")), *_percent_counts(F.col("percent"), 1))
-        losses = counted.select("title", *_sighting_counts(F.lit(False)), *_percent_counts(counted_percent, -1))
+        gains = changes.select("title", *_sighting_counts(F.col("is_new")), *_percent_counts(sign=1))
+        losses = counted.select("title", *_sighting_counts(F.lit(False)), *_percent_counts(sign=-1))
         totals = _add_to_stored(table, gains.union(losses), "title")
         table.rewrite(totals.withColumn("avg_watched_pct", F.try_divide("percent_sum", "percent_count")), str(batch_id))
 
@@ -170,13 +169,23 @@ def _plays_and_visits(events: DataFrame) -> DataFrame:
     return both.withColumns({name: F.when(is_play, F.col(name)) for name in ("media_id", "captured_timestamp")})
 
 
+def _counted_so_far(revised: DataFrame, earlier_revisions: DataFrame) -> DataFrame:
+    """Revised events with the `percent` that the table holds for them: their last revision's, else their first."""
+    events = revised.select(*EVENT_KEY, "title", "is_play")
+    firsts = revised.select(*events.columns, F.col("first_percent").alias("percent"))
+    versions = lookup(earlier_revisions, events, EVENT_KEY, "inner").unionByName(firsts, allowMissingColumns=True)
+    return keep_greatest(versions, EVENT_KEY, ["batch_id"])
+
+
 def _sighting_counts(counts: Column) -> list[Column]:
+    """What a play or visit adds to `plays` and `unique_visitors` if it `counts`."""
     is_play = F.col("is_play")
     return [(counts & is_play).cast("long").alias("plays"), (counts & ~is_play).cast("long").alias("unique_visitors")]
 
 
-def _percent_counts(percent: Column, sign: int) -> list[Column]:
-    of_play = F.when(F.col("is_play"), percent)
+def _percent_counts(sign: int) -> list[Column]:
+    """What a play's `percent` adds to, or takes from, the two totals behind a mean."""
+    of_play = F.when(F.col("is_play"), F.col("percent"))
     return [
         (sign * F.coalesce(of_play, F.lit(0.0))).alias("percent_sum"),
         (sign * of_play.isNotNull().cast("long")).alias("percent_count"),
