@@ -19,6 +19,12 @@ from watchlake.scratch import materialize
 
 LOOKBACK_HOURS = (0, 1, 6, 24, 72, 168, 720)
 
+# A load is compared with this many earlier days and may differ from them by this factor.
+ALERT_DAYS = 7
+ALERT_FACTOR = 2.0
+# A fault in at most this share of a load's rows raises no alert.
+ALERT_SHARE = 0.02
+
 
 def _percent() -> Column:
     return finite_number(F.col("percent_viewed"))
@@ -44,6 +50,31 @@ def load_quality(landed: DataFrame) -> DataFrame:
     return days.select("load_date", "delivered", "new_events", *faults).fillna(0)
 
 
+def load_alerts(quality: DataFrame, days: int = ALERT_DAYS, factor: float = ALERT_FACTOR) -> DataFrame:
+    """Each `load_quality` day's volume and fault shares beside what was `usual` in the `days` before.
+
+    It is an alert if nothing landed, if the volume is off by more than `factor` either way, or if a
+    share has grown by more than `factor` and is above `ALERT_SHARE`. Days without a load are not usual.
+    """
+    faults = ["repeats", "no_visitor", "no_title", "bad_time", "bad_percent"]
+    counts = quality.withColumns({"volume": F.col("delivered"), "repeats": F.col("delivered") - F.col("new_events")})
+    measures = counts.unpivot(["load_date", "delivered"], ["volume", *faults], "measure", "rows")
+
+    is_volume = F.col("measure") == "volume"
+    base = F.when(is_volume, F.least("delivered", F.lit(1))).otherwise(F.col("delivered"))
+    before = Window.partitionBy("measure").orderBy("load_date").rowsBetween(-days, -1)
+    compared = measures.select(
+        "load_date",
+        "measure",
+        F.when(is_volume, F.col("rows")).otherwise(F.try_divide("rows", "delivered")).alias("observed"),
+        F.try_divide(F.sum("rows").over(before), F.sum(base).over(before)).alias("usual"),
+    )
+    observed, usual = F.col("observed"), F.col("usual")
+    too_low = is_volume & ((observed == 0) | (observed * factor < usual))
+    too_high = (observed > usual * factor) & (observed > ALERT_SHARE)
+    return compared.withColumn("is_alert", (too_low | too_high).eqNullSafe(True))
+
+
 def late_arrivals(landed: DataFrame) -> DataFrame:
     """How each day's play count grew from load to load, to show when a day is complete."""
     events = not_null(with_event_day(_first_arrivals(landed)), "day")

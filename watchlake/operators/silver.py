@@ -92,6 +92,11 @@ def latest_copies(copies: DataFrame) -> DataFrame:
     return keep_greatest(copies, EVENT_KEY, ["extracted_at", "watched_percent"])
 
 
+def latest_percents(landed: DataFrame) -> DataFrame:
+    """One narrow row per landed event, for results that need no title, address or country."""
+    return latest_copies(conform(landed).select(*EVENT_KEY, "extracted_at", "watched_percent"))
+
+
 def with_surrogate_key(events: DataFrame) -> DataFrame:
     """Add the `surrogate_key` by which downstream users refer to an event."""
     return events.withColumn("surrogate_key", surrogate_key(*EVENT_KEY))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchlake.operators import centrality, channels, identity, related, sessions, trends
+from watchlake.operators import centrality, channels, identity, related, sessions, silver, titles, trends
 from watchlake.plans.dataset import Source, landing_events, stored_plays
 
 
@@ -33,6 +33,12 @@ def weekly_video_growth(spark: SparkSession, source: Source) -> DataFrame:
     return trends.weekly_video_growth(stored_plays(spark, source))
 
 
+def plays_by_title_version(spark: SparkSession, source: Source) -> DataFrame:
+    """Plays and watch depth under each title that a video has had, to see what a rename changed."""
+    landed = landing_events(spark, source)
+    return titles.plays_by_version(silver.latest_percents(landed), titles.title_history(landed))
+
+
 def viewing_sessions(spark: SparkSession, source: Source) -> DataFrame:
     """Each visitor's plays grouped into sessions that end after half an hour of silence."""
     return sessions.viewing_sessions(stored_plays(spark, source))

@@ -1,6 +1,7 @@
 """What the audience queries return, as plain DuckDB SQL with no regard for scale."""
 
-from watchlake.plans.sql_fragments import AVG_WATCHED, HEADLINE, PLAYS, TIMED_PLAYS, VISITOR_PLAYS, finite
+from watchlake.plans.maintenance_sql import MEDIA_TITLE_HISTORY
+from watchlake.plans.sql_fragments import AVG_WATCHED, EVENTS, HEADLINE, PLAYS, TIMED_PLAYS, VISITOR_PLAYS, finite
 
 _WEEK = "CAST(date_trunc('week', date) AS DATE)"
 
@@ -61,6 +62,14 @@ SELECT *, lag(plays) OVER (PARTITION BY media_id ORDER BY week_start) AS previou
 FROM (SELECT media_id, week_start, {PLAYS} FROM weeks LEFT JOIN used USING (media_id, week_start) GROUP BY ALL)
 """
 
+PLAYS_BY_TITLE_VERSION = f"""
+SELECT v.*, count(event_time) AS plays, {AVG_WATCHED}
+FROM ({MEDIA_TITLE_HISTORY}) v LEFT JOIN {EVENTS} e
+  ON e.media_id = v.media_id AND event_time IS NOT NULL
+ AND (version_no = 1 OR event_time >= valid_from) AND (valid_to IS NULL OR event_time < valid_to)
+GROUP BY ALL
+"""
+
 VIEWING_SESSIONS = f"""
 SELECT visitor_id, min(date) AS session_start, max(date) AS session_end, {PLAYS},
        count(DISTINCT media_id) AS videos, {AVG_WATCHED}

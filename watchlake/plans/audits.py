@@ -26,6 +26,11 @@ def load_quality_report(spark: SparkSession, source: Source) -> DataFrame:
     return quality.load_quality(landing_events(spark, source))
 
 
+def load_alerts(spark: SparkSession, source: Source) -> DataFrame:
+    """Each load's volume and fault shares against the week before, flagging missing, short and spoiled loads."""
+    return quality.load_alerts(quality.load_quality(landing_events(spark, source)))
+
+
 def redelivery_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Events whose copies disagree, so that the choice of copy changes reported numbers."""
     return quality.redelivery_conflicts(landing_events(spark, source))

@@ -69,6 +69,21 @@ FROM calendar d LEFT JOIN {COPIES} c ON c.load_date = d.load_date
 GROUP BY d.load_date
 """
 
+LOAD_ALERTS = f"""
+WITH measures AS (
+    UNPIVOT (SELECT *, delivered AS volume, delivered - new_events AS repeats FROM ({LOAD_QUALITY_REPORT}))
+    ON volume, repeats, no_visitor, no_title, bad_time, bad_percent INTO NAME measure VALUE counted
+)
+SELECT m.load_date, m.measure,
+       m.counted / CASE WHEN m.measure = 'volume' THEN 1 ELSE nullif(m.delivered, 0) END AS observed,
+       sum(b.counted) / CASE WHEN m.measure = 'volume' THEN count(b.counted) ELSE sum(b.delivered) END AS usual,
+       coalesce((m.measure = 'volume' AND (observed = 0 OR observed * 2 < usual))
+                OR (observed > usual * 2 AND observed > 0.02), false) AS is_alert
+FROM measures m
+LEFT JOIN measures b ON b.measure = m.measure AND b.delivered > 0 AND m.load_date - b.load_date BETWEEN 1 AND 7
+GROUP BY m.load_date, m.measure, m.counted, m.delivered
+"""
+
 REDELIVERY_CONFLICTS = f"""
 SELECT media_id, visitor_id, captured_timestamp, count(*) AS copies,
        count(DISTINCT [watched_percent]) AS percents, count(DISTINCT [title]) AS titles,

@@ -20,7 +20,7 @@ from watchlake.plans.dataset import (
     stored_star,
 )
 from watchlake.plans.ingestion import LAST_INGESTION
-from watchlake.schemas import DIM_MEDIA, DIM_VISITOR, EVENT_KEY, FACT_ENGAGEMENT, LANDED_FIELDS, LANDING_EVENTS
+from watchlake.schemas import DIM_MEDIA, DIM_VISITOR, FACT_ENGAGEMENT, LANDED_FIELDS, LANDING_EVENTS
 from watchlake.scratch import new_folder
 from watchlake.sources import landing, state
 from watchlake.sources.polling import recorded_poll
@@ -82,8 +82,7 @@ def dim_visitor_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_engagement_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the engagement fact from the landed events."""
-    copies = silver.conform(landing_events(spark, data_dir)).select(*EVENT_KEY, "extracted_at", "watched_percent")
-    fact = gold.engagement_fact(silver.latest_copies(copies))
+    fact = gold.engagement_fact(silver.latest_percents(landing_events(spark, data_dir)))
     return medallion.write_gold_table(fact, new_lake(spark), FACT_ENGAGEMENT)
 
 

@@ -6,6 +6,8 @@ losing an executor costs a task retry and never the job.
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -21,14 +23,16 @@ _tables_of_block: ContextVar[list[OwnPath]] = ContextVar("working tables")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach; only a local session may go without one."""
+    """The folder that every executor can reach. A local session that names none gets a temporary one until it exits."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="watchlake-"))
+    own_folder = tempfile.mkdtemp(prefix="watchlake-")
+    atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

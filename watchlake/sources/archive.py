@@ -2,30 +2,36 @@
 
 from __future__ import annotations
 
-import os
 import posixpath
+import re
 import uuid
+from urllib.parse import quote
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchlake.sources.files import StoragePath
+
 # Percent escapes for names that Hadoop would reject, hide from readers or resolve outside the zone.
 _NAME_ESCAPES = (("%", "%25"), (":", "%3A"), (r"(?<![^/])_", "%5F"), (r"(?<![^/])\.", "%2E"))
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The URI under which Arrow finds a path of the session. One without a scheme need not be on local disk."""
+    return quote(re.sub(r"^s3[an]:", "s3:", StoragePath(spark, path).qualified()), safe="/:@")
+
+
 def restore_files(archive: DataFrame, zone: str) -> None:
-    """Write each (`file_path`, `content`) row as a file below `zone`.
+    """Write each (`file_path`, `content`) row as a file below `zone`, on a file system that Arrow supports.
 
     Executors write the files themselves. A file gets its name only once it is complete, so no reader
     sees half of one, and a retried task gives the same names the same bytes.
     """
+    uri = arrow_uri(archive.sparkSession, zone)
 
     def write_files(batches):
-        if "://" in zone:
-            storage, root = fs.FileSystem.from_uri(zone)
-        else:
-            storage, root = fs.LocalFileSystem(), os.path.abspath(zone.removeprefix("file:"))
+        storage, root = fs.FileSystem.from_uri(uri)
         for batch in batches:
             paths = [f"{root}/{name}" for name in batch["name"].to_pylist()]
             for folder in {posixpath.dirname(path) for path in paths}:
