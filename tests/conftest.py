@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import pytest
 
 from watchlake.lake import Lake
-from watchlake.session import build_session
+from watchlake.session import RECOMMENDED_SETTINGS, build_session, default_settings
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         # Tiny queries end before the JVM's optimizing compiler pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
@@ -45,6 +46,23 @@ def lake(tmp_path):
     return Lake(str(tmp_path / "lake"))
 
 
+@pytest.fixture
+def as_if_large(spark):
+    """Make Spark treat small tables as too large to broadcast and small partitions as worth keeping or splitting."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    measured_limit = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    spark.conf.set(measured_limit, "-1")
+    with default_settings(spark, settings):
+        yield
+    spark.conf.set(measured_limit, RECOMMENDED_SETTINGS[measured_limit])
+
+
 @pytest.fixture
 def failing(monkeypatch):
     """A block that must stop because `owner.name` fails in it, optionally after doing `damage`."""

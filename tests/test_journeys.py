@@ -45,18 +45,19 @@ def test_sessions(plays, timelines, busy_plays):
     assert_rows(sessions.viewing_sessions(plays, busy_plays=busy_plays), expected)
 
 
-def test_moves(plays, timelines):
+@pytest.mark.parametrize("busy_plays", [0, 70, sessions.BUSY_PLAYS])
+def test_moves(plays, timelines, busy_plays, as_if_large):
     moves = Counter(
         (first, second)
         for timeline in timelines.values()
         for (earlier, first), (later, second) in itertools.pairwise(timeline)
         if first != second and later - earlier <= HALF_HOUR
     )
-    assert_rows(sessions.video_moves(plays), [(*pair, count) for pair, count in moves.items()])
+    assert_rows(sessions.video_moves(plays, busy_plays=busy_plays), [(*pair, count) for pair, count in moves.items()])
 
 
 @pytest.mark.parametrize("min_plays", [1, 20])
-def test_bursts(plays, timelines, min_plays):
+def test_bursts(plays, timelines, min_plays, as_if_large):
     expected = []
     for visitor, timeline in timelines.items():
         times = [when for when, _ in timeline]

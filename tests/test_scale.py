@@ -1,7 +1,6 @@
 """What lets the jobs run on a cluster: pruned scans, split hot keys and shared working storage."""
 
 import re
-from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -14,43 +13,23 @@ from tests.comparison import assert_rows, executed_plan
 from tests.samples import play, star
 from watchlake import scratch
 from watchlake.jobs import publish
-from watchlake.operators import ranking
+from watchlake.operators import ranking, sessions
 from watchlake.operators.frames import keep_greatest, lookup, split_by_range
 from watchlake.operators.star import Selection
 from watchlake.plans import dashboard
 from watchlake.plans.dataset import new_database
-from watchlake.session import RECOMMENDED_SETTINGS, default_settings, session_with_defaults
-
-
-@contextmanager
-def as_if_large(spark):
-    """Make Spark treat small tables as too large to broadcast and small partitions as worth splitting."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-    }
-    measured_limit = "spark.sql.adaptive.autoBroadcastJoinThreshold"
-    spark.conf.set(measured_limit, "-1")
-    try:
-        with default_settings(spark, settings):
-            yield
-    finally:
-        spark.conf.set(measured_limit, RECOMMENDED_SETTINGS[measured_limit])
+from watchlake.session import default_settings, session_with_defaults
 
 
 def hot_rows(spark):
     return spark.range(30_000, numPartitions=8).selectExpr("IF(id % 3 = 0, NULL, string(id % 999)) AS key", "id")
 
 
-def test_a_lookup_splits_a_hot_key_even_against_its_own_totals(spark):
+def test_a_lookup_splits_a_hot_key_even_against_its_own_totals(spark, as_if_large):
     rows = hot_rows(spark)
-    with as_if_large(spark):
-        joined = lookup(rows, rows.groupBy("key").count(), "key").agg(F.sum(F.hash("id", "count")), F.count("count"))
-        assert "SortMergeJoin(skew=true)" in executed_plan(joined)
-        assert joined.first()[1] == 30_000
+    joined = lookup(rows, rows.groupBy("key").count(), "key").agg(F.sum(F.hash("id", "count")), F.count("count"))
+    assert "SortMergeJoin(skew=true)" in executed_plan(joined)
+    assert joined.first()[1] == 30_000
 
 
 def test_copies_and_ranked_rows_are_thinned_before_the_shuffle(spark):
@@ -60,14 +39,23 @@ def test_copies_and_ranked_rows_are_thinned_before_the_shuffle(spark):
     assert re.search(r"(?s)Exchange.*WindowGroupLimit.*Partial", executed_plan(top))
 
 
-def test_rows_are_numbered_across_ranges(spark):
+def test_rows_are_numbered_across_ranges(spark, as_if_large):
     rows = spark.range(2_000).selectExpr("id", "id % 2 AS side")
-    with as_if_large(spark):
-        numbered = ranking.number_rows(rows, [F.desc("id")], "number", within=["side"])
-        assert_rows(numbered, [(value, value % 2, 1_000 - value // 2) for value in range(2_000)])
+    numbered = ranking.number_rows(rows, [F.desc("id")], "number", within=["side"])
+    assert_rows(numbered, [(value, value % 2, 1_000 - value // 2) for value in range(2_000)])
     assert len(numbered.inputFiles()) > 2
 
 
+def test_one_visitors_plays_within_a_second_are_spread_over_ranges(spark, as_if_large):
+    flood = spark.range(30_000).selectExpr("'bot' visitor_id", "string(id % 2) media_id", "timestamp_micros(id) date")
+    moves, bursts = sessions.video_moves(flood), sessions.burst_visitors(flood)
+    assert_rows(moves, [("0", "1", 15_000), ("1", "0", 14_999)])
+    assert_rows(bursts.selectExpr("peak_plays", "unix_micros(peak_at)"), [(30_000, 29_999)])
+    for result in (moves, bursts):
+        sizes = [spark.read.parquet(file).count() for file in result.inputFiles() if "/ranges-" in file]
+        assert max(sizes) < sum(sizes) / 4
+
+
 def test_a_trend_scans_three_columns_and_parses_each_time_once(spark, small_data_dir):
     plan = executed_plan(dashboard.daily_trend(spark, small_data_dir, Selection(date(2024, 2, 1), date(2024, 2, 9))))
     assert "ReadSchema: struct<visitor_id:string,date:string,play_count:bigint>" in plan

@@ -7,12 +7,12 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchlake.functions.times import days_between
+from watchlake.functions.times import as_utc, days_between
 from watchlake.jobs import daily, increments, ingest, medallion, publish
 from watchlake.lake import Lake
 from watchlake.operators.star import Selection
@@ -93,7 +93,8 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Ingest a recorded poll, bring all tiers up to date, register gold and show the latest days."""
+    """Ingest a recorded poll, bring all tiers up to date, register gold and show the last two weeks."""
+    today = as_utc(options.run_time).date()
     trend = daily.run_day(
         polling.recorded_poll(spark, options.replies),
         _lake(options),
@@ -102,8 +103,9 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
         use_marks=options.marks,
         incremental=options.incremental,
         mask_addresses=options.mask_addresses,
+        reported=Selection(today - timedelta(weeks=2), today),
     )
-    trend.orderBy("day", ascending=False).show()
+    trend.show()
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from watchlake.jobs import increments, ingest, medallion, publish
 from watchlake.lake import Lake
 from watchlake.operators import metrics
+from watchlake.operators.star import Selection
 from watchlake.scratch import working_tables
 from watchlake.sources.polling import Poll
 
@@ -26,8 +27,9 @@ def run_day(
     use_marks: bool = False,
     incremental: bool = False,
     mask_addresses: bool = False,
+    reported: Selection = Selection(),
 ) -> DataFrame:
-    """Ingest, rebuild all tiers, register gold and return the daily trend from the registered fact.
+    """Ingest, rebuild all tiers, register gold and return the daily trend of the `reported` plays.
 
     With `incremental`, the tiers are updated from the new loads rather than rebuilt. A failed stage
     raises, so no later one runs. Starting over is always safe: events that land twice are
@@ -43,4 +45,5 @@ def run_day(
     build_tiers(spark, lake, run_time, mask_addresses)
     logger.info("stage 3 of 3: register gold in %s", database)
     publish.register_gold(spark, lake, database)
-    return metrics.daily_trend(publish.registered_star(spark, database).plays(), metrics.active_videos())
+    plays = publish.registered_star(spark, database).where(reported).plays()
+    return metrics.daily_trend(plays, metrics.active_videos())

@@ -45,7 +45,7 @@ def update_tiers(
     logger.info("updating %s from %d load days", lake.root, len(pending))
 
     medallion.backfill_bronze(spark, lake, pending, run_time)
-    landed = medallion.read_bronze(spark, lake).where(F.col("load_date").isin(*pending))
+    landed = medallion.read_bronze_loads(spark, lake, pending)
     event_days = merges.merge_into_silver(landed, lake.silver)
     merges.merge_into_media(landed, lake.gold_table(DIM_MEDIA))
     shown = landed.withColumn("ip", masked_address(F.col("ip"))) if mask_addresses else landed

@@ -20,7 +20,14 @@ from watchlake.schemas import BRONZE, BRONZE_PARTITIONS, DIM_MEDIA, DIM_VISITOR,
 from watchlake.scratch import materialize
 from watchlake.session import default_settings
 from watchlake.sources import landing
-from watchlake.sources.tables import empty_table, is_partitioned, read_or_empty, replace_partitions, write_table
+from watchlake.sources.tables import (
+    empty_table,
+    is_partitioned,
+    read_or_empty,
+    read_partitions,
+    replace_partitions,
+    write_table,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -63,6 +70,12 @@ def read_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
     return _events_of(read_or_empty(spark, lake.bronze, BRONZE, lake.table_format))
 
 
+def read_bronze_loads(spark: SparkSession, lake: Lake, load_dates: Iterable[date]) -> DataFrame:
+    """The events of some load days in a Parquet bronze table, without listing the other days."""
+    events = _events_of(empty_table(spark, BRONZE))
+    return read_partitions(spark, f"{lake.bronze}/verdict={bronze.VALID}", events.schema, "load_date", load_dates)
+
+
 def read_corrupt_files(spark: SparkSession, lake: Lake) -> DataFrame:
     """Path and raw text of the files that loading bronze has set aside."""
     corrupt = read_or_empty(spark, lake.bronze, BRONZE, lake.table_format).where(F.col("verdict") == bronze.CORRUPT)

@@ -1,4 +1,4 @@
-"""Ranks and row numbers that never sort a whole table in one task."""
+"""Ranks, row numbers and running totals that never sort a whole table in one task."""
 
 from __future__ import annotations
 
@@ -22,20 +22,31 @@ def top_per_group(rows: DataFrame, group: str, order: Sequence[Column | str], co
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str] = ()) -> DataFrame:
-    """Number rows from 1 in a total `order`, starting anew for each of a few `within` groups.
+def running_total(
+    rows: DataFrame, amount: Column, order: Sequence[Column | str], name: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Sum a whole-number `amount` up to each row in `order`, starting anew for each of a few `within` groups.
 
-    Rows are cut into ranges that are numbered in parallel and offset by the sizes of the ranges
-    before them. Range bounds come from a sample, so the cut is written down before it is used twice.
+    Rows are cut into ranges of about equal size, which are summed in parallel and offset by the
+    totals of the ranges before them. Range bounds come from a sample, so the cut is written down
+    before it is used twice.
     """
     ranged = rows.repartitionByRange(*within, *order).withColumn("_range", F.spark_partition_id())
     ranged = materialize(ranged, "ranges")
     keys = [*within, "_range"]
-    earlier = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     # One row per shuffle partition and group.
-    offsets = ranged.groupBy(*keys).count().select(*keys, zero_if_null(F.sum("count").over(earlier)).alias("_offset"))
-    number = F.col("_offset") + F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return lookup(ranged, F.broadcast(offsets), keys).select(*rows.columns, number.alias(name))
+    totals = ranged.groupBy(*keys).agg(F.sum(amount).alias("total"))
+    earlier = Window.partitionBy(*within).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, zero_if_null(F.sum("total").over(earlier)).alias("_offset"))
+
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.col("_offset") + F.sum(amount).over(so_far)
+    return lookup(ranged, F.broadcast(offsets), keys).select(*rows.columns, total.alias(name))
+
+
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str] = ()) -> DataFrame:
+    """Number rows from 1 in `order`, starting anew for each of a few `within` groups."""
+    return running_total(rows, F.lit(1), order, name, within)
 
 
 def rank_by_total(rows: DataFrame, total: str, name: str) -> DataFrame:

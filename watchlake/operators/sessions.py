@@ -1,12 +1,13 @@
 """What each visitor does over time: sessions, moves between videos and bursts.
 
-A kiosk or crawler can hold a large share of all plays, so nothing here orders such a visitor's
-plays in one task. They are handled per time slot, and only a summary of each slot meets the
-visitor's other slots. The calendar bounds the number of those.
+Nearly all visitors have few plays, and one window per visitor serves them. A kiosk or crawler can
+hold a large share of all plays, though, so visitors are counted first and busy ones take a way that
+spreads their plays over tasks, however closely those follow each other.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -15,14 +16,14 @@ from pyspark.sql import functions as F
 from watchlake.functions.times import shifted, time_slot
 from watchlake.operators.frames import dated, lookup, not_null
 from watchlake.operators.metrics import avg_watched_pct, total_plays
+from watchlake.operators.ranking import number_rows, running_total
 from watchlake.scratch import materialize, materialize_measured
 
 SESSION_GAP = timedelta(minutes=30)
 # Up to this many plays of one visitor may be put in order by one task.
 BUSY_PLAYS = 10_000
 
-# Short enough to spread a busy hour over tasks, long enough that a year has only about 100,000.
-_ORDERING_SLOT = timedelta(minutes=5)
+_Step = Callable[[DataFrame], DataFrame]
 
 
 def with_session(spans: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
@@ -34,7 +35,10 @@ def with_session(spans: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 
 
 def activity_spans(plays: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Dated plays per visitor and gap-long `slot`. Plays that share a slot always share a session."""
+    """Dated plays per visitor and gap-long `slot`.
+
+    Plays that share a slot always share a session, and the calendar bounds a visitor's slots.
+    """
     return plays.groupBy("visitor_id", time_slot(F.col("date"), gap).alias("slot")).agg(
         F.min("date").alias("session_start"), F.max("date").alias("session_end"), F.count("*").alias("plays")
     )
@@ -48,39 +52,18 @@ def merge_spans(spans: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
 
 
 def viewing_sessions(plays: DataFrame, gap: timedelta = SESSION_GAP, busy_plays: int = BUSY_PLAYS) -> DataFrame:
-    """One row per run of a visitor's plays with no pause longer than `gap`.
-
-    Nearly all visitors have few plays and need a single shuffle. Only those with more than
-    `busy_plays` take the longer way over time slots.
-    """
-    known = not_null(plays, "visitor_id")
-    busy = known.groupBy("visitor_id").count().where(F.col("count") > busy_plays)
-    busy, found = materialize_measured(busy, "busy-visitors", visitors=F.count("*"))
-    if not found["visitors"]:
-        return _sessions_by_play(known, gap)
-    ordinary = _sessions_by_play(lookup(known, busy, "visitor_id", "left_anti"), gap)
-    return ordinary.union(_sessions_by_slot(lookup(known, busy, "visitor_id", "left_semi"), gap))
-
-
-def _sessions_by_play(plays: DataFrame, gap: timedelta) -> DataFrame:
-    spans = dated(plays).withColumns({"session_start": F.col("date"), "session_end": F.col("date")})
-    return _session_totals(with_session(spans, gap))
+    """One row per run of a visitor's plays with no pause longer than `gap`."""
 
+    def play_by_play(used: DataFrame) -> DataFrame:
+        spans = used.withColumns({"session_start": F.col("date"), "session_end": F.col("date")})
+        return _session_totals(with_session(spans, gap))
 
-def _sessions_by_slot(plays: DataFrame, gap: timedelta) -> DataFrame:
-    used = dated(plays)
-    slots = with_session(activity_spans(used, gap), gap).select("visitor_id", "slot", "session")
-    labelled = lookup(used.withColumn("slot", time_slot(F.col("date"), gap)), slots, ["visitor_id", "slot"])
-    return _session_totals(labelled)
+    def slot_by_slot(used: DataFrame) -> DataFrame:
+        slots = with_session(activity_spans(used, gap), gap).select("visitor_id", "slot", "session")
+        slotted = used.withColumn("slot", time_slot(F.col("date"), gap))
+        return _session_totals(lookup(slotted, slots, ["visitor_id", "slot"]))
 
-
-def _session_totals(labelled_plays: DataFrame) -> DataFrame:
-    return labelled_plays.groupBy("visitor_id", F.col("session").alias("session_start")).agg(
-        F.max("date").alias("session_end"),
-        total_plays(),
-        F.count_distinct("media_id").alias("videos"),
-        avg_watched_pct(),
-    )
+    return _per_visitor(plays, busy_plays, ordinary=play_by_play, busy=slot_by_slot)
 
 
 def journey_plays(plays: DataFrame) -> DataFrame:
@@ -88,26 +71,13 @@ def journey_plays(plays: DataFrame) -> DataFrame:
     return dated(not_null(plays, "visitor_id", "media_id")).select("visitor_id", "media_id", "date")
 
 
-def _with_previous_play(plays: DataFrame) -> DataFrame:
-    """Add the visitor's `previous` (date, media_id), ordering plays by instant and then by video.
+def video_moves(plays: DataFrame, gap: timedelta = SESSION_GAP, busy_plays: int = BUSY_PLAYS) -> DataFrame:
+    """How often a play of `from_media` was followed within `gap` by a play of another video, `to_media`.
 
-    A first window pairs plays within a slot. In the second, only the first and last play of each
-    slot meet in the visitor's own partition, while inner plays stay with their slot.
+    A visitor's plays are ordered by instant and then by video.
     """
-    play = F.struct("date", "media_id")
-    in_slot = Window.partitionBy("visitor_id", "slot").orderBy("date", "media_id")
-    paired = plays.withColumn("slot", time_slot(F.col("date"), _ORDERING_SLOT)).withColumns(
-        {"previous": F.lag(play).over(in_slot), "is_last": F.lead("date").over(in_slot).isNull()}
-    )
-    follows = F.col("previous").isNotNull()
-    inner_slot = F.when(follows & ~F.col("is_last"), F.col("slot"))
-    across_slots = Window.partitionBy("visitor_id", inner_slot).orderBy("slot", follows)
-    return paired.select(*plays.columns, F.coalesce("previous", F.lag(play).over(across_slots)).alias("previous"))
-
-
-def video_moves(plays: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """How often a play of `from_media` was followed within `gap` by a play of another video, `to_media`."""
-    steps = _with_previous_play(journey_plays(plays)).where(
+    watched = not_null(plays, "media_id").select("visitor_id", "date", "media_id")
+    steps = _per_visitor(watched, busy_plays, ordinary=_previous_by_window, busy=_previous_by_position).where(
         (F.col("previous.media_id") != F.col("media_id")) & (F.col("date") <= shifted(F.col("previous.date"), gap))
     )
     pairs = steps.groupBy(F.col("previous.media_id").alias("from_media"), F.col("media_id").alias("to_media"))
@@ -128,40 +98,63 @@ def burst_visitors(plays: DataFrame, span: timedelta = timedelta(minutes=10), mi
     A burst lies within two span-long slots, so one of them holds half of it. Counting slots rules
     out nearly all visitors before any play is sorted.
     """
-    used = dated(not_null(plays, "visitor_id")).select("visitor_id", "date")
-    busy_slots = used.groupBy("visitor_id", time_slot(F.col("date"), span)).count()
-    suspects = busy_slots.where(2 * F.col("count") >= min_plays).select("visitor_id").distinct()
-    peaks = _peak_levels(lookup(used, suspects, "visitor_id", "left_semi"), span)
-    return peaks.where(F.col("level") >= min_plays).select(
-        "visitor_id", F.col("level").alias("peak_plays"), F.col("at").alias("peak_at"), "plays"
+    known = not_null(plays, "visitor_id").select("visitor_id", "date")
+    slots = dated(known).groupBy("visitor_id", time_slot(F.col("date"), span)).count()
+    suspects = materialize(slots.where(2 * F.col("count") >= min_plays).select("visitor_id").distinct(), "suspects")
+    levels = _burst_levels(dated(lookup(known, suspects, "visitor_id", "left_semi")), span)
+    peaks = levels.groupBy("visitor_id").agg(
+        F.max("level").alias("peak_plays"),
+        F.min_by("at", F.struct(-F.col("level"), "at")).alias("peak_at"),
+        F.sum("plays").alias("plays"),
     )
+    return peaks.where(F.col("peak_plays") >= min_plays)
 
 
-def _peak_levels(plays: DataFrame, span: timedelta) -> DataFrame:
-    """Each visitor's greatest `level` of plays within one span, the instant `at` which it first occurs, and `plays`.
+def _per_visitor(plays: DataFrame, busy_plays: int, ordinary: _Step, busy: _Step) -> DataFrame:
+    """Apply `busy` to the dated plays of visitors with more than `busy_plays`, and `ordinary` to those of the rest."""
+    known = not_null(plays, "visitor_id")
+    counts = known.groupBy("visitor_id").count().where(F.col("count") > busy_plays)
+    busy_visitors, found = materialize_measured(counts, "busy-visitors", visitors=F.count("*"))
+    if not found["visitors"]:
+        return ordinary(dated(known))
+    of_ordinary, of_busy = (dated(lookup(known, busy_visitors, "visitor_id", how)) for how in ("anti", "semi"))
+    return ordinary(of_ordinary).unionByName(busy(of_busy))
+
+
+def _session_totals(labelled_plays: DataFrame) -> DataFrame:
+    return labelled_plays.groupBy("visitor_id", F.col("session").alias("session_start")).agg(
+        F.max("date").alias("session_end"),
+        total_plays(),
+        F.count_distinct("media_id").alias("videos"),
+        avg_watched_pct(),
+    )
+
+
+def _previous_by_window(plays: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy("visitor_id").orderBy("date", "media_id")
+    return plays.withColumn("previous", F.lag(F.struct("date", "media_id")).over(in_order))
+
+
+def _previous_by_position(plays: DataFrame) -> DataFrame:
+    numbered = number_rows(plays, ["visitor_id", "date", "media_id"], "position")
+    previous = numbered.select(
+        "visitor_id", (F.col("position") + 1).alias("position"), F.struct("date", "media_id").alias("previous")
+    )
+    return numbered.join(previous, ["visitor_id", "position"]).drop("position")
+
+
+def _burst_levels(plays: DataFrame, span: timedelta) -> DataFrame:
+    """A visitor's `level` of plays within the last `span`, and their new `plays`, `at` each instant of a change.
 
-    A play raises the level at its instant and lowers it just after `span`. The running level is
-    summed within slots, and each slot's peak is then lifted by the net change of earlier slots.
-    That is linear in the plays, whereas a sliding frame is quadratic in the size of a burst.
+    A play raises the level at its instant and lowers it just after `span`. A visitor's changes thus
+    cancel out, and one running total serves all visitors in turn. That is linear in the plays,
+    whereas a sliding frame is quadratic in the size of a burst.
     """
     expiry = shifted(F.col("date"), span + timedelta(microseconds=1))
     steps = F.array(
         F.struct(F.col("date").alias("at"), F.lit(1).alias("step")),
         F.struct(expiry.alias("at"), F.lit(-1).alias("step")),
     )
-    changes = (
-        plays.select("visitor_id", F.inline(steps))
-        .groupBy("visitor_id", "at")
-        .agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("plays"))
-        .withColumn("slot", time_slot(F.col("at"), _ORDERING_SLOT))
-    )
-    peak_and_totals = [
-        F.max("level").alias("level"),
-        F.min_by("at", F.struct(-F.col("level"), "at")).alias("at"),
-        F.sum("change").alias("change"),
-        F.sum("plays").alias("plays"),
-    ]
-    in_slot = F.sum("change").over(Window.partitionBy("visitor_id", "slot").orderBy("at"))
-    slots = changes.withColumn("level", in_slot).groupBy("visitor_id", "slot").agg(*peak_and_totals)
-    carried = F.sum("change").over(Window.partitionBy("visitor_id").orderBy("slot")) - F.col("change")
-    return slots.withColumn("level", F.col("level") + carried).groupBy("visitor_id").agg(*peak_and_totals)
+    instants = plays.select("visitor_id", F.inline(steps)).groupBy("visitor_id", "at")
+    changes = instants.agg(F.sum("step").alias("change"), F.count_if(F.col("step") > 0).alias("plays"))
+    return running_total(changes, F.col("change"), ["visitor_id", "at"], "level")

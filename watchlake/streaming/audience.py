@@ -1,7 +1,8 @@
 """Streams that keep audience tables current from landed events.
 
 The stream works out what is new in a batch, and that is folded into the stored table. A fold is
-applied under its batch id, so a batch that is replayed after a stop is not counted twice.
+applied under its batch id, so a batch that is replayed after a stop is not counted twice. A
+table and its stream's checkpoint therefore belong together: to start over, start both anew.
 """
 
 from __future__ import annotations
