@@ -1,5 +1,6 @@
 """The commands, run in the tests' session."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 
@@ -47,6 +48,28 @@ def test_reports_read_the_tiers_of_a_lake(spark, lake, build):
         assert_rows(spark.read.parquet(lake.report(name)), rows)
 
 
+def test_every_report_runs_on_an_updated_lake(spark, lake):
+    later = [event(f"m{number}", f"v{number % 3}", at(days=3 * number), number) for number in range(30)]
+    write_files(lake.landing, {**LOAD, "load_date=2024-04-16/a.json": later})
+    write_dataset(Path(lake.root), saved_selections=[(1, None, None, "Intro", None)])
+    cli.main(["update", "--lake", lake.root], spark)
+
+    def row_count(name):
+        days = ["--cut", "2024-03-01", "--last-load", "2024-04-15"]
+        cli.main(["report", name, "--lake", lake.root, *days], spark.newSession())
+        return spark.read.parquet(lake.report(name)).count()
+
+    names = list(cli.named_queries(cli.REPORT_MODULES))
+    with ThreadPoolExecutor(5) as pool:
+        empty = {name for name, count in zip(names, pool.map(row_count, names)) if count == 0}
+    assert empty == {"burst_traffic", "double_counted_plays", "ingest_reconciliation", "redelivery_conflicts"}
+
+
+def test_a_selection_is_refused_where_it_would_be_ignored(spark, lake):
+    with pytest.raises(SystemExit, match="dashboard's panels"):
+        cli.main(["report", "headline_kpis", "cohort_retention", "--lake", lake.root, "--country", "US"], spark)
+
+
 @pytest.mark.parametrize("table", live.TABLES)
 def test_a_stream_works_off_the_landing_zone(spark, lake, table):
     write_files(lake.landing, LOAD)

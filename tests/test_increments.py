@@ -59,8 +59,10 @@ def test_files_added_to_a_folded_day_are_taken_in(spark, lake):
     update(spark, lake, FIRST_LOAD | SECOND_LOAD)
     added = {f"load_date={day}/more.json": [event(f"of {day}")] for day in (FIRST, SECOND)}
     assert update(spark, lake, added) == [SECOND]
-    assert update(spark, lake, since=FIRST) == [FIRST]
-    assert publish.stored_star(spark, lake).fact.count() == 6
+    assert update(spark, lake, since=FIRST) == [FIRST, SECOND]
+    star = publish.stored_star(spark, lake)
+    assert star.fact.count() == 6
+    assert_rows(star.media.where("media_id = 'm1'").select("title"), [("Renamed",)])
 
 
 @pytest.mark.parametrize("owner, step", [(merges, "merge_into_visitors"), (increments, "replace_partitions")])

@@ -14,6 +14,7 @@ from watchlake.schemas import DATASET_TABLES
 from watchlake.sources import landing, merge_target, tables
 from watchlake.streaming import audience, intake
 from watchlake.streaming.dimensions import join_dimension
+from watchlake.streaming.runner import start_stream
 
 
 @pytest.fixture
@@ -59,6 +60,14 @@ def test_a_file_that_arrives_with_an_old_modification_time_is_loaded(spark, lake
     assert_rows(spark.read.parquet(lake.bronze).select("source_file"), [("new.json",), ("old.json",)])
 
 
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, lake):
+    write_files(lake.landing, {f"{number}.json": [event()] for number in range(3)})
+    sizes = []
+    documents = landing.stream_documents(spark, lake.landing, batch_bytes=1)
+    start_stream(documents, lambda batch, _: sizes.append(batch.count()), lake.stream_state("sizes")).awaitTermination()
+    assert sizes == [1, 1, 1]
+
+
 def test_replies_are_landed_or_set_aside_exactly_once(spark, lake, deliver, failing):
     def start(stream):
         return intake.start_api_events(stream, frame(spark, "media_replies", [(1, "m1", 200, '{"name": "A"}')]), lake)

@@ -135,8 +135,13 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run audits, audience reports or models over a lake, each into the lake's folder reports/<name>."""
     lake, reports = _lake(options), named_queries(REPORT_MODULES)
-    for name in options.reports:
-        write_table(reports[name](spark, lake), lake.report(name), table_format=lake.table_format).show(truncate=40)
+    settings = {"selection": _selection(options), "cut": options.cut, "last_load": options.last_load}
+    taken = {name: inspect.signature(reports[name]).parameters for name in options.reports}
+    if settings["selection"] != Selection() and not all("selection" in names for names in taken.values()):
+        raise SystemExit("a date range, title or country can only be chosen for the dashboard's panels")
+    for name, names in taken.items():
+        result = reports[name](spark, lake, **{key: value for key, value in settings.items() if key in names})
+        write_table(result, lake.report(name), table_format=lake.table_format).show(truncate=40)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -171,7 +176,7 @@ def _parser() -> argparse.ArgumentParser:
         "register": (_register, [*lake, "--database"]),
         "dashboard": (_dashboard, [*lake, "--database", *selection]),
         "export": (_export, [*lake, *selection, "output"]),
-        "report": (_report, ["reports", *lake]),
+        "report": (_report, ["reports", *lake, *selection, "--cut", "--last-load"]),
         "query": (_query, ["name", "--data", "--output"]),
     }
     known_options = _known_options()
@@ -188,11 +193,12 @@ def _parser() -> argparse.ArgumentParser:
 def _known_options() -> dict[str, dict]:
     day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
     named = {"metavar": "name", "help": "one of: %(choices)s"}
+    now = datetime.now(timezone.utc)
     return {
         "--lake": {"required": True, "help": "storage location of all tiers"},
         "--table-format": {"default": "parquet", "help": "format of bronze, silver and gold"},
         "--replies": {"required": True, "help": "folder of a poll's recorded replies"},
-        "--run-time": {"type": datetime.fromisoformat, "default": datetime.now(timezone.utc), "help": "default: now"},
+        "--run-time": {"type": datetime.fromisoformat, "default": now, "help": "default: now"},
         "--marks": {"action": "store_true", "help": "keep one high-water mark per video, not one checkpoint"},
         "--incremental": {"action": "store_true", "help": "update the tiers from new loads instead of rebuilding them"},
         "--mask-addresses": {"action": "store_true", "help": "keep full addresses out of gold"},
@@ -204,6 +210,8 @@ def _known_options() -> dict[str, dict]:
         "--end": {**day, "help": "last UTC day"},
         "--title": {"help": "exact video title"},
         "--country": {"help": "exact visitor country"},
+        "--cut": {**day, "default": now.date(), "help": "models learn from earlier days; default: today"},
+        "--last-load": {**day, "default": now.date() - timedelta(days=1), "help": "of silver's old version"},
         "--tracked": {"required": True, "help": "text file with one video id per line"},
         "--events-url": {"required": True, "help": "the paged events endpoint"},
         "--media-url": {"required": True, "help": "the metadata endpoint, with a {media_id} placeholder"},

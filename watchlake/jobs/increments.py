@@ -8,6 +8,7 @@ files outside the `load_date=` folders are not read, and a field that no event h
 
 from __future__ import annotations
 
+import itertools
 import logging
 from datetime import date, datetime
 
@@ -58,14 +59,16 @@ def update_tiers(
     return list(pending)
 
 
-def _pending_loads(spark: SparkSession, lake: Lake, marks: list[str], since: date | None) -> dict[date, str]:
+def _pending_loads(spark: SparkSession, lake: Lake, done: list[str], since: date | None) -> dict[date, str]:
     """The load days to fold in, oldest first, each with its mark.
 
-    A mark is `<day>_<bytes in the day's folder>`, so a further load on the same day makes it pending again.
+    A mark is `<day>_<bytes in the day's folder>`, so added files make a day pending again. All later
+    days are then folded in with it, or its older titles and addresses would replace theirs.
     """
-    latest = max((date.fromisoformat(mark.split("_")[0]) for mark in marks), default=date.min)
+    latest = max((date.fromisoformat(mark.split("_")[0]) for mark in done), default=date.min)
     sizes = landing.load_sizes(spark, lake.landing, since=min(since or latest, latest))
-    return {day: mark for day, size in sizes.items() if (mark := f"{day}_{size}") not in marks}
+    marks = ((day, f"{day}_{size}") for day, size in sizes.items())
+    return dict(itertools.dropwhile(lambda entry: entry[1] in done, marks))
 
 
 def _prepare_folders(spark: SparkSession, lake: Lake) -> None:

@@ -19,6 +19,9 @@ from watchlake.sources.tables import empty_table
 
 DOCUMENTS = "file_path string, content string"
 
+# A stream works a backlog off in batches of about this size, so that a stop loses little progress.
+BATCH_BYTES = 256 * 2**30
+
 # Whole files come from the binary source, which opens small files five times faster than the text source.
 _BINARY_FILES = "path string not null, modificationTime timestamp not null, length bigint not null, content binary"
 
@@ -84,14 +87,14 @@ def read_documents(spark: SparkSession, zone: str, load_dates: Iterable[date] |
     return _documents(pages, lines, root)
 
 
-def stream_documents(spark: SparkSession, zone: str) -> DataFrame:
+def stream_documents(spark: SparkSession, zone: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """`read_documents` as a stream that picks up each new file once. It can start before the first load."""
     root = StoragePath(spark, zone)
     if not root.exists():
         root.make_folder()
     session = session_with_defaults(spark, small_file_settings(spark))
     # By default, a file that arrives with a modification time over a week old would be passed over.
-    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d", "maxBytesPerTrigger": str(batch_bytes)}
     pages = session.readStream.options(**options).load(zone, "binaryFile", _BINARY_FILES)
     lines = session.readStream.options(**options).text(zone, pathGlobFilter="part-*")
     return _documents(pages, lines, root)

@@ -16,6 +16,8 @@ from watchlake.sources.files import StoragePath
 
 # What Spark calls the partition of a null value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Small partitions cost per file rather than per byte, so a few megabytes should not all go to one task.
+_PARTITIONED_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -80,7 +82,8 @@ def write_table(
 ) -> DataFrame:
     """Replace a table's rows and schema, and return the table as read back."""
     writer = rows.write.options(overwriteSchema="true", partitionOverwriteMode="static")
-    writer.save(path, format=table_format, mode="overwrite", partitionBy=partition_by)
+    with default_settings(rows.sparkSession, _PARTITIONED_WRITE if partition_by else {}):
+        writer.save(path, format=table_format, mode="overwrite", partitionBy=partition_by)
     return _read_declared(rows.sparkSession, path, rows.schema, table_format)
 
 
@@ -96,7 +99,8 @@ def clustered(rows: DataFrame, partition_by: str) -> DataFrame:
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: str | list[str]) -> None:
     """Replace exactly those partitions of a Parquet table that `rows` has rows for."""
-    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=partition_by)
+    with default_settings(rows.sparkSession, _PARTITIONED_WRITE):
+        rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=partition_by)
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
