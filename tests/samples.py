@@ -17,6 +17,9 @@ from watchlake.sources.polling import Poll
 
 RUN_TIME = datetime(2024, 5, 1, 3, tzinfo=timezone.utc)
 
+# Placeholder times that clients send. In UTC, two of them lie outside the years that Python's dates cover.
+EXTREME_TIMES = ["0001-01-01T00:00:00Z", "0001-01-01T00:00:00+01:00", "1582-10-10T00:00Z", "9999-12-31T23:59:59-05:00"]
+
 
 def at(minutes: float = 0, days: int = 0) -> datetime:
     """A naive UTC instant, counted from Monday, 1 January 2024."""

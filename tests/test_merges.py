@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.comparison import assert_rows, rows_of
-from tests.samples import at, frame, landed, play, text
+from tests.samples import EXTREME_TIMES, at, frame, landed, play, text
 from watchlake.jobs import merges
 from watchlake.sources import merge_target, tables
 
@@ -42,7 +42,7 @@ def test_order_and_repeats_of_loads_do_not_matter(spark, lake):
 def test_a_merge_rewrites_only_the_days_it_touches(spark, lake):
     merges.merge_into_silver(load(spark, 0), lake.silver)
     before = set(Path(lake.silver).rglob("*.parquet"))
-    assert merges.merge_into_silver(load(spark, 2), lake.silver) == [date(2024, 1, 1)]
+    assert merges.merge_into_silver(load(spark, 2), lake.silver) == ["2024-01-01"]
     assert {file.parent.name for file in before ^ set(Path(lake.silver).rglob("*.parquet"))} == {"day=2024-01-01"}
 
 
@@ -74,6 +74,17 @@ def test_a_first_load_that_stopped_halfway_can_be_merged_again(spark, lake, fail
     assert_rows(silver_rows(spark, lake), SILVER)
 
 
+def test_times_at_the_ends_of_the_calendar_stop_no_merge(spark, lake):
+    for day, percent in [(1, "10"), (2, "20")]:
+        rows = [landed(visitor=key, when=when, percent=percent, load=day) for when in EXTREME_TIMES for key in percent]
+        events = frame(spark, "landing_events", rows)
+        merges.merge_into_silver(events, lake.silver)
+        plays = merges.merge_into_fact(events, lake.gold)
+    percents = {"0": 20.0, "1": 10.0, "2": 20.0}
+    assert_rows(silver_rows(spark, lake), [(key, when, percents[key]) for when in EXTREME_TIMES for key in percents])
+    assert_rows(plays.groupBy("outcome").count(), [("updated", 4), ("kept", 4), ("inserted", 4)])
+
+
 def test_a_rebuilt_table_is_not_merged_into(spark, lake):
     frame(spark, "stored_visitors", [("v9", None, None)]).write.parquet(lake.gold)
     with pytest.raises(ValueError, match="not laid out for merges"):

@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 
 from tests.comparison import assert_rows
-from tests.samples import at, event, frame, landed, page_body, replies, write_files
+from tests.samples import EXTREME_TIMES, at, event, frame, landed, page_body, replies, write_files
 from watchlake.jobs import medallion
 from watchlake.schemas import DATASET_TABLES
 from watchlake.sources import landing, merge_target, tables
@@ -155,6 +155,13 @@ def test_a_late_event_joins_sessions_that_ended_days_apart(spark, lake, deliver)
     assert_rows(audience.VIEWING_SESSIONS.read(spark, lake), [("v1", at(-30), at(30 * 149), 151)])
 
 
+def test_times_at_the_ends_of_the_calendar_stop_no_session_stream(spark, lake, deliver):
+    for media in ("m1", "m2"):
+        rows = [landed(media, when=when) for when in EXTREME_TIMES]
+        deliver(lambda stream: audience.start_viewing_sessions(stream, lake), *rows)
+    assert_rows(audience.VIEWING_SESSIONS.read(spark, lake).select("plays"), [(2,)] * 4)
+
+
 def test_a_stream_can_be_left_running(spark, lake):
     query = intake.start_bronze_append(spark, lake, trigger={"processingTime": "200 milliseconds"})
     try:

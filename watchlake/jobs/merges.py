@@ -7,8 +7,6 @@ dimension, so that is rewritten whole. Merging a load again changes no event, ti
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +14,7 @@ from watchlake.operators import gold, silver
 from watchlake.operators.frames import with_instant
 from watchlake.operators.metrics import avg_watched_pct, unique_visitors
 from watchlake.sources.merge_target import ONLY_PARTITION, MergeTarget
-from watchlake.sources.tables import clustered, read_or_empty, replace_partitions
+from watchlake.sources.tables import Day, clustered, read_or_empty, replace_partitions
 
 _EVENT = "media_id string, visitor_id string, captured_timestamp string"
 _VERSION = "extracted_at string, watched_percent double"
@@ -41,7 +39,7 @@ def silver_table(spark: SparkSession, path: str) -> MergeTarget:
     return MergeTarget(spark, path, SILVER, "day")
 
 
-def merge_into_silver(landed: DataFrame, path: str) -> list[date | None]:
+def merge_into_silver(landed: DataFrame, path: str) -> list[Day]:
     """Insert a load's new events and let later extractions replace known ones; return the days touched."""
     return _merge_copies(landed, silver_table(landed.sparkSession, path))
 
@@ -103,7 +101,7 @@ def merge_into_visitors(landed: DataFrame, path: str) -> DataFrame:
     return table.read()
 
 
-def _merge_copies(landed: DataFrame, table: MergeTarget) -> list[date | None]:
+def _merge_copies(landed: DataFrame, table: MergeTarget) -> list[Day]:
     """Keep each event's latest copy, stored or landed, on the days of the load; return those days."""
     columns = [name for name in table.schema.names if name != "surrogate_key"]
     copies = silver.with_event_day(silver.conform(landed)).select(*columns)

@@ -59,7 +59,7 @@ def weekly_video_growth(plays: DataFrame) -> DataFrame:
     week = week_start(utc_day(F.col("date"))).alias("week")
     by_week = dated(not_null(plays, "media_id")).groupBy("media_id", week)
     weekly = materialize(by_week.agg(total_plays()), "weekly-plays")
-    last_week = F.lit(weekly.agg(F.max("week")).first()[0]).cast("date")
+    last_week = weekly.agg(F.max("week")).scalar()
 
     next_played = F.lead("week").over(Window.partitionBy("media_id").orderBy("week"))
     stretches = weekly.withColumn("days", F.datediff(F.coalesce(next_played, F.date_add(last_week, 7)), "week"))

@@ -9,7 +9,6 @@ table finishes an interrupted copy. A table has one writer at a time.
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from watchlake.sources.files import StoragePath
 from watchlake.sources.tables import (
+    Day,
     clustered,
     empty_table,
     is_partitioned,
@@ -58,20 +58,24 @@ class MergeTarget:
                 self._publish(read_or_empty(spark, str(attempt / "rows"), self.schema), attempt)
                 (attempt / "recovered").touch()
 
-    def days_of(self, rows: DataFrame) -> list[date | None]:
-        """The days that `rows` fall on, null included. The calendar bounds their number."""
-        return [row[0] for row in rows.select(self.day_column).distinct().collect()]
+    def days_of(self, rows: DataFrame) -> list[Day]:
+        """The days that `rows` fall on, null included. The calendar bounds their number.
 
-    def read(self, days: Collection[date | None] | None = None) -> DataFrame:
+        They come as text, because a placeholder time can lie in a year that Python has no dates for.
+        """
+        day = F.col(self.day_column)
+        return [row[0] for row in rows.select(day).distinct().select(day.cast("string")).collect()]
+
+    def read(self, days: Collection[Day] | None = None) -> DataFrame:
         """The table's rows, or only those of the given days."""
         if days is None:
             return read_or_empty(self.spark, self.path, self.schema)
         return read_partitions(self.spark, self.path, self.schema, self.day_column, days)
 
-    def is_on(self, days: Collection[date | None]) -> Column:
+    def is_on(self, days: Collection[Day]) -> Column:
         """Whether a row lies on one of `days`, among which null is a value like any other."""
         day = F.col(self.day_column)
-        listed = day.isin([value for value in days if value is not None])
+        listed = day.cast("string").isin([str(value) for value in days if value is not None])
         return listed | day.isNull() if None in days else listed
 
     def has_applied(self, change_id: str) -> bool:
@@ -82,7 +86,7 @@ class MergeTarget:
         """Start the table anew with `rows`, which are not computed from it."""
         write_table(self._with_partition(self._laid_out(rows)), self.path, self._partition_by)
 
-    def rewrite(self, rows: DataFrame, change_id: str | None = None, vacating: Collection[date] = ()) -> None:
+    def rewrite(self, rows: DataFrame, change_id: str | None = None, vacating: Collection[Day] = ()) -> None:
         """Make `rows`, which may be computed from this table, the content of their days or of the whole table.
 
         A change that must not be applied twice needs a `change_id`. Days listed in `vacating` are

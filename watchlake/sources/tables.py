@@ -14,6 +14,9 @@ from watchlake.schemas import DATASET_TABLES
 from watchlake.session import default_settings, listing_settings
 from watchlake.sources.files import StoragePath
 
+# A partition's day, as a date or as ISO text; null is the partition of undated rows.
+Day = date | str | None
+
 # What Spark calls the partition of a null value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Small partitions cost per file rather than per byte, so a few megabytes should not all go to one task.
@@ -49,9 +52,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str, tabl
     return _read_declared(spark, path, _struct(schema), table_format)
 
 
-def read_partitions(
-    spark: SparkSession, path: str, schema: StructType, column: str, days: Iterable[date | None]
-) -> DataFrame:
+def read_partitions(spark: SparkSession, path: str, schema: StructType, column: str, days: Iterable[Day]) -> DataFrame:
     """Some days of a Parquet table that is partitioned by `column`. The files of other days are not even listed."""
     folders = {partition_folder(column, day) for day in days} & set(StoragePath(spark, path).names())
     if not folders:
@@ -61,7 +62,7 @@ def read_partitions(
     return rows.select(*schema.names)
 
 
-def partition_folder(column: str, day: date | None) -> str:
+def partition_folder(column: str, day: Day) -> str:
     """The name of the folder that holds one day of a partitioned table."""
     return f"{column}={_NULL_PARTITION if day is None else day}"
 

@@ -23,7 +23,7 @@ from watchlake.operators.frames import dated, keep_greatest, lookup, not_null, w
 from watchlake.operators.ranking import top_per_group
 from watchlake.schemas import EVENT_KEY
 from watchlake.sources.merge_target import MergeTarget
-from watchlake.sources.tables import read_or_empty, write_batch
+from watchlake.sources.tables import Day, read_or_empty, write_batch
 from watchlake.streaming.deliveries import first_deliveries, is_new, with_batch_time
 from watchlake.streaming.dimensions import join_dimension
 from watchlake.streaming.runner import Trigger, from_storage, start_stream
@@ -145,9 +145,7 @@ def start_viewing_sessions(
         days = table.days_of(plays.withColumn("end_day", utc_day(F.col("date"))))
         if not days:
             return
-        reach = [utc_day(shifted(F.col("session_start"), -gap)), utc_day(shifted(F.col("session_end"), gap))]
-        recent = table.read().where(F.col("end_day") >= min(days) - timedelta(days=gap.days + 1))
-        nearby = table.days_of(recent.where(F.exists(F.lit(days), lambda day: day.between(*reach))))
+        nearby = table.days_of(_sessions_near(table.read(), days, gap))
         spans = table.read({*days, *nearby}).unionByName(sessions.activity_spans(plays, gap), allowMissingColumns=True)
         merged = sessions.merge_spans(spans, gap).withColumn("end_day", utc_day(F.col("session_end")))
         table.rewrite(merged, str(batch_id), vacating=nearby)
@@ -155,6 +153,16 @@ def start_viewing_sessions(
     return VIEWING_SESSIONS.maintain(_new_visitor_events(landed), fold, lake, trigger)
 
 
+def _sessions_near(stored: DataFrame, days: list[Day], gap: timedelta) -> DataFrame:
+    """The `end_day` of stored sessions that come within `gap` of one of `days`, and that a play then could join."""
+    wanted = F.lit(days).cast("array<date>")
+    reaches = stored.where(F.col("end_day") >= F.date_sub(F.array_min(wanted), gap.days + 1)).groupBy("end_day").agg(
+        utc_day(shifted(F.min("session_start"), -gap)).alias("first"),
+        utc_day(shifted(F.max("session_end"), gap)).alias("last"),
+    )
+    return reaches.where(F.exists(wanted, lambda day: day.between(F.col("first"), F.col("last"))))
+
+
 def _new_visitor_events(landed: DataFrame) -> DataFrame:
     return first_deliveries(not_null(silver.conform(landed), "visitor_id").select(*EVENT_KEY), EVENT_KEY)
 
