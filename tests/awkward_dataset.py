@@ -12,15 +12,17 @@ from datetime import date, timezone
 from tests.samples import RUN_TIME, at, landed, replies, text
 from watchlake.schemas import WRAPPER_FIELD
 
-MEDIA = ["m1", "M1", "m1 ", "", "m2", "m3", "m4", "m5", "\uff5e", "\U0001f600"]
+MEDIA = ["m1", "M1", "m1 ", "", "m2", "m3", "m4", "m5", "\uff5e", "\U0001f600", "#m", "\ufeffm", "\x00m"]
 VISITORS = [None, "", "v1", "V1", "v2", "v3", "v4", "v5", "pending", "a||b", "\u00e9", "e\u0301"]
+VISITORS += ["v\x00a", "v\x00b", "null"]
 TITLES = [None, "", "Welcome Tour", " Welcome Tour", "Unknown Title", "All videos", 'a "b", c\\', "x\r\ny", "\rz\n"]
+TITLES += ["a\x00b", "\x00", "\t", "NaN"]
 COUNTRIES = [None, "", "US", "US", "us", " US", "DE", "DE\n", "All countries"]
 ADDRESSES = [None, "", "192.0.2.1", "192.0.2.01", "192.0.2.256", " 192.0.2.1", "192.0.2.1\n", "2001:db8::1"]
 PERCENT_TEXTS = [None, "", "0", "-0", "5", "5.0", "100", "100.5", "-3", "1e1", "NaN", "inf", "1e999", "87%", "12,5"]
-PERCENTS = [None, float("nan"), 0.0, 4.999, 5.0, 50.0, 95.0, 100.0, 100.001, -0.5]
+PERCENTS = [None, float("nan"), 0.0, 4.999, 5.0, 50.0, 95.0, 100.0, 100.001, -0.5, -0.0, float("inf")]
 TIMES = [
-    *(None, "", "pending", "2024", "2024-02-30T00:00:00Z", "1970-01-01T00:00:00Z"),
+    *(None, "", "pending", "2024", "2024-02-30T00:00:00Z", "1970-01-01T00:00:00Z", "0001-01-01T00:00:00Z"),
     *("2024-02-29T23:59:59.999999Z", "2024-02-29T19:00:00-05:00", "2024-03-01T00:00:00Z", "2024-03-01T00:30:00"),
     *("2024-02-01T05:29:59+05:30", "2024-02-01T00:00:00Z", "2024-03-10T09:45:00Z", "2024-03-10T10:15:00Z"),
     *("2024-03-10T10:45:00.000001Z", "2024-03-20T12:00:00Z", "2024-04-24T00:00:00Z", "2024-04-24T00:00:00.5Z"),
@@ -66,7 +68,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
     pages = [(pick(MEDIA), pick([0, 1, 1, 2, 2, 3, 5]), body(), pick(statuses), pick(content_types)) for _ in range(60)]
     names = [json.dumps({"name": name, "folder": {"name": "x"}}) for name in [*TITLES, 7, {"a": "b"}]]
     contents = [content() for _ in range(12)] + BROKEN_DOCUMENTS + [json.dumps({WRAPPER_FIELD: "[]"})]
-    play_times = [moment for moment in TIMES if not (moment or "").startswith("1970")]
+    play_times = [moment for moment in TIMES if not (moment or "").startswith(("1970", "0001"))]
     play_keys = dict.fromkeys((pick([None, *MEDIA]), pick(VISITORS), pick(play_times)) for _ in range(250))
     days = [None, date(2024, 2, 1), date(2024, 2, 29), date(2024, 3, 1)]
     return {
