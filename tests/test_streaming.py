@@ -12,7 +12,7 @@ from tests.samples import EXTREME_TIMES, at, event, frame, landed, page_body, re
 from watchlake.jobs import medallion
 from watchlake.schemas import DATASET_TABLES
 from watchlake.sources import landing, merge_target, tables
-from watchlake.streaming import audience, intake
+from watchlake.streaming import intake, totals, visitors
 from watchlake.streaming.dimensions import join_dimension
 from watchlake.streaming.runner import start_stream
 
@@ -104,13 +104,13 @@ def test_late_copies_add_nothing_to_silver(spark, lake, deliver, failing):
 )
 def test_a_replayed_batch_is_counted_once(spark, lake, deliver, failing, stop):
     def start(stream):
-        return audience.start_daily_trend(stream, lake)
+        return totals.start_daily_trend(stream, lake)
 
     deliver(start, landed(), landed(when="pending"), landed(visitor=None, when=at(days=400)))
     with failing(*stop):
         deliver(start, landed(), landed("m2"), landed(visitor="v2"))
     deliver(start)
-    assert_rows(audience.DAILY_TREND.read(spark, lake), [(date(2024, 1, 1), 3, 2), (date(2025, 2, 4), 1, 0)])
+    assert_rows(totals.DAILY_TREND.read(spark, lake), [(date(2024, 1, 1), 3, 2), (date(2025, 2, 4), 1, 0)])
 
 
 def test_each_revision_takes_back_the_percent_counted_before(spark, lake, deliver):
@@ -123,8 +123,8 @@ def test_each_revision_takes_back_the_percent_counted_before(spark, lake, delive
         ([landed(percent="0", load=4)], 50.0),
     ]
     for rows, mean in steps:
-        deliver(lambda stream: audience.start_video_performance(stream, media, lake), *rows)
-        assert_rows(audience.VIDEO_PERFORMANCE.read(spark, lake), [("Intro", 2, 1, mean)])
+        deliver(lambda stream: totals.start_video_performance(stream, media, lake), *rows)
+        assert_rows(totals.VIDEO_PERFORMANCE.read(spark, lake), [("Intro", 2, 1, mean)])
 
 
 def test_a_dimension_too_large_to_broadcast_is_joined_with_salt(spark):
@@ -140,26 +140,26 @@ def test_late_events_move_the_time_of_return(spark, lake, deliver):
         ([landed(when=at(1)), landed("m2", when=at(1)), landed(when=at(5))], ("v1", 5, True, at(1), at(1), at(9))),
     ]
     for rows, visitor in steps:
-        deliver(lambda stream: audience.start_visitor_loyalty(stream, lake), *rows)
-        assert_rows(audience.VISITOR_LOYALTY.read(spark, lake), [visitor])
+        deliver(lambda stream: visitors.start_visitor_loyalty(stream, lake), *rows)
+        assert_rows(visitors.VISITOR_LOYALTY.read(spark, lake), [visitor])
 
 
 def test_a_late_event_joins_sessions_that_ended_days_apart(spark, lake, deliver):
     def start(stream):
-        return audience.start_viewing_sessions(stream, lake)
+        return visitors.start_viewing_sessions(stream, lake)
 
     three_days = [landed(when=at(30 * step)) for step in range(1, 150)]
     deliver(start, landed(when=at(-30)), *three_days)
-    assert audience.VIEWING_SESSIONS.read(spark, lake).count() == 2
+    assert visitors.VIEWING_SESSIONS.read(spark, lake).count() == 2
     deliver(start, landed(when=at(0)), three_days[0])
-    assert_rows(audience.VIEWING_SESSIONS.read(spark, lake), [("v1", at(-30), at(30 * 149), 151)])
+    assert_rows(visitors.VIEWING_SESSIONS.read(spark, lake), [("v1", at(-30), at(30 * 149), 151)])
 
 
 def test_times_at_the_ends_of_the_calendar_stop_no_session_stream(spark, lake, deliver):
     for media in ("m1", "m2"):
         rows = [landed(media, when=when) for when in EXTREME_TIMES]
-        deliver(lambda stream: audience.start_viewing_sessions(stream, lake), *rows)
-    assert_rows(audience.VIEWING_SESSIONS.read(spark, lake).select("plays"), [(2,)] * 4)
+        deliver(lambda stream: visitors.start_viewing_sessions(stream, lake), *rows)
+    assert_rows(visitors.VIEWING_SESSIONS.read(spark, lake).select("plays"), [(2,)] * 4)
 
 
 def test_a_stream_can_be_left_running(spark, lake):

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchlake.operators import bronze, quality
+from watchlake.operators import bronze, integrity, quality
 from watchlake.plans.dataset import Source, landing_events, stored_plays, stored_star, table
 
 
@@ -48,7 +48,7 @@ def lookback_coverage(spark: SparkSession, source: Source) -> DataFrame:
 
 def double_counted_plays(spark: SparkSession, source: Source) -> DataFrame:
     """Plays that deduplication by exact text lets through twice."""
-    return quality.double_counted_plays(stored_plays(spark, source))
+    return integrity.double_counted_plays(stored_plays(spark, source))
 
 
 def silver_version_diff(spark: SparkSession, source: Source, last_load: date = date(2024, 4, 15)) -> DataFrame:
@@ -58,4 +58,4 @@ def silver_version_diff(spark: SparkSession, source: Source, last_load: date = d
 
 def gold_integrity_check(spark: SparkSession, source: Source) -> DataFrame:
     """Violations of the keys and ranges that the gold tables declare but nothing enforces."""
-    return quality.gold_integrity(stored_star(spark, source))
+    return integrity.gold_integrity(stored_star(spark, source))

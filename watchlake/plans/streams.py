@@ -17,7 +17,7 @@ from watchlake.schemas import LANDED_FIELDS
 from watchlake.scratch import new_folder
 from watchlake.sources.archive import restore_files
 from watchlake.sources.tables import dataset_table, read_or_empty
-from watchlake.streaming import audience, intake
+from watchlake.streaming import intake, totals, visitors
 from watchlake.streaming.replay import replay
 
 # The landed fields that tell events apart, and those that also decide which copy's percent counts.
@@ -52,8 +52,8 @@ def stream_silver_dedup(spark: SparkSession, data_dir: str, batches: int = BATCH
 
 def stream_daily_trend(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Keep daily plays and unique visitors current from the stream of landed events."""
-    lake = _replay_loads(spark, data_dir, batches, _KEY_FIELDS, audience.start_daily_trend)
-    return audience.DAILY_TREND.read(spark, lake)
+    lake = _replay_loads(spark, data_dir, batches, _KEY_FIELDS, totals.start_daily_trend)
+    return totals.DAILY_TREND.read(spark, lake)
 
 
 def stream_video_performance(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
@@ -61,21 +61,21 @@ def stream_video_performance(spark: SparkSession, data_dir: str, batches: int =
     media = dataset_table(spark, data_dir, "stored_media")
 
     def start(landed: DataFrame, lake: Lake) -> StreamingQuery:
-        return audience.start_video_performance(landed, media, lake)
+        return totals.start_video_performance(landed, media, lake)
 
-    return audience.VIDEO_PERFORMANCE.read(spark, _replay_loads(spark, data_dir, batches, _PERCENT_FIELDS, start))
+    return totals.VIDEO_PERFORMANCE.read(spark, _replay_loads(spark, data_dir, batches, _PERCENT_FIELDS, start))
 
 
 def stream_visitor_loyalty(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Track when each one-time viewer became a returning one."""
-    lake = _replay_loads(spark, data_dir, batches, _KEY_FIELDS, audience.start_visitor_loyalty)
-    return audience.VISITOR_LOYALTY.read(spark, lake)
+    lake = _replay_loads(spark, data_dir, batches, _KEY_FIELDS, visitors.start_visitor_loyalty)
+    return visitors.VISITOR_LOYALTY.read(spark, lake)
 
 
 def stream_viewing_sessions(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Build viewing sessions, extending and joining them as late events arrive."""
-    lake = _replay_loads(spark, data_dir, batches, _KEY_FIELDS, audience.start_viewing_sessions)
-    return audience.VIEWING_SESSIONS.read(spark, lake)
+    lake = _replay_loads(spark, data_dir, batches, _KEY_FIELDS, visitors.start_viewing_sessions)
+    return visitors.VIEWING_SESSIONS.read(spark, lake)
 
 
 def _replay_loads(

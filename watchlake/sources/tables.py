@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from watchlake.schemas import DATASET_TABLES
 from watchlake.session import default_settings, listing_settings
@@ -25,8 +25,8 @@ _PARTITIONED_WRITE = {"spark.sql.adaptive.coalescePartitions.minPartitionSize":
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A typed frame without rows, which the optimizer knows to be empty."""
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in _struct(schema))
-    return spark.range(0).select(*nulls).limit(0)
+    # Not columns of null literals, which would be folded into join conditions and leave those without a key.
+    return spark.range(0).select(F.inline(F.lit(None).cast(ArrayType(_struct(schema))))).limit(0)
 
 
 def dataset_path(data_dir: str, name: str) -> str:

@@ -9,16 +9,16 @@ from watchlake.jobs import publish
 from watchlake.lake import Lake
 from watchlake.schemas import DIM_MEDIA
 from watchlake.scratch import materialize
-from watchlake.streaming import audience, intake
+from watchlake.streaming import intake, totals, visitors
 from watchlake.streaming.runner import Trigger
 
 _FROM_EVENTS_ALONE = {
     "silver": intake.start_silver_dedup,
-    audience.DAILY_TREND.name: audience.start_daily_trend,
-    audience.VISITOR_LOYALTY.name: audience.start_visitor_loyalty,
-    audience.VIEWING_SESSIONS.name: audience.start_viewing_sessions,
+    totals.DAILY_TREND.name: totals.start_daily_trend,
+    visitors.VISITOR_LOYALTY.name: visitors.start_visitor_loyalty,
+    visitors.VIEWING_SESSIONS.name: visitors.start_viewing_sessions,
 }
-TABLES = ("bronze", *_FROM_EVENTS_ALONE, audience.VIDEO_PERFORMANCE.name)
+TABLES = ("bronze", *_FROM_EVENTS_ALONE, totals.VIDEO_PERFORMANCE.name)
 
 
 def start_from_landing(spark: SparkSession, lake: Lake, table: str, trigger: Trigger = None) -> StreamingQuery:
@@ -26,8 +26,8 @@ def start_from_landing(spark: SparkSession, lake: Lake, table: str, trigger: Tri
     if table == "bronze":
         return intake.start_bronze_append(spark, lake, trigger)
     landed = intake.landed_stream(spark, lake.landing)
-    if table == audience.VIDEO_PERFORMANCE.name:
+    if table == totals.VIDEO_PERFORMANCE.name:
         # A copy, because batch jobs replace the dimension's files while the stream runs.
         media = materialize(publish.stored_table(spark, lake, DIM_MEDIA), "titles", landed.sparkSession)
-        return audience.start_video_performance(landed, media, lake, trigger)
+        return totals.start_video_performance(landed, media, lake, trigger)
     return _FROM_EVENTS_ALONE[table](landed, lake, trigger)
