@@ -75,7 +75,11 @@ def test_a_stopped_update_is_finished_by_the_next(spark, lake, failing, owner, s
     assert_rows(records, [("v1", 20.0, "US"), ("v1", 50.0, "US"), (None, 50.0, "US"), ("v2", 50.0, "US")])
 
 
-@pytest.mark.parametrize("files", [{}, {f"load_date={FIRST}/a.json": []}], ids=["no load", "empty load"])
+@pytest.mark.parametrize(
+    "files",
+    [{}, {f"load_date={FIRST}/a.json": []}, {"load_date=2024-02-30/a.json": [event()]}],
+    ids=["no load", "empty load", "no day"],
+)
 def test_a_lake_without_events_has_empty_gold_tables(spark, lake, files):
     write_files(lake.landing, files)
     assert daily.run_day(poll(spark, [], []), lake, new_database(), RUN_TIME, incremental=True).isEmpty()

@@ -18,17 +18,20 @@ from watchlake.operators.frames import keep_greatest, lookup, split_by_range
 from watchlake.operators.star import Selection
 from watchlake.plans import dashboard
 from watchlake.plans.dataset import new_database
-from watchlake.session import default_settings, session_with_defaults
+from watchlake.session import HASH_JOINS, default_settings, session_with_defaults
 
 
 def hot_rows(spark):
     return spark.range(30_000, numPartitions=8).selectExpr("IF(id % 3 = 0, NULL, string(id % 999)) AS key", "id")
 
 
-def test_a_lookup_splits_a_hot_key_even_against_its_own_totals(spark, as_if_large):
-    rows = hot_rows(spark)
+@pytest.mark.parametrize("hash_limit, join", [("0", "SortMergeJoin"), ("64m", "ShuffledHashJoin")])
+def test_a_lookup_splits_a_hot_key_even_against_its_own_totals(spark, as_if_large, hash_limit, join):
+    session = session_with_defaults(spark, {})
+    session.conf.set(*HASH_JOINS, hash_limit)
+    rows = hot_rows(session)
     joined = lookup(rows, rows.groupBy("key").count(), "key").agg(F.sum(F.hash("id", "count")), F.count("count"))
-    assert "SortMergeJoin(skew=true)" in executed_plan(joined)
+    assert f"{join}(skew=true)" in executed_plan(joined)
     assert joined.first()[1] == 30_000
 
 

@@ -58,7 +58,8 @@ def load_bronze(spark: SparkSession, lake: Lake, run_time: datetime) -> DataFram
 def backfill_bronze(spark: SparkSession, lake: Lake, load_dates: Iterable[date], run_time: datetime) -> None:
     """Reload some load days into a Parquet bronze table.
 
-    Only those days' folders are read. A day whose folder is missing or holds no events keeps its events.
+    Only those days' folders are read. A day whose folder is missing or holds no events keeps its
+    events, and one without corrupt files keeps the record of those it had.
     """
     with default_settings(spark, landing.small_file_settings(spark)):
         rows = bronze.bronze_rows(_landed_records(spark, lake, load_dates), run_time)

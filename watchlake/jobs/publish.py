@@ -72,8 +72,7 @@ def describe_gold(spark: SparkSession, database: str) -> DataFrame:
 
 def dashboard_panels(spark: SparkSession, database: str, selection: Selection = Selection()) -> DataFrame:
     """Every dashboard panel from the registered gold tables; without a selection, the opening screen."""
-    star = registered_star(spark, database).where(selection)
-    return panels.all_panels(panels.opening_plays(star), star.media, star.visitors)
+    return panels.star_panels(registered_star(spark, database).where(selection))
 
 
 def export_records(star: Star, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from watchlake.operators.frames import lookup, not_null
 from watchlake.operators.sessions import journey_plays, video_transitions
 from watchlake.scratch import materialize, materialize_measured
+from watchlake.session import HASH_JOINS, default_settings
 
 DAMPING = 0.85
 TOLERANCE = 1e-10
@@ -38,29 +39,36 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = DAMPING, tole
     if not measured["count"]:
         return scores
     links = materialize(_with_relay(nodes, links.toDF("node", "target", "share"), even_share), "links")
-    restart = F.when(F.col("target").isNotNull(), (1 - damping) * even_share).otherwise(0.0)
-    next_score = (restart + damping * F.sum(F.col("score") * F.col("share"))).alias("score")
-
     slowest_decay = damping**STEPS_PER_JOB
     # No score is below its restart share, which bounds the error even if changes drown in float noise.
     error_bound = 2 / ((1 - damping) * even_share)
     last_change = None
     while True:
-        stepped = scores
-        for _ in range(STEPS_PER_JOB):
-            stepped = lookup(links, stepped, "node", "inner").groupBy("target").agg(next_score).toDF("node", "score")
+        scores, change, total = _run_steps(scores, links, damping, even_share)
+        decay = min(change / last_change, slowest_decay) if last_change else slowest_decay
+        error_bound *= slowest_decay
+        if min(change * decay / (1 - decay), error_bound) <= tolerance:
+            return not_null(scores, "node").withColumn("score", F.col("score") / total)
+        last_change = change
+
+
+def _run_steps(
+    before: DataFrame, links: DataFrame, damping: float, even_share: float
+) -> tuple[DataFrame, float, float]:
+    """The scores after one job's steps, their greatest relative change, and the total of the real nodes."""
+    restart = F.when(F.col("target").isNotNull(), (1 - damping) * even_share).otherwise(0.0)
+    next_score = (restart + damping * F.sum(F.col("score") * F.col("share"))).alias("score")
+    scores = before
+    for _ in range(STEPS_PER_JOB):
+        scores = lookup(links, scores, "node", "inner").groupBy("target").agg(next_score).toDF("node", "score")
+    with default_settings(links.sparkSession, HASH_JOINS):
         written, measured = materialize_measured(
-            lookup(stepped, scores.toDF("node", "before"), "node"),
+            lookup(scores, before.toDF("node", "before"), "node"),
             "scores",
             change=F.max(F.abs(F.try_divide("before", "score") - 1)),
             total=F.sum(F.when(F.col("node").isNotNull(), F.col("score"))),
         )
-        scores, change = written.drop("before"), measured["change"]
-        decay = min(change / last_change, slowest_decay) if last_change else slowest_decay
-        error_bound *= slowest_decay
-        if min(change * decay / (1 - decay), error_bound) <= tolerance:
-            return not_null(scores, "node").withColumn("score", F.col("score") / measured["total"])
-        last_change = change
+    return written.drop("before"), measured["change"], measured["total"]
 
 
 def _with_relay(nodes: DataFrame, links: DataFrame, even_share: float) -> DataFrame:

@@ -54,6 +54,11 @@ def all_panels(plays: DataFrame, media: DataFrame, visitors: DataFrame, countrie
     return totals.withColumn("place", place).where(F.col("place") <= countries).drop("place")
 
 
+def star_panels(star: Star) -> DataFrame:
+    """`all_panels` for a star's selection; without one, the opening screen."""
+    return all_panels(opening_plays(star), star.media, star.visitors)
+
+
 def kpi_cube(labelled_plays: DataFrame) -> DataFrame:
     """The headline numbers for every choice of `title` and `country`, where null means all.
 

@@ -10,7 +10,16 @@ from watchlake.jobs import medallion, publish
 from watchlake.lake import Lake
 from watchlake.operators import metrics, panels
 from watchlake.operators.star import Selection, Star
-from watchlake.plans.dataset import GOLD_SNAPSHOTS, Source, new_database, output_lake, stored_plays, stored_star, table
+from watchlake.plans.dataset import (
+    GOLD_SNAPSHOTS,
+    Source,
+    new_database,
+    new_lake,
+    output_lake,
+    stored_plays,
+    stored_star,
+    table,
+)
 from watchlake.scratch import new_folder
 from watchlake.sources.tables import dataset_path
 
@@ -20,11 +29,12 @@ EXPORT_SELECTION = Selection(date(2024, 2, 1), date(2024, 3, 31))
 
 
 def dashboard_refresh(spark: SparkSession, source: Source, selection: Selection = EVERYTHING) -> DataFrame:
-    """Every panel of the dashboard, computed from the gold tables by catalog name."""
-    snapshots = {} if isinstance(source, Lake) else GOLD_SNAPSHOTS
-    paths = {name: dataset_path(source, snapshot) for snapshot, name in snapshots.items()}
+    """Every panel of the dashboard. A dataset's tables are registered as gold and read by catalog name."""
+    if isinstance(source, Lake):
+        return panels.star_panels(stored_star(spark, source).where(selection))
+    paths = {name: dataset_path(source, snapshot) for snapshot, name in GOLD_SNAPSHOTS.items()}
     database = new_database()
-    publish.register_gold(spark, output_lake(spark, source), database, paths)
+    publish.register_gold(spark, new_lake(spark), database, paths)
     return publish.dashboard_panels(spark, database, selection)
 
 

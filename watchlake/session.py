@@ -12,7 +12,11 @@ from contextlib import contextmanager, suppress
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+# Where every partition of one side measures as this small, the other side of a join need not be sorted.
+HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+
 RECOMMENDED_SETTINGS = {
+    **HASH_JOINS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

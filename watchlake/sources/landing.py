@@ -6,6 +6,7 @@ per line. Every other file is one JSON document holding a page of events.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable
 from datetime import date
 
@@ -25,6 +26,8 @@ BATCH_BYTES = 256 * 2**30
 # Whole files come from the binary source, which opens small files five times faster than the text source.
 _BINARY_FILES = "path string not null, modificationTime timestamp not null, length bigint not null, content binary"
 
+logger = logging.getLogger(__name__)
+
 
 def small_file_settings(spark: SparkSession) -> dict[str, str]:
     """Settings for reading very many small files.
@@ -43,8 +46,12 @@ def small_file_settings(spark: SparkSession) -> dict[str, str]:
 def load_sizes(spark: SparkSession, zone: str, since: date = date.min) -> dict[date, int]:
     """The bytes in each load day's folder from `since` on, oldest first."""
     root, sizes = StoragePath(spark, zone), {}
-    for name in root.names("load_date=????-??-??"):
-        day = date.fromisoformat(name.removeprefix("load_date="))
+    for name in root.names("load_date=*"):
+        try:
+            day = date.fromisoformat(name.removeprefix("load_date="))
+        except ValueError:
+            logger.warning("%s is passed over, as its name holds no day", root / name)
+            continue
         if day >= since:
             sizes[day] = (root / name).size()
     return sizes
