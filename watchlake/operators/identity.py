@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from watchlake.operators.components import connected_components
 from watchlake.operators.frames import lookup, not_null
-from watchlake.scratch import materialize, materialize_measured
+from watchlake.scratch import materialize
 
 # An address with more visitor keys than this is a gateway and links nobody.
 GATEWAY_LIMIT = 20
@@ -32,58 +31,3 @@ def identity_groups(landed: DataFrame, gateway_limit: int = GATEWAY_LIMIT) -> Da
         F.coalesce("group_id", "visitor_id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
-
-
-def connected_components(links: DataFrame) -> DataFrame:
-    """(`node`, `component`) for every text id that the two columns of `links` tie to another.
-
-    This is randomised contraction (Boegeholz, Brand and Todor, "In-database connected component
-    analysis"). Each pass merges every node into a nearby one with the least hash. The graph shrinks
-    by a constant share, so even a long chain takes only logarithmically many passes. Looking beyond
-    direct neighbours, as far as one Arrow batch reaches, spares the many small passes at the end.
-    """
-    links = links.toDF("node", "other").where(F.col("node") != F.col("other"))
-    passes: list[DataFrame] = []
-    while True:
-        links, left = materialize_measured(links, "links", count=F.count("*"))
-        if not left["count"]:
-            break
-        passes.append(materialize(_choose_leaders(links, seed=len(passes)), "leaders"))
-        links = _contract(links, passes[-1])
-
-    labels = links.toDF("node", "component")
-    for leaders in reversed(passes):
-        resolved = lookup(leaders, labels.withColumnRenamed("node", "leader"), "leader")
-        labels = resolved.select("node", F.coalesce("component", "leader").alias("component"))
-    return materialize(labels, "components")
-
-
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Each linked `node` with its `leader`: the node with the least hash that any one batch of links ties it to."""
-
-    def lead_within_batches(batches):
-        for batch in batches:
-            ids = np.concatenate([batch["node"], batch["other"]])
-            hashes = np.concatenate([batch["node_hash"], batch["other_hash"]])
-            nodes = pd.DataFrame({"id": ids, "hash": hashes}).drop_duplicates("id").sort_values(["hash", "id"])
-            ends = pd.Index(nodes["id"]).get_indexer(ids).reshape(2, -1)
-            # Hook the greater root of each link under the lesser, and flatten, until all links are inside a tree.
-            roots = np.arange(len(nodes))
-            while (roots[ends[0]] != roots[ends[1]]).any():
-                np.minimum.at(roots, roots[ends].max(axis=0), roots[ends].min(axis=0))
-                while (roots != roots[roots]).any():
-                    roots = roots[roots]
-            yield nodes.iloc[roots].assign(node=nodes["id"].to_numpy())
-
-    hashed = links.withColumns({f"{end}_hash": F.xxhash64(F.lit(seed), end) for end in links.columns})
-    offers = hashed.mapInPandas(lead_within_batches, "id string, hash bigint, node string")
-    return offers.groupBy("node").agg(F.min(F.struct("hash", "id"))["id"].alias("leader"))
-
-
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The links that remain between different leaders."""
-    ends = lookup(lookup(links, leaders, "node"), leaders.toDF("other", "other_leader"), "other")
-    crossing = ends.where(F.col("leader") != F.col("other_leader"))
-    return crossing.select(
-        F.least("leader", "other_leader").alias("node"), F.greatest("leader", "other_leader").alias("other")
-    ).distinct()

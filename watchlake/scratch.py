@@ -9,10 +9,11 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -20,6 +21,7 @@ from watchlake.session import is_local
 from watchlake.sources.files import OwnPath, StoragePath
 
 _tables_of_block: ContextVar[list[OwnPath]] = ContextVar("working tables")
+_table_paths: WeakKeyDictionary[DataFrame, OwnPath] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,7 +53,9 @@ def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None)
     path = _new_path(spark, label)
     _tables_of_block.get([]).append(path)
     rows.write.parquet(str(path))
-    return spark.read.schema(rows.schema).parquet(str(path))
+    table = spark.read.schema(rows.schema).parquet(str(path))
+    _table_paths[table] = path
+    return table
 
 
 def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -61,6 +65,21 @@ def materialize_measured(rows: DataFrame, label: str, **measures: Column) -> tup
     return materialize(observed, label), observation.get
 
 
+def materialize_result(step: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Materialize what `step` returns, and remove the working tables that it made on the way."""
+    with working_tables():
+        result = materialize(step(), label)
+        _tables_of_block.get().remove(_table_paths[result])
+    _tables_of_block.get([]).append(_table_paths[result])
+    return result
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that `materialize` returned, once nothing will read them again."""
+    for table in tables:
+        _table_paths.pop(table).remove()
+
+
 @contextmanager
 def working_tables() -> Iterator[None]:
     """A block, or as a decorator a function, at whose end the tables it materialized are removed.
