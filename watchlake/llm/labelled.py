@@ -49,11 +49,12 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 def calibrate(evidence: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Logistic weights, then the bias, that turn rows of `evidence` into probabilities (Platt scaling).
 
-    Platt's softened targets keep the weights finite where the evidence separates the labels.
+    Platt's softened targets keep the weights finite where the evidence separates the labels. Unless
+    both labels occur, the evidence gets no weight.
     """
     positives, negatives = labels.sum(), len(labels) - labels.sum()
     targets = np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    inputs = np.column_stack([evidence, np.ones(len(labels))])
+    inputs = np.column_stack([evidence * bool(positives and negatives), np.ones(len(labels))])
     weights, ridge = np.zeros(inputs.shape[1]), 1e-2
 
     def loss(trial: np.ndarray) -> float:

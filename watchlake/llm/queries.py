@@ -6,12 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchlake.llm.decontamination import flag_contamination
+from watchlake.llm.extraction import extract_main_text, fit_weights, label_by_markup
 from watchlake.llm.packing import pack_documents
 from watchlake.llm.pii.redaction import find_personal_data
+from watchlake.llm.quality import fit_quality_model, score_quality
 from watchlake.llm.repetition import judge_repetition
 from watchlake.llm.simhash import near_duplicate_groups
+from watchlake.llm.toxicity import fit_toxicity_model, score_toxicity
 from watchlake.sources.tables import dataset_path
 
+DECISION_THRESHOLD = 0.7
+
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """`documents`, `labels`, `benchmark`, `pages` or `conversations` of a dataset folder, with all its columns."""
@@ -59,3 +64,37 @@ def repetition_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = judge_repetition(corpus_table(spark, data_dir, "documents"))
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return verdicts.select(*first, *(name for name in verdicts.columns if name not in first))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, learnt without the labels of the held-out quarter."""
+    documents, held_out = corpus_table(spark, data_dir, "documents"), _in_fold(2, of=4)
+    model = fit_quality_model(documents, _training_labels(spark, data_dir, "quality", held_out))
+    return _with_prediction(score_quality(documents, model), held_out)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, learnt without the labels of the held-out third."""
+    documents, held_out = corpus_table(spark, data_dir, "documents"), _in_fold(1, of=3)
+    model = fit_toxicity_model(documents, _training_labels(spark, data_dir, "toxic", held_out))
+    return _with_prediction(score_toxicity(documents, model), held_out)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, by weights learnt from the pages that mark their article."""
+    pages = corpus_table(spark, data_dir, "pages")
+    texts = extract_main_text(pages, fit_weights(label_by_markup(pages)))
+    return texts.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+def _training_labels(spark: SparkSession, data_dir: str, name: str, held_out: Column) -> DataFrame:
+    return corpus_table(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col(name).alias("label"))
+
+
+def _with_prediction(scores: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted, *scores.columns[2:])
