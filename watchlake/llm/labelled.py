@@ -54,7 +54,9 @@ def calibrate(evidence: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """
     positives, negatives = labels.sum(), len(labels) - labels.sum()
     targets = np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    inputs = np.column_stack([evidence * bool(positives and negatives), np.ones(len(labels))])
+    evidence = np.column_stack([evidence]) * bool(positives and negatives)
+    centre = evidence.sum(axis=0) / max(1, len(labels))
+    inputs = np.column_stack([evidence - centre, np.ones(len(labels))])
     weights, ridge = np.zeros(inputs.shape[1]), 1e-2
 
     def loss(trial: np.ndarray) -> float:
@@ -70,4 +72,4 @@ def calibrate(evidence: np.ndarray, labels: np.ndarray) -> np.ndarray:
         weights -= step
         if np.abs(step).max() < 1e-8:
             break
-    return weights
+    return np.append(weights[:-1], weights[-1] - weights[:-1] @ centre)

@@ -9,6 +9,7 @@ documents that it would otherwise lose.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -22,8 +23,8 @@ from watchlake.llm.texts import per_text, places_in_text, split_words, text_slic
 
 # A window speaks for toxicity if the toxic dictionary saves so many bytes; calibration weighs the thresholds.
 SAVINGS = (2, 3, 4)
-# The windows of a passage. The densest passage counts, so that a long text cannot dilute it.
-PASSAGE_WINDOWS = 100
+# The windows of a short and a long passage. The densest of each counts, so that a long text cannot dilute it.
+PASSAGE_WINDOWS = (100, 1000)
 
 _FOLDS = 3
 _MIN_LOG_LIKELIHOOD_RATIO = 6.0
@@ -64,7 +65,7 @@ def fit_toxicity_model(
     sample = labelled_sample(documents, labels, max_rows, max_bytes)
     folds = np.arange(len(sample.labels)) % _FOLDS
     windows, counts = _count_texts_per_window(sample.texts, 2 * folds + sample.labels, window_words)
-    evidence = np.zeros((len(folds), 2 * len(SAVINGS) + 1))
+    evidence = np.zeros((len(folds), len(PASSAGE_WINDOWS) * len(SAVINGS) + 1))
     for fold in range(_FOLDS):
         judge = _Judge(*_train_dictionaries(windows, *(counts.sum(axis=0) - counts[fold])))
         unseen = text_slices(sample.texts.filter(folds == fold))
@@ -116,18 +117,17 @@ class _Judge:
         return np.fromiter(map(self._remembered.__getitem__, windows), np.int64, len(windows))
 
     def evidence(self, texts: pa.Array, window_words: int) -> np.ndarray:
-        """Per text and threshold, the toxic windows of the densest passage and their share of all; then the length."""
+        """Per text and threshold, the toxic windows of the densest passages; then the size of the longer."""
         windows = _windows(texts, window_words)
         saved = self.savings(windows.distinct.to_pylist())[windows.ids]
         sizes = np.bincount(windows.owners, minlength=len(texts))
         places = windows.owners << 32 | places_in_text(windows.owners)
         columns = []
-        for threshold in SAVINGS:
+        for threshold, reach in product(SAVINGS, PASSAGE_WINDOWS):
             toxic, densest = places[saved >= threshold], np.zeros(len(texts))
-            np.maximum.at(densest, toxic >> 32, np.searchsorted(toxic, toxic + PASSAGE_WINDOWS) - np.arange(len(toxic)))
-            share = np.bincount(toxic >> 32, minlength=len(texts)) / (sizes + PASSAGE_WINDOWS / 5)
-            columns += [np.log1p(densest), np.log1p(PASSAGE_WINDOWS * share)]
-        return np.column_stack([*columns, np.log1p(sizes / PASSAGE_WINDOWS)])
+            np.maximum.at(densest, toxic >> 32, np.searchsorted(toxic, toxic + reach) - np.arange(len(toxic)))
+            columns.append(densest)
+        return np.log1p(np.column_stack([*columns, np.minimum(sizes, max(PASSAGE_WINDOWS)) / min(PASSAGE_WINDOWS)]))
 
 
 def _windows(texts: pa.Array, window_words: int) -> _Windows:
