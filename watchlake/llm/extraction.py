@@ -20,7 +20,7 @@ from watchlake.operators.frames import with_computed
 BLOCK_SEPARATOR = "\n\n"
 
 # Where learning starts, by `Kind`, in words. A kind that no labelled page gets wrong keeps its weight.
-STARTING_WEIGHTS = (1.0, 0.2, -0.01, -0.4, -0.05, -0.15, -0.2, -1.0, -0.5, -30.0, -300.0)
+STARTING_WEIGHTS = (1.0, 3.0, 0.2, -0.01, -0.4, -0.05, -0.15, -0.1, -0.2, -1.0, -0.5, -30.0, -1000.0)
 
 _LEAST_WEIGHT = 1e-3
 _EPOCHS = 4

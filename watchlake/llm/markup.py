@@ -10,22 +10,26 @@ from html import unescape
 
 
 class Kind(IntEnum):
-    """What a token is. The first two are runs of words, the others tags."""
+    """What a token is. The first three are runs of words, the others tags."""
 
     WORD = 0
-    LINK_WORD = 1
-    INLINE = 2
-    LINK = 3
-    PARAGRAPH = 4
-    LIST = 5
-    TABLE = 6
-    CONTAINER = 7
+    # A word in the element that holds the headline and its text.
+    STORY_WORD = 1
+    LINK_WORD = 2
+    INLINE = 3
+    LINK = 4
+    PARAGRAPH = 5
+    LIST = 6
+    # The tags of a container inside the article that holds the headline.
+    SECTION = 7
+    TABLE = 8
+    CONTAINER = 9
     # A whole element that is never main text, such as a menu, an advert or the readers' comments.
-    FURNITURE = 8
+    FURNITURE = 10
     # The tags of the innermost container that holds the headline and some prose.
-    STORY = 9
+    STORY = 11
     # The tags of an `article` or `main` element.
-    ARTICLE = 10
+    ARTICLE = 12
 
 
 @dataclass(slots=True)
@@ -130,7 +134,7 @@ class _Page:
         self._tokens: list[Token] = []
         self._stack: list[_Element] = []
         self._depth: Counter[str] = Counter()
-        self._block = self._prose = self._cleared = 0
+        self._block = self._prose = self._cleared = self._marked = 0
         self._headline = -1
         self._after_break = False
 
@@ -190,9 +194,12 @@ class _Page:
         if name == "h1":
             self._headline = len(self._tokens)
         if name == "main" or name == "h1" and (self._depth["article"] or self._depth["main"]):
-            for element in self._stack[self._cleared :]:
-                element.furniture = False
-            self._cleared = len(self._stack)
+            self._clear_open_elements()
+
+    def _clear_open_elements(self) -> None:
+        for element in self._stack[self._cleared :]:
+            element.furniture = False
+        self._cleared = len(self._stack)
 
     def _end(self, element: _Element) -> None:
         self._depth[element.name] -= 1
@@ -201,17 +208,28 @@ class _Page:
         story = headed and self._prose - element.prose_before >= _STORY_PROSE_WORDS
         if element.furniture and not (story and element.name in ("form", "div")):
             self._tokens[element.first_token :] = [Token(Kind.FURNITURE)]
-            self._prose = element.prose_before
+            self._prose, self._marked = element.prose_before, min(self._marked, element.first_token)
             self._block = self._block + 1 if element.kind >= Kind.PARAGRAPH else element.block_before
             self._headline = -1 if headed else self._headline
             return
-        if story and element.kind >= Kind.TABLE and element.name != "header":
-            self._headline = -1
-            self._note_content("main")
-            if element.kind != Kind.ARTICLE and not (self._article_hints and self._depth["article"]):
-                element.kind = self._tokens[element.first_token].kind = Kind.STORY
+        in_article = self._article_hints and self._depth["article"]
+        holds_story = story and element.kind >= Kind.TABLE and element.name != "header" and not in_article
+        if holds_story or headed and element.kind == Kind.ARTICLE:
+            self._mark_story(element)
         self._add_tag(element.kind)
 
+    def _mark_story(self, element: _Element) -> None:
+        self._headline = -1
+        self._clear_open_elements()
+        if element.kind != Kind.ARTICLE:
+            element.kind = self._tokens[element.first_token].kind = Kind.STORY
+        for token in self._tokens[max(element.first_token, self._marked) :]:
+            if token.kind == Kind.WORD:
+                token.kind = Kind.STORY_WORD
+            elif token.kind == Kind.CONTAINER and element.kind == Kind.ARTICLE and element.name == "article":
+                token.kind = Kind.SECTION
+        self._marked = len(self._tokens)
+
 
 def _is_furniture(name: str, source: str) -> bool:
     if name in _FURNITURE_TAGS:
