@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from watchlake.llm.texts import text_slices
 from watchlake.llm.tokenizing import TOKEN, Encoder, read_tokenizer
 from watchlake.scratch import materialize_measured
 
@@ -81,11 +80,10 @@ def pack_documents(documents: DataFrame, tokenizer_file: str | None = None, pack
     Every row is packed, also repeated rows and those with a null id. Of equally good windows, the one
     that has waited longest is used. No rows give no pieces.
     """
-    # Executors need no copy of the file. A broadcast value outlives a task, and so do the words that it remembers.
-    tokenizer_and_words = documents.sparkSession.sparkContext.broadcast((read_tokenizer(tokenizer_file), {}))
+    tokenizer = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_file))
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows, encoder = _OpenWindows(packing), Encoder(*tokenizer_and_words.value)
+        windows, encoder = _OpenWindows(packing), Encoder(tokenizer.value)
         ids = count(TaskContext.get().partitionId() << _COUNTER_BITS)
         yield from _rows(windows.place(_whole_documents(batches, encoder, packing.end_id)), ids)
         yield from _rows(windows.open, ids, leftover=True)
@@ -157,11 +155,9 @@ def _merged(rows: pa.Table, packing: Packing) -> Iterator[_Window]:
 
 
 def _whole_documents(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int) -> Iterator[_Piece]:
-    end = np.array(end_id, TOKEN).tobytes()
     for batch in batches:
-        encoded = (ids for texts in text_slices(batch["text"]) for ids in encoder.encode(texts.to_pylist()))
-        for doc_id, text_ids in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
-            ids = np.frombuffer(text_ids + end, TOKEN)
+        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            ids = np.append(encoder.encode(text.as_py() or ""), np.array(end_id, TOKEN))
             yield _Piece(doc_id, 0, len(ids), ids)
 
 

@@ -6,18 +6,20 @@ import json
 import os
 import re
 from functools import cached_property
-from itertools import chain, pairwise
+from itertools import pairwise
 
 import numpy as np
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 TOKEN = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# Byte-level BPE never merges across a space that a visible character follows.
-_WORD_START = re.compile(r" (?=[^\s\u180e])")
-_REMEMBERED_WORDS = 600_000
-_WORDS_AT_ONCE = 256
+# The split pattern of byte-level BPE, less its one lookahead, which would need a slow backtracking matcher.
+# That lookahead parts the last of several white space characters from the others, so texts are cut there first.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+_WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_BEFORE_LAST_SPACE = re.compile(f"[{_WHITE}](?=[{_WHITE}][^{_WHITE}])")
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -29,62 +31,46 @@ def read_tokenizer(path: str | None = None) -> str:
 
 
 class Encoder:
-    """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, as little-endian 32-bit bytes.
+    """Gives the ids of `Tokenizer.encode(text, add_special_tokens=False)`, without truncation or padding.
 
-    With a plain byte-level tokenizer, words are encoded once and remembered in `known`, which is several times faster.
+    A plain byte-level BPE is run by `tiktoken`, which gives the same ids several times faster.
     """
 
-    def __init__(self, definition: str, known: dict[str, bytes]) -> None:
-        self._definition = definition
-        self._known = known
+    def __init__(self, definition: str) -> None:
         parts = json.loads(definition)
-        splitter = parts.get("pre_tokenizer") or {}
-        self._by_words = (
-            parts.get("normalizer") is None
-            and splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not splitter.get("add_prefix_space")
-        )
+        self._definition = definition
         self._added_tokens = [token["content"] for token in parts.get("added_tokens", [])]
+        ranks = _byte_ranks(parts)
+        self._byte_bpe = ranks and Encoding("byte-bpe", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        splits = [self._split(text) for text in texts]
-        heads = self._encode_plainly([words.pop(0) for words in splits])
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        new = list(set(chain.from_iterable(splits)).difference(self._known))
-        for start in range(0, len(new), _WORDS_AT_ONCE):
-            self._learn(new[start : start + _WORDS_AT_ONCE])
-        return [head.tobytes() + b"".join(map(self._known.__getitem__, words)) for head, words in zip(heads, splits)]
-
-    def _split(self, text: str) -> list[str]:
-        if self._by_words and not any(token in text for token in self._added_tokens):
-            return _WORD_START.split(text)
-        return [text]
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode words in one call, and part their ids where the tokens' bytes add up to a word's."""
-        [ids] = self._encode_plainly([" " + " ".join(words)])
-        word_ends = np.cumsum([len(word.encode()) + 1 for word in words])
-        cuts = np.searchsorted(np.cumsum(self._token_bytes[ids]), word_ends, "right") * TOKEN.itemsize
-        encoded = ids.tobytes()
-        self._known.update(zip(words, (encoded[start:stop] for start, stop in pairwise([0, *cuts.tolist()]))))
-
-    def _encode_plainly(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(each.ids, TOKEN) for each in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode(self, text: str) -> np.ndarray:
+        if not self._byte_bpe or any(token in text for token in self._added_tokens):
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN)
+        cuts = [0, *(match.end() for match in _BEFORE_LAST_SPACE.finditer(text)), len(text)]
+        parts = (text[start:stop] for start, stop in pairwise(cuts))
+        return np.concatenate([self._byte_bpe.encode_to_numpy(part, disallowed_special=()) for part in parts])
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
         return tokenizer
 
-    @cached_property
-    def _token_bytes(self) -> np.ndarray:
-        vocabulary = self._tokenizer.get_vocab()
-        lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
-        lengths[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        return lengths
+
+def _byte_ranks(parts: dict) -> dict[bytes, int] | None:
+    """The id of each token's bytes, if this is a plain byte-level BPE whose ids follow the order of its merges."""
+    model, splitter = parts["model"], parts.get("pre_tokenizer") or {}
+    extras = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix")]
+    if any([*extras, parts.get("normalizer"), splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]):
+        return None
+    if splitter.get("type") != "ByteLevel" or "merges" not in model:
+        return None
+    # Byte-level vocabularies spell visible Latin-1 bytes as themselves, and the others from U+0100 on.
+    visible = [byte for byte in range(256) if chr(byte).isprintable() and byte != ord(" ")]
+    byte_of = dict(zip(visible, visible)) | dict(enumerate(sorted({*range(256)} - {*visible}), 256))
+    singles, merged = list(map(chr, byte_of)), ["".join(merge).replace(" ", "") for merge in model["merges"]]
+    ids = model["vocab"]
+    if not ids.keys() >= {*singles, *merged} or any(ids[one] >= ids[other] for one, other in pairwise(merged)):
+        return None
+    return {token.translate(byte_of).encode("latin-1"): ids[token] for token in singles + merged}
