@@ -47,8 +47,8 @@ def convert_arc_to_warc(
     `path` and `ordinal`; nulls come last, and the record id breaks ties, as among repeated records.
 
     Files are streamed twice, one record at a time and one task to a file; payloads are never shuffled.
-    Payloads may be empty or very long. Damaged stretches are skipped and counted, and a folder without
-    archives gives an empty target.
+    Payloads may be empty or very long. Damaged stretches are skipped and counted, a file of no bytes is
+    passed over, and a folder without archives gives an empty target.
     """
     source, target = (StoragePath(spark, folder).qualified() for folder in (source, target))
     StoragePath(spark, target).make_folder()
