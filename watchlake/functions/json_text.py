@@ -2,21 +2,26 @@
 
 `from_json` stops after the first value and takes a lone object for an array. Here a document is
 decoded as the first element of `[<document>, <marker>]`: a document that is cut short or has text
-after its end breaks that frame, so one parse both validates and decodes it.
+after its end breaks that frame, so one parse both validates and decodes it. The marker holds a random
+word, so that no document can close the frame itself.
 """
 
 from __future__ import annotations
 
+import json
 import re
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 # Decodes an object whose fields are not known: scalars become their text, nested values their JSON.
 ANY_FIELDS = "map<string, string>"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_WORD = f"end{uuid.uuid4().hex}"
 
 
 def text_fields(names: Iterable[str]) -> str:
@@ -29,10 +34,22 @@ def _given(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _complete(document: Column, data_type: str, marker: str) -> Column:
-    frame = F.concat(F.lit("["), document, F.lit(f",{marker}]"))
-    values = F.from_json(frame, f"array<{data_type}>", _STRICT)
-    return _given(values, lambda framed: F.when(F.size(framed) == 2, framed[0]))
+def _marker(data_type: DataType) -> object:
+    """A value of a type, all of whose leaves are text, that holds the end word."""
+    if isinstance(data_type, ArrayType):
+        return [_marker(data_type.elementType)]
+    if isinstance(data_type, StructType):
+        return {data_type[0].name: _marker(data_type[0].dataType)}
+    return {"end": _marker(data_type.valueType)} if isinstance(data_type, MapType) else _END_WORD
+
+
+def _complete(document: Column, data_type: str) -> Column:
+    frame = F.concat(F.lit("["), document, F.lit(f",{json.dumps(_marker(DataType.fromDDL(data_type)))}]"))
+
+    def if_closed_by_marker(framed: Column) -> Column:
+        return F.when((F.size(framed) == 2) & F.get(framed, 1).cast("string").contains(_END_WORD), framed[0])
+
+    return _given(F.from_json(frame, f"array<{data_type}>", _STRICT), if_closed_by_marker)
 
 
 def _if_no_nulls(objects: Column) -> Column:
@@ -41,18 +58,18 @@ def _if_no_nulls(objects: Column) -> Column:
 
 def object_array(document: Column, object_type: str) -> Column:
     """The objects of a document that is one complete JSON array of objects, else null."""
-    return _if_no_nulls(_complete(document, f"array<{object_type}>", "[]"))
+    return _if_no_nulls(_complete(document, f"array<{object_type}>"))
 
 
 def wrapped_object_array(document: Column, wrapper: str, object_type: str) -> Column:
     """Like `object_array`, for an array that is bare or held by an object under `wrapper`."""
-    wrapped = _complete(document, f"struct<`{wrapper}`: array<{object_type}>>", "{}")[wrapper]
+    wrapped = _complete(document, f"struct<`{wrapper}`: array<{object_type}>>")[wrapper]
     return F.when(document.rlike(r"^\s*\{"), _if_no_nulls(wrapped)).otherwise(object_array(document, object_type))
 
 
 def string_member(document: Column, name: str) -> Column:
     """A top-level member of one complete JSON object if it is a string, else null."""
-    member = _complete(document, f"struct<`{name}`: variant>", "{}")[name]
+    member = _complete(document, f"struct<`{name}`: variant>")[name]
     return _given(member, lambda value: F.when(F.schema_of_variant(value) == "STRING", value.cast("string")))
 
 
