@@ -10,7 +10,8 @@ import pytest
 
 from tests.comparison import assert_rows, rows_of
 from tests.samples import at, frame, landed, play
-from watchlake.operators import centrality, identity, related, sessions
+from watchlake.operators import centrality, components, identity, related, sessions
+from watchlake.scratch import materialize
 from watchlake.session import default_settings
 
 HALF_HOUR = timedelta(minutes=30)
@@ -94,6 +95,23 @@ def test_related_videos_are_exact_wherever_the_limit_lies(spark, seed, ordinary_
     assert_rows(related.related_videos(rows, ordinary_limit=ordinary_limit), best_overlaps(views, 5))
 
 
+@pytest.mark.parametrize("crawlers", [16, 70])
+def test_independent_crawlers_count_exactly_and_no_pairs_of_theirs_are_written(spark, monkeypatch, crawlers):
+    def counting(rows, label):
+        table = materialize(rows, label)
+        written[label] = table.count()
+        return table
+
+    written, draw, videos = {}, random.Random(crawlers), [f"m{number}" for number in range(400)]
+    monkeypatch.setattr(related, "materialize", counting)
+    monkeypatch.setattr(related, "BLOCK_VIDEOS", 32)
+    views = [(media, f"crawler{number}") for number in range(crawlers) for media in draw.sample(videos, 200)]
+    views += [(media, f"v{number}") for number in range(200) for media in draw.sample(videos[:40], 3)]
+    rows = frame(spark, "stored_plays", [play(*view) for view in views])
+    assert_rows(related.related_videos(rows, ordinary_limit=10), best_overlaps(views, 5))
+    assert written == {"views": len(views), "bitsets": len(videos), "candidates": len(videos)}
+
+
 def test_crawlers_of_a_large_catalog_cause_no_pairs(spark):
     """Pairing these three visitors' videos would take over ten billion rows."""
     videos = spark.range(100_000).selectExpr("format_string('m%06d', id) AS media_id", "id")
@@ -107,7 +125,8 @@ def test_crawlers_of_a_large_catalog_cause_no_pairs(spark):
 
 
 @pytest.mark.parametrize("links_per_batch", ["1", "7", "1000"])
-def test_households_follow_chains_but_not_gateways(spark, links_per_batch):
+def test_households_follow_chains_but_not_gateways(spark, monkeypatch, links_per_batch):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", int(links_per_batch))
     chain = [f"c{number:02}" for number in range(40)]
     random.Random(3).shuffle(chain)
     seen = [(key, f"link{number}") for number, pair in enumerate(itertools.pairwise(chain)) for key in pair]

@@ -2,49 +2,48 @@
 
 Ordinary visitors have played at most `ordinary_limit` videos, so each of their views has a bounded
 number of partners. A crawler that played the whole catalog would pair every video with every other,
-so the videos of such *broad* visitors are never paired. Videos that the same broad visitors played
-are *twins*. Overlap is counted between classes of twins, and as ties go to the smallest id, only
-the first few videos of a class can ever win a place through broad visitors alone.
+so the videos of such *broad* visitors are never paired. Each video has a bitset of its broad visitors
+instead, and what two videos share of them is the bit count of an AND.
 
-Broad visitors are taken in tiers of similar breadth, broadest first, and a tier's classes ignore
-all narrower tiers. Many fairly broad visitors therefore cannot break up the classes of a huge one.
-
-Why the result is exact: a pair's count at a tier includes all broader tiers. It is thus complete at
-the narrowest tier in which the two videos share a visitor, and never too high elsewhere. Whatever
-outranks the pair at that tier also truly outranks it.
+Why the result is exact: pairs that share an ordinary visitor get that count added. Any other pair
+counts broad visitors alone, so it can win a place only if it is among the best by that count.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.functions.values import zero_if_null
 from watchlake.operators.frames import lookup, not_null
-from watchlake.operators.ranking import top_per_group
+from watchlake.operators.ranking import number_rows, top_per_group
 from watchlake.scratch import materialize, materialize_measured
 
 ORDINARY_LIMIT = 256
-TIER_RATIO = 4
-# A broad visitor's classes are matched in this many separate blocks.
-CLASS_BLOCKS = 32
+# Bitsets are compared in blocks of this many by this many.
+BLOCK_VIDEOS = 1024
+_RANK_BITS = 32
 
 
 def related_videos(plays: DataFrame, count: int = 5, ordinary_limit: int = ORDINARY_LIMIT) -> DataFrame:
     """For each video, the `count` others that share the most visitors with it, and their Jaccard `overlap`."""
     views = materialize(not_null(plays, "media_id", "visitor_id").select("visitor_id", "media_id").distinct(), "views")
     breadth = views.groupBy("visitor_id").count().where(F.col("count") > ordinary_limit)
-    tier = F.floor(F.log(float(TIER_RATIO), F.col("count") / ordinary_limit)).alias("tier")
-    broad, found = materialize_measured(
-        breadth.select("visitor_id", tier), "broad-visitors", tiers=F.collect_set("tier")
-    )
-
-    if found["tiers"]:
-        ordinary = _ordinary_overlaps(lookup(views, broad, "visitor_id", "left_anti"))
-        broad_views = lookup(views, broad, "visitor_id", "inner")
-        overlaps = _add_broad_visitors(ordinary, broad_views, sorted(found["tiers"], reverse=True), count)
+    broad, found = materialize_measured(breadth.select("visitor_id"), "broad-visitors", count=F.count("*"))
+
+    if found["count"]:
+        bitsets = materialize(_bitsets(views, number_rows(broad, ["visitor_id"], "seat")), "bitsets")
+        ordinary = _plus_broad_visitors(_ordinary_overlaps(lookup(views, broad, "visitor_id", "left_anti")), bitsets)
+        pairs = top_per_group(ordinary, "media_id", _best_first(), count).drop("place")
+        pairs = pairs.unionByName(_best_by_broad_visitors(bitsets, count)).groupBy("media_id", "related_media")
+        overlaps = pairs.agg(F.max("shared_visitors").alias("shared_visitors"))
     else:
         overlaps = _ordinary_overlaps(views)
 
@@ -73,64 +72,85 @@ def _ordinary_overlaps(views: DataFrame) -> DataFrame:
     return counts.select(F.inline(directions), F.col("count").alias("shared_visitors"))
 
 
-def _add_broad_visitors(ordinary: DataFrame, broad_views: DataFrame, tiers: Sequence[int], count: int) -> DataFrame:
-    """Complete the ordinary counts, and add the pairs that could win through broad visitors alone."""
-    twins = materialize(_twin_classes(broad_views, tiers), "twins")
-    class_overlaps: list[DataFrame] = []
-    contenders = []
-    for depth, tier in enumerate(tiers, start=1):
-        videos = twins.withColumn("classes", F.slice("classes", 1, depth))
-        overlaps = materialize(_class_overlaps(broad_views.where(F.col("tier") == tier), videos), "class-overlaps")
-        contenders.append(_best_twins(_plus_tiers(overlaps, class_overlaps), videos, count))
-        class_overlaps.append(overlaps)
-
-    classed = lookup(ordinary, twins, "media_id")
-    classed = lookup(classed, twins.toDF("related_media", "related_classes"), "related_media")
-    pairs = _plus_tiers(classed, class_overlaps).select(*ordinary.columns)
-    pairs = top_per_group(pairs, "media_id", _best_first(), count).drop("place")
-    for more in contenders:
-        pairs = pairs.unionByName(more)
-    return pairs.groupBy("media_id", "related_media").agg(F.max("shared_visitors").alias("shared_visitors"))
-
-
-def _twin_classes(broad_views: DataFrame, tiers: Sequence[int]) -> DataFrame:
-    """Per video and tier, a 128-bit fingerprint of its visitors in that tier and all broader ones."""
-
-    def fingerprint(tier: int) -> Column:
-        halves = (F.bit_xor(F.when(F.col("tier") >= tier, F.xxhash64(F.lit(seed), "visitor_id"))) for seed in (1, 2))
-        return F.concat_ws(":", *map(F.hex, halves))
-
-    return broad_views.groupBy("media_id").agg(F.array(*map(fingerprint, tiers)).alias("classes"))
-
-
-def _class_overlaps(tier_views: DataFrame, videos: DataFrame) -> DataFrame:
-    """How many of a tier's visitors each two classes share, a class with itself included."""
-    members = lookup(tier_views, videos, "media_id", "inner").select("visitor_id", "classes").distinct()
-    blocks = members.withColumn("block", F.pmod(F.hash("classes"), F.lit(CLASS_BLOCKS)))
-    every_block = F.explode(F.sequence(F.lit(0), F.lit(CLASS_BLOCKS - 1)))
-    partners = members.toDF("visitor_id", "related_classes").withColumn("block", every_block)
-    matched = blocks.join(partners, ["visitor_id", "block"])
-    return matched.groupBy("classes", "related_classes").agg(F.count("*").alias("shared_visitors"))
-
-
-def _plus_tiers(pairs: DataFrame, class_overlaps: Sequence[DataFrame]) -> DataFrame:
-    """Add to each pair's `shared_visitors` what its two classes share in each of the given tiers."""
-    for level, overlaps in enumerate(class_overlaps):
-        keys = {"one_class": F.col("classes")[level], "other_class": F.col("related_classes")[level]}
-        extras = overlaps.withColumns(keys).select(*keys, F.col("shared_visitors").alias("extra"))
-        matched = lookup(pairs.withColumns(keys), extras, list(keys))
-        total = F.col("shared_visitors") + zero_if_null("extra")
-        pairs = matched.withColumn("shared_visitors", total).drop(*keys, "extra")
-    return pairs
-
-
-def _best_twins(class_totals: DataFrame, videos: DataFrame, count: int) -> DataFrame:
-    """Each video's best partners by the totals of their classes; one spare stands in for the video itself."""
-    first_videos = top_per_group(videos, "classes", ["media_id"], count + 1)
-    leading = first_videos.groupBy(F.col("classes").alias("related_classes"))
-    offers = lookup(class_totals, leading.agg(F.collect_list("media_id").alias("videos")), "related_classes", "inner")
-    offers = offers.select("classes", F.explode("videos").alias("related_media"), "shared_visitors")
-    best = top_per_group(offers, "classes", _best_first(), count + 1).groupBy("classes")
-    partners = best.agg(F.collect_list(F.struct("related_media", "shared_visitors")).alias("partners"))
-    pairs = lookup(videos, partners, "classes", "inner").select("media_id", F.inline("partners"))
+def _bitsets(views: DataFrame, seats: DataFrame) -> DataFrame:
+    """Each video's broad visitors: how many (`breadth`), and as the non-zero 64-bit words of a `bitset`."""
+    seated = lookup(views, seats, "visitor_id", "inner").groupBy("media_id", F.expr("seat div 64").alias("word"))
+    words = seated.agg(F.expr("bit_or(shiftleft(1L, int(seat % 64)))").alias("bits"))
+    bitset = F.sort_array(F.collect_list(F.struct("word", "bits"))).alias("bitset")
+    return words.groupBy("media_id").agg(bitset, F.sum(F.bit_count("bits")).alias("breadth"))
+
+
+def _plus_broad_visitors(pairs: DataFrame, bitsets: DataFrame) -> DataFrame:
+    by_word = bitsets.select("media_id", F.map_from_entries("bitset").alias("own"))
+    both = lookup(lookup(pairs, by_word, "media_id"), by_word.toDF("related_media", "other"), "related_media")
+    per_word = F.map_zip_with("own", "other", lambda word, own, other: zero_if_null(F.bit_count(own.bitwiseAND(other))))
+    broad = zero_if_null(F.aggregate(F.map_values(per_word), F.lit(0).cast("long"), lambda total, more: total + more))
+    return both.withColumn("shared_visitors", F.col("shared_visitors") + broad).select(*pairs.columns)
+
+
+def _best_by_broad_visitors(bitsets: DataFrame, count: int) -> DataFrame:
+    """Each video's best partners if only broad visitors counted; one spare stands in for the video itself.
+
+    Videos with one bitset are twins. One of them searches for all, and as ties go to the smallest id,
+    only the first few can be found.
+    """
+    first_twins = number_rows(top_per_group(bitsets, "bitset", ["media_id"], count + 1), ["media_id"], "rank")
+    candidates = materialize(first_twins.orderBy(F.desc("breadth"), "rank"), "candidates")
+    searchers = candidates.where(F.col("place") == 1).repartition(bitsets.sparkSession.sparkContext.defaultParallelism)
+    found = _search(searchers, sorted(candidates.inputFiles()), count + 1)
+    named = lookup(found, candidates.selectExpr("rank AS related_rank", "media_id AS related_media"), "related_rank")
+    partners = named.groupBy("rank").agg(F.collect_list(F.struct("related_media", "shared_visitors")).alias("partners"))
+    partners = partners.join(candidates, "rank").select("bitset", "partners")
+    pairs = lookup(bitsets, partners, "bitset", "inner").select("media_id", F.inline("partners"))
     return pairs.where(F.col("media_id") != F.col("related_media"))
+
+
+def _search(searchers: DataFrame, candidate_files: list[str], keep: int) -> DataFrame:
+    """The `keep` candidates that share most bits with each searcher, as (`rank`, `related_rank`, `shared_visitors`).
+
+    A task streams the candidates, broadest first, past a block of searchers and holds only their best.
+    No two videos share more than the narrower one has, which rules out most blocks. No pair is shuffled.
+    """
+    block, last_rank = BLOCK_VIDEOS, (1 << _RANK_BITS) - 1
+
+    def candidate_blocks():
+        for uri in candidate_files:
+            storage, path = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+            with pq.ParquetFile(path, filesystem=storage) as file:
+                yield from file.iter_batches(block, columns=["rank", "bitset", "breadth"])
+
+    def by_word(videos):
+        entries, rows = videos["bitset"].flatten(), pc.list_parent_indices(videos["bitset"]).to_numpy()
+        words, bits = entries.field("word").to_numpy(), entries.field("bits").to_numpy().view(np.uint64)
+        order = np.argsort(words)
+        groups = np.split(order, np.flatnonzero(np.diff(words[order])) + 1)
+        return {words[group[0]]: (rows[group], bits[group]) for group in groups}
+
+    def shared_bits(one, other):
+        shared, own_words, other_words = np.zeros((len(one), len(other)), np.int64), by_word(one), by_word(other)
+        for word in own_words.keys() & other_words.keys():
+            (rows, own_bits), (columns, other_bits) = own_words[word], other_words[word]
+            shared[np.ix_(rows, columns)] += np.bitwise_count(own_bits[:, None] & other_bits)
+        return shared
+
+    def best_of(own):
+        # A score is the shared bits above the reversed rank. Each row keeps its worst score first.
+        best = np.zeros((len(own), keep), np.int64)
+        for other in candidate_blocks():
+            most = np.minimum(own["breadth"].to_numpy(), other["breadth"][0].as_py()) << _RANK_BITS
+            if not (most + last_rank > best[:, 0]).any():
+                break
+            precedence = last_rank - other["rank"].to_numpy()
+            if (hopeful := most + precedence.max() > best[:, 0]).any():
+                scores = np.hstack([best[hopeful], shared_bits(own.filter(hopeful), other) << _RANK_BITS | precedence])
+                best[hopeful] = np.partition(scores, -keep)[:, -keep:]
+        rows, places = np.nonzero(best > last_rank)
+        found = [own["rank"].to_numpy()[rows], ~best[rows, places] & last_rank, best[rows, places] >> _RANK_BITS]
+        return pa.record_batch(found, ["rank", "related_rank", "shared_visitors"])
+
+    def search(batches):
+        for batch in batches:
+            batch = batch.sort_by("breadth")
+            yield from (best_of(batch[start : start + block]) for start in range(0, len(batch), block))
+
+    return searchers.mapInArrow(search, "rank bigint, related_rank bigint, shared_visitors bigint")
