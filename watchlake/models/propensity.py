@@ -80,7 +80,7 @@ def _fit(examples: DataFrame, rate: float | None) -> Column:
     """The fitted probability as an expression over `features`; a constant if there is nothing to tell apart."""
     if rate in (None, 0.0, 1.0):
         return F.lit(0.5 if rate is None else rate)
-    regression = GeneralizedLinearRegression(family="binomial", labelCol="returned", regParam=0.01, tol=1e-2)
+    regression = GeneralizedLinearRegression(family="binomial", labelCol="returned", regParam=0.01)
     model = regression.fit(examples.withColumn("features", array_to_vector(F.col("features"))))
     terms = (F.col("features")[place] * float(weight) for place, weight in enumerate(model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -1,16 +1,16 @@
 """Recommending unseen videos.
 
-A video's score for a visitor mixes its popularity with its affinity to the videos this visitor has
-played, which is learned from how viewers move between videos. Affinities are sparse, and a video
-without any scores by popularity alone. Scoring the videos with an affinity and the most popular
-unseen ones therefore gives the same top as scoring the whole catalog, in work linear in the views.
+A video's score for a visitor mixes its popularity with its strongest affinity to a video that this
+visitor has played. Affinities are learned from every move between two videos. A visitor of n videos
+can have seen at most n entries of any list, so the first n + `count` of each played video's list and of
+the most popular videos give exactly the top that scoring the whole catalog would.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchlake.functions.times import start_of
@@ -24,12 +24,7 @@ TASTE_WEIGHT = 0.6
 # Smoothing of move counts, so that one chance move makes no strong affinity.
 MOVE_DISCOUNT = 0.75
 PRIOR_MOVES = 10
-# An affinity is the part of a pair's share of moves that lies above this. A video's shares add up
-# to less than 1, so it has fewer than 1 / NOISE_SHARE affinities however many videos lead to it.
-NOISE_SHARE = 0.02
 
-# Taste is summed in whole units, so that the order of summation cannot decide between equal scores.
-_TASTE_UNITS = 1e15
 _VIEW = ["visitor_id", "media_id"]
 
 
@@ -55,14 +50,12 @@ class Recommender:
         """Each visitor's best unseen videos as (`visitor_id`, `place`, `media_id`, `score`)."""
         breadth = self._views.groupBy("visitor_id").agg(F.count("*").alias("videos"))
         offers = self._offers_by_taste(breadth).union(self._offers_by_popularity(breadth))
-        unseen = (
+        scored = (
             offers.unionByName(self._views.withColumn("seen", F.lit(True)), allowMissingColumns=True)
             .groupBy(*_VIEW)
-            .agg(F.max("popularity").alias("popularity"), F.sum("taste").alias("taste"), F.max("seen").alias("seen"))
+            .agg(F.max("score").alias("score"), F.max("seen").alias("seen"))
             .where(F.col("seen").isNull())
         )
-        score = TASTE_WEIGHT * F.col("taste") / _TASTE_UNITS + (1 - TASTE_WEIGHT) * F.col("popularity")
-        scored = unseen.select(*_VIEW, score.alias("score"))
         top = top_per_group(scored, "visitor_id", [F.desc("score"), "media_id"], self.count)
         return top.select("visitor_id", "place", "media_id", "score")
 
@@ -89,24 +82,29 @@ class Recommender:
         )
 
     def _offers_by_taste(self, breadth: DataFrame) -> DataFrame:
-        """Each played video's affinities, weighted so that a visitor's taste is their mean over played videos."""
-        offer = F.struct("media_id", "popularity", "affinity")
-        neighbours = lookup(self.affinities, self.catalog, "media_id").groupBy("played")
+        """The head of each played video's list. Even a crawler is offered no more rows than there are affinities."""
+        scored = lookup(self.affinities, self.catalog, "media_id").select("played", "media_id", _score(F.col("affinity")))
+        best_first = Window.partitionBy("played").orderBy(F.desc("score"), "media_id")
+        lists = scored.withColumn("rank", F.row_number().over(best_first))
         played = lookup(self._views.toDF("visitor_id", "played"), breadth, "visitor_id")
-        offered = lookup(played, neighbours.agg(F.collect_list(offer).alias("offers")), "played", "inner")
-        taste = (F.col("affinity") / F.col("videos") * _TASTE_UNITS).cast("long").alias("taste")
-        return offered.select("visitor_id", "videos", F.inline("offers")).select(*_VIEW, "popularity", taste)
+        played = lookup(played, self.affinities.groupBy("played").count(), "played", "inner")
+        wanted = played.withColumn("rank", F.explode(F.sequence(F.lit(1), F.least("count", F.col("videos") + self.count))))
+        return lookup(wanted, lists, ["played", "rank"], "inner").select(*_VIEW, "score")
 
     def _offers_by_popularity(self, breadth: DataFrame) -> DataFrame:
         """For a visitor of n videos the n + `count` most popular, which leaves `count` whatever they saw."""
         wanted = breadth.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("videos") + self.count)))
-        return lookup(wanted, self.catalog, "rank", "inner").select(*_VIEW, "popularity", F.lit(0).alias("taste"))
+        return lookup(wanted, self.catalog, "rank", "inner").select(*_VIEW, _score(F.lit(0.0)))
+
+
+def _score(affinity: Column) -> Column:
+    return (TASTE_WEIGHT * affinity + (1 - TASTE_WEIGHT) * F.col("popularity")).alias("score")
 
 
 def _affinities(moves: DataFrame) -> DataFrame:
-    """For each `played` video, the videos that viewers reach from it or leave for it more often than by chance."""
+    """For each `played` video, the smoothed share of its moves that lead to or come from each other video."""
     either_way = moves.union(moves.select("to_media", "from_media", "moves")).toDF("played", "media_id", "moves")
     pairs = either_way.groupBy("played", "media_id").agg(F.sum("moves").alias("moves"))
     totals = either_way.groupBy("played").agg(F.sum("moves").alias("all_moves"))
-    affinity = (F.col("moves") - MOVE_DISCOUNT) / (F.col("all_moves") + PRIOR_MOVES) - NOISE_SHARE
-    return lookup(pairs, totals, "played").where(affinity > 0).select("played", "media_id", affinity.alias("affinity"))
+    affinity = (F.col("moves") - MOVE_DISCOUNT) / (F.col("all_moves") + PRIOR_MOVES)
+    return lookup(pairs, totals, "played").select("played", "media_id", affinity.alias("affinity"))

@@ -40,7 +40,7 @@ def viewer_segments(plays: DataFrame, segments: int = 4, seed: int = 1) -> DataF
     if not point:
         return viewers.withColumn("segment", F.lit(0))
     points = viewers.select(array_to_vector(F.array(*point)).alias("features"))
-    model = KMeans(k=segments, seed=seed, tol=1e-2).fit(points)
+    model = KMeans(k=segments, seed=seed).fit(points)
     return viewers.withColumn("segment", _nearest(point, sorted(centre.tolist() for centre in model.clusterCenters())))
 
 
