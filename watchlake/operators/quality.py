@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from watchlake.functions.times import parse_instant, shifted
 from watchlake.functions.values import finite_number, is_percent, zero_if_null
 from watchlake.operators.frames import calendar_of, dated, lookup, not_null
+from watchlake.operators.marks import event_time_text
 from watchlake.operators.paging import accepted, judge_replies
 from watchlake.operators.silver import landed_event_key, with_event_day
 from watchlake.schemas import EVENT_KEY, UNKNOWN_TITLE
@@ -94,13 +95,15 @@ def lookback_coverage(landed: DataFrame, hours: Sequence[int] = LOOKBACK_HOURS)
     """For each candidate lookback, how many dated events an ingestion with per-video marks would have missed.
 
     When an event first arrived, its video's mark stood at the latest event time of earlier loads.
-    The event is missed unless it is later than that mark less the lookback.
+    The event is missed unless it is later than that mark less the lookback. As in ingestion, the time
+    falls back to `created_at`.
     """
-    arrivals = dated(_first_arrivals(landed), "captured_timestamp", "event_time")
+    events = landed.groupBy(*landed_event_key(), event_time_text().alias("event_time"))
+    arrivals = dated(events.agg(F.min("load_date").alias("load_date")), "event_time")
     earlier_loads = Window.partitionBy("media_id").orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
     marks = (
         landed.groupBy(F.col("target_media_id").alias("media_id"), "load_date")
-        .agg(F.max(parse_instant(F.col("received_at"))).alias("mark"))
+        .agg(F.max(parse_instant(event_time_text())).alias("mark"))
         .withColumn("mark", F.max("mark").over(earlier_loads))
     )
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from watchlake.functions.json_text import string_member
 from watchlake.functions.values import zero_if_null
-from watchlake.operators.frames import keep_greatest, lookup, not_null
+from watchlake.operators.frames import keep_greatest, lookup
 from watchlake.operators.paging import rejected
 from watchlake.operators.silver import with_event_day
 from watchlake.schemas import UNKNOWN_TITLE
@@ -70,16 +70,18 @@ def title_history(landed: DataFrame) -> DataFrame:
 def plays_by_version(events: DataFrame, history: DataFrame) -> DataFrame:
     """Each version of a `title_history` with the plays and mean watch depth of the silver `events` in its time.
 
-    Days before a video's first version count for that one. The range join is done by sorting a
+    Days before a video's first version count for that one. Undated events and those of a video that
+    never had a real title form a row with a null `version_no`. The range join is done by sorting a
     video's versions among its daily totals, so a busy video costs no more than a calendar.
     """
-    daily = not_null(with_event_day(events), "day").groupBy("media_id", "day").agg(
+    daily = with_event_day(events).groupBy("media_id", "day").agg(
         F.count("*").alias("plays"), F.sum("watched_percent").alias("depth"), F.count("watched_percent").alias("rated")
     )
     starts = history.select("*", F.when(F.col("version_no") > 1, F.col("valid_from")).alias("day"))
     in_force = F.max("version_no").over(Window.partitionBy("media_id").orderBy(F.asc_nulls_first("day")))
-    timeline = starts.unionByName(daily, allowMissingColumns=True).withColumn("version_no", in_force)
-    versions = not_null(timeline, "version_no").groupBy("media_id", "version_no")
+    is_undated = F.col("day").isNull() & F.col("version_no").isNull()
+    timeline = starts.unionByName(daily, allowMissingColumns=True)
+    versions = timeline.withColumn("version_no", F.when(~is_undated, in_force)).groupBy("media_id", "version_no")
     return versions.agg(
         *(F.max(name).alias(name) for name in ("title", "valid_from", "valid_to")),
         zero_if_null(F.sum("plays")).alias("plays"),

@@ -100,13 +100,17 @@ FROM (SELECT day, load_date, CAST(load_date - day AS INTEGER) AS delay_days, cou
 """
 
 LOOKBACK_COVERAGE = f"""
-WITH loads AS (
-    SELECT media_id, load_date, max(event_time) AS latest FROM {COPIES} GROUP BY media_id, load_date
+WITH copies AS (
+    SELECT target_media_id AS media_id, visitor_key, received_at, load_date,
+           coalesce(received_at, created_at) AS time_text, {instant('time_text')} AS event_time
+    FROM landing_events
+), loads AS (
+    SELECT media_id, load_date, max(event_time) AS latest FROM copies GROUP BY media_id, load_date
 ), arrivals AS (
     SELECT event_time,
            (SELECT max(latest) FROM loads l WHERE l.media_id = e.media_id AND l.load_date < e.load_date) AS mark
-    FROM (SELECT media_id, event_time, min(load_date) AS load_date FROM {COPIES}
-          WHERE event_time IS NOT NULL GROUP BY media_id, visitor_id, captured_timestamp, event_time) e
+    FROM (SELECT media_id, event_time, min(load_date) AS load_date FROM copies
+          WHERE event_time IS NOT NULL GROUP BY media_id, visitor_key, received_at, time_text, event_time) e
 )
 SELECT *, 1 - missed / nullif(events, 0) AS share_caught
 FROM (SELECT lookback_hours, (SELECT count(*) FROM arrivals) AS events,
