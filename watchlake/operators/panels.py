@@ -7,17 +7,22 @@ from pyspark.sql import functions as F
 
 from watchlake.functions.times import utc_day
 from watchlake.functions.values import is_percent, without_nan
-from watchlake.operators.frames import dated, lookup, not_null, with_instant
+from watchlake.operators.frames import lookup, not_null, with_instant
 from watchlake.operators.metrics import DEPTH_BINS, TOP_COUNTRIES, depth_bin
 from watchlake.operators.star import ALL_COUNTRIES, ALL_VIDEOS, Star
+from watchlake.scratch import materialize_measured
 
 _LOYALTY_SPLIT = ("returning_viewers", "one_time_viewers")
 
 
 def opening_plays(star: Star) -> DataFrame:
-    """The plays a dashboard opens with: its date filter starts as the full span, if there is one."""
-    plays = star.plays().select(*star.fact.drop("day").columns)
-    return with_instant(plays) if dated(star.fact).isEmpty() else dated(plays)
+    """The plays a dashboard opens with: its date filter starts as the full span, if there is one.
+
+    The fact is scanned and its times are parsed once, into a narrow working table.
+    """
+    plays = with_instant(star.plays().select("media_id", "visitor_id", "date", "play_count", "watched_percent"))
+    plays, found = materialize_measured(plays, "opening-plays", dated=F.count("date"))
+    return not_null(plays, "date") if found["dated"] else plays
 
 
 def _visitor_labels(plays: DataFrame, visitors: DataFrame) -> DataFrame:
