@@ -9,6 +9,7 @@ import pytest
 from tests.comparison import assert_rows
 from tests.samples import at, event, frame, page_body, replies, write_dataset, write_files
 from watchlake import cli
+from watchlake.sources import state
 from watchlake.streaming import live
 
 ON_TV = {"embed_url": "https://shop.example/tour", "device": {"platform": "tv"}}
@@ -33,6 +34,12 @@ def test_a_day_from_replies_to_panels_and_export(spark, lake, tmp_path, mode):
     assert Path(lake.ingest_marks).exists()
 
 
+def test_the_checkpoint_of_a_recorded_poll_is_its_start(spark, lake, tmp_path):
+    recorded = write_dataset(tmp_path / "poll", tracked_media=[("m1",)], api_pages=replies(("m1", 1, page_body(1))))
+    cli.main(["ingest", "--lake", lake.root, "--replies", recorded], spark)
+    assert state.read_checkpoint(spark, lake) == "2024-05-01T03:00:00Z"
+
+
 @pytest.mark.parametrize("build", ["refresh", "update"])
 def test_reports_read_the_tiers_of_a_lake(spark, lake, build):
     write_files(lake.landing, LOAD)

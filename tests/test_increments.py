@@ -8,11 +8,11 @@ import pytest
 
 from tests.comparison import assert_rows, executed_plan, rows_of
 from tests.samples import RUN_TIME, at, event, poll, write_files
-from watchlake.jobs import daily, increments, medallion, merges, publish
+from watchlake.jobs import daily, increments, medallion, merges, publish, releases
 from watchlake.operators.star import Selection
 from watchlake.plans.dataset import new_database
 
-FIRST, SECOND = date(2024, 4, 1), date(2024, 4, 2)
+FIRST, SECOND = "2024-04-01", "2024-04-02"
 FIRST_LOAD = {
     f"load_date={FIRST}/a.json": [event(percent=10), event("m2", when=at(days=1)), event(visitor=None, when="")],
 }
@@ -38,7 +38,7 @@ def test_updates_touch_only_their_days_and_give_the_plays_of_a_rebuild(spark, la
     before = fact_files(lake)
     assert update(spark, lake, SECOND_LOAD, mask_addresses=True) == [SECOND]
     assert update(spark, lake) == []
-    assert {file.parent.name for file in before ^ fact_files(lake)} == {"day=2024-01-01", "day=2024-01-03"}
+    assert {file.parent.parent.name for file in before ^ fact_files(lake)} == {"day=2024-01-01", "day=2024-01-03"}
 
     star = publish.stored_star(spark, lake)
     assert_rows(star.media.select("media_id", "title"), [("m1", "Renamed"), ("m2", "Intro")])
@@ -49,35 +49,54 @@ def test_updates_touch_only_their_days_and_give_the_plays_of_a_rebuild(spark, la
     assert re.search(r"PartitionFilters: \[[^]]*day#\d+ >= 2024-01-01", executed_plan(one_day))
 
     updated = rows_of(star.plays())
-    assert_rows(medallion.refresh_all(spark, lake, RUN_TIME).fact, updated)
+    assert_rows(medallion.refresh_all(spark, lake, RUN_TIME).plays(), updated)
     with pytest.raises(ValueError, match="rebuilt table"):
         update(spark, lake)
     assert_rows(publish.stored_star(spark, lake).plays(), updated)
 
 
-def test_files_added_to_a_folded_day_are_taken_in(spark, lake):
-    update(spark, lake, FIRST_LOAD | SECOND_LOAD)
-    added = {f"load_date={day}/more.json": [event(f"of {day}")] for day in (FIRST, SECOND)}
-    assert update(spark, lake, added) == [SECOND]
-    assert update(spark, lake, since=FIRST) == [FIRST, SECOND]
-    star = publish.stored_star(spark, lake)
-    assert star.fact.count() == 6
+def test_loads_in_any_order_and_place_give_the_tables_of_a_rebuild(spark, lake):
+    newest = event(visitor="mover", when=at(days=9), ip="192.0.2.9", country="DE")
+    update(spark, lake, SECOND_LOAD | {"load_date=2024-04-03/a.json": [newest, event(visitor="tied", ip="192.0.2.8")]})
+    assert update(spark, lake, FIRST_LOAD) == [FIRST]
+    stragglers = {
+        f"load_date={FIRST}/added.json": [event("added", "mover", at(days=3), country="FR")],
+        f"old/load_date={SECOND}/nested.json": [event(visitor="tied", ip="192.0.2.2", **LATER)],
+        "loose.json": [event("loose")],
+        "load_date=2024-02-30/a.json": [event("no such day")],
+    }
+    assert update(spark, lake, stragglers) == [None, FIRST, SECOND]
+    assert update(spark, lake) == []
+
+    releases.register_gold(spark, lake, database := new_database())
+    star = publish.registered_star(spark, database)
+    plays, visitors = rows_of(star.plays()), rows_of(star.visitors)
+    assert len(plays) == 9 and {("mover", "192.0.2.9", "DE"), ("tied", "192.0.2.2", "US")} <= set(visitors)
     assert_rows(star.media.where("media_id = 'm1'").select("title"), [("Renamed",)])
+    rebuilt = medallion.refresh_all(spark, lake, RUN_TIME)
+    assert_rows(rebuilt.plays(), plays)
+    assert_rows(rebuilt.visitors, visitors)
+
+
+def test_a_file_that_is_replaced_by_one_of_the_same_size_is_read_again(spark, lake):
+    for visitor in ("v1", "v2"):
+        assert update(spark, lake, {f"load_date={FIRST}/a.json": [event(visitor=visitor)]}) == [FIRST]
+    assert ("v2",) in rows_of(publish.stored_star(spark, lake).fact.select("visitor_id"))
 
 
-@pytest.mark.parametrize("owner, step", [(merges, "merge_into_visitors"), (increments, "replace_partitions")])
+@pytest.mark.parametrize("owner, step", [(merges, "merge_sightings"), (merges, "follow_silver_in_fact")])
 def test_a_stopped_update_is_finished_by_the_next(spark, lake, failing, owner, step):
     update(spark, lake, FIRST_LOAD)
     with failing(owner, step):
         update(spark, lake, SECOND_LOAD)
-    assert update(spark, lake, {"load_date=2024-04-03/a.json": []}) == [SECOND, date(2024, 4, 3)]
+    assert update(spark, lake, {"load_date=2024-04-03/a.json": []}) == [SECOND, "2024-04-03"]
     records = publish.stored_star(spark, lake).records().select("visitor_id", "watched_percent", "country")
     assert_rows(records, [("v1", 20.0, "US"), ("v1", 50.0, "US"), (None, 50.0, "US"), ("v2", 50.0, "US")])
 
 
 @pytest.mark.parametrize(
     "files",
-    [{}, {f"load_date={FIRST}/a.json": []}, {"load_date=2024-02-30/a.json": [event()]}],
+    [{}, {f"load_date={FIRST}/a.json": []}, {"load_date=2024-02-30/a.json": []}],
     ids=["no load", "empty load", "no day"],
 )
 def test_a_lake_without_events_has_empty_gold_tables(spark, lake, files):

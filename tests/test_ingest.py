@@ -15,7 +15,7 @@ FULL = page_body(100)
 
 
 def landed_events(lake) -> list[dict]:
-    files = Path(lake.landing).glob("load_date=2024-05-01/part-*")
+    files = Path(lake.landing).glob("load_date=2024-05-01/*/part-*")
     return [json.loads(line) for file in files for line in file.read_text().splitlines()]
 
 

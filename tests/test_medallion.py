@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from tests.comparison import assert_rows, rows_of
-from tests.samples import RUN_TIME, at, event, frame, landed, page_body, poll, write_files
+from tests.samples import RUN_TIME, at, event, frame, landed, page_body, poll, text, write_files
 from watchlake.functions.times import days_between
 from watchlake.jobs import daily, medallion, publish
 from watchlake.lake import Lake
@@ -26,7 +26,7 @@ def test_bronze_keeps_every_field_of_both_layouts(spark, lake):
         lake.landing,
         {
             "load_date=2024-05-02/a.json": [event("bare", **odd_fields)],
-            "load_date=2024-05-02/part-two.json": {WRAPPER_FIELD: [event("wrapped", chapters="none")]},
+            "load_date=2024-05-02/part-00001-x_events_page_1.json": {WRAPPER_FIELD: [event("wrapped", chapters="none")]},
             "loose.json": [event("loose")],
         },
     )
@@ -75,7 +75,7 @@ def test_corrupt_files_are_set_aside_and_never_become_plays(spark, tmp_path, tab
     write_files(f"{lake.landing}/load_date=2024-05-02", {"a.json": copies, "cut.json": CUT_SHORT, "blank.json": " "})
     medallion.refresh_all(spark, lake, RUN_TIME, mask_addresses=True)
     star = publish.stored_star(spark, lake)
-    assert_rows(star.fact, [("m1", "v1", at(), 1, 1.0, 45, 50.0), ("m1", None, None, 1, 1.0, 45, 50.0)])
+    assert_rows(star.plays(), [("m1", "v1", at(), 1, 1.0, 45, 50.0), ("m1", None, None, 1, 1.0, 45, 50.0)])
     assert_rows(star.media, [("m1", "Intro", "On-Site Embedded Channel", at())])
     assert_rows(star.visitors, [("v1", "192.0.2.0", "US"), (None, "192.0.2.0", "US")])
     assert_rows(medallion.read_corrupt_files(spark, lake), [("load_date=2024-05-02/cut.json", CUT_SHORT)])
@@ -90,7 +90,7 @@ def test_a_refresh_replaces_rows_and_schema_and_defaults_absent_fields(spark, la
     star = medallion.refresh_all(spark, lake, RUN_TIME)
     assert "retired" not in spark.read.parquet(lake.bronze, mergeSchema=True).columns
     assert medallion.read_bronze(spark, lake).where("map_contains_key(other_fields, 'retired')").isEmpty()
-    assert_rows(star.fact, [("new", "anonymous_visitor", datetime(2024, 5, 1, 3), 1, 1.0, 45, 100.0)])
+    assert_rows(star.plays(), [("new", "anonymous_visitor", datetime(2024, 5, 1, 3), 1, 1.0, 45, 100.0)])
     assert_rows(star.visitors, [("anonymous_visitor", "127.0.0.1", None)])
 
 
@@ -103,9 +103,22 @@ def test_an_empty_landing_zone_is_no_error_and_wipes_nothing(spark, lake):
     assert medallion.refresh_all(spark, lake, RUN_TIME).fact.isEmpty()
     write_files(lake.landing, {"a.json": [event()]})
     medallion.refresh_all(spark, lake, RUN_TIME)
-    write_files(lake.landing, {"a.json": ""})
-    assert medallion.refresh_all(spark, lake, RUN_TIME).fact.isEmpty()
-    assert publish.stored_star(spark, lake).fact.count() == medallion.read_bronze(spark, lake).count() == 1
+    write_files(lake.landing, {"a.json": "", "b.json": []})
+    for allow_empty, plays in [(False, 1), (True, 0)]:
+        assert medallion.refresh_all(spark, lake, RUN_TIME, allow_empty=allow_empty).fact.isEmpty()
+        assert publish.stored_star(spark, lake).fact.count() == medallion.read_bronze(spark, lake).count() == plays
+
+
+def test_outdated_events_become_plays_of_their_own(spark, lake):
+    def outdated(visitor):
+        return {"target_media_id": "m1", "visitor_id": visitor, "created_at": text(at()), "percent_watched": 5}
+
+    write_files(lake.landing, {"a.json": [event(), outdated("v1"), outdated("v2"), outdated("v2"), outdated(None)]})
+    for _ in range(2):
+        recovered = medallion.recover_outdated_plays(spark, lake, RUN_TIME)
+        assert_rows(recovered.select("visitor_id", "watched_percent"), [("v2", 5.0), (None, 5.0)])
+    assert_rows(publish.stored_star(spark, lake).fact.select("visitor_id", "date"), [(key, at()) for key in ("v1", "v2", None)])
+    assert medallion.read_bronze(spark, lake).where("visitor_key IS NULL").count() == 4
 
 
 def test_a_backfill_replaces_only_days_that_have_events(spark, lake):
@@ -122,21 +135,22 @@ def test_a_backfill_replaces_only_days_that_have_events(spark, lake):
 
 
 def test_a_read_error_stops_a_backfill(spark, lake):
-    write_files(lake.landing, {"load_date=2024-05-02/part-00000-a.json.gz": "not compressed at all"})
+    write_files(lake.landing, {f"load_date=2024-05-02/{landing.LINES_FOLDER}/part-0.json.gz": "not compressed at all"})
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         medallion.backfill_bronze(spark, lake, [date(2024, 5, 2)], RUN_TIME)
 
 
 def test_restored_files_stay_in_the_zone_and_keep_their_names(spark, tmp_path):
     zone = str(tmp_path / "the zone")
-    archive = [(name, "[]") for name in ["../up.json", "a/_b.json", "a/.c:d 100%.json", "\u00e9+%41.json"]]
+    reserved = f"load_date=2024-05-02/{landing.LINES_FOLDER}/part-00000-a.json"
+    archive = [(name, "[]") for name in [reserved, "../up.json", "a/_b.json", "a/.c:d 100%.json", "\u00e9+%41.json"]]
     restore_files(frame(spark, landing.DOCUMENTS, archive).coalesce(1), zone)
     assert [path.name for path in tmp_path.iterdir()] == ["the zone"]
     assert_rows(landing.read_documents(spark, zone), archive)
 
 
 @pytest.mark.parametrize(
-    "owner, step", [(state, "save_checkpoint"), (medallion, "refresh_gold"), (publish, "registered_star")]
+    "owner, step", [(state, "save_checkpoint"), (medallion, "write_release"), (publish, "registered_star")]
 )
 def test_a_day_that_stopped_in_any_stage_can_be_run_again(spark, lake, failing, owner, step):
     write_files(lake.landing, {"load_date=2024-04-01/a.json": [event()]})

@@ -8,7 +8,7 @@ import pytest
 from tests.comparison import assert_rows, rows_of
 from tests.samples import EXTREME_TIMES, at, frame, landed, play, text
 from watchlake.jobs import merges
-from watchlake.sources import merge_target, tables
+from watchlake.sources import change_log, keyed_table, merge_target, tables
 
 LOADS = [
     [landed(percent="80", load=1), landed(visitor=None, when=None, load=1), landed(when=at(days=1), load=1)],
@@ -28,8 +28,13 @@ def silver_rows(spark, lake):
 
 def lose_first_day(rows, path, partition_by):
     """What a stop between deleting a partition's old files and moving in the new ones leaves behind."""
-    for file in Path(path, "day=2024-01-01").iterdir():
-        file.unlink()
+    for (bucket,) in rows.where("day = '2024-01-01'").select("bucket").distinct().collect():
+        for file in Path(path, "day=2024-01-01", f"bucket={bucket}").iterdir():
+            file.unlink()
+
+
+def files_of(path) -> set[Path]:
+    return set(Path(path).rglob("*.parquet"))
 
 
 def test_order_and_repeats_of_loads_do_not_matter(spark, lake):
@@ -39,36 +44,51 @@ def test_order_and_repeats_of_loads_do_not_matter(spark, lake):
     assert spark.read.parquet(lake.silver).count() == len(SILVER)
 
 
-def test_a_merge_rewrites_only_the_days_it_touches(spark, lake):
-    merges.merge_into_silver(load(spark, 0), lake.silver)
-    before = set(Path(lake.silver).rglob("*.parquet"))
-    assert merges.merge_into_silver(load(spark, 2), lake.silver) == ["2024-01-01"]
-    assert {file.parent.name for file in before ^ set(Path(lake.silver).rglob("*.parquet"))} == {"day=2024-01-01"}
+def merge_into_rollup(events, path):
+    merges.merge_into_daily_rollup(events, path, f"{path}-summary")
+
+
+@pytest.mark.parametrize("merge", [merges.merge_into_silver, merges.merge_into_fact, merge_into_rollup])
+def test_only_a_real_revision_rewrites_stored_events(spark, lake, merge):
+    history = [landed(visitor=f"v{key}", when=when) for key in range(20) for when in (at(), at(days=1), None)]
+    merge(frame(spark, "landing_events", history), lake.silver)
+    stored = files_of(lake.silver)
+    late_and_repeated = [landed(visitor="late", load=9), landed(visitor="late", when="pending", load=9), *history]
+    merge(frame(spark, "landing_events", late_and_repeated), lake.silver)
+    assert stored < files_of(lake.silver)
+    assert spark.read.parquet(*map(str, files_of(lake.silver) - stored)).count() <= 2
+
+    merge(frame(spark, "landing_events", [landed(percent="99", load=9)]), lake.silver)
+    [rewritten] = {file.parent for file in stored - files_of(lake.silver)}
+    assert rewritten.parent.name == "day=2024-01-01"
 
 
-@pytest.mark.parametrize("step, damage", [("write_table", lambda *args: None), ("replace_partitions", lose_first_day)])
-def test_a_stop_within_a_merge_loses_nothing(spark, lake, failing, step, damage):
-    merges.merge_into_silver(load(spark, 0).union(load(spark, 1)), lake.silver)
-    with failing(merge_target, step, damage):
-        merges.merge_into_silver(load(spark, 2), lake.silver)
-    merges.merge_into_silver(load(spark, 2), lake.silver)
+@pytest.mark.parametrize(
+    "stop", [(merge_target, "write_table"), (merge_target, "replace_partitions", lose_first_day), (keyed_table, "append_rows")]
+)
+def test_a_stop_within_a_merge_loses_nothing(spark, lake, failing, stop):
+    merges.merge_into_silver(load(spark, 0), lake.silver)
+    with failing(*stop):
+        merges.merge_into_silver(load(spark, 1).union(load(spark, 2)), lake.silver)
+    merges.merge_into_silver(load(spark, 1).union(load(spark, 2)), lake.silver)
     assert_rows(silver_rows(spark, lake), SILVER)
 
 
 def test_a_completed_recovery_is_not_repeated_over_later_merges(spark, lake, failing):
-    merges.merge_into_silver(load(spark, 2), lake.silver)
+    merges.merge_into_silver(frame(spark, "landing_events", [landed(percent="1"), *LOADS[2]]), lake.silver)
     with failing(merge_target, "replace_partitions"):
         merges.merge_into_silver(load(spark, 0), lake.silver)
-    merges.merge_into_silver(load(spark, 1), lake.silver)
+    for number in (0, 1):
+        merges.merge_into_silver(load(spark, number), lake.silver)
     assert_rows(silver_rows(spark, lake), SILVER)
 
 
 def test_a_first_load_that_stopped_halfway_can_be_merged_again(spark, lake, failing):
     def write_one_day(rows, path, partition_by):
-        tables.replace_partitions(rows.where("day = '2024-01-01'"), path, partition_by)
+        tables.append_rows(rows.where("day = '2024-01-01'"), path, partition_by)
 
     everything = load(spark, 0).union(load(spark, 1)).union(load(spark, 2))
-    with failing(merge_target, "replace_partitions", write_one_day):
+    with failing(keyed_table, "append_rows", write_one_day):
         merges.merge_into_silver(everything, lake.silver)
     merges.merge_into_silver(everything, lake.silver)
     assert_rows(silver_rows(spark, lake), SILVER)
@@ -92,22 +112,36 @@ def test_a_rebuilt_table_is_not_merged_into(spark, lake):
     assert_rows(spark.read.parquet(lake.gold), [("v9", None, None)])
 
 
-def test_a_stopped_dimension_merge_loses_no_stored_row(spark, lake, failing):
+def test_one_changed_visitor_is_one_written_row(spark, lake):
+    merges.start_visitors(frame(spark, "stored_visitors", [(f"v{key}", None, None) for key in range(500)]), lake.gold)
+    stored = files_of(lake.gold)
+    outcomes = merges.merge_into_visitors(load(spark, 2), lake.gold).groupBy("outcome").count()
+    assert_rows(outcomes, [("kept", 499), ("updated", 1)])
+    assert stored < files_of(lake.gold) and spark.read.parquet(lake.gold).count() == 501
+
+
+def test_a_stopped_compaction_loses_no_stored_row(spark, lake, failing, monkeypatch):
     def lose_all_files(rows, path, partition_by):
-        for file in Path(path).glob(f"{partition_by}=*/*.parquet"):
+        for file in Path(path).glob("part=all/*.parquet"):
             file.unlink()
 
     merges.start_visitors(frame(spark, "stored_visitors", [("v9", None, None)]), lake.gold)
+    for number in (0, 2):
+        merges.merge_into_visitors(load(spark, number), lake.gold)
+    monkeypatch.setattr(change_log, "MIN_COMPACTION_BYTES", 0)
+    moved = frame(spark, "landing_events", [landed(country="DE")])
     with failing(merge_target, "replace_partitions", lose_all_files):
-        merges.merge_into_visitors(load(spark, 2), lake.gold)
-    assert_rows(merges.merge_into_visitors(load(spark, 2), lake.gold).select("visitor_id"), [("v9",), ("v2",)])
+        merges.merge_into_visitors(moved, lake.gold)
+    visitors = merges.merge_into_visitors(moved, lake.gold).select("visitor_id", "country")
+    assert_rows(visitors, [("v9", None), ("v2", "US"), (None, "US"), ("v1", "DE")])
+    assert spark.read.parquet(f"{lake.gold}/part=recent").count() == 1
 
 
 def test_the_rollup_is_restated_after_a_stop(spark, lake, failing):
     rollup = lake.gold_table("rollup")
     merges.merge_into_daily_rollup(load(spark, 0), lake.silver, rollup)
     late = load(spark, 1).union(load(spark, 2))
-    with failing(merges, "replace_partitions", lose_first_day):
+    with failing(merge_target, "replace_partitions", lose_first_day):
         merges.merge_into_daily_rollup(late, lake.silver, rollup)
     merges.merge_into_daily_rollup(late, lake.silver, rollup)
     expected = [(date(2024, 1, 1), "m1", 2, 2, 45.0), (date(2024, 1, 2), "m1", 1, 1, 50.0)]

@@ -10,9 +10,10 @@ from urllib.parse import parse_qsl, urlsplit
 import pytest
 
 from tests.comparison import assert_rows
-from tests.samples import frame
+from tests.samples import at, frame, page_body, text
+from watchlake.jobs import ingest
 from watchlake.operators import paging, titles
-from watchlake.sources import api_client
+from watchlake.sources import api_client, landing, state
 from watchlake.sources.api_client import NO_REPLY, ApiClient, Reply
 from watchlake.sources.polling import poll_api, poll_summary
 
@@ -50,7 +51,7 @@ def test_only_http_addresses_are_accepted():
 
 
 def test_passing_faults_are_retried_with_growing_pauses(pauses):
-    outcomes = [TimeoutError("slow"), Reply(429, retry_after=9), Reply(200, "text/html", "<p>"), Reply(200, JSON, "{}")]
+    outcomes = [TimeoutError("slow"), Reply(429, retry_after=600), Reply(503), Reply(200, "text/html", "<p>")]
 
     def transport(*request):
         if isinstance(outcome := outcomes.pop(0), Exception):
@@ -58,8 +59,8 @@ def test_passing_faults_are_retried_with_growing_pauses(pauses):
         return outcome
 
     tries = list(client_with(transport, max_tries=9).media_tries("m1"))
-    assert [reply.status for reply in tries] == [NO_REPLY, 429, 200, 200]
-    assert 1 <= pauses[0] <= 1.5 and pauses[1] == 9 and 4 <= pauses[2] <= 6
+    assert [reply.status for reply in tries] == [NO_REPLY, 429, 503, 200]
+    assert 1 <= pauses[0] <= 1.5 and pauses[1] == 600 and 4 <= pauses[2] <= 6
 
 
 @pytest.mark.parametrize("status, tries", [(404, 1), (401, 1), (503, 4)])
@@ -68,18 +69,21 @@ def test_lasting_faults_are_given_up(pauses, status, tries):
     assert len(pauses) == tries - 1
 
 
-def test_http_errors_become_replies_and_the_token_follows_no_redirect(monkeypatch):
+@pytest.mark.parametrize("retry_after", ["12", "Thu, 01 Jan 1970 00:01:12 GMT"])
+def test_http_errors_become_replies_and_the_token_follows_no_redirect(monkeypatch, retry_after):
     def refuse(request, timeout):
         assert (request.headers, request.unredirected_hdrs, timeout) == ({}, {"Authorization": "Bearer x"}, 3)
         headers = email.message.Message()
-        headers["Content-Type"], headers["Retry-After"] = JSON, "12"
+        headers["Content-Type"], headers["Retry-After"] = JSON, retry_after
         raise urllib.error.HTTPError(request.full_url, 429, "busy", headers, io.BytesIO(b"{}"))
 
+    monkeypatch.setattr(api_client.time, "time", lambda: 60.0)
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     assert api_client.http_get("https://video.example", {"Authorization": "Bearer x"}, 3) == Reply(429, JSON, "{}", 12)
 
 
-def test_a_poll_records_every_page_of_long_and_short_videos(spark, tmp_path):
+@pytest.mark.parametrize("read_ahead", [False, True])
+def test_a_poll_records_every_page_of_long_and_short_videos(spark, tmp_path, read_ahead):
     events = {"long": 2_137, "even": 200, "none": 0, "short": 5, "broken": 900}
 
     def transport(url, headers, timeout):
@@ -92,7 +96,9 @@ def test_a_poll_records_every_page_of_long_and_short_videos(spark, tmp_path):
         return Reply(200, JSON, json.dumps([{}] * min(events[query["media_id"]] - (page - 1) * 100, 100)))
 
     tracked = frame(spark, "tracked_media", [(media,) for media in [*events, "long"]])
-    poll = poll_api(tracked, client_with(transport, backoff=0), str(tmp_path), connections=2, pages_per_range=2)
+    client = client_with(transport, backoff=0)
+    poll = poll_api(tracked, client, str(tmp_path), connections=2, pages_per_range=2, read_ahead=read_ahead)
+    assert (poll.pages.count() > 22 + 3 + 1 + 1 + 7) == read_ahead
 
     assert_rows(
         paging.walk_summary(paging.walk_pages(poll.tracked, poll.pages)),
@@ -108,3 +114,18 @@ def test_a_poll_records_every_page_of_long_and_short_videos(spark, tmp_path):
     assert poll.pages.select("request_id").distinct().count() == poll.pages.count()
     failures = poll_summary(poll).where("media_id = 'broken'").select("endpoint", "failed_requests")
     assert_rows(failures, [("events", 4), ("metadata", 1)])
+
+
+def test_an_event_that_occurs_during_a_run_lands_with_the_next(spark, lake, failing):
+    def run(started, events):
+        reply = Reply(200, JSON, page_body(events, first=at()))
+        ingest.poll_and_ingest(frame(spark, "tracked_media", [("m1",)]), client_with(lambda *_: reply), lake, started, 1)
+
+    # Events come one a second. The first run starts with the first, sees the second too, and misses the third.
+    run(at(), events=2)
+    with failing(landing, "append_event_texts"):
+        run(at(60), events=3)
+    assert state.read_checkpoint(spark, lake) == text(at())
+    run(at(days=1), events=3)
+    landed = landing.read_events(spark, lake.landing).selectExpr("day(load_date)", "right(received_at, 3)")
+    assert_rows(landed, [(1, "00Z"), (2, "01Z"), (2, "02Z")])

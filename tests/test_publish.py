@@ -2,30 +2,72 @@
 
 import csv
 import os
+import re
+from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 
-from tests.comparison import assert_rows
-from tests.samples import at, frame, play, star
-from watchlake.jobs import publish
+from tests.comparison import assert_rows, executed_plan
+from tests.samples import RUN_TIME, at, event, frame, play, star, write_files
+from watchlake.jobs import medallion, publish, releases
 from watchlake.lake import Lake
+from watchlake.operators.star import Selection
 from watchlake.plans.dataset import new_database
-from watchlake.sources import catalog, csv_files
+from watchlake.sources import catalog, csv_files, tables
 
 
 def test_registering_again_loses_nothing_and_shows_new_data(spark, lake):
     database = new_database()
     publish.publish_gold(star(spark, [play("m1", "v1")]), lake, database)
-    publish.register_gold(spark, lake, database)
+    releases.register_gold(spark, lake, database)
     assert_rows(spark.sql(f"SELECT date FROM {database}.fact_media_engagement"), [(at(),)])
     publish.publish_gold(star(spark, [play("m1", "v1", "pending")]), lake, database)
     assert_rows(spark.sql(f"SELECT date FROM {database}.fact_media_engagement"), [(None,)])
 
 
+def refresh(spark, lake, database, media):
+    write_files(lake.landing, {"a.json": [event(media)]})
+    return medallion.refresh_all(spark, lake, RUN_TIME, database=database)
+
+
+def shown(spark, database):
+    return publish.registered_star(spark, database).records().select("media_id", "title")
+
+
+def test_gold_stays_readable_through_stopped_and_finished_refreshes(spark, lake, failing):
+    database = new_database()
+    refresh(spark, lake, database, "first")
+    with failing(releases, "write_table", tables.write_table):
+        refresh(spark, lake, database, "never shown")
+    assert_rows(shown(spark, database), [("first", "Intro")])
+    assert_rows(publish.stored_star(spark, lake).fact.select("media_id"), [("first",)])
+
+    with failing(releases.Release, "publish", lambda release: Path(lake.gold, "_published", "1").touch()):
+        refresh(spark, lake, database, "second")
+    with failing(releases, "write_table", tables.write_table):
+        refresh(spark, lake, database, "never shown")
+    begun = shown(spark, database)
+    refresh(spark, lake, database, "third")
+    assert_rows(begun, [("second", "Intro")])
+    assert_rows(shown(spark, database), [("third", "Intro")])
+
+
+def test_a_date_range_prunes_the_rebuilt_fact_in_a_plain_session(spark, lake):
+    plain, database = spark.newSession(), new_database()
+    plain.conf.unset("spark.sql.parquet.outputTimestampType")
+    refresh(plain, lake, database, "m1")
+    for gold in (publish.stored_star(plain, lake), publish.registered_star(plain, database)):
+        plan = executed_plan(gold.where(Selection(date(2024, 1, 1), date(2024, 1, 1))).plays())
+        assert re.search(r"PartitionFilters: \[[^]]*day#\d+ >= 2024-01-01", plan)
+    [file] = Path(releases.table_path(plain, lake, "fact_media_engagement")).rglob("*.parquet")
+    assert pyarrow.parquet.ParquetFile(file).schema.column(2).physical_type == "INT64"
+
+
 def test_a_lake_at_a_relative_path_with_odd_characters_can_be_registered(spark, tmp_path):
     database = new_database()
     publish.publish_gold(star(spark, [play("m1", "v1")]), Lake(os.path.relpath(tmp_path / "Ann's lake")), database)
@@ -34,7 +76,7 @@ def test_a_lake_at_a_relative_path_with_odd_characters_can_be_registered(spark,
 
 def test_a_mistyped_lake_is_an_error_and_not_an_empty_dashboard(spark, lake):
     with pytest.raises(AnalysisException):
-        publish.register_gold(spark, lake, new_database())
+        releases.register_gold(spark, lake, new_database())
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         publish.stored_star(spark, lake)
 

@@ -3,6 +3,7 @@
 import os
 import time
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from tests.comparison import assert_rows
 from tests.samples import EXTREME_TIMES, at, event, frame, landed, page_body, replies, write_files
 from watchlake.jobs import medallion
 from watchlake.schemas import DATASET_TABLES
-from watchlake.sources import landing, merge_target, tables
+from watchlake.sources import change_log, landing, merge_target, tables
 from watchlake.streaming import intake, totals, visitors
 from watchlake.streaming.dimensions import join_dimension
 from watchlake.streaming.runner import start_stream
@@ -35,7 +36,7 @@ def test_bronze_takes_each_file_once(spark, lake):
         intake.start_bronze_append(spark, lake).awaitTermination()
 
     # The HTML file is made up to be corrupt.
-    write_files(lake.landing, {"load_date=2024-05-02/a.json": [event(new=1), event()], "b.json": "<html>"})
+    write_files(lake.landing, {"load_date=2024-05-02/part-00001-a": [event(new=1), event()], "b.json": "<html>"})
     run()
     # What a stop between writing a batch and committing it to the checkpoint leaves behind.
     for commit in Path(lake.stream_state("bronze"), "commits").iterdir():
@@ -127,6 +128,36 @@ def test_each_revision_takes_back_the_percent_counted_before(spark, lake, delive
         assert_rows(totals.VIDEO_PERFORMANCE.read(spark, lake), [("Intro", 2, 1, mean)])
 
 
+@pytest.mark.parametrize("extreme", ["1e18", "-1.7e308"])
+def test_an_extreme_percent_leaves_no_trace_once_it_is_revised(spark, lake, deliver, extreme):
+    media = frame(spark, "stored_media", [("m1", "Intro")])
+    for row in (landed(percent=extreme), landed(visitor="v2", percent="40"), landed(percent="20", load=2)):
+        deliver(lambda stream: totals.start_video_performance(stream, media, lake), row)
+    assert totals.VIDEO_PERFORMANCE.read(spark, lake).first().avg_watched_pct == 30.0
+
+
+@pytest.mark.parametrize(
+    "start, table",
+    [(visitors.start_visitor_loyalty, visitors.VISITOR_LOYALTY), (visitors.start_viewing_sessions, visitors.VIEWING_SESSIONS)],
+    ids=["loyalty", "sessions"],
+)
+def test_a_batch_writes_only_its_own_rows_until_a_compaction(spark, lake, deliver, failing, monkeypatch, start, table):
+    folder, start = Path(lake.gold_table(table.name)), partial(start, lake=lake)
+    deliver(start, *(landed(visitor=f"v{key}") for key in range(300)))
+    stored = set(folder.rglob("*.parquet"))
+    with failing(change_log, "append_rows", tables.append_rows):
+        deliver(start, landed(when=at(1)))
+    assert stored < set(folder.rglob("*.parquet")) and spark.read.parquet(str(folder)).count() == 301
+
+    monkeypatch.setattr(change_log, "MIN_COMPACTION_BYTES", 0)
+    with failing(merge_target, "replace_partitions", tables.replace_partitions):
+        deliver(start)
+    assert_rows(table.read(spark, lake).groupBy("plays").count(), [(1, 299), (2, 1)])
+    deliver(start)
+    assert_rows(table.read(spark, lake).groupBy("plays").count(), [(1, 299), (2, 1)])
+    assert spark.read.parquet(f"{folder}/part=recent").count() == 1
+
+
 def test_a_dimension_too_large_to_broadcast_is_joined_with_salt(spark):
     rows = frame(spark, "media_id string, number int", [("m1", number) for number in range(99)] + [("m2", 0)])
     joined = join_dimension(rows, frame(spark, "media_id string, title string", [("m1", "A")]), "media_id", 0)

@@ -13,7 +13,7 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 
 from watchlake.functions.times import as_utc, days_between
-from watchlake.jobs import daily, increments, ingest, medallion, publish
+from watchlake.jobs import daily, increments, ingest, medallion, publish, releases
 from watchlake.lake import Lake
 from watchlake.operators.star import Selection
 from watchlake.plans import (
@@ -61,45 +61,55 @@ def named_queries(modules: Sequence[ModuleType] = QUERY_MODULES) -> dict[str, Ca
 
 def _poll(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fetch the tracked videos' metadata and events from the API, and record the replies."""
-    if TOKEN_VARIABLE not in os.environ:
-        raise SystemExit(f"set {TOKEN_VARIABLE} to the API's bearer token")
-    client = ApiClient(
-        options.events_url, options.media_url, os.environ[TOKEN_VARIABLE], options.api_version, options.version_header
-    )
-    tracked = spark.read.text(options.tracked).selectExpr("trim(value) AS media_id").where("media_id <> ''")
-    poll = polling.poll_api(tracked, client, options.replies, options.connections)
+    client, tracked = _client(options), _tracked(spark, options)
+    poll = polling.poll_api(tracked, client, options.replies, options.connections, read_ahead=options.read_ahead)
     polling.poll_summary(poll).groupBy("endpoint").sum().show()
 
 
+def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Poll the API, land the new events and save the checkpoint, in one run."""
+    client = _client(options)
+    ingest.poll_and_ingest(_tracked(spark, options), client, _lake(options), options.run_time, options.connections)
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Land the new events of a recorded poll."""
     job = ingest.ingest_since_marks if options.marks else ingest.ingest_since_checkpoint
-    job(polling.recorded_poll(spark, options.replies), _lake(options), options.run_time)
+    job(polling.recorded_poll(spark, options.replies), _lake(options), _run_time(spark, options))
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Rebuild bronze, silver and gold from the whole landing zone."""
-    medallion.refresh_all(spark, _lake(options), options.run_time, options.mask_addresses)
+    lake, run_time = _lake(options), _run_time(spark, options)
+    medallion.refresh_all(spark, lake, run_time, options.mask_addresses, options.database, options.allow_empty)
+
+
+def _recover(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rebuild the tiers, reading events of the outdated layout by their old field names."""
+    lake, run_time = _lake(options), _run_time(spark, options)
+    medallion.recover_outdated_plays(spark, lake, run_time, options.mask_addresses, options.database).show()
 
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Fold only the new loads into bronze, silver and gold."""
-    increments.update_tiers(spark, _lake(options), options.run_time, options.mask_addresses, options.since)
+    """Fold only the new and changed loads into bronze, silver and gold."""
+    increments.update_tiers(spark, _lake(options), _run_time(spark, options), options.mask_addresses)
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
     """Reload a range of load days into bronze."""
-    medallion.backfill_bronze(spark, _lake(options), days_between(options.first, options.last), options.run_time)
+    days = days_between(options.first, options.last)
+    medallion.backfill_bronze(spark, _lake(options), days, _run_time(spark, options))
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ingest a recorded poll, bring all tiers up to date, register gold and show the last two weeks."""
-    today = as_utc(options.run_time).date()
+    run_time = _run_time(spark, options)
+    today = as_utc(run_time).date()
     trend = daily.run_day(
         polling.recorded_poll(spark, options.replies),
         _lake(options),
         options.database,
-        options.run_time,
+        run_time,
         use_marks=options.marks,
         incremental=options.incremental,
         mask_addresses=options.mask_addresses,
@@ -116,13 +126,13 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _register(spark: SparkSession, options: argparse.Namespace) -> None:
     """Register the gold tables in the catalog and describe them."""
-    publish.register_gold(spark, _lake(options), options.database)
+    releases.register_gold(spark, _lake(options), options.database)
     publish.describe_gold(spark, options.database).show(truncate=False)
 
 
 def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compute every dashboard panel into the gold table dashboard_panels."""
-    publish.register_gold(spark, _lake(options), options.database)
+    releases.register_gold(spark, _lake(options), options.database)
     panels = publish.dashboard_panels(spark, options.database, _selection(options))
     medallion.write_gold_table(panels, _lake(options), "dashboard_panels").where("panel = 'total'").show()
 
@@ -153,6 +163,24 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
+def _client(options: argparse.Namespace) -> ApiClient:
+    if TOKEN_VARIABLE not in os.environ:
+        raise SystemExit(f"set {TOKEN_VARIABLE} to the API's bearer token")
+    token = os.environ[TOKEN_VARIABLE]
+    return ApiClient(options.events_url, options.media_url, token, options.api_version, options.version_header)
+
+
+def _tracked(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return spark.read.text(options.tracked).selectExpr("trim(value) AS media_id").where("media_id <> ''")
+
+
+def _run_time(spark: SparkSession, options: argparse.Namespace) -> datetime:
+    """A checkpoint later than the start of its poll would skip the events in between for good."""
+    if options.run_time:
+        return options.run_time
+    return polling.recorded_start(spark, options.replies) if "replies" in options else datetime.now(timezone.utc)
+
+
 def _lake(options: argparse.Namespace) -> Lake:
     return Lake(options.lake.rstrip("/"), options.table_format)
 
@@ -166,10 +194,12 @@ def _parser() -> argparse.ArgumentParser:
     api = ["--events-url", "--media-url", "--api-version", "--version-header", "--connections"]
     build = [*lake, "--run-time", "--mask-addresses"]
     commands = {
-        "poll": (_poll, ["--tracked", "--replies", *api]),
+        "poll": (_poll, ["--tracked", "--replies", *api, "--read-ahead"]),
+        "fetch": (_fetch, [*lake, "--tracked", *api, "--run-time"]),
         "ingest": (_ingest, [*lake, "--replies", "--run-time", "--marks"]),
-        "refresh": (_refresh, build),
-        "update": (_update, [*build, "--since"]),
+        "refresh": (_refresh, [*build, "--database", "--allow-empty"]),
+        "recover": (_recover, [*build, "--database"]),
+        "update": (_update, build),
         "backfill": (_backfill, [*lake, "--first", "--last", "--run-time"]),
         "daily": (_daily, [*build, "--replies", "--database", "--marks", "--incremental"]),
         "stream": (_stream, ["table", *lake, "--every"]),
@@ -198,12 +228,13 @@ def _known_options() -> dict[str, dict]:
         "--lake": {"required": True, "help": "storage location of all tiers"},
         "--table-format": {"default": "parquet", "help": "format of bronze, silver and gold"},
         "--replies": {"required": True, "help": "folder of a poll's recorded replies"},
-        "--run-time": {"type": datetime.fromisoformat, "default": now, "help": "default: now"},
+        "--run-time": {"type": datetime.fromisoformat, "help": "default: when the recorded poll began, or else now"},
         "--marks": {"action": "store_true", "help": "keep one high-water mark per video, not one checkpoint"},
         "--incremental": {"action": "store_true", "help": "update the tiers from new loads instead of rebuilding them"},
         "--mask-addresses": {"action": "store_true", "help": "keep full addresses out of gold"},
         "--database": {"default": "video_analytics", "help": "catalog database of the gold tables"},
-        "--since": {**day, "help": "also look for added files in the load folders from this day on"},
+        "--allow-empty": {"action": "store_true", "help": "replace the tables even if no event has landed"},
+        "--read-ahead": {"action": "store_true", "help": "fetch a busy video's pages in parallel"},
         "--first": {**day, "required": True, "help": "first load day"},
         "--last": {**day, "required": True, "help": "last load day"},
         "--start": {**day, "help": "first UTC day; the range needs both ends"},

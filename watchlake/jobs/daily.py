@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from watchlake.jobs import increments, ingest, medallion, publish
+from watchlake.jobs import increments, ingest, medallion, publish, releases
 from watchlake.lake import Lake
 from watchlake.operators import metrics
 from watchlake.operators.star import Selection
@@ -31,19 +31,21 @@ def run_day(
 ) -> DataFrame:
     """Ingest, rebuild all tiers, register gold and return the daily trend of the `reported` plays.
 
+    `run_time` becomes the checkpoint, so it must not be later than the start of the poll.
     With `incremental`, the tiers are updated from the new loads rather than rebuilt. A failed stage
     raises, so no later one runs. Starting over is always safe: events that land twice are
     deduplicated, and every other stage can be repeated.
     """
     spark = poll.pages.sparkSession
     land_events = ingest.ingest_since_marks if use_marks else ingest.ingest_since_checkpoint
-    build_tiers = increments.update_tiers if incremental else medallion.refresh_all
 
-    logger.info("stage 1 of 3: ingest")
+    logger.info("stage 1 of 2: ingest")
     land_events(poll, lake, run_time)
-    logger.info("stage 2 of 3: build bronze, silver and gold")
-    build_tiers(spark, lake, run_time, mask_addresses)
-    logger.info("stage 3 of 3: register gold in %s", database)
-    publish.register_gold(spark, lake, database)
+    logger.info("stage 2 of 2: build bronze, silver and gold, and register gold in %s", database)
+    if incremental:
+        increments.update_tiers(spark, lake, run_time, mask_addresses)
+        releases.register_gold(spark, lake, database)
+    else:
+        medallion.refresh_all(spark, lake, run_time, mask_addresses, database)
     plays = publish.registered_star(spark, database).where(reported).plays()
     return metrics.daily_trend(plays, metrics.active_videos())

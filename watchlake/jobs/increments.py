@@ -1,74 +1,61 @@
-"""Bringing bronze, silver and gold up to date from the loads that are new.
+"""Bringing bronze, silver and gold up to date from the loads that are new or have changed.
 
-A full refresh reads all history every time. An update reads only the new landing folders and
-rewrites only the event days that they touch, so it is the daily job of a large lake. Silver and the
-fact are partitioned by event day and hold the same events as after a refresh, with two exceptions:
-files outside the `load_date=` folders are not read, and a field that no event has gets no default.
+A full refresh reads all history every time. An update lists the landing zone but reads only the loads
+whose files differ from those it has seen, so it is the daily job of a large lake. In whatever order
+loads arrive, silver, the fact and the visitors hold the same rows as after a refresh, except that a
+field that no event has gets no default.
 """
 
 from __future__ import annotations
 
-import itertools
 import logging
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from watchlake.functions.times import utc_day
-from watchlake.functions.values import masked_address
 from watchlake.jobs import medallion, merges
 from watchlake.lake import Lake
 from watchlake.operators import gold
+from watchlake.operators.frames import lookup
 from watchlake.schemas import DIM_MEDIA, DIM_VISITOR, FACT_ENGAGEMENT, GOLD_SCHEMAS
+from watchlake.scratch import working_tables
 from watchlake.sources import landing
 from watchlake.sources.files import StoragePath
 from watchlake.sources.merge_target import check_mergeable
-from watchlake.sources.tables import replace_partitions
 
 logger = logging.getLogger(__name__)
 
 
-def update_tiers(
-    spark: SparkSession, lake: Lake, run_time: datetime, mask_addresses: bool = False, since: date | None = None
-) -> list[date]:
+@working_tables()
+def update_tiers(spark: SparkSession, lake: Lake, run_time: datetime, mask_addresses: bool = False) -> list[str | None]:
     """Fold the pending loads into all tiers and return their days. The first update of a lake takes every load.
 
-    A load is marked as done only after gold has it, and every step can be repeated, so an update
-    that stopped is simply run again. `since` looks for files that were added to older folders.
+    Files whose path names no day form the load of day None. A load is marked as done only after gold
+    has it, and every step can be repeated, so an update that stopped is simply run again.
     """
     _prepare_folders(spark, lake)
     # The marks lie inside silver, so that they cannot outlive the table they describe.
-    done = StoragePath(spark, f"{lake.silver}/_loads")
-    pending = _pending_loads(spark, lake, done.names(), since)
+    marks = StoragePath(spark, f"{lake.silver}/_loads")
+    done = set(marks.names())
+    pending = [load for load in landing.list_loads(spark, lake.landing) if load.mark not in done]
     if not pending:
         return []
-    logger.info("updating %s from %d load days", lake.root, len(pending))
+    days = [load.day for load in pending]
+    logger.info("updating %s from %d loads", lake.root, len(days))
 
-    medallion.backfill_bronze(spark, lake, pending, run_time)
-    landed = medallion.read_bronze_loads(spark, lake, pending)
-    event_days = merges.merge_into_silver(landed, lake.silver)
+    medallion.backfill_bronze(spark, lake, days, run_time, anywhere=any(load.scattered for load in pending))
+    landed = medallion.read_bronze_loads(spark, lake, days)
+    events = merges.merge_into_silver(landed, lake.silver)
     merges.merge_into_media(landed, lake.gold_table(DIM_MEDIA))
-    shown = landed.withColumn("ip", masked_address(F.col("ip"))) if mask_addresses else landed
-    merges.merge_into_visitors(shown, lake.gold_table(DIM_VISITOR))
-    fact = gold.engagement_fact(merges.silver_table(spark, lake.silver).read(event_days))
-    replace_partitions(fact.withColumn("day", utc_day(F.col("date"))), lake.gold_table(FACT_ENGAGEMENT), "day")
-
-    for mark in pending.values():
-        (done / mark).touch()
-    return list(pending)
-
-
-def _pending_loads(spark: SparkSession, lake: Lake, done: list[str], since: date | None) -> dict[date, str]:
-    """The load days to fold in, oldest first, each with its mark.
-
-    A mark is `<day>_<bytes in the day's folder>`, so added files make a day pending again. All later
-    days are then folded in with it, or its older titles and addresses would replace theirs.
-    """
-    latest = max((date.fromisoformat(mark.split("_")[0]) for mark in done), default=date.min)
-    sizes = landing.load_sizes(spark, lake.landing, since=min(since or latest, latest))
-    marks = ((day, f"{day}_{size}") for day, size in sizes.items())
-    return dict(itertools.dropwhile(lambda entry: entry[1] in done, marks))
+    # Events at one instant share a day, so those days settle every tie that this load can change.
+    nearby = merges.silver_table(spark, lake.silver).read_days(events.days)
+    seen = gold.latest_sightings(lookup(nearby, events.rows.select("visitor_id").distinct(), "visitor_id", "left_semi"))
+    merges.merge_sightings(gold.mask_addresses(seen) if mask_addresses else seen, lake.gold_table(DIM_VISITOR))
+    merges.follow_silver_in_fact(events.rows, lake.gold_table(FACT_ENGAGEMENT))
+
+    for load in pending:
+        (marks / load.mark).touch()
+    return days
 
 
 def _prepare_folders(spark: SparkSession, lake: Lake) -> None:

@@ -7,7 +7,7 @@ time, which is harmless: silver keeps one row per event.
 from __future__ import annotations
 
 import logging
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -18,7 +18,9 @@ from watchlake.lake import Lake
 from watchlake.operators import marks, paging, titles
 from watchlake.scratch import materialize, working_tables
 from watchlake.sources import landing, state
-from watchlake.sources.polling import Poll
+from watchlake.sources.api_client import ApiClient
+from watchlake.sources.files import StoragePath
+from watchlake.sources.polling import CONNECTIONS, Poll, poll_api
 from watchlake.sources.tables import append_rows
 
 LOOKBACK = timedelta(hours=1)
@@ -26,6 +28,24 @@ LOOKBACK = timedelta(hours=1)
 logger = logging.getLogger(__name__)
 
 
+@working_tables()
+def poll_and_ingest(
+    tracked: DataFrame, client: ApiClient, lake: Lake, started: datetime | None = None, connections: int = CONNECTIONS
+) -> None:
+    """Poll the API, land the events from the checkpoint up to the start of this run, and make that the checkpoint.
+
+    An event that occurs while the run is under way is thus left to the next one, whether or not a page showed it.
+    """
+    spark, started = tracked.sparkSession, started or datetime.now(timezone.utc)
+    checkpoint = state.read_checkpoint(spark, lake)
+    poll = poll_api(tracked, client, str(StoragePath(spark, lake.polls).new_child(f"{started:%Y%m%d}")), connections)
+    events = paging.walked_event_texts(paging.walk_pages(poll.tracked, poll.pages), poll.pages)
+    fresh = marks.in_period(events, checkpoint, started)
+    landing.append_event_texts(_stamp(fresh, poll, started), lake.landing, as_utc(started).date())
+    _log_rejects(paging.rejected(paging.judge_replies(poll.pages)), poll, lake, started)
+    state.save_checkpoint(spark, lake, started)
+
+
 @working_tables()
 def ingest_since_checkpoint(poll: Poll, lake: Lake, run_time: datetime) -> None:
     """Land the events after the lake's one checkpoint, then move the checkpoint to `run_time`.
@@ -39,7 +59,7 @@ def ingest_since_checkpoint(poll: Poll, lake: Lake, run_time: datetime) -> None:
     walk = paging.walk_pages(poll.tracked, poll.pages)
     fresh = marks.after_checkpoint(paging.walked_event_texts(walk, poll.pages), checkpoint)
     landing.append_event_texts(_stamp(fresh, poll, run_time), lake.landing, as_utc(run_time).date())
-    _log_rejects(walk, poll, lake, run_time)
+    _log_rejects(paging.walked_rejects(walk), poll, lake, run_time)
     state.save_checkpoint(spark, lake, run_time)
 
 
@@ -53,7 +73,7 @@ def ingest_since_marks(poll: Poll, lake: Lake, run_time: datetime, lookback: tim
     fresh = marks.after_marks(paging.walked_event_texts(walk, poll.pages), saved, lookback=lookback)
     fresh = materialize(fresh.select("media_id", "event", "event_time"), "fresh-events")
     landing.append_event_texts(_stamp(fresh, poll, run_time), lake.landing, as_utc(run_time).date())
-    _log_rejects(walk, poll, lake, run_time)
+    _log_rejects(paging.walked_rejects(walk), poll, lake, run_time)
 
     progress = materialize(marks.advance_marks(paging.walk_summary(walk), fresh, saved), "ingest-progress")
     state.append_marks(progress.where(~F.col("new_mark").eqNullSafe(F.col("old_mark"))), lake, "new_mark")
@@ -79,10 +99,10 @@ def _stamp(events: DataFrame, poll: Poll, run_time: datetime) -> DataFrame:
     return titles.with_titles(events, titles.latest_titles(poll.media_replies)).select(stamped.alias("event"))
 
 
-def _log_rejects(walk: DataFrame, poll: Poll, lake: Lake, run_time: datetime) -> None:
+def _log_rejects(bad_pages: DataFrame, poll: Poll, lake: Lake, run_time: datetime) -> None:
     """Append each bad reply, with the start of its body, to the lake's log of rejected replies."""
     failed_lookups = titles.failed_lookups(poll.tracked, poll.media_replies)
-    rejects = paging.walked_rejects(walk).unionByName(failed_lookups)
+    rejects = bad_pages.unionByName(failed_lookups)
     written = Observation()
     entries = rejects.withColumn("rejected_at", instant_literal(run_time)).observe(written, F.count("*").alias("count"))
     append_rows(entries, lake.rejected_replies)

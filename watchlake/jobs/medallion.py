@@ -8,19 +8,22 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from watchlake.jobs.releases import Release, has_gold, register_gold, write_release
 from watchlake.lake import Lake
 from watchlake.operators import bronze, gold, silver
+from watchlake.operators.frames import lookup
 from watchlake.operators.star import Star
-from watchlake.schemas import BRONZE, BRONZE_PARTITIONS, DIM_MEDIA, DIM_VISITOR, FACT_ENGAGEMENT
+from watchlake.schemas import BRONZE, BRONZE_PARTITIONS, EVENT_KEY
 from watchlake.scratch import materialize
 from watchlake.session import default_settings
 from watchlake.sources import landing
 from watchlake.sources.tables import (
+    Day,
     empty_table,
     is_partitioned,
     read_or_empty,
@@ -32,22 +35,56 @@ from watchlake.sources.tables import (
 logger = logging.getLogger(__name__)
 
 
-def refresh_all(spark: SparkSession, lake: Lake, run_time: datetime, mask_addresses: bool = False) -> Star:
-    """Replace bronze, silver and the three gold tables, and return gold.
+def refresh_all(
+    spark: SparkSession,
+    lake: Lake,
+    run_time: datetime,
+    mask_addresses: bool = False,
+    database: str | None = None,
+    allow_empty: bool = False,
+) -> Star:
+    """Replace bronze, silver and the three gold tables, switch the names in `database` to them, and return gold.
 
-    A missing or empty landing zone is no error and gives empty results. It is more often a wrong
-    path than an empty history, though, so it never replaces tables that exist.
+    A missing landing zone, or one without events, is no error and gives empty results. It is more often
+    a wrong path than an empty history, though, so it replaces tables that exist only with `allow_empty`.
     """
-    if _would_wipe(spark, lake):
+    if not allow_empty and _would_wipe(spark, lake):
+        if database and has_gold(spark, lake):
+            register_gold(spark, lake, database)
         return gold.build_star(silver.conform(empty_table(spark, BRONZE)), mask_addresses)
+    return write_tiers(spark, lake, run_time, mask_addresses, database).publish()
+
+
+def write_tiers(
+    spark: SparkSession, lake: Lake, run_time: datetime, mask_addresses: bool = False, database: str | None = None
+) -> Release:
+    """Replace bronze and silver, and write the gold tables without showing them to readers yet."""
     events, absent_fields = _replace_bronze(spark, lake, run_time)
-    return refresh_gold(refresh_silver(events.drop(*absent_fields), lake, run_time), lake, mask_addresses)
+    star = gold.build_star(refresh_silver(events.drop(*absent_fields), lake, run_time), mask_addresses)
+    return write_release(star, lake, database)
+
+
+def recover_outdated_plays(
+    spark: SparkSession, lake: Lake, run_time: datetime, mask_addresses: bool = False, database: str | None = None
+) -> DataFrame:
+    """A refresh that reads events of the outdated layout by their old field names, and applies no defaults.
+
+    A plain refresh finds no visitor or time in them, and so collapses them into one play per video.
+    Bronze keeps them as they landed. Returns the silver events whose copies were all outdated.
+    """
+    if _would_wipe(spark, lake):
+        return silver.build_silver(silver.conform(empty_table(spark, BRONZE)), run_time)
+    landed = bronze.with_current_names(_replace_bronze(spark, lake, run_time)[0])
+    events = refresh_silver(landed, lake, run_time)
+    write_release(gold.build_star(events, mask_addresses), lake, database).publish()
+    origins = landed.groupBy(*silver.landed_event_key()).agg(F.bool_and("was_outdated").alias("recovered"))
+    return lookup(events, origins.where("recovered"), EVENT_KEY, "left_semi")
 
 
 def load_bronze(spark: SparkSession, lake: Lake, run_time: datetime) -> DataFrame:
     """Replace bronze with every landed event and field, and return its events.
 
-    As in `refresh_all`, a landing zone without files leaves an existing table alone.
+    As in `refresh_all`, a landing zone without events leaves an existing table alone.
     """
     if _would_wipe(spark, lake):
         return _events_of(empty_table(spark, BRONZE))
@@ -55,14 +92,16 @@ def load_bronze(spark: SparkSession, lake: Lake, run_time: datetime) -> DataFram
     return events
 
 
-def backfill_bronze(spark: SparkSession, lake: Lake, load_dates: Iterable[date], run_time: datetime) -> None:
+def backfill_bronze(
+    spark: SparkSession, lake: Lake, load_dates: Iterable[Day], run_time: datetime, anywhere: bool = False
+) -> None:
     """Reload some load days into a Parquet bronze table.
 
-    Only those days' folders are read. A day whose folder is missing or holds no events keeps its
-    events, and one without corrupt files keeps the record of those it had.
+    Only those days' folders are listed, unless their files may lie `anywhere` in the zone. A day without
+    events keeps those it had, and one without corrupt files keeps their record.
     """
     with default_settings(spark, landing.small_file_settings(spark)):
-        rows = bronze.bronze_rows(_landed_records(spark, lake, load_dates), run_time)
+        rows = bronze.bronze_rows(_landed_records(spark, lake, load_dates, anywhere), run_time)
         replace_partitions(rows, lake.bronze, BRONZE_PARTITIONS)
 
 
@@ -71,7 +110,7 @@ def read_bronze(spark: SparkSession, lake: Lake) -> DataFrame:
     return _events_of(read_or_empty(spark, lake.bronze, BRONZE, lake.table_format))
 
 
-def read_bronze_loads(spark: SparkSession, lake: Lake, load_dates: Iterable[date]) -> DataFrame:
+def read_bronze_loads(spark: SparkSession, lake: Lake, load_dates: Iterable[Day]) -> DataFrame:
     """The events of some load days in a Parquet bronze table, without listing the other days."""
     events = _events_of(empty_table(spark, BRONZE))
     return read_partitions(spark, f"{lake.bronze}/verdict={bronze.VALID}", events.schema, "load_date", load_dates)
@@ -98,21 +137,6 @@ def refresh_silver(landed: DataFrame, lake: Lake, run_time: datetime) -> DataFra
     return write_table(rows, lake.silver, table_format=lake.table_format)
 
 
-def refresh_gold(events: DataFrame, lake: Lake, mask_addresses: bool = False) -> Star:
-    """Replace the three gold tables with those built from silver `events`."""
-    return write_star(gold.build_star(events, mask_addresses), lake)
-
-
-def write_star(star: Star, lake: Lake) -> Star:
-    """Replace the three gold tables, dimensions first, and return them as read back.
-
-    Each file of the fact is in time order, so that a date range skips most of its pages.
-    """
-    media = write_gold_table(star.media, lake, DIM_MEDIA)
-    visitors = write_gold_table(star.visitors, lake, DIM_VISITOR)
-    return Star(write_gold_table(star.fact.sortWithinPartitions("date"), lake, FACT_ENGAGEMENT), media, visitors)
-
-
 def write_gold_table(rows: DataFrame, lake: Lake, name: str) -> DataFrame:
     """Replace rows and schema of one gold table, and return it as read back."""
     return write_table(rows, lake.gold_table(name), table_format=lake.table_format)
@@ -127,8 +151,11 @@ def _replace_bronze(spark: SparkSession, lake: Lake, run_time: datetime) -> tupl
     return _events_of(stored), [name for name, is_present in presence.get.items() if not is_present]
 
 
-def _landed_records(spark: SparkSession, lake: Lake, load_dates: Iterable[date] | None = None) -> DataFrame:
-    return bronze.document_records(bronze.judge_documents(landing.read_documents(spark, lake.landing, load_dates)))
+def _landed_records(
+    spark: SparkSession, lake: Lake, load_dates: Iterable[Day] | None = None, anywhere: bool = False
+) -> DataFrame:
+    documents = landing.read_documents(spark, lake.landing, load_dates, anywhere)
+    return bronze.document_records(bronze.judge_documents(documents))
 
 
 def _events_of(rows: DataFrame) -> DataFrame:
@@ -136,8 +163,9 @@ def _events_of(rows: DataFrame) -> DataFrame:
 
 
 def _would_wipe(spark: SparkSession, lake: Lake) -> bool:
-    """Whether bronze has rows although the landing zone has no files."""
-    if is_partitioned(spark, lake.bronze) and landing.read_documents(spark, lake.landing).isEmpty():
-        logger.warning("no files in %s; the existing tables are left as they are", lake.landing)
+    """Whether the lake has tables although its landing zone has no events."""
+    has_tables = is_partitioned(spark, lake.bronze) or has_gold(spark, lake)
+    if has_tables and _landed_records(spark, lake).where(F.col("fields").isNotNull()).isEmpty():
+        logger.warning("no events in %s; the existing tables are left as they are", lake.landing)
         return True
     return False

@@ -1,59 +1,68 @@
 """Merging a load into a stored table instead of rebuilding it.
 
-Event tables are partitioned by the event's own UTC day. All copies of an event share that day, so
-a merge reads and rewrites only the days that its load touches. A load's keys are spread all over a
-dimension, so that is rewritten whole. Merging a load again changes no event, title or address.
+What a merge writes grows with its load: event tables are keyed tables, and the visitors, who grow
+with the events, are a change log. Only the videos are rewritten whole. Merging a load again changes no
+event, title or address.
 """
 
 from __future__ import annotations
 
+import operator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchlake.operators import gold, silver
-from watchlake.operators.frames import with_instant
+from watchlake.operators.frames import keep_greatest, lookup, not_null, with_instant
 from watchlake.operators.metrics import avg_watched_pct, unique_visitors
-from watchlake.sources.merge_target import ONLY_PARTITION, MergeTarget
-from watchlake.sources.tables import Day, clustered, read_or_empty, replace_partitions
+from watchlake.schemas import EVENT_KEY, FACT_ENGAGEMENT, GOLD_SCHEMAS
+from watchlake.scratch import materialize, working_tables
+from watchlake.sources.change_log import VERSION, ChangeLog
+from watchlake.sources.keyed_table import KeyedTable, Merged
+from watchlake.sources.merge_target import MergeTarget
+from watchlake.sources.tables import read_or_empty
 
 _EVENT = "media_id string, visitor_id string, captured_timestamp string"
-_VERSION = "extracted_at string, watched_percent double"
+_COPY = "extracted_at string, watched_percent double"
 
-SILVER = f"{_EVENT}, surrogate_key string, {_VERSION}, title string, ip_address string, country string, day date"
+SILVER = f"{_EVENT}, surrogate_key string, {_COPY}, title string, ip_address string, country string, day date"
 # What a summary must remember of each event to tell a late one from a revised one.
-EVENT_LEDGER = f"{_EVENT}, {_VERSION}, day date"
+EVENT_LEDGER = f"{_EVENT}, {_COPY}, day date"
 DAILY_ROLLUP = "day date, media_id string, plays bigint, unique_visitors bigint, avg_watched_pct double"
 
-# Merged gold tables also say, in `outcome` or `is_new`, what the last merge did to each row.
-FACT = (
-    "media_id string, visitor_id string, date string, play_count bigint, play_rate double, "
-    "total_watch_time bigint, watched_percent double, outcome string, day date"
-)
-MEDIA = "media_id string, title string, channel string, created_at timestamp, is_new boolean"
-VISITORS = "visitor_id string, ip_address string, country string, outcome string"
-UPKEEP_COLUMNS = ("outcome", "is_new", ONLY_PARTITION)
+# A fact whose `date` is the raw time text, and one that keeps that text beside the instant.
+FACT = f"{GOLD_SCHEMAS[FACT_ENGAGEMENT].replace('date timestamp', 'date string')}, day date"
+TIMED_FACT = f"{GOLD_SCHEMAS[FACT_ENGAGEMENT]}, captured_timestamp string, day date"
+MEDIA = "media_id string, title string, channel string, created_at timestamp, is_new boolean, titled_at string"
+VISITORS = "visitor_id string, ip_address string, country string, outcome string, seen_at timestamp"
 
 
-def silver_table(spark: SparkSession, path: str) -> MergeTarget:
+def silver_table(spark: SparkSession, path: str) -> KeyedTable:
     """The merged silver table at `path`."""
-    return MergeTarget(spark, path, SILVER, "day")
+    return KeyedTable(spark, path, SILVER, EVENT_KEY)
 
 
-def merge_into_silver(landed: DataFrame, path: str) -> list[Day]:
-    """Insert a load's new events and let later extractions replace known ones; return the days touched."""
-    return _merge_copies(landed, silver_table(landed.sparkSession, path))
+def merge_into_silver(landed: DataFrame, path: str) -> Merged:
+    """Insert a load's new events and let later extractions replace known ones."""
+    events = silver.with_event_day(silver.with_surrogate_key(silver.latest_copies(silver.conform(landed))))
+    ranking = ["extracted_at", "watched_percent", "title", "ip_address", "country"]
+    return silver_table(landed.sparkSession, path).merge(events, ranking, operator.gt)
 
 
+@working_tables()
 def merge_into_daily_rollup(landed: DataFrame, ledger_path: str, rollup_path: str) -> None:
-    """Merge a load into a narrow ledger of events, then restate the summary per day and video for its days.
+    """Merge a load's dated events into a narrow ledger, then restate the summary of their days and videos.
 
-    Distinct counts and revised percents cannot be added to stored totals, so those days are
+    Distinct counts and revised percents cannot be added to stored totals, so those rows are
     summarised afresh. That also makes the job safe to repeat.
     """
-    ledger = MergeTarget(landed.sparkSession, ledger_path, EVENT_LEDGER, "day")
-    events = ledger.read([day for day in _merge_copies(landed, ledger) if day is not None])
-    summary = events.groupBy("day", "media_id").agg(F.count("*").alias("plays"), unique_visitors(), avg_watched_pct())
-    replace_partitions(clustered(summary, "day"), rollup_path, "day")
+    spark, key = landed.sparkSession, ["day", "media_id"]
+    ledger = KeyedTable(spark, ledger_path, EVENT_LEDGER, EVENT_KEY)
+    dated = not_null(silver.with_event_day(silver.latest_percents(landed)), "day")
+    load = ledger.merge(dated, ["extracted_at", "watched_percent"], operator.gt)
+    events = lookup(ledger.read_days(load.days), load.rows.select(*key).distinct(), key, "left_semi")
+    summary = events.groupBy(*key).agg(F.count("*").alias("plays"), unique_visitors(), avg_watched_pct())
+    KeyedTable(spark, rollup_path, DAILY_ROLLUP, key, buckets=1).merge(summary, summary.drop(*key).columns)
 
 
 def read_daily_rollup(spark: SparkSession, path: str) -> DataFrame:
@@ -63,48 +72,62 @@ def read_daily_rollup(spark: SparkSession, path: str) -> DataFrame:
 
 def start_fact(plays: DataFrame, path: str) -> None:
     """Start a merged fact table from existing plays, whose `date` is the raw time text that events are matched by."""
-    rows = silver.with_event_day(plays, "date").withColumn("outcome", F.lit("kept"))
-    MergeTarget(plays.sparkSession, path, FACT, "day").create(rows)
+    KeyedTable(plays.sparkSession, path, FACT, gold.PLAY_KEY).create(silver.with_event_day(plays, "date"))
 
 
 def merge_into_fact(landed: DataFrame, path: str) -> DataFrame:
-    """Insert a load's new plays and revise known ones; return all plays with what this load did to them."""
-    table = MergeTarget(landed.sparkSession, path, FACT, "day")
-    copies = silver.conform(landed)
-    days = table.days_of(silver.with_event_day(copies))
-    table.rewrite(silver.with_event_day(gold.merge_plays(table.read(days), copies), "date"))
-    return table.read().withColumn("outcome", F.when(table.is_on(days), F.col("outcome")).otherwise("kept")).drop("day")
+    """Insert a load's new plays and revise known ones; return all plays with this load's `outcome` for them."""
+    table = KeyedTable(landed.sparkSession, path, FACT, gold.PLAY_KEY)
+    plays = _keyed_plays(silver.with_event_day(silver.latest_percents(landed)))
+    load = table.merge(plays.drop("date").withColumnRenamed("captured_timestamp", "date"), ["watched_percent"])
+    outcomes = load.rows.select(*gold.PLAY_KEY, F.when(F.col("is_new"), "inserted").otherwise("updated").alias("outcome"))
+    return lookup(table.read().drop("day", "bucket"), outcomes, gold.PLAY_KEY).fillna({"outcome": "kept"})
+
+
+def follow_silver_in_fact(events: DataFrame, path: str) -> None:
+    """Give the fact of an updated lake the plays of some current silver `events`."""
+    KeyedTable(events.sparkSession, path, TIMED_FACT, EVENT_KEY).merge(_keyed_plays(events), ["watched_percent"])
 
 
 def start_media(media: DataFrame, path: str) -> None:
     """Start a merged media dimension from existing rows."""
-    rows = with_instant(media, "created_at").withColumn("is_new", F.lit(False))
-    MergeTarget(media.sparkSession, path, MEDIA).create(rows)
+    upkeep = {"is_new": F.lit(False), "titled_at": F.lit(None).cast("string")}
+    MergeTarget(media.sparkSession, path, MEDIA).create(with_instant(media, "created_at").withColumns(upkeep))
 
 
 def merge_into_media(landed: DataFrame, path: str) -> DataFrame:
     """Add a load's new videos and retitle known ones; return the whole dimension."""
     table = MergeTarget(landed.sparkSession, path, MEDIA)
     table.rewrite(gold.merge_media(table.read(), silver.conform(landed)))
-    return table.read()
+    return table.read().drop("titled_at")
 
 
 def start_visitors(visitors: DataFrame, path: str) -> None:
     """Start a merged visitor dimension from existing rows."""
-    MergeTarget(visitors.sparkSession, path, VISITORS).create(visitors.withColumn("outcome", F.lit("kept")))
+    upkeep = {"outcome": F.lit("kept"), "seen_at": F.lit(None).cast("timestamp")}
+    _visitor_log(visitors.sparkSession, path).create(visitors.withColumns(upkeep))
 
 
 def merge_into_visitors(landed: DataFrame, path: str) -> DataFrame:
-    """Add a load's new visitors and move known ones; return the whole dimension."""
-    table = MergeTarget(landed.sparkSession, path, VISITORS)
-    table.rewrite(gold.merge_visitors(table.read(), silver.conform(landed)))
-    return table.read()
-
-
-def _merge_copies(landed: DataFrame, table: MergeTarget) -> list[Day]:
-    """Keep each event's latest copy, stored or landed, on the days of the load; return those days."""
-    columns = [name for name in table.schema.names if name != "surrogate_key"]
-    copies = silver.with_event_day(silver.conform(landed)).select(*columns)
-    days = table.days_of(copies)
-    table.rewrite(silver.with_surrogate_key(silver.latest_copies(table.read(days).select(*columns).union(copies))))
-    return days
+    """Add a load's new visitors and move known ones to where it last saw them; return all with their `outcome`."""
+    places = gold.visitor_dimension(silver.conform(landed))
+    return merge_sightings(places.withColumn("seen_at", F.lit(None).cast("timestamp")), path)
+
+
+@working_tables()
+def merge_sightings(sightings: DataFrame, path: str) -> DataFrame:
+    """`merge_into_visitors` for `latest_sightings`, of which those older than the stored one change nothing."""
+    log = _visitor_log(sightings.sparkSession, path)
+    version, sightings = log.begin(), materialize(sightings, "sightings")
+    known = log.combine(lookup(log.entries(), sightings.select("visitor_id"), "visitor_id", "left_semi"))
+    log.add(gold.visitor_changes(known, sightings), version)
+    outcome = F.when(F.col(VERSION) == version, F.col("outcome")).otherwise("kept")
+    return log.read().withColumn("outcome", outcome).drop("seen_at", VERSION)
+
+
+def _visitor_log(spark: SparkSession, path: str) -> ChangeLog:
+    return ChangeLog(spark, path, VISITORS, lambda entries: keep_greatest(entries, ["visitor_id"], [VERSION]))
+
+
+def _keyed_plays(events: DataFrame) -> DataFrame:
+    return gold.engagement_fact(events, keeping=["captured_timestamp", "day"])

@@ -3,51 +3,43 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchlake.functions.values import without_nan
-from watchlake.jobs.medallion import write_gold_table, write_star
-from watchlake.jobs.merges import UPKEEP_COLUMNS
+from watchlake.jobs.medallion import write_gold_table
+from watchlake.jobs.releases import GOLD_TABLES, reader_query, table_path, write_release
 from watchlake.lake import Lake
 from watchlake.operators import panels
 from watchlake.operators.frames import with_instant
 from watchlake.operators.star import Selection, Star
-from watchlake.schemas import DIM_MEDIA, DIM_VISITOR, FACT_ENGAGEMENT, GOLD_SCHEMAS
+from watchlake.schemas import GOLD_SCHEMAS
 from watchlake.sources import catalog, csv_files
 from watchlake.sources.tables import empty_table, is_bare_folder, read_table
 
-GOLD_TABLES = (FACT_ENGAGEMENT, DIM_MEDIA, DIM_VISITOR)
-
 logger = logging.getLogger(__name__)
 
 
-def register_gold(spark: SparkSession, lake: Lake, database: str, paths: Mapping[str, str] | None = None) -> None:
-    """Name the gold tables in `database`, over their folders in the lake unless `paths` has others."""
-    catalog.create_database(spark, database, f"{lake.root}/warehouse")
-    for name in GOLD_TABLES:
-        path = (paths or {}).get(name, lake.gold_table(name))
-        catalog.register_table(spark, database, name, path, lake.table_format, GOLD_SCHEMAS[name])
-
-
 def publish_gold(star: Star, lake: Lake, database: str) -> None:
     """Write a star under its declared types, with time text as timestamps, and register it."""
-    write_star(Star(with_instant(star.fact), with_instant(star.media, "created_at"), star.visitors), lake)
-    register_gold(star.fact.sparkSession, lake, database)
+    typed = Star(with_instant(star.fact), with_instant(star.media, "created_at"), star.visitors)
+    write_release(typed, lake, database).publish()
 
 
 def registered_star(spark: SparkSession, database: str) -> Star:
     """The gold tables by catalog name."""
-    return Star(*(spark.table(catalog.table_name(database, name)).drop(*UPKEEP_COLUMNS) for name in GOLD_TABLES))
+    return Star(*(spark.table(catalog.table_name(database, name)) for name in GOLD_TABLES))
 
 
 def stored_table(spark: SparkSession, lake: Lake, name: str) -> DataFrame:
     """A gold table by path, whether it was rebuilt or merged."""
-    if is_bare_folder(spark, lake.gold_table(name)):
+    path = table_path(spark, lake, name)
+    if is_bare_folder(spark, path):
         return empty_table(spark, GOLD_SCHEMAS[name])
-    return read_table(spark, lake.gold_table(name), lake.table_format).drop(*UPKEEP_COLUMNS)
+    stored = read_table(spark, path, lake.table_format)
+    return spark.sql(reader_query(name, stored.columns), stored=stored)
 
 
 def stored_star(spark: SparkSession, lake: Lake) -> Star:
@@ -56,11 +48,11 @@ def stored_star(spark: SparkSession, lake: Lake) -> Star:
 
 
 def describe_gold(spark: SparkSession, database: str) -> DataFrame:
-    """Verify a registration through SQL: each column's type, and how many of its table's rows fill it."""
+    """Verify a registration through SQL: each declared column's type, and how many of its table's rows fill it."""
     statements = []
     for name in GOLD_TABLES:
         table = catalog.table_name(database, name)
-        columns = spark.table(table).dtypes
+        columns = spark.table(table).drop("day").dtypes
         cells = ", ".join(
             f"{catalog.literal(column)}, {catalog.literal(data_type)}, count(*), count({catalog.quoted(column)})"
             for column, data_type in columns

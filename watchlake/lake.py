@@ -10,15 +10,20 @@ class Lake:
     """The folders of one deployment.
 
     `table_format` is the format of the five tables that a full refresh rebuilds. State, logs and
-    incrementally merged tables are always Parquet.
+    incrementally merged tables are always Parquet. `landing_zone` names a landing zone that lies elsewhere.
     """
 
     root: str
     table_format: str = "parquet"
+    landing_zone: str | None = None
 
     @property
     def landing(self) -> str:
-        return f"{self.root}/landing"
+        return self.landing_zone or f"{self.root}/landing"
+
+    @property
+    def polls(self) -> str:
+        return f"{self.root}/polls"
 
     @property
     def streamed_events(self) -> str:

@@ -14,18 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructField, StructType
 
 from watchlake.functions.json_text import ANY_FIELDS, wrapped_object_array
-from watchlake.functions.times import instant_literal
+from watchlake.functions.times import instant_literal, load_date_of
 from watchlake.operators.frames import with_computed
 from watchlake.schemas import LANDED_FIELDS, LANDING_EVENTS, WRAPPER_FIELD
 
 VALID, BLANK, CORRUPT = "valid", "blank", "corrupt"
 
 
-def load_date_of(file_path: Column | str) -> Column:
-    """The day in a path's `load_date=` folder; null if it has none."""
-    return F.regexp_extract(file_path, r"(?:^|/)load_date=(\d{4}-\d\d-\d\d)/", 1).try_cast("date")
-
-
 def judge_documents(documents: DataFrame, wrapper: str = WRAPPER_FIELD) -> DataFrame:
     """Give each (`file_path`, `content`) its `load_date`, its `verdict` and, if valid, its `events`.
 
@@ -102,6 +97,23 @@ def as_landed(bronze: DataFrame, schema: str = LANDING_EVENTS) -> DataFrame:
     return bronze.select(*map(typed, StructType.fromDDL(schema)))
 
 
+def is_outdated() -> Column:
+    """Whether a bronze event has a field of the outdated layout and no value in any field that replaced one."""
+    has_old_field = F.arrays_overlap(F.map_keys("other_fields"), F.lit(["visitor_id", "percent_watched"]))
+    return has_old_field & F.coalesce("visitor_key", "received_at", "percent_viewed").isNull()
+
+
+def with_current_names(events: DataFrame) -> DataFrame:
+    """Bronze events with the values of outdated ones under today's field names."""
+    old_values = {
+        "visitor_key": F.col("other_fields")["visitor_id"],
+        "received_at": F.col("created_at"),
+        "percent_viewed": F.col("other_fields")["percent_watched"],
+    }
+    renamed = {name: F.when(is_outdated(), value).otherwise(F.col(name)) for name, value in old_values.items()}
+    return events.withColumns({**renamed, "was_outdated": is_outdated()})
+
+
 def load_summary(bronze: DataFrame) -> DataFrame:
     """Rows, videos and visitors per load day."""
     return bronze.groupBy("load_date").agg(

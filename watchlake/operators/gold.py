@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.functions.times import parse_instant
 from watchlake.functions.values import masked_address
 from watchlake.operators.frames import keep_greatest, lookup, with_instant
-from watchlake.operators.silver import latest_copies
 from watchlake.operators.star import Star
-from watchlake.schemas import CHANNEL, EVENT_KEY, PLAY_COUNT, PLAY_RATE, TOTAL_WATCH_TIME, UNKNOWN_TITLE
+from watchlake.schemas import CHANNEL, PLAY_COUNT, PLAY_RATE, TOTAL_WATCH_TIME, UNKNOWN_TITLE
 
 PLAY_KEY = ("media_id", "visitor_id", "date")
 
@@ -34,10 +35,15 @@ def media_dimension(events: DataFrame, channel: str = CHANNEL) -> DataFrame:
     return earliest.select("media_id", "title", F.lit(channel).alias("channel"), "created_at")
 
 
-def visitor_dimension(events: DataFrame) -> DataFrame:
-    """One row per visitor key, null included, with the address and country of its latest event."""
+def latest_sightings(events: DataFrame) -> DataFrame:
+    """One row per visitor key, null included, with the time (`seen_at`), address and country of its latest event."""
     sightings = events.select("visitor_id", _event_time().alias("seen_at"), "ip_address", "country")
-    return keep_greatest(sightings, ["visitor_id"], ["seen_at", "ip_address", "country"]).drop("seen_at")
+    return keep_greatest(sightings, ["visitor_id"], ["seen_at", "ip_address", "country"])
+
+
+def visitor_dimension(events: DataFrame) -> DataFrame:
+    """`latest_sightings` without their times."""
+    return latest_sightings(events).drop("seen_at")
 
 
 def engagement_fact(
@@ -45,10 +51,11 @@ def engagement_fact(
     play_count: int = PLAY_COUNT,
     play_rate: float = PLAY_RATE,
     total_watch_time: int = TOTAL_WATCH_TIME,
+    keeping: Sequence[str] = (),
 ) -> DataFrame:
-    """One play per deduplicated event, undated and anonymous ones included."""
+    """One play per deduplicated event, undated and anonymous ones included, `keeping` some further columns."""
     measures = (value.alias(name) for name, value in _measures(play_count, play_rate, total_watch_time).items())
-    return events.select("media_id", "visitor_id", _event_time().alias("date"), *measures, "watched_percent")
+    return events.select("media_id", "visitor_id", _event_time().alias("date"), *measures, "watched_percent", *keeping)
 
 
 def mask_addresses(visitors: DataFrame) -> DataFrame:
@@ -65,54 +72,28 @@ def build_star(events: DataFrame, masked: bool = False) -> Star:
 def merge_media(stored: DataFrame, copies: DataFrame, channel: str = CHANNEL) -> DataFrame:
     """The media dimension after a load, with `is_new`.
 
-    Known videos take their most recently extracted real title and keep all else. A failed title
-    lookup never replaces a title.
+    Known videos take their most recently extracted real title and keep all else. Neither a failed title
+    lookup nor one from before `titled_at` replaces a title.
     """
-    real_title = F.when(F.col("title") != UNKNOWN_TITLE, F.struct("extracted_at", "title"))
-    landed = copies.groupBy("media_id").agg(
-        F.max(real_title)["title"].alias("landed_title"), F.min(_event_time()).alias("first_seen")
-    )
+    real_title = F.when(F.col("title") != UNKNOWN_TITLE, F.struct(F.col("extracted_at").alias("titled_at"), "title"))
+    landed = copies.groupBy("media_id").agg(F.max(real_title).alias("landed"), F.min(_event_time()).alias("first_seen"))
     both = lookup(with_instant(stored, "created_at").withColumn("stored", F.lit(True)), landed, "media_id", "full")
     is_new = F.col("stored").isNull()
+    newest = F.greatest("landed", F.when(F.col("titled_at").isNotNull(), F.struct("titled_at", "title")))
     return both.select(
         "media_id",
-        F.coalesce("landed_title", F.when(is_new, UNKNOWN_TITLE), "title").alias("title"),
+        F.coalesce(newest["title"], F.when(is_new, UNKNOWN_TITLE), "title").alias("title"),
         F.when(is_new, channel).otherwise(F.col("channel")).alias("channel"),
         F.when(is_new, F.col("first_seen")).otherwise(F.col("created_at")).alias("created_at"),
         is_new.alias("is_new"),
+        newest["titled_at"].alias("titled_at"),
     )
 
 
-def merge_visitors(stored: DataFrame, copies: DataFrame) -> DataFrame:
-    """The visitor dimension after a load, with each row's `outcome`: inserted, updated or kept."""
-    place = F.struct("ip_address", "country")
-    before = stored.select("visitor_id", place.alias("before"))
-    after = visitor_dimension(copies).select("visitor_id", place.alias("after"))
-    current = F.coalesce("after", "before")
-    outcome = F.when(F.col("before").isNull(), "inserted").when(current == F.col("before"), "kept").otherwise("updated")
-    return lookup(before, after, "visitor_id", "full").select(
-        "visitor_id",
-        current["ip_address"].alias("ip_address"),
-        current["country"].alias("country"),
-        outcome.alias("outcome"),
-    )
-
-
-def merge_plays(stored: DataFrame, copies: DataFrame) -> DataFrame:
-    """A fact table whose `date` is the raw time text after a load, with each row's `outcome`.
-
-    A known play is `updated` to the percent of the event's latest copy, an unknown one is
-    `inserted`, and all others are `kept`.
-    """
-    events = latest_copies(copies.select(*EVENT_KEY, "extracted_at", "watched_percent")).select(
-        "media_id", "visitor_id", F.col("captured_timestamp").alias("date"), F.struct("watched_percent").alias("landed")
-    )
-    both = lookup(stored.withColumn("stored", F.lit(True)), events, PLAY_KEY, "full")
-    inserted, kept = F.col("stored").isNull(), F.col("landed").isNull()
-    measures = _measures(PLAY_COUNT, PLAY_RATE, TOTAL_WATCH_TIME)
-    return both.select(
-        *PLAY_KEY,
-        *(F.when(inserted, value).otherwise(F.col(name)).alias(name) for name, value in measures.items()),
-        F.when(kept, F.col("watched_percent")).otherwise(F.col("landed.watched_percent")).alias("watched_percent"),
-        F.when(inserted, "inserted").when(kept, "kept").otherwise("updated").alias("outcome"),
-    )
+def visitor_changes(stored: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The `latest_sightings` that differ from the stored one and are not older, with their `outcome`."""
+    place, time = F.struct("ip_address", "country"), F.struct("seen_at")
+    both = lookup(sightings, stored.select("visitor_id", place.alias("old_place"), time.alias("old_time")), "visitor_id")
+    is_new, has_moved = F.col("old_place").isNull(), place != F.col("old_place")
+    changes = both.where(is_new | (time > F.col("old_time")) | (time == F.col("old_time")) & has_moved)
+    return changes.select(*sightings.columns, F.when(is_new, "inserted").when(has_moved, "updated").otherwise("kept").alias("outcome"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from watchlake.functions.values import is_percent, zero_if_null
-from watchlake.operators.frames import dated, not_null, with_instant
+from watchlake.operators.frames import dated, lookup, not_null, with_instant
 from watchlake.operators.star import Star
 
 
@@ -31,6 +31,23 @@ def gold_integrity(star: Star) -> DataFrame:
     )
 
 
+def star_summary(star: Star) -> DataFrame:
+    """One row with each table's size, the plays that lack either dimension row, and the span of the plays' times."""
+    plays = with_instant(star.fact)
+    for dimension, key in ((star.media, "media_id"), (star.visitors, "visitor_id")):
+        plays = lookup(plays, dimension.select(key, F.lit(True).alias(f"has_{key}")), key)
+    is_orphan = F.col("has_media_id").isNull() | F.col("has_visitor_id").isNull()
+    rows = plays.select(F.lit("fact").alias("table"), is_orphan.alias("is_orphan"), "date")
+    for dimension, name in ((star.media, "media"), (star.visitors, "visitor")):
+        rows = rows.unionByName(dimension.select(F.lit(name).alias("table")), allowMissingColumns=True)
+    return rows.agg(
+        *(F.count_if(F.col("table") == name).alias(f"{name}_rows") for name in ("media", "visitor", "fact")),
+        F.count_if("is_orphan").alias("orphan_plays"),
+        F.min("date").alias("min_date"),
+        F.max("date").alias("max_date"),
+    )
+
+
 def _key_checks(fact: DataFrame, dimension: DataFrame, name: str) -> DataFrame:
     """Bad, orphaned and unused keys of one dimension, from each key's row count on both sides."""
     key = f"{name}_id"

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchlake.functions.times import parse_instant, shifted
+from watchlake.functions.times import instant_literal, parse_instant, shifted
 from watchlake.functions.values import zero_if_null
 from watchlake.operators.frames import lookup, with_computed
 from watchlake.schemas import EPOCH_TEXT
@@ -27,6 +27,17 @@ def after_checkpoint(events: DataFrame, checkpoint: str) -> DataFrame:
     return events.where(event_time_text() > checkpoint)
 
 
+def in_period(events: DataFrame, checkpoint: str, until: datetime) -> DataFrame:
+    """Events whose instant lies after the checkpoint and not after `until`, and those with unreadable time text."""
+    time = F.col("event_time")
+    within = (time > parse_instant(F.lit(checkpoint))) & (time <= instant_literal(until))
+    return _timed(events).where(time.isNull() | within)
+
+
+def _timed(events: DataFrame) -> DataFrame:
+    return with_computed(events.where(event_time_text().isNotNull()), "event_time", parse_instant(event_time_text()))
+
+
 def current_marks(saved_marks: DataFrame) -> DataFrame:
     """Each video's greatest saved mark, as (`media_id`, `mark`)."""
     return saved_marks.groupBy("media_id").agg(F.max("high_water_mark").alias("mark"))
@@ -41,9 +52,8 @@ def after_marks(
     shows them to be old; events without any time text do not.
     """
     marks = current_marks(saved_marks).withColumnRenamed("media_id", media_column)
-    timed = with_computed(events.where(event_time_text().isNotNull()), "event_time", parse_instant(event_time_text()))
     return (
-        lookup(timed, marks, media_column)
+        lookup(_timed(events), marks, media_column)
         .withColumn("mark", _or_epoch(shifted(F.col("mark"), -lookback)))
         .where(F.col("event_time").isNull() | (F.col("event_time") > F.col("mark")))
     )

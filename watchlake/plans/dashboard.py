@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchlake.jobs import medallion, publish
+from watchlake.jobs import medallion, publish, releases
 from watchlake.lake import Lake
 from watchlake.operators import metrics, panels
 from watchlake.operators.star import Selection, Star
@@ -34,7 +34,7 @@ def dashboard_refresh(spark: SparkSession, source: Source, selection: Selection
         return panels.star_panels(stored_star(spark, source).where(selection))
     paths = {name: dataset_path(source, snapshot) for snapshot, name in GOLD_SNAPSHOTS.items()}
     database = new_database()
-    publish.register_gold(spark, new_lake(spark), database, paths)
+    releases.register_gold(spark, new_lake(spark), database, paths)
     return publish.dashboard_panels(spark, database, selection)
 
 

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from watchlake.functions.times import days_between
+from watchlake.functions.times import days_between, load_date_of
 from watchlake.jobs import increments, medallion, merges
 from watchlake.operators import bronze, titles
 from watchlake.operators.frames import split_by_range
@@ -38,7 +38,7 @@ def load_date_backfill(
 def incremental_refresh(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """Update all tiers each time further days of raw files have landed, and return the final fact."""
     lake = new_lake(spark)
-    files = dataset_table(spark, data_dir, "landing_files").withColumn("load_date", bronze.load_date_of("file_path"))
+    files = dataset_table(spark, data_dir, "landing_files").withColumn("load_date", load_date_of("file_path"))
     for arrivals in split_by_range(files, "load_date", batches):
         restore_files(arrivals, lake.landing)
         increments.update_tiers(spark, lake, FILES_RUN_TIME)
@@ -50,7 +50,7 @@ def silver_upsert(spark: SparkSession, data_dir: str, batches: int = BATCHES) ->
     lake = new_lake(spark)
     for load in landed_loads(spark, data_dir, batches):
         merges.merge_into_silver(load, lake.silver)
-    return merges.silver_table(spark, lake.silver).read().drop("day")
+    return merges.silver_table(spark, lake.silver).read().drop("day", "bucket")
 
 
 def daily_rollup_merge(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:

@@ -28,7 +28,7 @@ INCREMENTAL_REFRESH = f"""
 SELECT target_media_id AS media_id, visitor_key AS visitor_id, {instant('received_at')} AS date,
        1::BIGINT AS play_count, 1.0::DOUBLE AS play_rate, 45::BIGINT AS total_watch_time,
        last(percent_viewed ORDER BY extracted_at NULLS FIRST, percent_viewed NULLS FIRST) AS watched_percent
-FROM (SELECT {LANDED_FIELDS} FROM {FILE_EVENTS} WHERE load_date IS NOT NULL)
+FROM (SELECT {LANDED_FIELDS} FROM {FILE_EVENTS})
 GROUP BY target_media_id, visitor_key, received_at
 """
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchlake.functions.values import finite_number
 from watchlake.jobs import daily, medallion, publish
-from watchlake.operators import bronze, gold, silver
+from watchlake.operators import bronze, gold, integrity, silver
 from watchlake.plans.dataset import (
     FILES_RUN_TIME,
     POLL_RUN_TIME,
@@ -20,8 +22,8 @@ from watchlake.plans.dataset import (
     stored_star,
 )
 from watchlake.plans.ingestion import LAST_INGESTION
-from watchlake.schemas import DIM_MEDIA, DIM_VISITOR, FACT_ENGAGEMENT, LANDED_FIELDS, LANDING_EVENTS
-from watchlake.scratch import new_folder
+from watchlake.schemas import DIM_MEDIA, DIM_VISITOR, EVENT_KEY, FACT_ENGAGEMENT, LANDED_FIELDS, LANDING_EVENTS
+from watchlake.scratch import materialize, new_folder
 from watchlake.sources import landing, state
 from watchlake.sources.polling import recorded_poll
 from watchlake.sources.tables import dataset_table
@@ -39,7 +41,34 @@ def daily_run(
 
 def medallion_refresh(spark: SparkSession, data_dir: str, run_time: datetime = FILES_RUN_TIME) -> DataFrame:
     """Rebuild all five tables from the raw landing files, and return the written fact."""
-    return medallion.refresh_all(spark, lake_with_files(spark, data_dir), run_time).fact
+    return medallion.refresh_all(spark, lake_with_files(spark, data_dir), run_time).plays()
+
+
+def gold_switchover(spark: SparkSession, data_dir: str, run_time: datetime = POLL_RUN_TIME) -> DataFrame:
+    """What the catalog's names show during and after a refresh, and after an empty source is refused and then allowed."""
+    lake, database = new_lake(spark), new_database()
+
+    def shown(stage: str) -> DataFrame:
+        summary = integrity.star_summary(publish.registered_star(spark, database))
+        return materialize(summary.select(F.lit(stage).alias("stage"), "*"), "stage")
+
+    publish.publish_gold(stored_star(spark, data_dir), lake, database)
+    landing.append_events(landing_events(spark, data_dir), lake.landing)
+    release = medallion.write_tiers(spark, lake, run_time, database=database)
+    stages = [shown("during")]
+    release.publish()
+    stages.append(shown("after"))
+    without_events = replace(lake, landing_zone=new_folder(spark, "no-events"))
+    for stage, allow_empty in (("empty", False), ("emptied", True)):
+        medallion.refresh_all(spark, without_events, run_time, database=database, allow_empty=allow_empty)
+        stages.append(shown(stage))
+    return reduce(DataFrame.union, stages)
+
+
+def outdated_play_recovery(spark: SparkSession, data_dir: str, run_time: datetime = FILES_RUN_TIME) -> DataFrame:
+    """Restate silver and gold with the events of the outdated layout migrated, and return the plays this recovers."""
+    recovered = medallion.recover_outdated_plays(spark, lake_with_files(spark, data_dir), run_time)
+    return recovered.select(*EVENT_KEY, "title", "ip_address", "country", "watched_percent")
 
 
 def bronze_load(spark: SparkSession, data_dir: str, run_time: datetime = FILES_RUN_TIME) -> DataFrame:

@@ -127,3 +127,34 @@ REGISTER_GOLD_TABLES = " UNION ALL ".join(
         ),
     ]
 )
+
+GOLD_SWITCHOVER = f"""
+SELECT 'during' AS stage, (SELECT count(*) FROM stored_media) AS media_rows,
+       (SELECT count(*) FROM stored_visitors) AS visitor_rows, count(*) AS fact_rows,
+       count(*) FILTER (WHERE NOT EXISTS (FROM stored_media m WHERE m.media_id IS NOT DISTINCT FROM p.media_id)
+           OR NOT EXISTS (FROM stored_visitors v WHERE v.visitor_id IS NOT DISTINCT FROM p.visitor_id)) AS orphan_plays,
+       min(date) AS min_date, max(date) AS max_date
+FROM {TIMED_PLAYS} p
+UNION ALL
+SELECT unnest(['after', 'empty']), count(DISTINCT [media_id]), count(DISTINCT [visitor_id]), count(*), 0,
+       min(event_time), max(event_time)
+FROM {EVENTS}
+UNION ALL
+SELECT 'emptied', 0, 0, 0, 0, NULL, NULL
+"""
+
+OUTDATED_PLAY_RECOVERY = f"""
+WITH landed AS (
+    SELECT {LANDED_FIELDS}, {event_fields('visitor_id', 'percent_watched')},
+           (json_exists(event, '$.visitor_id') OR json_exists(event, '$.percent_watched'))
+               AND coalesce(visitor_key, received_at, json_extract_string(event, '$.percent_viewed')) IS NULL AS old
+    FROM {FILE_EVENTS}
+), migrated AS (
+    SELECT target_media_id AS media_id, if(old, visitor_id, visitor_key) AS visitor_id,
+           if(old, created_at, received_at) AS captured_timestamp, media_name AS title, ip AS ip_address, country,
+           if(old, {finite('percent_watched')}, percent_viewed) AS watched_percent, extracted_at, old
+    FROM landed
+)
+SELECT * EXCLUDE (extracted_at, old) FROM migrated
+QUALIFY {IS_LATEST_COPY} AND bool_and(old) OVER (PARTITION BY media_id, visitor_id, captured_timestamp)
+"""

@@ -14,9 +14,12 @@ from pyspark.sql import SparkSession
 
 # Where every partition of one side measures as this small, the other side of a join need not be sorted.
 HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+# The default INT96 encoding carries no statistics, so date filters could skip no row group.
+PRUNABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 RECOMMENDED_SETTINGS = {
     **HASH_JOINS,
+    **PRUNABLE_TIMESTAMPS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -25,8 +28,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
     # Beyond 2,000 reducers Spark averages shuffle block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # The default INT96 encoding carries no statistics, so date filters could skip no row group.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Merges and streams repeat their plans for each batch, and together those exceed the default of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python call site of every column expression takes longer than building the expression.

@@ -5,6 +5,7 @@ This module runs on executors and is shipped to them by value, so it uses the st
 
 from __future__ import annotations
 
+import email.utils
 import http.client
 import json
 import random
@@ -15,11 +16,11 @@ import urllib.request
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import cached_property
-from typing import Any
 
 # The status recorded for a try that got no HTTP reply, such as a timeout.
 NO_REPLY = 0
-MAX_PAUSE_SECONDS = 120.0
+# This bounds only the pauses that the client chooses; one that the server asks for is kept in full.
+MAX_BACKOFF_SECONDS = 120.0
 
 
 @dataclass(frozen=True)
@@ -32,21 +33,21 @@ class Reply:
     retry_after: float | None = None
 
     @cached_property
-    def document(self) -> Any:
-        """The decoded body of a successful JSON reply, else None."""
+    def event_count(self) -> int:
+        """The objects in a successful reply that is one complete JSON array of objects, else 0."""
         if self.status != 200 or "application/json" not in (self.content_type or ""):
-            return None
+            return 0
         try:
-            return json.loads(self.body or "")
-        except ValueError:
-            return None
+            # `int` refuses NaN and Infinity, which are not JSON.
+            events = json.loads(self.body or "", parse_constant=int)
+        except (ValueError, RecursionError):
+            return 0
+        return len(events) if isinstance(events, list) and all(isinstance(event, dict) for event in events) else 0
 
     @property
     def worth_retrying(self) -> bool:
-        """Whether the fault may pass: no reply, throttling, a server error, or a 200 that holds no JSON."""
-        if self.status == 200:
-            return self.document is None
-        return self.status in (NO_REPLY, 408, 429) or self.status >= 500
+        """Whether the fault may pass: no reply, throttling or a server error."""
+        return self.status in (NO_REPLY, 429) or 500 <= self.status <= 599
 
 
 def http_get(url: str, headers: Mapping[str, str], timeout: float) -> Reply:
@@ -59,15 +60,22 @@ def http_get(url: str, headers: Mapping[str, str], timeout: float) -> Reply:
     except urllib.error.HTTPError as error_response:
         response = error_response
     with response:
-        pause = response.headers.get("Retry-After", "")
         return Reply(
             status=response.status,
             content_type=response.headers.get("Content-Type"),
             body=response.read().decode("utf-8", errors="replace"),
-            retry_after=float(pause) if pause.isdecimal() else None,
+            retry_after=_seconds_until(response.headers.get("Retry-After", "").strip()),
         )
 
 
+def _seconds_until(retry_after: str) -> float | None:
+    """The header holds either seconds or a date."""
+    if retry_after.isdecimal():
+        return float(retry_after)
+    moment = email.utils.parsedate_tz(retry_after)
+    return moment and max(0.0, email.utils.mktime_tz(moment) - time.time())
+
+
 @dataclass(frozen=True)
 class ApiClient:
     """Where and how to ask. `media_url` holds a `{media_id}` placeholder; `transport` sends one request."""
@@ -98,7 +106,7 @@ class ApiClient:
             query = urllib.parse.urlencode({"media_id": media_id, "page": page, "per_page": page_size})
             is_full = False
             for reply in self._tries(self.events_url + separator + query):
-                is_full = isinstance(reply.document, list) and len(reply.document) >= page_size
+                is_full = reply.event_count >= page_size
                 yield page, reply, is_full
             if not is_full:
                 return
@@ -114,5 +122,5 @@ class ApiClient:
             if not reply.worth_retrying or attempt == self.max_tries:
                 return
             # Jitter keeps throttled executors from all coming back at once.
-            pause = reply.retry_after or self.backoff * 2 ** (attempt - 1) * random.uniform(1, 1.5)
-            time.sleep(min(pause, MAX_PAUSE_SECONDS))
+            backoff = min(self.backoff * 2 ** (attempt - 1) * random.uniform(1, 1.5), MAX_BACKOFF_SECONDS)
+            time.sleep(reply.retry_after or backoff)

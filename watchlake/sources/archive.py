@@ -12,9 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchlake.sources.files import StoragePath
-
-# Percent escapes for names that Hadoop would reject, hide from readers or resolve outside the zone.
-_NAME_ESCAPES = (("%", "%25"), (":", "%3A"), (r"(?<![^/])_", "%5F"), (r"(?<![^/])\.", "%2E"))
+from watchlake.sources.landing import LINES_FOLDER
+
+# Percent escapes for names that Hadoop would reject, hide from readers or resolve outside the zone, or that are reserved.
+_NAME_ESCAPES = (
+    ("%", "%25"),
+    (":", "%3A"),
+    (r"(?<![^/])_", "%5F"),
+    (r"(?<![^/])\.", "%2E"),
+    (LINES_FOLDER, LINES_FOLDER.replace("=", "%3D")),
+)
 
 
 def arrow_uri(spark: SparkSession, path: str) -> str:

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from watchlake.session import default_settings
 from watchlake.sources.files import StoragePath
 from watchlake.sources.tables import is_bare_folder, is_partitioned
 
@@ -40,8 +41,8 @@ def register_table(
     path: str,
     table_format: str = "parquet",
     empty_schema: str | None = None,
-) -> None:
-    """Point `database.table` at the data in `path`, replacing an earlier registration.
+) -> list[str]:
+    """Point `database.table` at the data in `path`, replacing an earlier registration, and return its columns.
 
     The schema is that of the data, or `empty_schema` for a folder without any. The table is external, so
     dropping its old entry removes no data. A managed table of the same name would lose its files
@@ -53,6 +54,36 @@ def register_table(
             raise ValueError(f"{name} exists and is not an external table")
         spark.sql(f"DROP TABLE {name}")
     schema = StructType.fromDDL(empty_schema) if empty_schema and is_bare_folder(spark, path) else None
-    spark.catalog.createTable(name, StoragePath(spark, path).qualified(), table_format, schema)
-    if table_format == "parquet" and is_partitioned(spark, path):
-        spark.catalog.recoverPartitions(name)
+    created = spark.catalog.createTable(name, StoragePath(spark, path).qualified(), table_format, schema)
+    if table_format in ("parquet", "orc") and is_partitioned(spark, path):
+        # Counting each partition's files would take a job of its own.
+        with default_settings(spark, {"spark.sql.hive.gatherFastStats": "false"}):
+            spark.catalog.recoverPartitions(name)
+    return created.columns
+
+
+def spare_table(spark: SparkSession, database: str, view: str) -> str:
+    """Of the two tables that take turns behind a view, the one that it does not read now."""
+    return f"{view}_b" if _table_behind(spark, database, view) == f"{view}_a" else f"{view}_a"
+
+
+def location_behind(spark: SparkSession, database: str, view: str) -> str:
+    """The folder that a view reads now; empty if there is no such view."""
+    if table := _table_behind(spark, database, view):
+        details = spark.sql(f"DESCRIBE TABLE EXTENDED {table_name(database, table)}")
+        return details.where("col_name = 'Location'").first()["data_type"]
+    return ""
+
+
+def point_view(spark: SparkSession, database: str, view: str, query: str) -> None:
+    """Let `database.view` answer with `query`. An existing view changes in one step, so its name never fails."""
+    name = table_name(database, view)
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
+    spark.sql(f"{'ALTER' if spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {query}")
+
+
+def _table_behind(spark: SparkSession, database: str, view: str) -> str | None:
+    name = table_name(database, view)
+    definition = spark.sql(f"SHOW CREATE TABLE {name}").first()[0] if spark.catalog.tableExists(name) else ""
+    return next((table for table in (f"{view}_a", f"{view}_b") if quoted(table) in definition), None)

@@ -35,6 +35,11 @@ class StoragePath:
         """Whether a name directly inside this folder matches a glob `pattern`."""
         return len(self._entries(pattern)) > 0
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob `pattern`, which may span several levels."""
+        found = self._file_system.globStatus((self / pattern)._path)
+        return [entry.getPath().toString() for entry in found or []]
+
     def size(self) -> int:
         """The bytes in this file, or in all files below this folder."""
         return self._file_system.getContentSummary(self._path).getLength()

@@ -1,32 +1,45 @@
 """The landing zone: raw JSON events in one `load_date=YYYY-MM-DD` folder per load.
 
-Two layouts can lie side by side. Files that Spark wrote, named `part-<number>-...`, hold one event
-per line. Every other file is one JSON document holding a page of events.
+Every file is one JSON document holding a page of events, whatever its name. Only the files that this
+library lands, in a load's reserved subfolder `LINES_FOLDER`, hold one event per line.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from watchlake.functions.times import load_date_of
 from watchlake.schemas import LANDING_EVENTS
-from watchlake.session import listing_settings, session_with_defaults
+from watchlake.session import default_settings, listing_settings, session_with_defaults
 from watchlake.sources.files import StoragePath
-from watchlake.sources.tables import empty_table
+from watchlake.sources.tables import Day, empty_table
 
 DOCUMENTS = "file_path string, content string"
 
+_LAYOUT, _LINES = "watchlake_layout", "lines"
+LINES_FOLDER = f"{_LAYOUT}={_LINES}"
+
 # A stream works a backlog off in batches of about this size, so that a stop loses little progress.
 BATCH_BYTES = 256 * 2**30
 
 # Whole files come from the binary source, which opens small files five times faster than the text source.
 _BINARY_FILES = "path string not null, modificationTime timestamp not null, length bigint not null, content binary"
 
-logger = logging.getLogger(__name__)
+
+class Load(NamedTuple):
+    """The files of one load `day`, or of none. `mark` changes with any file's name, size or time.
+
+    A load is `scattered` if a file lies outside the day's folder at the top of the zone.
+    """
+
+    day: str | None
+    mark: str
+    scattered: bool
 
 
 def small_file_settings(spark: SparkSession) -> dict[str, str]:
@@ -43,18 +56,19 @@ def small_file_settings(spark: SparkSession) -> dict[str, str]:
     }
 
 
-def load_sizes(spark: SparkSession, zone: str, since: date = date.min) -> dict[date, int]:
-    """The bytes in each load day's folder from `since` on, oldest first."""
-    root, sizes = StoragePath(spark, zone), {}
-    for name in root.names("load_date=*"):
-        try:
-            day = date.fromisoformat(name.removeprefix("load_date="))
-        except ValueError:
-            logger.warning("%s is passed over, as its name holds no day", root / name)
-            continue
-        if day >= since:
-            sizes[day] = (root / name).size()
-    return sizes
+def list_loads(spark: SparkSession, zone: str) -> list[Load]:
+    """Every load of the zone, oldest first. The files are listed in parallel and not opened."""
+    root = StoragePath(spark, zone)
+    if not root.exists():
+        return []
+    day = F.col("day")
+    with default_settings(spark, small_file_settings(spark)):
+        files = spark.read.load(zone, "binaryFile", recursiveFileLookup=True).withColumn("name", _path_within(root))
+        loads = files.withColumn("day", load_date_of("name").cast("string")).groupBy("day").agg(
+            F.concat_ws("_", day, F.count("*"), F.hex(F.bit_xor(F.xxhash64("name", "length", "modificationTime")))),
+            F.bool_or(day.isNull() | ~F.col("name").startswith(F.format_string("load_date=%s/", day))),
+        )
+        return sorted((Load(*row) for row in loads.collect()), key=lambda load: load.day or "")
 
 
 def append_events(events: DataFrame, zone: str) -> None:
@@ -63,34 +77,42 @@ def append_events(events: DataFrame, zone: str) -> None:
     File names are unique, so a further write to a day replaces nothing. Nulls are written out,
     which keeps a field that is null apart from one that a load lacks.
     """
-    events.write.partitionBy("load_date").json(zone, mode="append", ignoreNullFields=False)
+    _line_writer(events).json(zone, ignoreNullFields=False)
 
 
 def append_event_texts(events: DataFrame, zone: str, load_date: date) -> None:
     """Land events that are JSON text already, in column `event`, as one day's load."""
-    events.select("event", F.lit(load_date).alias("load_date")).write.mode("append").partitionBy("load_date").text(zone)
+    _line_writer(events.select("event", F.lit(load_date).alias("load_date"))).text(zone)
 
 
 def read_events(spark: SparkSession, zone: str, schema: str = LANDING_EVENTS) -> DataFrame:
     """The declared fields of all events landed one per line; a missing zone is empty."""
-    if not StoragePath(spark, zone).exists():
-        return empty_table(spark, schema)
-    return spark.read.schema(schema).json(zone).where(_holds_lines())
+    folders, nothing = StoragePath(spark, zone).matching(f"load_date=*/{LINES_FOLDER}"), empty_table(spark, schema)
+    return spark.read.schema(schema).option("basePath", zone).json(folders).select(*nothing.columns) if folders else nothing
 
 
-def read_documents(spark: SparkSession, zone: str, load_dates: Iterable[date] | None = None) -> DataFrame:
+def read_documents(
+    spark: SparkSession, zone: str, load_dates: Iterable[Day] | None = None, anywhere: bool = False
+) -> DataFrame:
     """The zone's raw text as (`file_path` within the zone, `content`), for all or only some loads.
 
-    A missing folder is an empty source, while any other read error is raised. Each line of a
-    one-event-per-line file is a document of its own, so large files are split over tasks.
+    Those loads are looked for in their folders, or with `anywhere` in the whole zone. A missing folder
+    is an empty source, while any other read error is raised. Each line of a one-event-per-line file is
+    a document of its own, so large files are split over tasks.
     """
-    root = StoragePath(spark, zone)
-    folders = [root] if load_dates is None else [root / f"load_date={day}" for day in set(load_dates)]
+    root, days = StoragePath(spark, zone), None if load_dates is None else {str(day or "") for day in load_dates}
+    if days is None or anywhere:
+        folders, line_folders = [root], root.matching(f"load_date=*/{LINES_FOLDER}")
+    else:
+        folders = [root / f"load_date={day}" for day in days]
+        line_folders = [path for folder in folders for path in folder.matching(LINES_FOLDER)]
     paths = [str(folder) for folder in folders if folder.exists()]
     if not paths:
         return empty_table(spark, DOCUMENTS)
-    pages = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-    lines = spark.read.text(paths, recursiveFileLookup=True, pathGlobFilter="part-*")
+    day = F.coalesce(load_date_of(_path_within(root)).cast("string"), F.lit(""))
+    wanted = day.isin(*days) if anywhere and days is not None else F.lit(True)
+    pages = spark.read.load(paths, "binaryFile", recursiveFileLookup=True).where(wanted)
+    lines = spark.read.text(line_folders, recursiveFileLookup=True).where(wanted) if line_folders else None
     return _documents(pages, lines, root)
 
 
@@ -107,21 +129,26 @@ def stream_documents(spark: SparkSession, zone: str, batch_bytes: int = BATCH_BY
     return _documents(pages, lines, root)
 
 
-def _holds_lines() -> Column:
-    return F.col("_metadata.file_name").rlike(r"^part-\d{5,}-")
+def _line_writer(events: DataFrame) -> DataFrameWriter:
+    return events.withColumn(_LAYOUT, F.lit(_LINES)).write.mode("append").partitionBy("load_date", _LAYOUT)
+
+
+def _documents(pages: DataFrame, lines: DataFrame | None, root: StoragePath) -> DataFrame:
+    file_path, holds_lines = _path_within(root), _uri_within(root).rlike(f"^load_date=[^/]*/{LINES_FOLDER}/part-[^/]*$")
+    documents = pages.where(~holds_lines).select(file_path, F.col("content").cast("string"))
+    if lines is not None:
+        documents = documents.union(lines.where(holds_lines).select(file_path, F.concat(F.lit("["), "value", F.lit("]"))))
+    return documents.toDF("file_path", "content")
 
 
-def _documents(pages: DataFrame, lines: DataFrame, root: StoragePath) -> DataFrame:
-    file_path = _path_within(root)
-    whole = pages.where(~_holds_lines()).select(file_path, F.col("content").cast("string"))
-    single = lines.where(_holds_lines()).select(file_path, F.concat(F.lit("["), "value", F.lit("]")))
-    return whole.union(single).toDF("file_path", "content")
+def _uri_within(root: StoragePath) -> Column:
+    return F.regexp_extract("_metadata.file_path", rf"^[^:]++:(?://[^/]*+)?(?:/[^/]++){{{root.depth()}}}/(.*)", 1)
 
 
 def _path_within(root: StoragePath) -> Column:
     """The scanned file's path below `root`, undoing the URI's escapes and those of restored names."""
     uri = F.col("_metadata.file_path")
-    escaped = path = F.regexp_extract(uri, rf"^[^:]++:(?://[^/]*+)?(?:/[^/]++){{{root.depth()}}}/(.*)", 1)
+    escaped = path = _uri_within(root)
     for _ in range(2):
         path = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
     return F.when(uri.contains("%"), path).otherwise(escaped)

@@ -8,26 +8,23 @@ table finishes an interrupted copy. A table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from watchlake.sources.files import StoragePath
 from watchlake.sources.tables import (
-    Day,
     clustered,
     empty_table,
     is_partitioned,
-    partition_folder,
     read_or_empty,
-    read_partitions,
     replace_partitions,
     write_table,
 )
 
-# A table without days lies in one partition of this name. Spark prepares a partition's new files
+# An unpartitioned table lies in one partition of this name. Spark prepares a partition's new files
 # before it swaps them in, whereas it empties an unpartitioned table for the length of the write.
 ONLY_PARTITION = "part"
 
@@ -39,17 +36,17 @@ def check_mergeable(spark: SparkSession, path: str) -> None:
 
 
 class MergeTarget:
-    """A Parquet table that merges rewrite: day by day if it has a `day_column`, else whole.
+    """A Parquet table that merges rewrite: by the partitions of `partition_by`, or else whole.
 
     Opening the table completes a merge that stopped midway.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, day_column: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
-        self.day_column = day_column
-        self._partition_by = day_column or ONLY_PARTITION
+        self.partition_by = list(partition_by) or [ONLY_PARTITION]
+        self._is_whole = not partition_by
         self._staged = StoragePath(spark, f"{self.path}/_staged")
         self._applied = StoragePath(spark, f"{self.path}/_applied")
         for name in self._staged.names():
@@ -58,25 +55,8 @@ class MergeTarget:
                 self._publish(read_or_empty(spark, str(attempt / "rows"), self.schema), attempt)
                 (attempt / "recovered").touch()
 
-    def days_of(self, rows: DataFrame) -> list[Day]:
-        """The days that `rows` fall on, null included. The calendar bounds their number.
-
-        They come as text, because a placeholder time can lie in a year that Python has no dates for.
-        """
-        day = F.col(self.day_column)
-        return [row[0] for row in rows.select(day).distinct().select(day.cast("string")).collect()]
-
-    def read(self, days: Collection[Day] | None = None) -> DataFrame:
-        """The table's rows, or only those of the given days."""
-        if days is None:
-            return read_or_empty(self.spark, self.path, self.schema)
-        return read_partitions(self.spark, self.path, self.schema, self.day_column, days)
-
-    def is_on(self, days: Collection[Day]) -> Column:
-        """Whether a row lies on one of `days`, among which null is a value like any other."""
-        day = F.col(self.day_column)
-        listed = day.cast("string").isin([str(value) for value in days if value is not None])
-        return listed | day.isNull() if None in days else listed
+    def read(self) -> DataFrame:
+        return read_or_empty(self.spark, self.path, self.schema)
 
     def has_applied(self, change_id: str) -> bool:
         """Whether a rewrite under this id has completed, which lets a replayed batch be skipped."""
@@ -84,25 +64,23 @@ class MergeTarget:
 
     def create(self, rows: DataFrame) -> None:
         """Start the table anew with `rows`, which are not computed from it."""
-        write_table(self._with_partition(self._laid_out(rows)), self.path, self._partition_by)
+        write_table(self._with_partition(self._laid_out(rows)), self.path, self.partition_by)
 
-    def rewrite(self, rows: DataFrame, change_id: str | None = None, vacating: Collection[Day] = ()) -> None:
-        """Make `rows`, which may be computed from this table, the content of their days or of the whole table.
+    def rewrite(self, rows: DataFrame, change_id: str | None = None, vacating: Collection[str] = ()) -> None:
+        """Make `rows`, which may be computed from this table, the content of their partitions or of the table.
 
-        A change that must not be applied twice needs a `change_id`. Days listed in `vacating` are
-        emptied if `rows` has nothing for them; all other days without rows stay as they are.
+        A change that must not be applied twice needs a `change_id`. The partition folders in `vacating`
+        are emptied in the same step; all others without rows stay as they are.
         """
         check_mergeable(self.spark, self.path)
         if change_id is None and not is_partitioned(self.spark, self.path):
             # Nothing is stored that a stop could lose, so the first and largest load is written only once.
-            replace_partitions(self._with_partition(self._laid_out(rows)), self.path, self._partition_by)
+            replace_partitions(self._with_partition(self._laid_out(rows)), self.path, self.partition_by)
             return
         attempt = self._staged.new_child("merge")
-        staged = write_table(self._laid_out(rows), str(attempt / "rows"), self.day_column)
-        if vacating:
-            filled = set((attempt / "rows").names())
-            for folder in {partition_folder(self.day_column, day) for day in vacating} - filled:
-                (attempt / "vacates" / folder).touch()
+        staged = write_table(self._laid_out(rows), str(attempt / "rows"))
+        for folder in vacating:
+            (attempt / "vacates" / folder).touch()
         if change_id is not None:
             (attempt / "applies" / change_id).touch()
         ready = attempt / "ready"
@@ -113,15 +91,15 @@ class MergeTarget:
         attempt.remove()
 
     def _publish(self, staged: DataFrame, attempt: StoragePath) -> None:
-        replace_partitions(self._with_partition(staged), self.path, self._partition_by)
+        replace_partitions(self._with_partition(staged), self.path, self.partition_by)
         for folder in (attempt / "vacates").names():
-            write_table(empty_table(self.spark, self.schema).drop(self.day_column), f"{self.path}/{folder}")
+            write_table(empty_table(self.spark, self.schema).drop(*self.partition_by), f"{self.path}/{folder}")
         for change_id in (attempt / "applies").names():
             (self._applied / change_id).touch()
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*self.schema.names)
-        return clustered(rows, self.day_column) if self.day_column else rows
+        return rows if self._is_whole else clustered(rows, *self.partition_by)
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows if self.day_column else rows.withColumn(ONLY_PARTITION, F.lit("all"))
+        return rows.withColumn(ONLY_PARTITION, F.lit("all")) if self._is_whole else rows

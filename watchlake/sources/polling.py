@@ -7,6 +7,7 @@ later work reads that record. The same code therefore ingests a live poll and a
 from __future__ import annotations
 
 import itertools
+import time
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
@@ -19,6 +20,7 @@ from watchlake.schemas import PAGE_SIZE
 from watchlake.scratch import materialize_measured, working_tables
 from watchlake.sources import api_client
 from watchlake.sources.api_client import ApiClient
+from watchlake.sources.files import StoragePath
 from watchlake.sources.tables import append_rows, dataset_path, dataset_table
 
 cloudpickle.register_pickle_by_value(api_client)
@@ -34,6 +36,7 @@ _TRIES = (
 # Within a wave, ids grow in the order of the tries; the bits above these number the wave.
 _WAVE_ID_BITS = 56
 _REPLIES_PER_BATCH = 256
+_STARTED = "_started"
 
 
 @dataclass(frozen=True)
@@ -50,6 +53,15 @@ def recorded_poll(spark: SparkSession, folder: str) -> Poll:
     return Poll(*(dataset_table(spark, folder, name) for name in ("tracked_media", "media_replies", "api_pages")))
 
 
+def recorded_start(spark: SparkSession, folder: str) -> datetime:
+    """When the poll in `folder` began. For one that another tool recorded, that is the time of its first reply."""
+    noted = (StoragePath(spark, folder) / _STARTED).names()
+    [seconds] = noted[:1] or recorded_poll(spark, folder).pages.agg(F.min(F.unix_seconds("fetched_at"))).first()
+    if seconds is None:
+        raise ValueError(f"{folder} does not tell when its poll began")
+    return datetime.fromtimestamp(int(seconds), timezone.utc)
+
+
 @working_tables()
 def poll_api(
     tracked: DataFrame,
@@ -57,23 +69,27 @@ def poll_api(
     folder: str,
     connections: int = CONNECTIONS,
     pages_per_range: int = PAGES_PER_RANGE,
+    read_ahead: bool = False,
 ) -> Poll:
     """Fetch each tracked video's metadata and event pages, and record them in the new dataset `folder`.
 
     At most `connections` requests are open at a time. Nobody knows a video's page count in
     advance, so pages are fetched in waves: a video whose pages were all full goes on to a wider
-    wave, cut into ranges that different tasks fetch. A range beyond the last page costs one request.
+    wave. With `read_ahead`, a wave is cut into ranges that different tasks fetch, which speeds up a very
+    busy video at the cost of one needless request for each range beyond its last page.
     """
     spark = tracked.sparkSession
+    (StoragePath(spark, folder) / _STARTED / str(int(time.time()))).touch()
     tracked.select("media_id").distinct().write.parquet(dataset_path(folder, "tracked_media"))
     unfinished = dataset_table(spark, folder, "tracked_media")
     wave, first_page, last_page = 0, 1, pages_per_range
     while True:
-        starts = F.explode(F.sequence(F.lit(first_page), F.lit(last_page), F.lit(pages_per_range)))
+        width = pages_per_range if read_ahead else last_page - first_page + 1
+        starts = F.explode(F.sequence(F.lit(first_page), F.lit(last_page), F.lit(width)))
         ranges = unfinished.select("media_id", starts.alias("first_page")).repartition(connections)
         request_id = (F.monotonically_increasing_id() + (wave << _WAVE_ID_BITS)).alias("request_id")
         tries, outcome = materialize_measured(
-            _fetch(ranges, client, pages_per_range).select(request_id, "*"),
+            _fetch(ranges, client, width).select(request_id, "*"),
             "poll-wave",
             reached_end=F.bool_or(F.col("is_full") & (F.col("page") == last_page)),
         )
@@ -86,18 +102,27 @@ def poll_api(
         wave, first_page, last_page = wave + 1, last_page + 1, last_page * WAVE_GROWTH
 
 
+def final_replies(poll: Poll) -> DataFrame:
+    """For each page or metadata (page 0) that was asked for, the number of tries and the last one's reply."""
+    replies = _all_replies(poll).fillna({"page": 0}).groupBy("endpoint", "media_id", "page")
+    last = F.max_by(F.struct("status", "content_type", "body"), "request_id").alias("last")
+    return replies.agg(F.count("*").cast("int").alias("tries"), last).select("*", "last.*").drop("last")
+
+
 def poll_summary(poll: Poll) -> DataFrame:
     """Per video and endpoint, how many requests were sent, how many failed and how many bytes came back."""
-    replies = poll.pages.withColumn("endpoint", F.lit("events")).unionByName(
-        poll.media_replies.withColumn("endpoint", F.lit("metadata")), allowMissingColumns=True
-    )
-    return replies.groupBy("media_id", "endpoint").agg(
+    return _all_replies(poll).groupBy("media_id", "endpoint").agg(
         F.count("*").alias("requests"),
         F.count_if(F.col("status") != 200).alias("failed_requests"),
         F.sum(F.coalesce(F.octet_length("body"), F.lit(0))).alias("body_bytes"),
     )
 
 
+def _all_replies(poll: Poll) -> DataFrame:
+    lookups = poll.media_replies.withColumn("endpoint", F.lit("metadata"))
+    return poll.pages.withColumn("endpoint", F.lit("events")).unionByName(lookups, allowMissingColumns=True)
+
+
 def _fetch(ranges: DataFrame, client: ApiClient, pages_per_range: int) -> DataFrame:
     """Every try for each (`media_id`, `first_page`). A video's first range also gets its metadata, as page null."""
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from watchlake.schemas import DATASET_TABLES
-from watchlake.session import default_settings, listing_settings
+from watchlake.session import PRUNABLE_TIMESTAMPS, default_settings, listing_settings
 from watchlake.sources.files import StoragePath
 
 # A partition's day, as a date or as ISO text; null is the partition of undated rows.
@@ -83,24 +83,31 @@ def write_table(
 ) -> DataFrame:
     """Replace a table's rows and schema, and return the table as read back."""
     writer = rows.write.options(overwriteSchema="true", partitionOverwriteMode="static")
-    with default_settings(rows.sparkSession, _PARTITIONED_WRITE if partition_by else {}):
+    with writing(rows.sparkSession, bool(partition_by)):
         writer.save(path, format=table_format, mode="overwrite", partitionBy=partition_by)
     return _read_declared(rows.sparkSession, path, rows.schema, table_format)
 
 
-def append_rows(rows: DataFrame, path: str) -> None:
+def append_rows(rows: DataFrame, path: str, partition_by: str | list[str] | None = None) -> None:
     """Add rows to a Parquet table, creating it if needed."""
-    rows.write.mode("append").parquet(path)
+    with writing(rows.sparkSession, bool(partition_by)):
+        rows.write.parquet(path, mode="append", partitionBy=partition_by)
 
 
-def clustered(rows: DataFrame, partition_by: str) -> DataFrame:
+def writing(spark: SparkSession, partitioned: bool) -> AbstractContextManager[None]:
+    """The settings under which tables are written and read back, in any session."""
+    settings = {**PRUNABLE_TIMESTAMPS, **listing_settings(spark), **(_PARTITIONED_WRITE if partitioned else {})}
+    return default_settings(spark, settings)
+
+
+def clustered(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Group rows for a partitioned write: few files per partition, and large partitions split over tasks."""
-    return rows.hint("rebalance", partition_by)
+    return rows.hint("rebalance", *partition_by)
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: str | list[str]) -> None:
     """Replace exactly those partitions of a Parquet table that `rows` has rows for."""
-    with default_settings(rows.sparkSession, _PARTITIONED_WRITE):
+    with writing(rows.sparkSession, partitioned=True):
         rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=partition_by)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from watchlake.lake import Lake
+from watchlake.sources.change_log import ChangeLog
 from watchlake.sources.merge_target import MergeTarget
 from watchlake.sources.tables import read_or_empty
 from watchlake.streaming.runner import Trigger, from_storage, start_stream
@@ -21,12 +22,11 @@ from watchlake.streaming.runner import Trigger, from_storage, start_stream
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A gold table that a stream maintains: the `columns` for its readers and those for `upkeep`."""
+    """A small gold table that a stream rewrites: the `columns` for its readers and those for `upkeep`."""
 
     name: str
     columns: str
     upkeep: tuple[str, ...] = ()
-    day_column: str | None = None
 
     def read(self, spark: SparkSession, lake: Lake) -> DataFrame:
         """The table as of the stream's last completed batch."""
@@ -39,8 +39,35 @@ class LiveTable:
         spark, schema = stream.sparkSession, ", ".join([self.columns, *self.upkeep])
 
         def apply_batch(rows: DataFrame, batch_id: int) -> None:
-            table = MergeTarget(spark, lake.gold_table(self.name), schema, self.day_column)
+            table = MergeTarget(spark, lake.gold_table(self.name), schema)
             if not table.has_applied(str(batch_id)):
                 fold(table, rows, batch_id)
 
         return start_stream(stream, from_storage(apply_batch, spark), lake.stream_state(self.name), trigger)
+
+
+@dataclass(frozen=True)
+class LiveLog:
+    """A gold table that grows with the events. Each batch appends a summary of its own, and `combine` joins them."""
+
+    name: str
+    columns: str
+    combine: Callable[[DataFrame], DataFrame]
+
+    def read(self, spark: SparkSession, lake: Lake) -> DataFrame:
+        """The table as of the stream's last completed batch."""
+        return self._log(spark, lake).read()
+
+    def maintain(
+        self, stream: DataFrame, summarise: Callable[[DataFrame], DataFrame], lake: Lake, trigger: Trigger
+    ) -> StreamingQuery:
+        """Append `summarise(rows)` for each batch, which reads and rewrites nothing unless a compaction is due."""
+        log = self._log(stream.sparkSession, lake)
+
+        def add_batch(rows: DataFrame, batch_id: int) -> None:
+            log.add(summarise(rows), log.begin(batch_id))
+
+        return start_stream(stream, from_storage(add_batch, log.spark), lake.stream_state(self.name), trigger)
+
+    def _log(self, spark: SparkSession, lake: Lake) -> ChangeLog:
+        return ChangeLog(spark, lake.gold_table(self.name), self.columns, self.combine)

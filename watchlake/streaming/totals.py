@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from watchlake.functions import exact_sums
 from watchlake.lake import Lake
 from watchlake.operators import silver
 from watchlake.operators.frames import keep_greatest, lookup, not_null
 from watchlake.schemas import EVENT_KEY
 from watchlake.sources.merge_target import MergeTarget
-from watchlake.sources.tables import read_or_empty, write_batch
+from watchlake.sources.tables import append_rows, clustered, read_partitions
 from watchlake.streaming.deliveries import first_deliveries, is_new, with_batch_time
 from watchlake.streaming.dimensions import join_dimension
 from watchlake.streaming.live_table import LiveTable
@@ -21,10 +23,10 @@ DAILY_TREND = LiveTable("daily_trend", "day date, plays bigint, unique_visitors
 VIDEO_PERFORMANCE = LiveTable(
     "video_performance",
     "title string, plays bigint, unique_visitors bigint, avg_watched_pct double",
-    upkeep=("percent_sum double", "percent_count bigint"),
+    upkeep=(f"percent_sum array<{exact_sums.TERM}>", "percent_count bigint"),
 )
 
-_REVISIONS = "media_id string, visitor_id string, captured_timestamp string, percent double, batch_id bigint"
+_REVISIONS = "media_id string, visitor_id string, captured_timestamp string, percent double, batch_id bigint, day date"
 
 
 def start_daily_trend(landed: DataFrame, lake: Lake, trigger: Trigger = None) -> StreamingQuery:
@@ -42,21 +44,25 @@ def start_daily_trend(landed: DataFrame, lake: Lake, trigger: Trigger = None) ->
 def start_video_performance(landed: DataFrame, media: DataFrame, lake: Lake, trigger: Trigger = None) -> StreamingQuery:
     """Keep `VIDEO_PERFORMANCE` current: plays, exact unique visitors and watch depth per title of `media`.
 
-    When a later extraction revises an event, the percent counted so far is taken back. Titles are
+    When a later extraction revises an event, the percent counted so far is taken back, exactly. For
+    that, a batch looks up earlier revisions only on the days of its own. Titles are
     part of the state, so after renaming videos in `media`, replay the history into a new lake.
     """
     revision_log = lake.stream_state("video_performance_revisions")
 
     def fold(table: MergeTarget, changes: DataFrame, batch_id: int) -> None:
-        revised = changes.where("NOT is_new")
-        write_batch(revised.select(*EVENT_KEY, "percent"), revision_log, batch_id)
-        earlier = read_or_empty(table.spark, revision_log, _REVISIONS).where(F.col("batch_id") < batch_id)
-        counted = _counted_so_far(revised, earlier)
+        revised = silver.with_event_day(changes.where("NOT is_new"))
+        # The calendar bounds their number.
+        days = [day for (day,) in revised.select(F.col("day").cast("string")).distinct().collect()]
+        earlier = read_partitions(table.spark, revision_log, StructType.fromDDL(_REVISIONS), "day", days)
+        counted = _counted_so_far(revised, earlier.where(F.col("batch_id") < batch_id).drop("day"))
+        if days:
+            entries = revised.select(*EVENT_KEY, "percent", F.lit(batch_id).cast("long").alias("batch_id"), "day")
+            append_rows(clustered(entries, "day"), revision_log, "day")
 
         gains = changes.select("title", *_sighting_counts(F.col("is_new")), *_percent_counts(sign=1))
         losses = counted.select("title", *_sighting_counts(F.lit(False)), *_percent_counts(sign=-1))
-        totals = _add_to_stored(table, gains.union(losses), "title")
-        table.rewrite(totals.withColumn("avg_watched_pct", F.try_divide("percent_sum", "percent_count")), str(batch_id))
+        table.rewrite(_add_to_performance(table.read(), gains.union(losses)), str(batch_id))
 
     copies = silver.conform(landed).select(*EVENT_KEY, "extracted_at", "watched_percent")
     titled = join_dimension(copies, not_null(media, "title").select("media_id", "title"), "media_id")
@@ -75,18 +81,18 @@ def _plays_and_visits(events: DataFrame) -> DataFrame:
 
 
 def _new_or_revised(sightings: DataFrame) -> DataFrame:
-    """A batch's new plays and visits, and its known plays whose winning copy is no longer the first one counted.
+    """A batch's new plays and visits, and the known plays for which it brings a new winning copy.
 
     Each comes with `is_new`, the `percent` that counts now and the `first_percent` that counted at first.
     """
     copy = F.struct("extracted_at", "watched_percent")
-    latest = F.max(copy)
+    latest = F.max(F.struct(copy.alias("copy"), (-F.col("batch_time")).alias("earliness")))
     first = F.max(F.struct(-F.col("batch_time"), copy.alias("copy")))["copy"]
     states = with_batch_time(sightings).groupBy("title", "is_play", *EVENT_KEY)
     changes = states.agg(
         is_new(),
-        (F.col("is_play") & (latest != first)).alias("is_revised"),
-        latest["watched_percent"].alias("percent"),
+        (F.col("is_play") & (-latest["earliness"] == F.max("batch_time"))).alias("is_revised"),
+        latest["copy"]["watched_percent"].alias("percent"),
         first["watched_percent"].alias("first_percent"),
     )
     return changes.where("is_new OR is_revised")
@@ -110,12 +116,24 @@ def _percent_counts(sign: int) -> list[Column]:
     """What a play's `percent` adds to, or takes from, the two totals behind a mean."""
     of_play = F.when(F.col("is_play"), F.col("percent"))
     return [
-        (sign * F.coalesce(of_play, F.lit(0.0))).alias("percent_sum"),
+        exact_sums.term_of(sign * of_play).alias("term"),
         (sign * of_play.isNotNull().cast("long")).alias("percent_count"),
     ]
 
 
+def _add_to_performance(stored: DataFrame, gains: DataFrame) -> DataFrame:
+    """The stored rows of `VIDEO_PERFORMANCE` plus their `gains`, which can be negative."""
+    counts = ["plays", "unique_visitors", "percent_count"]
+    totals = [F.sum(name).alias(name) for name in counts]
+    rows = gains.unionByName(stored.select("title", *counts), allowMissingColumns=True)
+    rows = rows.unionByName(stored.select("title", F.explode("percent_sum").alias("term")), allowMissingColumns=True)
+    by_scale = rows.groupBy("title", "term.scale").agg(*totals, F.sum("term.units").alias("units"))
+    terms = F.sort_array(F.collect_list(F.when(F.col("units") != 0, F.struct("scale", "units"))))
+    titles = by_scale.groupBy("title").agg(*totals, terms.alias("percent_sum"))
+    return titles.withColumn("avg_watched_pct", exact_sums.mean_of(F.col("percent_sum"), F.col("percent_count")))
+
+
 def _add_to_stored(table: MergeTarget, gains: DataFrame, key: str) -> DataFrame:
-    """Per `key`, the stored measures plus their `gains`, which can be negative."""
+    """Per `key`, the stored measures plus their `gains`."""
     rows = table.read().select(*gains.columns).union(gains)
     return rows.groupBy(key).agg(*(F.sum(name).alias(name) for name in gains.columns if name != key))

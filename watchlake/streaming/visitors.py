@@ -8,92 +8,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from watchlake.functions.times import shifted, utc_day
-from watchlake.functions.values import zero_if_null
 from watchlake.lake import Lake
 from watchlake.operators import sessions, silver
 from watchlake.operators.frames import dated, not_null, with_instant
 from watchlake.operators.ranking import top_per_group
 from watchlake.schemas import EVENT_KEY
-from watchlake.sources.merge_target import MergeTarget
-from watchlake.sources.tables import Day
 from watchlake.streaming.deliveries import first_deliveries
-from watchlake.streaming.live_table import LiveTable
+from watchlake.streaming.live_table import LiveLog
 from watchlake.streaming.runner import Trigger
 
-VISITOR_LOYALTY = LiveTable(
+
+def _combine_loyalty(summaries: DataFrame) -> DataFrame:
+    """One row from a visitor's few summaries. The two earliest times are among the two earliest of each."""
+    times = F.array_sort(F.flatten(F.collect_list(F.array("first_seen", "returned_at"))))
+    return summaries.groupBy("visitor_id").agg(
+        F.sum("plays").alias("plays"),
+        (F.sum("plays") > 1).alias("is_returning"),
+        times[0].alias("first_seen"),
+        times[1].alias("returned_at"),
+        F.max("last_seen").alias("last_seen"),
+    )
+
+
+def session_log(gap: timedelta = sessions.SESSION_GAP) -> LiveLog:
+    """The table of sessions that a pause longer than `gap` ends."""
+    columns = "visitor_id string, session_start timestamp, session_end timestamp, plays bigint"
+    return LiveLog("viewing_sessions", columns, lambda spans: sessions.merge_spans(spans, gap))
+
+
+VIEWING_SESSIONS = session_log()
+VISITOR_LOYALTY = LiveLog(
     "visitor_loyalty",
     "visitor_id string, plays bigint, is_returning boolean, "
     "first_seen timestamp, returned_at timestamp, last_seen timestamp",
-)
-VIEWING_SESSIONS = LiveTable(
-    "viewing_sessions",
-    "visitor_id string, session_start timestamp, session_end timestamp, plays bigint",
-    upkeep=("end_day date",),
-    day_column="end_day",
+    _combine_loyalty,
 )
 
 
 def start_visitor_loyalty(landed: DataFrame, lake: Lake, trigger: Trigger = None) -> StreamingQuery:
     """Keep `VISITOR_LOYALTY` current: each visitor's plays and their first, second and last event time."""
 
-    def fold(table: MergeTarget, new: DataFrame, batch_id: int) -> None:
-        table.rewrite(_merge_loyalty(table.read(), with_instant(new, "captured_timestamp", "seen_at")), str(batch_id))
+    def summarise(new: DataFrame) -> DataFrame:
+        events = with_instant(new, "captured_timestamp", "seen_at")
+        totals = events.groupBy("visitor_id").agg(F.count("*").alias("plays"), F.max("seen_at").alias("last_seen"))
+        two_earliest = top_per_group(not_null(events, "seen_at"), "visitor_id", ["seen_at"], 2)
+        starts = two_earliest.selectExpr("visitor_id", "seen_at AS first_seen", "timestamp(NULL) AS returned_at")
+        return _combine_loyalty(totals.unionByName(starts, allowMissingColumns=True))
 
-    return VISITOR_LOYALTY.maintain(_new_visitor_events(landed), fold, lake, trigger)
+    return VISITOR_LOYALTY.maintain(_new_visitor_events(landed), summarise, lake, trigger)
 
 
 def start_viewing_sessions(
     landed: DataFrame, lake: Lake, trigger: Trigger = None, gap: timedelta = sessions.SESSION_GAP
 ) -> StreamingQuery:
-    """Keep `VIEWING_SESSIONS` current. A late event extends a stored session or joins two into one.
-
-    Sessions are partitioned by the day on which they end, and a batch rewrites only the days of
-    its own events and of the sessions that come within `gap` of those days.
-    """
+    """Keep `session_log(gap)` current. A late event extends a stored session or joins two into one."""
 
-    def fold(table: MergeTarget, new: DataFrame, batch_id: int) -> None:
-        plays = dated(new, "captured_timestamp", "date")
-        days = table.days_of(plays.withColumn("end_day", utc_day(F.col("date"))))
-        if not days:
-            return
-        nearby = table.days_of(_partitions_near(table.read(), days, gap))
-        spans = table.read({*days, *nearby}).unionByName(sessions.activity_spans(plays, gap), allowMissingColumns=True)
-        merged = sessions.merge_spans(spans, gap).withColumn("end_day", utc_day(F.col("session_end")))
-        table.rewrite(merged, str(batch_id), vacating=nearby)
+    def summarise(new: DataFrame) -> DataFrame:
+        return sessions.merge_spans(sessions.activity_spans(dated(new, "captured_timestamp", "date"), gap), gap)
 
-    return VIEWING_SESSIONS.maintain(_new_visitor_events(landed), fold, lake, trigger)
+    return session_log(gap).maintain(_new_visitor_events(landed), summarise, lake, trigger)
 
 
 def _new_visitor_events(landed: DataFrame) -> DataFrame:
     return first_deliveries(not_null(landed.select(*silver.landed_event_key()), "visitor_id"), EVENT_KEY)
-
-
-def _merge_loyalty(stored: DataFrame, events: DataFrame) -> DataFrame:
-    """Stored visitors after new events. The two earliest times are among the two earliest of either side."""
-    totals = events.groupBy("visitor_id").agg(F.count("*").alias("new_plays"), F.max("seen_at").alias("latest"))
-    two_earliest = top_per_group(not_null(events, "seen_at"), "visitor_id", ["seen_at"], 2)
-    starts = two_earliest.groupBy("visitor_id").agg(F.collect_list("seen_at").alias("earliest"))
-    both = stored.join(totals.join(starts, "visitor_id", "left"), "visitor_id", "full")
-
-    plays = zero_if_null("plays") + zero_if_null("new_plays")
-    times = F.array_sort(F.concat(F.array("first_seen", "returned_at"), F.coalesce("earliest", F.array())))
-    return both.select(
-        "visitor_id",
-        plays.alias("plays"),
-        (plays > 1).alias("is_returning"),
-        times[0].alias("first_seen"),
-        times[1].alias("returned_at"),
-        F.greatest("last_seen", "latest").alias("last_seen"),
-    )
-
-
-def _partitions_near(stored: DataFrame, days: list[Day], gap: timedelta) -> DataFrame:
-    """Each `end_day` with a stored session that comes within `gap` of one of `days`, so that a play could join it."""
-    wanted = F.lit(days).cast("array<date>")
-    recent = stored.where(F.col("end_day") >= F.date_sub(F.array_min(wanted), gap.days + 1))
-    reaches = recent.groupBy("end_day").agg(
-        utc_day(shifted(F.min("session_start"), -gap)).alias("first"),
-        utc_day(shifted(F.max("session_end"), gap)).alias("last"),
-    )
-    return reaches.where(F.exists(wanted, lambda day: day.between(F.col("first"), F.col("last"))))
