@@ -27,7 +27,9 @@ SAVINGS = (2, 3, 4)
 PASSAGE_WINDOWS = (100, 1000)
 
 _FOLDS = 3
-_MIN_LOG_LIKELIHOOD_RATIO = 6.0
+# The test for a telling window grows stricter with the number tested, so that at most about this many pass by chance.
+_CHANCE_WINDOWS = 100
+_MIN_SURPRISE = 3.0
 _COMMON_WINDOWS = 200
 _MINING_PASSES = 8
 _DICTIONARY_BYTES = 128 << 10
@@ -70,7 +72,9 @@ def fit_toxicity_model(
         judge = _Judge(*_train_dictionaries(windows, *(counts.sum(axis=0) - counts[fold])))
         unseen = text_slices(sample.texts.filter(folds == fold))
         evidence[folds == fold] = np.vstack([judge.evidence(texts, window_words) for texts in unseen])
-    weights = calibrate(evidence, sample.labels)
+    # A count that gets a negative weight is left out, as a further toxic window must never lower a score.
+    while (weights := calibrate(evidence, sample.labels))[:-2].min() < 0:
+        evidence[:, weights[:-2].argmin()] = 0
     return ToxicityModel(*_train_dictionaries(windows, *counts.sum(axis=0)), window_words, tuple(weights.tolist()))
 
 
@@ -137,7 +141,8 @@ def _windows(texts: pa.Array, window_words: int) -> _Windows:
         encoded = plain.dictionary_encode()
         return _Windows(encoded.indices.to_numpy()[words.ids], encoded.dictionary, words.owners)
     remaining = np.bincount(words.owners)[words.owners] - places_in_text(words.owners)
-    following = [plain.take(pa.array(np.roll(words.ids, -step), mask=remaining <= step)) for step in range(window_words)]
+    later_ids = (pa.array(np.roll(words.ids, -step), mask=remaining <= step) for step in range(window_words))
+    following = map(plain.take, later_ids)
     space = pa.scalar(" ", plain.type)
     encoded = pc.binary_join_element_wise(*following, space, null_handling="skip").dictionary_encode()
     return _Windows(encoded.indices.to_numpy(), encoded.dictionary, words.owners)
@@ -165,7 +170,8 @@ def _train_dictionaries(windows: np.ndarray, in_ordinary: np.ndarray, in_toxic:
         count * np.log(np.maximum(count, 1) / (seen * share))
         for count, share in ((in_toxic, expected), (in_ordinary, 1 - expected))
     )
-    telling = (in_toxic >= seen * (1 + expected) / 2) & (surprise >= _MIN_LOG_LIKELIHOOD_RATIO)
+    needed = max(_MIN_SURPRISE, np.log1p(np.count_nonzero(in_toxic) / _CHANCE_WINDOWS))
+    telling = (in_toxic >= seen * (1 + expected) / 2) & (surprise >= needed)
     ordinary = np.flatnonzero(~telling & (in_ordinary > 0))
     ordinary = windows[ordinary[np.argsort(-in_ordinary[ordinary], kind="stable")]]
     chosen = ordinary[:_COMMON_WINDOWS].tolist()
