@@ -1,5 +1,6 @@
 """Main-text extraction. All pages are made up for the tests, and some are broken on purpose."""
 
+import random
 import re
 from html import unescape
 
@@ -30,14 +31,16 @@ REMARK = f"<p>{prose(120, 'remark')}</p>"
 
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1>{MENU}</header><main><article>{STORY}</article><div>{REMARK}</div></main>",
-    "named": f"<div class='topNav'>{MENU}</div><div class='post has-sidebar'>{STORY}</div><div id=comments>{REMARK}</div>",
+    "named": f"<div id=topNav>{MENU}</div><div class='post has-sidebar'>{STORY}</div><div id=comments>{REMARK}</div>",
     "anonymous": f"<div class=x7ad3f>{MENU}<div>We use cookies.</div><div>{STORY}</div><div><p>Nice post!</div></div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td>Copyright, all rights reserved</table>",
     "all in a form": f"<form><nav>{MENU}</nav><div>{STORY}</div><button>Send</button></form>",
     "menu left open": f"<nav>{MENU}<article>{STORY}</article><footer>{REMARK}",
-    "header in the article": f"<article><header>{STORY.replace('</h1>', '</h1></header>')}<footer>Tags</footer></article>",
+    "own header": f"<article><header>{STORY.replace('</h1>', '</h1></header>')}<footer>Tags</footer></article>",
     "furniture inside": "<article>"
-    + STORY.replace("<ul>", f"<div class='ad-slot'>{REMARK}</div><script>x='</p>'</script><!-- <p>no --><p hidden>no<ul>")
+    + STORY.replace(
+        "<ul>", f"<div class='ad-slot'>{REMARK}</div><script>x='</p>'</script><!-- <p>no --><p hidden>no<ul>"
+    )
     + f"<section class=comments><article>{REMARK}</article></section></article>",
 }
 
@@ -50,7 +53,7 @@ def test_the_scan_finds_the_best_of_all_regions(scores):
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_layouts(layout):
-    assert main_text(f"<!DOCTYPE html><head><title>Tab</title><style>p{{}}</style></head><body>{LAYOUTS[layout]}") == TEXT
+    assert main_text(f"<!DOCTYPE html><title>Tab</title><style>p{{}}</style><body>{LAYOUTS[layout]}") == TEXT
 
 
 @given(st.lists(st.sampled_from([*re.findall("<[^>]*>", "".join(LAYOUTS.values())), "<", "<br>", "</p>", "&#x", ONE])))
@@ -63,12 +66,47 @@ def test_weights_are_learnt_from_labelled_pages(spark):
         blocks = [prose(40, (seed, place)) for place in range(3)]
         return f"<table><td>{prose(5 + seed % 20, seed)}</td></table><p>" + "<p>".join(blocks), "\n\n".join(blocks)
 
-    weights = fit_weights(frame(spark, "html string, main_text string", [*map(page, range(40)), (None, "x"), ("x", None)]))
+    weights = fit_weights(
+        frame(spark, "html string, main_text string", [*map(page, range(40)), (None, "x"), ("x", None)])
+    )
     assert all((weight > 0) == (kind <= Kind.LINK_WORD) for kind, weight in enumerate(weights))
     for html, text in map(page, range(100, 118)):
         assert main_text(html) != main_text(html, weights) == text
 
 
+def varied_page(number):
+    """A page with all kinds of furniture, marked by elements, by classes or not at all, and its main text."""
+    chance = random.Random(number)
+
+    def some(least, most):
+        return prose(chance.randint(least, most), chance.random())
+
+    def box(element, name, content):
+        opening, closing = [(element, element), (f"div class={name}", "div"), ("div", "div")][number % 3]
+        return f"<{opening}>{content}</{closing}>"
+
+    title, *blocks = some(1, 9), some(20, 90), *(some(1, chance.choice([5, 90])) for _ in range(chance.randrange(6)))
+    body = "".join(
+        chance.choice(["<p>{}", "<div>{}</div>", "<blockquote>{}</blockquote>"]).format(one) for one in blocks
+    )
+    remarks = "".join(f"<div><b>{some(1, 2)}</b><p>{some(5, 60)}</div>" for _ in range(chance.randrange(6)))
+    parts = [
+        box("dialog", "cookie-notice", some(10, 30)),
+        box("nav", "menu", MENU),
+        box("article", "content", f"<h1>{title}</h1><div>{body}</div>"),
+        box("aside", "comments", remarks),
+        box("footer", "footer", some(5, 30)),
+    ]
+    return number, "".join(parts), "\n\n".join([title, *blocks])
+
+
+def test_weights_from_marked_pages_carry_over_to_pages_without_any_hint(spark):
+    pages = frame(spark, "page_id bigint, html string, truth string", list(map(varied_page, range(600))))
+    found = extract_main_text(pages.where("page_id >= 300"), fit_weights(label_by_markup(pages.where("page_id < 300"))))
+    exact = dict(rows_of(found.groupBy(F.col("page_id") % 3).agg(F.expr("avg(int(text = truth))"))))
+    assert exact[0] == exact[1] == 1 and exact[2] >= 0.9
+
+
 def test_the_query_returns_each_article(spark, data_dir):
     expected = []
     for page_id, url, html in rows_of(spark.read.parquet(f"{data_dir}/pages.parquet")):
@@ -81,6 +119,7 @@ def test_the_query_returns_each_article(spark, data_dir):
 def test_odd_rows(spark):
     cases = [
         *[(None, ""), ("", ""), (f"<nav>{MENU}</nav>", ""), ("a < b<br>c", "a < b c"), ("a < b<br>c", "a < b c")],
+        (f"<pre>&#{'0' * 9000}65;&#{'9' * 9000}; <i class=comment># code</i>", "A\N{REPLACEMENT CHARACTER} # code"),
         ("<article>first tie</article><article>second tie</article>", "first tie"),
         ("<div>" * 50_000 + "deep" + "</span>" * 50_000 + '<a b="' * 10_000, "deep"),
         (f"<p>{ONE}" * 10_000, "\n\n".join([ONE] * 10_000)),

@@ -13,14 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchlake.llm.markup import Kind, Token, blocks_of, tokenize
+from watchlake.llm.markup import Kind, blocks_of, tokenize
 from watchlake.llm.texts import per_text
 from watchlake.operators.frames import with_computed
 
 BLOCK_SEPARATOR = "\n\n"
 
 # Where learning starts, by `Kind`, in words. A kind that no labelled page gets wrong keeps its weight.
-STARTING_WEIGHTS = (1.0, 3.0, 0.2, -0.01, -0.4, -0.05, -0.15, -0.1, -0.2, -1.0, -0.5, -30.0, -1000.0)
+STARTING_WEIGHTS = (1.0, 3.0, 0.2, -0.01, -0.4, -0.05, -0.15, -0.1, -0.2, -1.0, -0.5, -100.0, -1000.0)
 
 _LEAST_WEIGHT = 1e-3
 _EPOCHS = 4
@@ -58,7 +58,7 @@ def label_by_markup(pages: DataFrame, max_pages: int = 2_000) -> DataFrame:
     return with_computed(picked, "main_text", per_text(marked_texts, "string", "html")).where(F.col("main_text") != "")
 
 
-def fit_weights(labelled: DataFrame, max_pages: int = 1_000, max_page_tokens: int = 10_000) -> tuple[float, ...]:
+def fit_weights(labelled: DataFrame, max_pages: int = 1_000, max_page_tokens: int = 5_000) -> tuple[float, ...]:
     """Learn a weight for each `Kind` from pages with `html` and `main_text`, laid out as `extract_main_text` does.
 
     Up to `max_pages` pages of up to `max_page_tokens` tokens are used, picked by hash; one that does not
@@ -67,28 +67,26 @@ def fit_weights(labelled: DataFrame, max_pages: int = 1_000, max_page_tokens: in
     """
 
     def examples(pairs: pa.Array) -> pa.Array:
-        found = [list(_examples(pair["html"] or "", pair["main_text"] or "", max_page_tokens)) for pair in pairs.to_pylist()]
+        texts = ((pair["html"].as_py() or "", pair["main_text"].as_py() or "") for pair in pairs)
+        found = [list(_examples(html, label, max_page_tokens)) for html, label in texts]
         return pa.array(found, pa.list_(pa.list_(pa.int32())))
 
     views = F.arrow_udf(examples, "array<array<int>>")(F.struct("html", "main_text"))
-    usable = with_computed(labelled.select("html", "main_text"), "views", views).select("views").where(F.size("views") > 0)
-    sample = usable.orderBy(F.xxhash64("views")).limit(max_pages).toArrow()["views"].combine_chunks().flatten()
-    pages = [view.values.to_numpy().reshape(3, -1) for view in sample]
+    described = with_computed(labelled.select("html", "main_text"), "views", views).select("views")
+    sample = described.where(F.size("views") > 0).orderBy(F.xxhash64("views")).limit(max_pages).toArrow()
+    pages = [[view.values.to_numpy().reshape(3, -1) for view in page.values] for page in sample["views"]]
+    return learn_weights(pages)
 
-    weights, history = np.array(STARTING_WEIGHTS), [np.array(STARTING_WEIGHTS)]
-    signs = np.sign(weights)
-    for kinds, counts, inside in pages * _EPOCHS:
-        chosen = np.zeros(len(kinds), int)
-        chosen[best_region((weights[kinds] * counts).tolist())] = 1
-        missed = np.bincount(kinds, (inside - chosen) * counts, len(weights))
-        shortfall = 1 - weights @ missed
-        # The weight of a word is the unit.
-        missed[Kind.WORD] = 0
-        if missed.any():
-            moved = weights + min(_LARGEST_STEP, shortfall / (missed @ missed)) * missed
-            weights = signs * np.maximum(signs * moved, _LEAST_WEIGHT)
-        history.append(weights)
-    return tuple(np.mean(history[len(history) // 2 :], axis=0).tolist())
+
+def learn_weights(pages: list[list[np.ndarray]]) -> tuple[float, ...]:
+    """The weights for pages that are given as their `_VIEWS`, the true one first.
+
+    The views without hints teach only what the edges of containers must cost where authors leave none.
+    """
+    weights = np.array(STARTING_WEIGHTS)
+    weights = _corrected(weights, [view for page in pages for view in page[1:]], [Kind.CONTAINER, Kind.STORY])
+    # The weight of a plain word is the unit.
+    return tuple(_corrected(weights, [page[0] for page in pages], [*Kind][1:]).tolist())
 
 
 def main_text(html: str, weights: Sequence[float] = STARTING_WEIGHTS) -> str:
@@ -110,10 +108,24 @@ def best_region(scores: Iterable[float]) -> slice:
     return best
 
 
+def _corrected(weights: np.ndarray, views: list[np.ndarray], adjustable: list[Kind]) -> np.ndarray:
+    """The weights after some epochs over `views`, averaged over the later steps."""
+    history, signs, may_move = [weights], np.sign(weights), np.isin([*Kind], adjustable)
+    for kinds, counts, inside in views * _EPOCHS:
+        chosen = np.zeros(len(kinds), int)
+        chosen[best_region((weights[kinds] * counts).tolist())] = 1
+        missed = np.bincount(kinds, (inside - chosen) * counts, len(weights))
+        if (direction := missed * may_move).any():
+            step = min(_LARGEST_STEP, (1 - weights @ missed) / (direction @ direction))
+            weights = signs * np.maximum(signs * (weights + step * direction), _LEAST_WEIGHT)
+        history.append(weights)
+    return np.mean(history[len(history) // 2 :], axis=0)
+
+
 def _marked_text(html: str) -> str:
     tokens = tokenize(html)
     edges = [place for place, token in enumerate(tokens) if token.kind == Kind.ARTICLE]
-    innermost = [tokens[start:stop] for start, stop in pairwise(edges) if tokens[start].opens and not tokens[stop].opens]
+    innermost = [tokens[start:end] for start, end in pairwise(edges) if tokens[start].opens and not tokens[end].opens]
     return BLOCK_SEPARATOR.join(blocks_of(innermost[0]).values()) if len(innermost) == 1 else ""
 
 
@@ -124,9 +136,10 @@ def _examples(html: str, label: str, max_tokens: int) -> Iterator[list[int]]:
         wanted = _labelled_blocks(blocks_of(tokens), label.split(BLOCK_SEPARATOR))
         tokens = [token for token in tokens if token.count]
         places = [place for place, token in enumerate(tokens) if token.block in wanted]
-        if places and len(tokens) <= max_tokens:
-            inside = [int(places[0] <= place <= places[-1]) for place in range(len(tokens))]
-            yield [*(int(token.kind) for token in tokens), *(token.count for token in tokens), *inside]
+        if not places or len(tokens) > max_tokens:
+            return
+        inside = [int(places[0] <= place <= places[-1]) for place in range(len(tokens))]
+        yield [*(int(token.kind) for token in tokens), *(token.count for token in tokens), *inside]
 
 
 def _labelled_blocks(blocks: dict[int, str], label: list[str]) -> set[int]:
@@ -136,4 +149,6 @@ def _labelled_blocks(blocks: dict[int, str], label: list[str]) -> set[int]:
         return [next((block for block in candidates if blocks[block] == text), None) for text in texts]
 
     last = match(iter(blocks), label)[-1]
-    return set() if last is None else set(match((block for block in reversed(blocks) if block <= last), reversed(label)))
+    if last is None:
+        return set()
+    return set(match((block for block in reversed(blocks) if block <= last), reversed(label)))

@@ -20,7 +20,7 @@ class Kind(IntEnum):
     LINK = 4
     PARAGRAPH = 5
     LIST = 6
-    # The tags of a container inside the article that holds the headline.
+    # The tags of a container inside the element that holds the headline.
     SECTION = 7
     TABLE = 8
     CONTAINER = 9
@@ -65,7 +65,9 @@ _NEVER_SHOWN = _names("button select option label svg canvas object video audio
 
 # What marks page furniture: elements, ARIA roles, and words in a class or id.
 _FURNITURE_TAGS = _names("nav menu header footer aside form dialog")
-_FURNITURE_ROLES = _names("navigation menu menubar banner contentinfo complementary search form dialog alertdialog alert")
+_FURNITURE_ROLES = _names(
+    "navigation menu menubar banner contentinfo complementary search form dialog alertdialog alert"
+)
 _FURNITURE_WORDS = _names(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead topbar footer sidebar aside widget "
     "related notice cookie cookies consent gdpr banner popup modal newsletter subscribe signup share social "
@@ -74,7 +76,10 @@ _FURNITURE_WORDS = _names(
 # A class that starts with one of the first words describes a layout; one of the second with `header` holds the title.
 _LAYOUT_WORDS = _names("has with no without category tag")
 _STORY_WORDS = _names("article entry post story content")
-_STORY_PROSE_WORDS = 40
+
+# The prose beside a headline that makes its container the story, and that shows supposed furniture to be a wrapper.
+_STORY_PROSE_WORDS, _WRAPPER_WORDS = 20, 50
+_NEVER_STORY = _names("html body header")
 
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*+>?"
@@ -85,6 +90,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 # Letters between digits, as in the generated class `x7ad3f`, are no word.
 _NAME_PART = re.compile("(?:(?<![A-Za-z0-9])[a-z]++|[A-Z][a-z]++|[A-Z]++)(?![0-9]++[a-z])")
+# Python refuses to read a number of thousands of digits, and eight already lie beyond Unicode.
+_ENDLESS_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -139,7 +146,7 @@ class _Page:
         self._after_break = False
 
     def add_text(self, source: str) -> None:
-        text = unescape(source)
+        text = unescape(_ENDLESS_NUMBER.sub(r"&#\1", source)) if "&" in source else source
         count = len(text.split())
         kind = Kind.LINK_WORD if self._depth["a"] and not self._depth["h1"] else Kind.WORD
         self._tokens.append(Token(kind, count, text, self._block))
@@ -151,7 +158,9 @@ class _Page:
         if kind == Kind.ARTICLE and not self._article_hints:
             kind = Kind.CONTAINER
         self._close_implied(name, kind)
-        furniture = name in _NEVER_SHOWN or self._furniture_hints and _is_furniture(name, attributes)
+        # Highlighted code has classes such as `comment`.
+        hinted = self._furniture_hints and not (kind == Kind.INLINE and self._depth["pre"] + self._depth["code"])
+        furniture = name in _NEVER_SHOWN or hinted and _is_furniture(name, attributes)
         holder = name if kind != Kind.INLINE or not self._stack else self._stack[-1].holder
         element = _Element(name, kind, furniture, len(self._tokens), self._block, self._prose, holder)
         self._add_tag(kind, opens=True)
@@ -205,16 +214,16 @@ class _Page:
         self._depth[element.name] -= 1
         self._cleared = min(self._cleared, len(self._stack))
         headed = self._headline > element.first_token
-        story = headed and self._prose - element.prose_before >= _STORY_PROSE_WORDS
-        if element.furniture and not (story and element.name in ("form", "div")):
+        prose = self._prose - element.prose_before if headed else 0
+        if element.furniture and not (prose >= _WRAPPER_WORDS and element.name in ("form", "div")):
             self._tokens[element.first_token :] = [Token(Kind.FURNITURE)]
             self._prose, self._marked = element.prose_before, min(self._marked, element.first_token)
             self._block = self._block + 1 if element.kind >= Kind.PARAGRAPH else element.block_before
             self._headline = -1 if headed else self._headline
             return
         in_article = self._article_hints and self._depth["article"]
-        holds_story = story and element.kind >= Kind.TABLE and element.name != "header" and not in_article
-        if holds_story or headed and element.kind == Kind.ARTICLE:
+        holds_story = prose >= _STORY_PROSE_WORDS and element.kind >= Kind.TABLE and element.name not in _NEVER_STORY
+        if holds_story and not in_article or headed and element.kind == Kind.ARTICLE:
             self._mark_story(element)
         self._add_tag(element.kind)
 
@@ -226,7 +235,7 @@ class _Page:
         for token in self._tokens[max(element.first_token, self._marked) :]:
             if token.kind == Kind.WORD:
                 token.kind = Kind.STORY_WORD
-            elif token.kind == Kind.CONTAINER and element.kind == Kind.ARTICLE and element.name == "article":
+            elif token.kind == Kind.CONTAINER:
                 token.kind = Kind.SECTION
         self._marked = len(self._tokens)
 
@@ -237,7 +246,8 @@ def _is_furniture(name: str, source: str) -> bool:
     if not source or name in ("html", "body", "main"):
         return False
     attributes = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(source)}
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true" or _INVISIBLE.search(attributes.get("style", "")):
+    is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    if is_hidden or _INVISIBLE.search(attributes.get("style", "")):
         return True
     # A heading is named after its own words or its look.
     names = [] if name in _HEADINGS else f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
