@@ -22,6 +22,7 @@ from watchlake.scratch import materialize, materialize_measured
 BITS = 64
 HASH_SEED = 42
 _SHINGLES_AT_ONCE = 1 << 15
+_CELLS_AT_ONCE = 512
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,7 @@ def drop_near_duplicates(documents: DataFrame, settings: SimHash = SimHash()) ->
     others = [f"`{name.replace('`', '``')}`" for name in documents.columns if name != "text"]
     repeats = Window.partitionBy(key).orderBy(F.xxhash64(F.to_json(F.struct(*others))))
     numbered = documents.withColumn(key, document_key()).withColumn(place, F.row_number().over(repeats))
-    return numbered.where(F.col(place) == 1).join(staying, key, "semi").drop(key, place)
+    return numbered.where(F.col(place) == 1).join(staying, key).drop(key, place)
 
 
 def fingerprint(text: Column | str = "text", shingle_words: int = SimHash.shingle_words) -> Column:
@@ -84,10 +85,13 @@ def fingerprint(text: Column | str = "text", shingle_words: int = SimHash.shingl
     return per_text(fingerprints, "bigint", text)
 
 
-def near_links(fingerprints: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
-    """(`fingerprint`, `other`) for each near pair of distinct `fingerprints`, once for each cell that it shares."""
+def near_links(fingerprints: DataFrame, settings: SimHash = SimHash(), spanning: bool = False) -> DataFrame:
+    """(`fingerprint`, `other`) for each near pair of distinct `fingerprints`, once for each cell that it shares.
+
+    With `spanning`, a cell's pairs give way to at most one link per member that connect the same fingerprints.
+    """
     pivots = np.random.default_rng(HASH_SEED).integers(0, 2**BITS, settings.pivots, np.uint64)
-    compare = partial(_compare_in_cells, pivots=pivots, max_distance=settings.max_distance)
+    compare = partial(_compare_in_cells, pivots=pivots, max_distance=settings.max_distance, spanning=spanning)
     return _cells(fingerprints, settings).mapInArrow(compare, "fingerprint bigint, other bigint")
 
 
@@ -104,7 +108,7 @@ def _linked(documents: DataFrame, settings: SimHash) -> tuple[DataFrame, DataFra
     rows = materialize(documents.select(document_key().alias("key"), hashed), "fingerprints")
     firsts = rows.groupBy("fingerprint").agg(F.min(_rank()).alias("first"), F.count("*").alias("rows"))
     firsts = materialize(firsts, "distinct-fingerprints")
-    members = connected_components(near_links(firsts, settings)).toDF("fingerprint", "component")
+    members = connected_components(near_links(firsts, settings, spanning=True)).toDF("fingerprint", "component")
     keepers = members.join(firsts, "fingerprint").groupBy("component").agg(F.min("first").alias("keeper"))
     return rows, firsts, attach(members, keepers, ["component"], "keepers").drop("component")
 
@@ -154,26 +158,50 @@ def _finer_masks(mask: int, parts: int) -> str:
 
 
 def _compare_in_cells(
-    batches: Iterator[pa.RecordBatch], pivots: np.ndarray, max_distance: int
+    batches: Iterator[pa.RecordBatch], pivots: np.ndarray, max_distance: int, spanning: bool
 ) -> Iterator[pa.RecordBatch]:
-    """The near pairs within each cell.
+    for batch in batches:
+        for start in range(0, len(batch), _CELLS_AT_ONCE):
+            cells = batch["all"][start : start + _CELLS_AT_ONCE]
+            values = cells.flatten().to_numpy()
+            pairs = _near_pairs(values.view(np.uint64), pc.list_parent_indices(cells).to_numpy(), pivots, max_distance)
+            for ends in [_spanning_links(values, pairs)] if spanning else pairs:
+                yield pa.record_batch(list(values[ends]), ["fingerprint", "other"])
+
+
+def _near_pairs(values: np.ndarray, cells: np.ndarray, pivots: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+    """The places of the near pairs within each cell, lot by lot, as two rows.
 
     By the triangle inequality, two fingerprints are at least as far apart as their distances to any
     pivot differ. Sorting by the first distance therefore leaves only a band of neighbours to look at,
     the whole table discards most of those, and only the survivors are compared bit by bit.
     """
-    for batch in batches:
-        values = batch["all"].flatten().to_numpy().view(np.uint64)
-        table = np.stack([np.bitwise_count(values ^ pivot) for pivot in pivots]).astype(np.int8)
-        band = pc.list_parent_indices(batch["all"]).to_numpy() * 4 * BITS + table[0]
-        order = np.argsort(band)
-        values, table, band = values[order], table[:, order], band[order]
-        reach = np.searchsorted(band, band + max_distance, "right")
-        left, step = np.arange(len(values)), 1
-        while len(left := left[left + step < reach[left]]):
-            survivors = left[np.abs(table[:, left] - table[:, left + step]).max(axis=0) <= max_distance]
-            near = survivors[np.bitwise_count(values[survivors] ^ values[survivors + step]) <= max_distance]
-            if len(near):
-                ends = values[near].view(np.int64), values[near + step].view(np.int64)
-                yield pa.record_batch(list(ends), ["fingerprint", "other"])
-            step += 1
+    table = np.stack([np.bitwise_count(values ^ pivot) for pivot in pivots]).astype(np.int8)
+    band = cells * 4 * BITS + table[0]
+    order = np.argsort(band)
+    reach = np.searchsorted(band[order], band[order] + max_distance, "right")
+    left, step = np.arange(len(values)), 1
+    while len(left := left[left + step < reach[left]]):
+        pairs = order[np.stack([left, left + step])]
+        survivors = pairs[:, np.abs(table[:, pairs[0]] - table[:, pairs[1]]).max(axis=0) <= max_distance]
+        near = survivors[:, np.bitwise_count(values[survivors[0]] ^ values[survivors[1]]) <= max_distance]
+        if near.size:
+            yield near
+        step += 1
+
+
+def _spanning_links(values: np.ndarray, pairs: Iterator[np.ndarray]) -> np.ndarray:
+    """A link from each fingerprint to the least one that `pairs` connect it to, as two rows of places."""
+    _, places, nodes = np.unique(values, return_index=True, return_inverse=True)
+    parents = np.arange(len(places))
+
+    def roots_of(some: np.ndarray) -> np.ndarray:
+        while (parents[some] != parents[parents[some]]).any():
+            parents[some] = parents[parents[some]]
+        return parents[some]
+
+    for ends in pairs:
+        while np.not_equal(*(roots := roots_of(nodes[ends]))).any():
+            np.minimum.at(parents, roots.max(axis=0), roots.min(axis=0))
+    links = np.stack([places, places[roots_of(np.arange(len(places)))]])
+    return links[:, links[0] != links[1]]
