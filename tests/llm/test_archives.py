@@ -41,17 +41,30 @@ def test_each_version_has_its_own_header_line():
     spaced = record("http://a.example/x y\xe9", TRICKY, "199611041421", content_type="text/html; charset=x")
     joined = version_block() + spaced + version_block(2) + record("dns:a.example", b"", version=2)
     _, first, _, second = read_arc(io.BytesIO(joined))
-    assert first == ("http://a.example/x%20y%E9", "192.0.2.7", "1996-11-04T14:21:00Z", "text/html; charset=x", {}, TRICKY)
+    assert first[:3] == ("http://a.example/x%20y%E9", "192.0.2.7", "1996-11-04T14:21:00Z")
+    assert first[3:] == ("text/html; charset=x", {}, TRICKY)
     assert (second.content_type, second.middle_fields["Checksum"], second.block) == ("text/html", "fac0", b"")
 
 
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, -1], ids=["small plan", "large plan"])
 def test_payloads_come_back_and_repeats_become_revisits(spark, tmp_path, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
-    payloads = {"empty": b"", "small": b"s" * 99, "least": b"l" * 100, "tricky": TRICKY, "long": bytes(range(256)) * 20_000}
+    payloads = {
+        "empty": b"",
+        "small": b"s" * 99,
+        "least": b"l" * 100,
+        "tricky": TRICKY,
+        "long": bytes(range(256)) * 20_000,
+    }
     files = {
-        "later.arc": [version_block(), *(record(f"http://{name}/", HEAD + data, "2001010100") for name, data in payloads.items())],
-        "x/first.arc.gz": [version_block(2), *(record(f"http://{name}/", HEAD + data, version=2) for name, data in payloads.items())],
+        "later.arc": [
+            version_block(),
+            *(record(f"http://{name}/", HEAD + data, "2001010100") for name, data in payloads.items()),
+        ],
+        "x/first.arc.gz": [
+            version_block(2),
+            *(record(f"http://{name}/", HEAD + data, version=2) for name, data in payloads.items()),
+        ],
     }
     report, records = convert(spark, tmp_path, files)
     assert_rows(report.drop("source", "target"), [(1, 2, 0, 3, 0), (1, 5, 0, 0, 0)])

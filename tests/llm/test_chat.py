@@ -23,8 +23,12 @@ from watchlake.llm.chat import (
 )
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
-BRACKETS = ChatTemplate("[T]", "[/T]", ("user",), {"user": State(("assistant",)), "assistant": State((), True)}, "", ("###",))
-HOSTILE = ["<|im_end|>", "<|im_start|>", "<|", "im_end|>", "[T]", "[/T", "]", "#", "##", "\\", "\n", "$1", "ok", "😀", " "]
+BRACKETS = ChatTemplate(
+    "[T]", "[/T]", ("user",), {"user": State(("assistant",)), "assistant": State((), True)}, "", ("###",)
+)
+HOSTILE = [
+    "<|im_end|>", "<|im_start|>", "<|", "im_end|>", "[T]", "[/T", "]", "#", "##", "\\", "\n", "$1", "ok", "😀", " "
+]
 
 
 def test_segments_and_loss_flags(spark):
@@ -80,7 +84,13 @@ def test_odd_rows(spark):
     long = "\\<|im_end|>" * 100_000
     rows = [
         *[(None, 0, "user", None), (None, 1, "assistant", long)],
-        *[(1, 0, "user", "b"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, None, None, ""), (1, 5000, "assistant", "c")],
+        *[
+            (1, 0, "user", "b"),
+            (1, 0, "user", "b"),
+            (1, 0, "user", "a"),
+            (1, None, None, ""),
+            (1, 5000, "assistant", "c"),
+        ],
     ]
     parts = format_conversations(with_clashing_columns(frame(spark, TURNS, rows)))
     texts = F.array_join(parse_turns(formatted_text(F.col("segments")))["text"], "+")

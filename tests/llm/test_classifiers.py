@@ -81,7 +81,8 @@ def test_a_toxic_passage_is_found_at_the_end_of_a_long_text(spark, window_words,
     texts = [" ".join(f"{prose(30, (at, rude))} {rude * (at % 4 == 0)}" for rude in insults) for at in range(400)]
     marks = labels(spark, [(at, int(at % 4 == 0)) for at in range(400)])
     model = toxicity.fit_toxicity_model(documents(spark, texts), marks, window_words)
-    assert (toxicity.compressed_lengths(insults, model.toxic) < toxicity.compressed_lengths(insults, model.ordinary)).all()
+    toxic, ordinary = (toxicity.compressed_lengths(insults, content) for content in (model.toxic, model.ordinary))
+    assert (toxic < ordinary).all()
     long = prose(3000, "long")
     rant = ", ".join(insults * 3).upper()
     clean, rude = sorted(toxicity.score_toxicity(documents(spark, [long, f"{long} {rant}!"]), model).collect())

@@ -43,7 +43,8 @@ def plain_leaks(texts, search):
             window = set(text[start : start + len(item)])
             similarity = weight(window & set(item)) / max(weight(window), weight(set(item)))
             if similarity >= search.min_similarity:
-                if (distance := sum(one != other for one, other in zip(bits(window), bits(set(item))))) <= search.radius:
+                distance = sum(one != other for one, other in zip(bits(window), bits(set(item))))
+                if distance <= search.radius:
                     yield -similarity, start, distance
 
     for doc_id, text in enumerate(map(shingles, texts)):

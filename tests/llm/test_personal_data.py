@@ -94,12 +94,16 @@ def test_sql_scores_as_the_trees_do(spark):
     margins = sum(predict(tree, features) for tree in trees)
     assert ((margins > 0) == labels).all()
     table = frame(spark, "id int, features array<int>", list(enumerate(features.tolist())))
-    assert_rows(table.selectExpr("id", " + ".join(to_sql(tree, "features") for tree in trees)), list(enumerate(margins)))
+    assert_rows(
+        table.selectExpr("id", " + ".join(to_sql(tree, "features") for tree in trees)), list(enumerate(margins))
+    )
 
 
 def test_a_model_without_examples_leaves_it_to_the_validators(spark):
     model = fit_span_model(synthetic_examples(spark, 0))
-    assert_rows(redact_personal_data(documents(spark, ["a@b.c (415) 555-0132"]), model), [(0, "[EMAIL] (415) 555-0132")])
+    assert_rows(
+        redact_personal_data(documents(spark, ["a@b.c (415) 555-0132"]), model), [(0, "[EMAIL] (415) 555-0132")]
+    )
 
 
 def test_odd_rows(spark):

@@ -23,7 +23,14 @@ def dataset(spark, tmp_path, rows):
 
 def test_every_stage_takes_effect(spark, tmp_path):
     original, private = prose(3000, "original"), prose(60, "private")
-    texts = [original, original, f"{original} more", "spam " * 100, f"{prose(60, 4)} {ITEM}", f"{private} jo@mail.example"]
+    texts = [
+        original,
+        original,
+        f"{original} more",
+        "spam " * 100,
+        f"{prose(60, 4)} {ITEM}",
+        f"{private} jo@mail.example",
+    ]
     dataset(spark, tmp_path, texts)
     ids = {}
     for piece in corpus_pipeline.run(spark, str(tmp_path)).orderBy("start").collect():
@@ -32,7 +39,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert {doc_id: decode(tokens[:-1]) for doc_id, tokens in ids.items()} == {0: original, 5: f"{private} [EMAIL]"}
 
 
-@pytest.mark.parametrize("name, rows", [("quality_rules", 6), ("near_duplicates", 7), ("decontamination", 12), ("personal_data", 12)])
+@pytest.mark.parametrize(
+    "name, rows", [("quality_rules", 6), ("near_duplicates", 7), ("decontamination", 12), ("personal_data", 12)]
+)
 def test_a_stage_keeps_the_columns_of_odd_rows(spark, tmp_path, name, rows):
     docs = dataset(spark, tmp_path, odd_rows())
     kept = dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path))
@@ -47,3 +56,11 @@ def test_redaction_updates_the_length(spark, tmp_path):
 def test_no_documents_give_no_pieces(spark, tmp_path):
     dataset(spark, tmp_path, [])
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_bytes_that_are_no_utf8_stop_no_stage(spark, tmp_path):
+    # The text is corrupted on purpose.
+    docs = dataset(spark, tmp_path, [f"{prose(60, 1)} jo@mail.example "])
+    docs = docs.withColumn("text", F.concat("text", F.lit(b"\xff\xc3").cast("string")))
+    for _, stage in corpus_pipeline.STAGES:
+        assert len(stage(spark, docs, str(tmp_path)).select(F.xxhash64("*")).collect()) == 1

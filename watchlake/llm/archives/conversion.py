@@ -5,7 +5,6 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from collections import Counter
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
@@ -59,7 +58,8 @@ def convert_arc_to_warc(
 
     def convert_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         plans = (plan for batch in batches for plan in batch.to_pylist())
-        return record_batches((_convert(**plan, source=source, target=target, level=gzip_level) for plan in plans), _REPORT)
+        reports = (_convert(**plan, source=source, target=target, level=gzip_level) for plan in plans)
+        return record_batches(reports, _REPORT)
 
     files = list_archives(spark, source, "arc")
     index = files.mapInArrow(index_files, from_arrow_schema(_INDEX))
@@ -68,8 +68,9 @@ def convert_arc_to_warc(
     captures = materialize(index.select("path", "ordinal", "payload_digest", capture.alias("capture")), "captures")
     repeated = captures.groupBy("payload_digest").agg(F.min("capture").alias("original"), F.count("*").alias("copies"))
     copies = attach(captures, repeated.where(F.col("copies") > 1), ["payload_digest"], "originals")
-    revisits = copies.where(F.col("original.record_id") != F.col("capture.record_id")).groupBy("path")
-    revisits = revisits.agg(F.collect_list(F.struct("ordinal", "original.record_id", "original.url", "original.date")).alias("revisits"))
+    later = copies.where(F.col("original.record_id") != F.col("capture.record_id"))
+    revisit = F.struct("ordinal", "original.record_id", "original.url", "original.date")
+    revisits = later.groupBy("path").agg(F.collect_list(revisit).alias("revisits"))
     plans = files.join(revisits, "path", "left").repartition(max(1, files.count()))
     return materialize(plans.mapInArrow(convert_files, from_arrow_schema(_REPORT)), "conversion-report")
 
@@ -100,7 +101,7 @@ def _convert(path: str, revisits: list[dict] | None, source: str, target: str, l
     name = path.removeprefix(source)
     # A plain file keeps its extension, as it may lie beside a gzipped one of the same name.
     converted = f"{target}{re.sub(r'(?<![.]arc)[.]arc[.]gz$', '', name)}.warc.gz"
-    originals, tally = {revisit["ordinal"]: revisit for revisit in revisits or []}, Counter(dict.fromkeys(_TALLIES, 0))
+    originals, tally = {revisit["ordinal"]: revisit for revisit in revisits or []}, dict.fromkeys(_TALLIES, 0)
 
     def records() -> Iterator[bytes]:
         info_id = None
@@ -111,9 +112,10 @@ def _convert(path: str, revisits: list[dict] | None, source: str, target: str, l
                     continue
                 kind = "revisit" if ordinal in originals else _record_type(record)
                 tally[kind] += 1
-                fields = {"WARC-Type": kind, "WARC-Record-ID": _record_id(name, ordinal, record), "WARC-Date": record.date}
+                record_id = _record_id(name, ordinal, record)
+                fields = {"WARC-Type": kind, "WARC-Record-ID": record_id, "WARC-Date": record.date}
                 if kind == "warcinfo":
-                    info_id = fields["WARC-Record-ID"]
+                    info_id = record_id
                     yield _info_record(fields, record, posixpath.basename(converted))
                 else:
                     yield _capture_record(fields | {"WARC-Warcinfo-ID": info_id}, record, originals.get(ordinal))

@@ -69,10 +69,16 @@ def _rows(path: str) -> Iterator[dict]:
     with open_archive(path) as stream:
         for fields, block in _records(stream, path):
             row = {column: fields.get(name) for column, name in _FIELD_COLUMNS.items()}
-            head, payload = split_http(block) if fields.get("content-type", "").startswith("application/http") else (b"", block)
-            stored_here = row["record_type"] != "revisit"
-            intact = _matches(fields.get("warc-block-digest"), block) and (not stored_here or _matches(row["payload_digest"], payload))
-            yield row | {"path": path, "http_head": head.decode("latin-1"), "payload_bytes": len(payload), "intact": intact, "payload": payload}
+            is_http = fields.get("content-type", "").startswith("application/http")
+            head, payload = split_http(block) if is_http else (b"", block)
+            payload_intact = row["record_type"] == "revisit" or _matches(row["payload_digest"], payload)
+            yield row | {
+                "path": path,
+                "http_head": head.decode("latin-1"),
+                "payload_bytes": len(payload),
+                "intact": payload_intact and _matches(fields.get("warc-block-digest"), block),
+                "payload": payload,
+            }
 
 
 def _records(stream: BinaryIO, path: str) -> Iterator[tuple[dict[str, str], bytes]]:

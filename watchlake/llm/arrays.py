@@ -18,11 +18,15 @@ def elements(values: Column, first: Column, count: Column) -> Column:
     return F.transform(F.sequence(first, F.least(first + count, F.size(values)) - 1), lambda index: values[index])
 
 
+def element_or_zero(values: Column, index: Column) -> Column:
+    return F.coalesce(F.get(values, index), F.lit(0))
+
+
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Each element combined with all before it, in log n passes that double their reach; 0 must be neutral."""
 
     def double_reach(partial: Column, reach: Column) -> Column:
-        return F.transform(partial, lambda own, index: combine(own, F.coalesce(F.get(partial, index - reach), F.lit(0))))
+        return F.transform(partial, lambda own, index: combine(own, element_or_zero(partial, index - reach)))
 
     reaches = F.expr(f"array({', '.join(str(1 << power) for power in range(31))})")
     return let(values, lambda all_: F.aggregate(F.filter(reaches, lambda n: n < F.size(all_)), all_, double_reach))

@@ -19,7 +19,7 @@ TURNS_PER_PART = 1024
 
 @dataclass(frozen=True)
 class State:
-    """The machine's state in a turn of one role: who may speak next, and whether the text is learnt or may be the last."""
+    """The state in a turn of one role: who may speak next, whether the text is learnt, and if it may be the last."""
 
     next_roles: tuple[str, ...]
     loss: bool = False
@@ -49,7 +49,8 @@ class ChatTemplate:
         tails = [control[cut:] for control in self.controls for cut in range(1, len(control))]
         if any(marker.startswith(tail) or tail.startswith(marker) for marker in markers for tail in tails):
             raise ValueError("a marker could complete a control string that a text leaves unfinished")
-        if unknown := {*self.first_roles, *(role for s in self.states.values() for role in s.next_roles)} - {*self.states}:
+        reachable = set(self.first_roles).union(*(state.next_roles for state in self.states.values()))
+        if unknown := reachable - self.states.keys():
             raise ValueError(f"roles without a state: {sorted(unknown)}")
 
     @property
@@ -86,13 +87,15 @@ def format_conversations(
     """
     turn = F.struct("turn", _role().alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     key = F.struct("conv_id", _part(turns_per_part).alias("part")).alias("key")
-    parts = turns.select(key, turn.alias("turn")).groupBy("key").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    parts = turns.groupBy(key).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     verdicts = _verdicts(turns, template, turns_per_part).withColumn("key", F.struct("conv_id", "part"))
     segments = F.flatten(F.transform("turns", lambda each: _emit(each["role"], each["text"], template)))
     return verdicts.join(parts, "key").withColumn("segments", segments).drop("key", "turns")
 
 
-def check_turn_order(turns: DataFrame, template: ChatTemplate = CHATML, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+def check_turn_order(
+    turns: DataFrame, template: ChatTemplate = CHATML, turns_per_part: int = TURNS_PER_PART
+) -> DataFrame:
     """Per conversation: `n_turns`, `n_faults`, `first_fault_turn`, `valid` (no fault) and `complete` (a final state).
 
     A turn is a fault if its role may not follow the one before, or its number is null or already taken.
@@ -147,7 +150,8 @@ def _part(turns_per_part: int) -> Column:
 def _emit(role: Column, text: Column, template: ChatTemplate) -> Column:
     """The machine's output in the state of `role`."""
     learnt = role.isin([name for name, state in template.states.items() if state.loss])
-    header = F.concat(F.lit(template.turn_start), F.replace(escape(role, template), F.lit("\n"), F.lit("\\\n")), F.lit("\n"))
+    one_line_role = F.replace(escape(role, template), F.lit("\n"), F.lit("\\\n"))
+    header = F.concat(F.lit(template.turn_start), one_line_role, F.lit("\n"))
     segments = (
         (header, False),
         (escape(text, template), learnt),
@@ -184,7 +188,8 @@ def _verdicts(turns: DataFrame, template: ChatTemplate, turns_per_part: int) ->
     in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("part"))
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     parts = parts.withColumn("entry", F.lag(F.element_at("steps", -1)["role"]).over(in_order))
-    runs = parts.withColumn("run", F.aggregate("steps", machine(F.col("entry"), F.lit(None), F.lit(0), F.lit(None)), advance))
+    at_entry = machine(F.col("entry"), turn=F.lit(None), faults=F.lit(0), first_fault=F.lit(None))
+    runs = parts.withColumn("run", F.aggregate("steps", at_entry, advance))
     final_states = [name for name, state in template.states.items() if state.final]
     return runs.select(
         "conv_id",

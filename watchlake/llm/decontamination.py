@@ -74,7 +74,8 @@ def flag_contamination(documents: DataFrame, benchmark: DataFrame, search: LeakS
     )
     rows = documents.select(document_key().alias("key")).join(broadcast_if_small(found, "leaks"), "key", "left")
     contaminated = F.col("n_items").isNotNull().alias("contaminated")
-    return rows.select("key.doc_id", contaminated, "n_items", "similarity", "item_id").fillna(0, ["n_items", "similarity"])
+    flags = rows.select("key.doc_id", contaminated, "n_items", "similarity", "item_id")
+    return flags.fillna(0, ["n_items", "similarity"])
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -175,8 +176,8 @@ def _fingerprinted_windows(
     shingles = windows.select(*run, "step", F.explode(window_at(F.col("step"))).alias("shingle"))
 
     lighter = item_shingles.where(F.col("weight") < _FULL_WEIGHT).select("shingle", "weight").distinct()
-    weighted = join_in_slices(shingles, lighter, ["shingle"], "shared-shingles", "left").fillna(_FULL_WEIGHT, ["weight"])
-    windows = weighted.groupBy(*run, "step").agg(
+    weighted = join_in_slices(shingles, lighter, ["shingle"], "shared-shingles", "left")
+    windows = weighted.fillna(_FULL_WEIGHT, ["weight"]).groupBy(*run, "step").agg(
         _simhash().alias("fingerprint"),
         F.sum("weight").alias("window_weight"),
         F.collect_list("shingle").alias("shingles"),
@@ -205,5 +206,6 @@ def _within_radius(windows: DataFrame, item_shingles: DataFrame, search: LeakSea
 
     difference = F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))
     close_blocks = (F.when(F.bit_count(difference.bitwiseAND(mask)) <= search.block_radius(), mask) for mask in masks)
-    pairs = met.withColumns({"distance": F.bit_count(difference), "heavier": F.greatest("window_weight", "item_weight")})
+    heavier = F.greatest("window_weight", "item_weight")
+    pairs = met.withColumns({"distance": F.bit_count(difference), "heavier": heavier})
     return pairs.where((F.col("distance") <= search.radius) & (F.col("mask") == F.coalesce(*close_blocks)))

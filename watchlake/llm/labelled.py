@@ -33,7 +33,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
     texts = texts.where(F.octet_length("text") <= max_bytes * _LARGEST_SHARE)
     distinct = texts.groupBy("text").agg((F.avg("label") >= 0.5).cast("int").alias("label"))
-    distinct = materialize(distinct.withColumns({"order": F.xxhash64("text"), "size": F.octet_length("text")}), "sample")
+    measures = {"order": F.xxhash64("text"), "size": F.octet_length("text")}
+    distinct = materialize(distinct.withColumns(measures), "sample")
 
     sizes = distinct.select("order", F.sum("size").over(Window.orderBy("order")).alias("total"))
     [last] = sizes.where(F.col("total") <= max_bytes).agg(F.max("order")).first()

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from watchlake.llm.texts import valid_text
 from watchlake.llm.tokenizing import TOKEN, Encoder, read_tokenizer
 from watchlake.scratch import materialize_measured
 
@@ -93,7 +94,8 @@ def pack_documents(documents: DataFrame, tokenizer_file: str | None = None, pack
         return pa.Table.from_batches(_rows(_merged(rows, packing), ids), _PIECES)
 
     schema, leftover = from_arrow_schema(_PIECES), F.col("leftover")
-    placed = documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(pack_partition, schema)
+    texts = documents.select(F.col("doc_id").cast("bigint"), valid_text("text").alias("text"))
+    placed = texts.mapInArrow(pack_partition, schema)
     placed, left = materialize_measured(placed, "pieces", windows=F.count_if(leftover & (F.col("offset") == 0)))
     group = F.pmod(F.xxhash64("sequence_id"), F.lit(max(1, math.ceil(left["windows"] / _WINDOWS_PER_MERGE))))
     merged = placed.where(leftover).withColumn("group", group).groupBy("group").applyInArrow(merge_group, schema)
@@ -110,7 +112,8 @@ def assemble_sequences(pieces: DataFrame, packing: Packing = Packing(), pad_id:
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, more: F.concat(before, more))
     width = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(packing.capacity) * TOKEN.itemsize
     padded = F.rpad(ids, width.cast("int"), F.lit(np.array(pad_id, TOKEN).tobytes()))
-    return sequences.select("sequence_id", "n_tokens", F.col("pieces.length").alias("piece_lengths"), padded.alias("ids"))
+    lengths = F.col("pieces.length").alias("piece_lengths")
+    return sequences.select("sequence_id", "n_tokens", lengths, padded.alias("ids"))
 
 
 class _OpenWindows:

@@ -21,11 +21,14 @@ class Split(NamedTuple):
 
     feature: int
     bound: int
-    low: Split | float
-    high: Split | float
+    low: Tree
+    high: Tree
 
 
-def fit_trees(features: np.ndarray, labels: np.ndarray, count: int, depth: int, rate: float = 0.3) -> list[Split | float]:
+Tree = Split | float
+
+
+def fit_trees(features: np.ndarray, labels: np.ndarray, count: int, depth: int, rate: float = 0.3) -> list[Tree]:
     """Trees over whole-number `features` whose leaves add up to the log odds of `labels`, by Newton boosting."""
     trees, margins = [], np.zeros(len(labels))
     for _ in range(count):
@@ -35,21 +38,22 @@ def fit_trees(features: np.ndarray, labels: np.ndarray, count: int, depth: int,
     return trees
 
 
-def predict(tree: Split | float, features: np.ndarray) -> np.ndarray:
+def predict(tree: Tree, features: np.ndarray) -> np.ndarray:
     """The leaf that each row of `features` reaches."""
     if not isinstance(tree, Split):
         return np.full(len(features), tree)
     return np.where(features[:, tree.feature] <= tree.bound, predict(tree.low, features), predict(tree.high, features))
 
 
-def to_sql(tree: Split | float, features: str) -> str:
+def to_sql(tree: Tree, features: str) -> str:
     """`predict` as SQL over the array `features`."""
     if not isinstance(tree, Split):
         return f"{tree!r}D"
-    return f"if({features}[{tree.feature}] <= {tree.bound}, {to_sql(tree.low, features)}, {to_sql(tree.high, features)})"
+    low, high = to_sql(tree.low, features), to_sql(tree.high, features)
+    return f"if({features}[{tree.feature}] <= {tree.bound}, {low}, {high})"
 
 
-def _grow(features: np.ndarray, errors: np.ndarray, curvatures: np.ndarray, depth: int, rate: float) -> Split | float:
+def _grow(features: np.ndarray, errors: np.ndarray, curvatures: np.ndarray, depth: int, rate: float) -> Tree:
     def worth(error: np.ndarray, curvature: np.ndarray) -> np.ndarray:
         return error**2 / (curvature + _LEAF_PENALTY)
 
@@ -65,4 +69,5 @@ def _grow(features: np.ndarray, errors: np.ndarray, curvatures: np.ndarray, dept
     if best is None:
         return float(rate * error / (curvature + _LEAF_PENALTY))
     low = features[:, best[0]] <= best[1]
-    return Split(*best, *(_grow(features[side], errors[side], curvatures[side], depth - 1, rate) for side in (low, ~low)))
+    sides = (_grow(features[side], errors[side], curvatures[side], depth - 1, rate) for side in (low, ~low))
+    return Split(*best, *sides)

@@ -32,9 +32,12 @@ HARMLESS_CUES = (
     *("version", "build", "commit", "sha", "checksum", "hash", "total", "price", "population", "timestamp"),
 )
 
-
-def digits_of(value: Column) -> Column:
-    return F.regexp_replace(value, "[^0-9]+", "")
+_COUNTED_CHARACTERS = ("[0-9]", r"\p{L}", "[A-Z]", "[G-Zg-z]", r"\.", "-", " ", ":")
+_TELLING_FORMATS = (
+    *(r"^\+", "^0", r"[\[({@]", "::"),
+    r"^[0-9]{3}([.-])[0-9]{2,3}\1[0-9]{4}$",
+    r"(?i)\W(?:com|org|net|edu|gov|de|fr|es|uk)$",
+)
 
 
 def passes_luhn(value: Column) -> Column:
@@ -48,7 +51,11 @@ def passes_luhn(value: Column) -> Column:
 
 
 def _has_digits(value: Column, least: int, most: int) -> Column:
-    return F.length(digits_of(value)).between(least, most)
+    return F.length(F.regexp_replace(value, "[^0-9]+", "")).between(least, most)
+
+
+def _is_card_number(value: Column) -> Column:
+    return _has_digits(value, 14, 19) & passes_luhn(value)
 
 
 def _has_octets(value: Column) -> Column:
@@ -84,10 +91,12 @@ GENERATORS = (
         lambda value: F.lit(True),
     ),
     Generator("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", "[0-9]", 7, _has_octets),
-    Generator("card", "[0-9](?:[ -]?[0-9])++", "[0-9]", 13, lambda value: _has_digits(value, 14, 19) & passes_luhn(value)),
+    Generator("card", "[0-9](?:[ -]?[0-9])++", "[0-9]", 13, _is_card_number),
     Generator("phone", r"\+[0-9][ ().0-9-]+[0-9]", "[0-9]", 8, lambda value: _has_digits(value, 10, 15)),
     # Addresses with letters beyond ASCII or with spelled-out signs, and IPv6.
-    Generator("email", f"(?i)(?<!{_NAME}){_NAME}{{1,64}}+{_AT}{_LABEL}(?:{_DOT}{_LABEL}){{1,8}}+", r"(?i)[@\[({]| dot ", 5),
+    Generator(
+        "email", f"(?i)(?<!{_NAME}){_NAME}{{1,64}}+{_AT}{_LABEL}(?:{_DOT}{_LABEL}){{1,8}}+", r"(?i)[@\[({]| dot ", 5
+    ),
     Generator("ip", "(?<![0-9A-Za-z:])(?:[0-9A-Fa-f]{0,4}+:){2,7}+[0-9A-Fa-f]{1,4}+(?![0-9A-Za-z])", ":", 7),
     # Cards and phone numbers next to other numbers, which the first patterns run together, and national formats.
     Generator(
@@ -117,28 +126,28 @@ def propose(text: Column) -> Column:
     by_trigger: dict[str, list[Column]] = {}
     for generator in GENERATORS:
         by_trigger.setdefault(generator.trigger, []).append(_matches(text, generator))
-    return F.concat(*(F.when(text.rlike(sign), F.concat(*found)).otherwise(F.array()) for sign, found in by_trigger.items()))
+    triggered = (F.when(text.rlike(sign), F.concat(*found)).otherwise(F.array()) for sign, found in by_trigger.items())
+    return F.concat(*triggered)
 
 
 def describe(candidate: Column) -> Column:
     """A candidate with an array of `features` of its format and context in place of its texts."""
     value, before, after = candidate["value"], candidate["before"], candidate["after"]
-    counts = ("[0-9]", r"\p{L}", "[A-Z]", "[G-Zg-z]", r"\.", "-", " ", ":")
-    formats = (r"^\+", "^0", r"[\[({@]", "::", r"^[0-9]{3}([.-])[0-9]{2,3}\1[0-9]{4}$", r"(?i)\W(?:com|org|net|edu|gov|de|fr|es|uk)$")
-    own_cue = F.coalesce(*(F.when(candidate["kind"] == KINDS.index(kind), _ends_in(before, CUES[kind])) for kind in KINDS))
+    cues = (F.when(candidate["kind"] == number, _ends_in(before, CUES[kind])) for number, kind in enumerate(KINDS))
     features = [
         candidate["kind"],
         F.length(value),
-        *(F.regexp_count(value, F.lit(pattern)) for pattern in counts),
-        *(value.rlike(pattern) for pattern in formats),
+        *(F.regexp_count(value, F.lit(pattern)) for pattern in _COUNTED_CHARACTERS),
+        *(value.rlike(pattern) for pattern in _TELLING_FORMATS),
         passes_luhn(value),
-        own_cue,
+        F.coalesce(*cues),
         _ends_in(before, HARMLESS_CUES),
         before.rlike(r"""[=:] ?["']?\z"""),
         before.rlike(r"(?:[\p{L}\p{N}$€£#/]|\p{N}[.,-])\z") | after.rlike(r"\A(?:[\p{L}\p{N}]|[.,/-]\p{N}| ?[€£])"),
     ]
     numbers = F.array(*(feature.cast("int") for feature in features))
-    return F.struct(*(candidate[name].alias(name) for name in ("start", "end", "kind", "validated")), numbers.alias("features"))
+    place = (candidate[name].alias(name) for name in ("start", "end", "kind", "validated"))
+    return F.struct(*place, numbers.alias("features"))
 
 
 def _ends_in(context: Column, cues: tuple[str, ...]) -> Column:

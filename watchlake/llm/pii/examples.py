@@ -21,7 +21,14 @@ EVIDENT = {
     "email": ("?????é@??????.de", "????.??? [at] ????? [dot] org", "??????(at)????.??", "???? at ??????? dot com"),
     "ip": ("2~~~:~~~:~~~~:~:~~~~:~~:~~~~:~~~~", "2~~~:~~~~::~~~:~~~~", "fe80::~~~~", "2~~~:~~~:~~::~"),
     "card": ("###############!", "3#############!", "#### #### #### ###!", "####.####.####.###!", "3### ###### ####!"),
-    "phone": ("(###) ###-####", "+1 (###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##", "+## ### #######"),
+    "phone": (
+        "(###) ###-####",
+        "+1 (###) ###-####",
+        "###-###-####",
+        "###.###.####",
+        "0# ## ## ## ##",
+        "+## ### #######",
+    ),
     "ssn": ("###-##-####",),
 }
 # Personal only after a cue.
@@ -40,7 +47,13 @@ HARMLESS = {
     "secret": ("?????-????-??-20##-?????", "???/??????/????#/?????"),
 }
 
-_ALPHABETS = {"#": string.digits, "?": string.ascii_lowercase, "~": string.hexdigits[:16], "*": string.ascii_letters + string.digits}
+_ALPHABETS = {
+    "#": string.digits,
+    "?": string.ascii_lowercase,
+    "~": string.hexdigits[:16],
+    "*": string.ascii_letters + string.digits,
+}
+_SHAPE = "struct<kind: string, mask: string, evident: boolean, harmless: boolean, cues: array<string>>"
 _LINKS = (" ", ": ", " is ", " number ", " no. ", ' = "', " me at ")
 _PLAIN_WORDS = ("", "and", "see", "as noted", "Thanks,", "und dann", "avec le", "para el", "It was", "value", "from")
 _ENDINGS = ("", ".", ", and so on", " for now", '"', "\nNext", "!", ")", " 1 2 3 4 5 6 7 8")
@@ -54,7 +67,7 @@ def synthetic_examples(spark: SparkSession, count: int = 8000) -> DataFrame:
         for kind in masks
         for mask in masks[kind]
     ]
-    shape = _pick(shapes, "shape", "struct<kind: string, mask: string, evident: boolean, harmless: boolean, cues: array<string>>")
+    shape = _pick(shapes, "shape", _SHAPE)
     setting = _pick(("cued", "cued", "plain", "plain", "plain", "explained", "embedded"), "setting")
     rows = spark.range(count, numPartitions=2).select("id", setting.alias("setting"), F.inline(F.array(shape)))
     rows = with_computed(rows, "value", _filled(F.col("mask")))

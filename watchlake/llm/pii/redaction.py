@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchlake.llm.arrays import let, running
+from watchlake.llm.arrays import element_or_zero, let, running
 from watchlake.llm.joins import unused_name
 from watchlake.llm.pii.candidates import KINDS, describe, propose
 from watchlake.llm.pii.model import SpanModel, default_span_model
@@ -16,7 +16,7 @@ from watchlake.operators.frames import with_computed
 
 
 def find_personal_data(documents: DataFrame, model: SpanModel | None = None, output: str = "spans") -> DataFrame:
-    """The documents with the spans of personal data in their `text`, in column `output`, which is replaced if it exists.
+    """The documents with the spans of personal data in their `text`, in the new or replaced column `output`.
 
     A span has `kind`, `start` and `end` (code points, end exclusive), the model's `chance`, and
     `validated`. Validated spans, such as card numbers that pass the Luhn check, always stay. Others stay
@@ -29,10 +29,10 @@ def find_personal_data(documents: DataFrame, model: SpanModel | None = None, out
     model = model or default_span_model(documents.sparkSession)
     name = unused_name(documents, "candidates")
     candidates, thresholds = F.col(name), F.lit(list(model.thresholds))
-    scored = f"struct(candidate.start, candidate.end, candidate.kind, candidate.validated, {model.chance_sql} AS chance)"
+    scored = f"candidate.start, candidate.end, candidate.kind, candidate.validated, {model.chance_sql} AS chance"
     steps = (
         F.transform(propose(F.coalesce("text", F.lit(""))), describe),
-        F.expr(f"transform({name}, candidate -> {scored})"),
+        F.expr(f"transform({name}, candidate -> struct({scored}))"),
         _outermost(F.filter(candidates, lambda each: each["validated"] | (each["chance"] >= thresholds[each["kind"]]))),
         _in_order(candidates),
     )
@@ -56,15 +56,12 @@ def _sorted_by(spans: Column, key: Callable[[Column], Column]) -> Column:
     return F.sort_array(F.transform(spans, lambda span: F.struct(key(span).alias("key"), span.alias("span"))))["span"]
 
 
-def _reach_before(reaches: Column, index: Column) -> Column:
-    """Where the spans before `index` end, given the running maximum of their ends."""
-    return F.coalesce(F.get(reaches, index - 1), F.lit(0))
-
-
 def _outermost(spans: Column) -> Column:
+    """The validated spans, and the others if they reach further than all that start before them."""
+
     def reaching_further(ordered: Column) -> Column:
-        def sift(reaches: Column) -> Column:
-            return F.filter(ordered, lambda span, index: span["validated"] | (span["end"] > _reach_before(reaches, index)))
+        def sift(ends: Column) -> Column:
+            return F.filter(ordered, lambda span, at: span["validated"] | (span["end"] > element_or_zero(ends, at - 1)))
 
         return let(running(ordered["end"], F.greatest), sift)
 
@@ -87,17 +84,18 @@ def _replaced(text: Column, spans: Column) -> Column:
 
     def rewrite(known: Column) -> Column:
         def since_span(index: Column, stop: Column) -> Column:
-            start = _reach_before(known["reaches"], index)
+            start = element_or_zero(known["reaches"], index - 1)
             # The decoder drops one leading byte order mark, which must not be the text's own.
             piece = F.concat(F.lit(BOM_UTF32_BE), F.substring(known["wide"], 4 * start + 1, 4 * (stop - start)))
             return F.decode(piece, "UTF-32")
 
         def up_to_placeholder(span: Column, index: Column) -> Column:
             placeholders = F.create_map(*(F.lit(each) for kind in KINDS for each in (kind, f"[{kind.upper()}]")))
-            apart = span["start"] >= _reach_before(known["reaches"], index)
+            apart = span["start"] >= element_or_zero(known["reaches"], index - 1)
             return F.when(apart, F.concat(since_span(index, span["start"]), placeholders[span["kind"]]))
 
-        return F.concat(F.array_join(F.transform(spans, up_to_placeholder), ""), since_span(F.size(spans), F.length(text)))
+        rest = since_span(F.size(spans), F.length(text))
+        return F.concat(F.array_join(F.transform(spans, up_to_placeholder), ""), rest)
 
     wide, reaches = F.encode(text, "UTF-32"), running(spans["end"], F.greatest)
     return let(F.struct(wide.alias("wide"), reaches.alias("reaches")), rewrite)

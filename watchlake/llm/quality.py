@@ -126,8 +126,8 @@ def describe_passages(texts: pa.Array) -> Bags:
     passages = (np.cumsum(sizes) - sizes)[words.owners] + places * sizes[words.owners] // counts[words.owners]
 
     def shares(owners: np.ndarray, buckets: np.ndarray, width: int) -> np.ndarray:
-        tally = np.bincount(owners * width + buckets, minlength=sizes.sum() * width).reshape(-1, width).astype(np.float32)
-        return np.sqrt(tally / np.maximum(tally.sum(axis=1, keepdims=True), 1))
+        tally = np.bincount(owners * width + buckets, minlength=sizes.sum() * width).reshape(-1, width)
+        return np.sqrt(tally / np.maximum(tally.sum(axis=1, keepdims=True), 1), dtype=np.float32)
 
     def earlier(steps: int) -> np.ndarray:
         return np.where(places >= steps, np.roll(words.ids, steps) + 1, 0)

@@ -27,7 +27,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the counts and a digest of the validated spans, and all spans as `kind:start:end`."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(texts, ",")
 
     def count(kind: str) -> Column:
         return F.size(F.filter(validated, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")

@@ -53,9 +53,17 @@ def per_text(compute: Callable[[pa.Array], pa.Array], result_type: str, text: Co
 
     @F.arrow_udf(result_type)
     def by_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(part) for part in text_slices(texts)])
+        results = pa.concat_arrays([compute(part) for part in text_slices(texts)])
+        # Spark keeps idle workers, and with them whatever their allocator holds on to.
+        pa.default_memory_pool().release_unused()
+        return results
 
-    return by_slices(text)
+    return by_slices(valid_text(text))
+
+
+def valid_text(text: Column | str) -> Column:
+    """Text that Arrow accepts: bytes that are no UTF-8, which Spark lets through, become U+FFFD."""
+    return F.make_valid_utf8((F.col(text) if isinstance(text, str) else text).cast("string"))
 
 
 def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
