@@ -17,6 +17,7 @@ from watchlake.functions.times import as_utc, instant_literal, iso_text
 from watchlake.lake import Lake
 from watchlake.operators import marks, paging, titles
 from watchlake.scratch import materialize, working_tables
+from watchlake.session import side_by_side
 from watchlake.sources import landing, state
 from watchlake.sources.api_client import ApiClient
 from watchlake.sources.files import StoragePath
@@ -39,10 +40,10 @@ def poll_and_ingest(
     spark, started = tracked.sparkSession, started or datetime.now(timezone.utc)
     checkpoint = state.read_checkpoint(spark, lake)
     poll = poll_api(tracked, client, str(StoragePath(spark, lake.polls).new_child(f"{started:%Y%m%d}")), connections)
-    events = paging.walked_event_texts(paging.walk_pages(poll.tracked, poll.pages), poll.pages)
-    fresh = marks.in_period(events, checkpoint, started)
-    landing.append_event_texts(_stamp(fresh, poll, started), lake.landing, as_utc(started).date())
-    _log_rejects(paging.rejected(paging.judge_replies(poll.pages)), poll, lake, started)
+    walk = paging.walk_pages(poll.tracked, poll.pages, recency=marks.recency_as_instant)
+    fresh = paging.fresh_event_texts(walk, poll.pages, lambda events: marks.after_instant(events, checkpoint))
+    fresh = fresh.where(F.col("event_time").isNull() | (F.col("event_time") <= instant_literal(started)))
+    _land(fresh, paging.rejected(paging.judge_replies(poll.pages)), poll, lake, started)
     state.save_checkpoint(spark, lake, started)
 
 
@@ -56,10 +57,9 @@ def ingest_since_checkpoint(poll: Poll, lake: Lake, run_time: datetime) -> None:
     spark = poll.pages.sparkSession
     checkpoint = state.read_checkpoint(spark, lake)
     logger.info("landing events after %s in %s", checkpoint, lake.landing)
-    walk = paging.walk_pages(poll.tracked, poll.pages)
-    fresh = marks.after_checkpoint(paging.walked_event_texts(walk, poll.pages), checkpoint)
-    landing.append_event_texts(_stamp(fresh, poll, run_time), lake.landing, as_utc(run_time).date())
-    _log_rejects(paging.walked_rejects(walk), poll, lake, run_time)
+    walk = paging.walk_pages(poll.tracked, poll.pages, recency=marks.recency_as_text)
+    fresh = paging.fresh_event_texts(walk, poll.pages, lambda events: marks.after_checkpoint(events, checkpoint))
+    _land(fresh, paging.walked_rejects(walk), poll, lake, run_time)
     state.save_checkpoint(spark, lake, run_time)
 
 
@@ -69,11 +69,10 @@ def ingest_since_marks(poll: Poll, lake: Lake, run_time: datetime, lookback: tim
     Returns one row per tracked video with its old and new mark, the events landed and whether it failed.
     """
     saved = state.read_marks(poll.pages.sparkSession, lake)
-    walk = paging.walk_pages(poll.tracked, poll.pages)
-    fresh = marks.after_marks(paging.walked_event_texts(walk, poll.pages), saved, lookback=lookback)
+    walk = paging.walk_pages(poll.tracked, poll.pages, recency=marks.recency_as_instant)
+    fresh = paging.fresh_event_texts(walk, poll.pages, lambda rows: marks.after_marks(rows, saved, lookback=lookback))
     fresh = materialize(fresh.select("media_id", "event", "event_time"), "fresh-events")
-    landing.append_event_texts(_stamp(fresh, poll, run_time), lake.landing, as_utc(run_time).date())
-    _log_rejects(paging.walked_rejects(walk), poll, lake, run_time)
+    _land(fresh, paging.walked_rejects(walk), poll, lake, run_time)
 
     progress = materialize(marks.advance_marks(paging.walk_summary(walk), fresh, saved), "ingest-progress")
     state.append_marks(progress.where(~F.col("new_mark").eqNullSafe(F.col("old_mark"))), lake, "new_mark")
@@ -88,6 +87,14 @@ def recover_marks(tracked: DataFrame, landed: DataFrame, lake: Lake) -> DataFram
     return progress
 
 
+def _land(events: DataFrame, bad_pages: DataFrame, poll: Poll, lake: Lake, run_time: datetime) -> None:
+    side_by_side(
+        events.sparkSession,
+        lambda: landing.append_event_texts(_stamp(events, poll, run_time), lake.landing, as_utc(run_time).date()),
+        lambda: _log_rejects(bad_pages, poll, lake, run_time),
+    )
+
+
 def _stamp(events: DataFrame, poll: Poll, run_time: datetime) -> DataFrame:
     """Add the requested video, its title and the extraction time to each event's JSON."""
     stamped = with_members(

@@ -7,10 +7,9 @@ are complete, and the old ones stay until the next rebuild, so a read that has b
 from __future__ import annotations
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,6 +18,7 @@ from watchlake.functions.times import utc_day
 from watchlake.lake import Lake
 from watchlake.operators.star import Star
 from watchlake.schemas import DIM_MEDIA, DIM_VISITOR, FACT_ENGAGEMENT, GOLD_SCHEMAS
+from watchlake.session import side_by_side
 from watchlake.sources import catalog
 from watchlake.sources.change_log import VERSION
 from watchlake.sources.files import StoragePath
@@ -62,9 +62,9 @@ def write_release(star: Star, lake: Lake, database: str | None = None) -> Releas
 
     fact = clustered(star.fact.withColumn("day", utc_day(F.col("date"))), "day").sortWithinPartitions("day", "date")
     tables = [(FACT_ENGAGEMENT, fact, "day"), (DIM_MEDIA, star.media), (DIM_VISITOR, star.visitors)]
-    with writing(spark, partitioned=True), ThreadPoolExecutor() as pool:
-        writes = [pool.submit(inheritable_thread_target(spark)(write), *table) for table in tables]
-    return Release(Star(*(written.result() for written in writes)), lake, number, database)
+    with writing(spark, partitioned=True):
+        written = side_by_side(spark, *(partial(write, *table) for table in tables))
+    return Release(Star(*written), lake, number, database)
 
 
 def has_gold(spark: SparkSession, lake: Lake) -> bool:
@@ -84,18 +84,21 @@ def reader_query(name: str, stored_columns: list[str]) -> str:
     columns = ", ".join(column for column in declared if column in stored_columns)
     if VERSION not in stored_columns:
         return f"SELECT {columns} FROM {{stored}}"
-    return f"SELECT latest.* FROM (SELECT max_by(struct({columns}), {VERSION}) latest FROM {{stored}} GROUP BY {declared[0]})"
+    latest = f"SELECT max_by(struct({columns}), {VERSION}) AS latest FROM {{stored}} GROUP BY {declared[0]}"
+    return f"SELECT latest.* FROM ({latest})"
 
 
 def register_gold(spark: SparkSession, lake: Lake, database: str, paths: Mapping[str, str] | None = None) -> None:
-    """Name the gold tables in `database`, dimensions first, over their folders in the lake unless `paths` has others."""
+    """Name the gold tables in `database`, dimensions first, over their folders or over those in `paths`."""
     catalog.create_database(spark, database, f"{lake.root}/warehouse")
-    queries = {}
-    for name in reversed(GOLD_TABLES):
-        path, stored = (paths or {}).get(name) or table_path(spark, lake, name), catalog.spare_table(spark, database, name)
+
+    def prepare(name: str) -> tuple[str, str]:
+        path = (paths or {}).get(name) or table_path(spark, lake, name)
+        stored = catalog.spare_table(spark, database, name)
         columns = catalog.register_table(spark, database, stored, path, lake.table_format, GOLD_SCHEMAS[name])
-        queries[name] = reader_query(name, columns).format(stored=catalog.table_name(database, stored))
-    for name, query in queries.items():
+        return name, reader_query(name, columns).format(stored=catalog.table_name(database, stored))
+
+    for name, query in side_by_side(spark, *(partial(prepare, name) for name in reversed(GOLD_TABLES))):
         catalog.point_view(spark, database, name, query)
 
 

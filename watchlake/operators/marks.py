@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from watchlake.functions.times import instant_literal, parse_instant, shifted
+from watchlake.functions.times import parse_instant, shifted
 from watchlake.functions.values import zero_if_null
 from watchlake.operators.frames import lookup, with_computed
 from watchlake.schemas import EPOCH_TEXT
@@ -18,6 +18,16 @@ def event_time_text() -> Column:
     return F.coalesce("received_at", "created_at")
 
 
+def recency_as_text(time_text: Column) -> Column:
+    """The order in which `after_checkpoint` takes events for fresh."""
+    return time_text
+
+
+def recency_as_instant(time_text: Column) -> Column:
+    """The order in which `after_instant` and `after_marks` do, where an unreadable time is the latest."""
+    return F.coalesce(F.unix_micros(parse_instant(time_text)), F.lit(2**63 - 1))
+
+
 def _or_epoch(mark: Column) -> Column:
     return F.coalesce(mark, F.lit(EPOCH_TEXT).cast("timestamp"))
 
@@ -27,11 +37,9 @@ def after_checkpoint(events: DataFrame, checkpoint: str) -> DataFrame:
     return events.where(event_time_text() > checkpoint)
 
 
-def in_period(events: DataFrame, checkpoint: str, until: datetime) -> DataFrame:
-    """Events whose instant lies after the checkpoint and not after `until`, and those with unreadable time text."""
-    time = F.col("event_time")
-    within = (time > parse_instant(F.lit(checkpoint))) & (time <= instant_literal(until))
-    return _timed(events).where(time.isNull() | within)
+def after_instant(events: DataFrame, checkpoint: str) -> DataFrame:
+    """Events whose instant, `event_time`, lies after the checkpoint, and those with unreadable time text."""
+    return _timed(events).where(F.col("event_time").isNull() | (F.col("event_time") > parse_instant(F.lit(checkpoint))))
 
 
 def _timed(events: DataFrame) -> DataFrame:

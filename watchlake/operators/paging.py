@@ -7,6 +7,8 @@ video with very many pages is read by many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from watchlake.scratch import materialize
 
 PREVIEW_LENGTH = 200
 
+# How a filter for fresh events orders time texts.
+Recency = Callable[[Column], Column]
+
 _API_EVENT = text_fields(API_EVENT_FIELDS)
 _REJECT_COLUMNS = ("request_id", "media_id", "page", "status", "reason", "body_preview")
 
@@ -57,20 +62,23 @@ def reply_events(good_replies: DataFrame, *columns: Column | str) -> DataFrame:
     )
 
 
-def walk_pages(tracked: DataFrame, replies: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
+def walk_pages(
+    tracked: DataFrame, replies: DataFrame, page_size: int = PAGE_SIZE, recency: Recency | None = None
+) -> DataFrame:
     """Each tracked video's pages from 1 up to and including the first that is not full.
 
     A row describes the latest try at a page: its `request_id`, `event_count` and `outcome`, and for
-    a bad one what was wrong. Bodies are parsed where they are scanned and are not shuffled.
+    a bad one what was wrong. With `recency`, `newest` is the time text that ranks highest by it.
+    Bodies are parsed where they are scanned and are not shuffled.
     """
-    pages = materialize(_latest_tries(tracked, replies), "pages").withColumn("outcome", _outcome(page_size))
+    pages = materialize(_latest_tries(tracked, replies, recency), "pages").withColumn("outcome", _outcome(page_size))
     stops = pages.groupBy("media_id").agg(
         F.min(F.when(F.col("outcome") != "full", F.col("page"))).alias("stop_page"),
         F.bool_or("starts_walk").alias("tracked"),
     )
     walked = lookup(pages, stops.where("tracked"), "media_id", "inner").where(F.col("page") <= F.col("stop_page"))
-    walk = walked.withColumn("page", F.col("page").cast("int")).select(*_REJECT_COLUMNS, "event_count", "outcome")
-    return materialize(walk, "walk")
+    walk = walked.withColumn("page", F.col("page").cast("int"))
+    return materialize(walk.select(*_REJECT_COLUMNS, "event_count", "outcome", "newest"), "walk")
 
 
 def walk_summary(walk: DataFrame) -> DataFrame:
@@ -88,11 +96,15 @@ def walked_events(walk: DataFrame, replies: DataFrame) -> DataFrame:
     return reply_events(decoded, "media_id", "page")
 
 
-def walked_event_texts(walk: DataFrame, replies: DataFrame) -> DataFrame:
-    """Every event on the walked pages as whole JSON text in `event`, beside its two time fields."""
+def fresh_event_texts(walk: DataFrame, replies: DataFrame, only_fresh: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The walked events that pass `only_fresh`, as whole JSON text in `event`.
+
+    The API serves all history on every poll. A page whose `newest` event is not fresh is not decoded again.
+    """
+    pages = only_fresh(walk.withColumns({"received_at": F.col("newest"), "created_at": F.col("newest")}))
     event = F.explode(F.from_json("body", "array<string>")).alias("event")
-    events = _pages_read(walk, replies).select("media_id", event)
-    return events.select("*", F.json_tuple("event", "received_at", "created_at").alias("received_at", "created_at"))
+    times = F.json_tuple("event", "received_at", "created_at").alias("received_at", "created_at")
+    return only_fresh(_pages_read(pages, replies).select("media_id", event).select("*", times))
 
 
 def walked_rejects(walk: DataFrame) -> DataFrame:
@@ -100,14 +112,15 @@ def walked_rejects(walk: DataFrame) -> DataFrame:
     return walk.where(F.col("outcome") == "bad").select(*_REJECT_COLUMNS)
 
 
-def _latest_tries(tracked: DataFrame, replies: DataFrame) -> DataFrame:
+def _latest_tries(tracked: DataFrame, replies: DataFrame, recency: Recency | None) -> DataFrame:
     """The latest try at each page that a walk could reach.
 
     Page 1 of each tracked video and the successor of each recorded page are added without a try.
     They keep a null `request_id` unless a real try takes their place.
     """
     page = F.col("page").cast("long")
-    this_try = F.struct("request_id", "status", "reason", "body_preview", F.array_size("events").alias("event_count"))
+    contents = (F.array_size("events").alias("event_count"), _newest(recency).alias("newest"))
+    this_try = F.struct("request_id", "status", "reason", "body_preview", *contents)
     own_and_next = F.array(
         F.struct(page.alias("page"), this_try.alias("latest")),
         F.struct((page + 1).alias("page"), F.lit(None).alias("latest")),
@@ -122,6 +135,14 @@ def _latest_tries(tracked: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
+def _newest(recency: Recency | None) -> Column:
+    def ranked(event: Column) -> Column:
+        text = F.coalesce(event["received_at"], event["created_at"])
+        return F.when(text.isNotNull(), F.struct(recency(text).alias("rank"), text.alias("text")))
+
+    return F.array_max(F.transform("events", ranked))["text"] if recency else F.lit(None).cast("string")
+
+
 def _outcome(page_size: int) -> Column:
     count = F.col("event_count")
     return (

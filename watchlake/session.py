@@ -6,9 +6,11 @@ only make the jobs faster on large and skewed data.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, suppress
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
@@ -75,3 +77,10 @@ def session_with_defaults(spark: SparkSession, settings: Mapping[str, str]) -> S
             with suppress(AnalysisException):
                 session.conf.set(name, value)
     return session
+
+
+def side_by_side[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent steps at once, so that the last tasks of one leave no cores idle, and wait for all of them."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
