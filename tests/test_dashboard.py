@@ -10,6 +10,7 @@ from watchlake.jobs import medallion
 from watchlake.lake import Lake
 from watchlake.operators import metrics, panels
 from watchlake.operators.star import Selection, Star
+from watchlake.sources import landing
 
 # media, title, visitor, country, time, percent, load day
 EVENTS = [
@@ -34,7 +35,8 @@ def gold(spark, tmp_path_factory):
         for media, title, visitor, country, when, percent, load in EVENTS
     ]
     lake = Lake(str(tmp_path_factory.mktemp("lake")))
-    return medallion.refresh_gold(medallion.refresh_silver(frame(spark, "landing_events", rows), lake, RUN_TIME), lake)
+    landing.append_events(frame(spark, "landing_events", rows), lake.landing)
+    return medallion.refresh_all(spark, lake, RUN_TIME)
 
 
 def test_videos_keep_their_first_title_and_visitors_their_latest_country(gold):

@@ -70,7 +70,8 @@ def test_a_selection_reaches_the_scans_of_gold(spark, lake):
     selection = Selection(date(2024, 1, 1), date(2024, 1, 1), "Intro", "US")
     with default_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(publish.stored_star(spark, lake).where(selection).records())
-    for pushed in ("GreaterThanOrEqual(date,", "LessThanOrEqual(date,", "EqualTo(title,Intro)", "EqualTo(country,US)"):
+    assert re.search(r"PartitionFilters: \[[^]]*day#\d+ >= 2024-01-01[^]]*day#\d+ <= 2024-01-01", plan)
+    for pushed in ("EqualTo(title,Intro)", "EqualTo(country,US)"):
         assert pushed in plan
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from watchlake.jobs.releases import Release, has_gold, register_gold, write_release
 from watchlake.lake import Lake
 from watchlake.operators import bronze, gold, silver
-from watchlake.operators.frames import lookup
+from watchlake.operators.frames import lookup, with_instant
 from watchlake.operators.star import Star
 from watchlake.schemas import BRONZE, BRONZE_PARTITIONS, EVENT_KEY
 from watchlake.scratch import materialize
@@ -60,7 +60,7 @@ def write_tiers(
 ) -> Release:
     """Replace bronze and silver, and write the gold tables without showing them to readers yet."""
     events, absent_fields = _replace_bronze(spark, lake, run_time)
-    star = gold.build_star(refresh_silver(events.drop(*absent_fields), lake, run_time), mask_addresses)
+    star = gold.build_star(refresh_silver(events.drop(*absent_fields), lake, run_time, timed=True), mask_addresses)
     return write_release(star, lake, database)
 
 
@@ -75,7 +75,7 @@ def recover_outdated_plays(
     if _would_wipe(spark, lake):
         return silver.build_silver(silver.conform(empty_table(spark, BRONZE)), run_time)
     landed = bronze.with_current_names(_replace_bronze(spark, lake, run_time)[0])
-    events = refresh_silver(landed, lake, run_time)
+    events = refresh_silver(landed, lake, run_time, timed=True)
     write_release(gold.build_star(events, mask_addresses), lake, database).publish()
     origins = landed.groupBy(*silver.landed_event_key()).agg(F.bool_and("was_outdated").alias("recovered"))
     return lookup(events, origins.where("recovered"), EVENT_KEY, "left_semi")
@@ -131,9 +131,11 @@ def validate_documents(documents: DataFrame, valid_path: str, quarantine_path: s
     return verdicts.select("file_path", "verdict", "events")
 
 
-def refresh_silver(landed: DataFrame, lake: Lake, run_time: datetime) -> DataFrame:
-    """Replace silver with one row per event of `landed`."""
+def refresh_silver(landed: DataFrame, lake: Lake, run_time: datetime, timed: bool = False) -> DataFrame:
+    """Replace silver with one row per event of `landed`; if `timed`, with its instant in `event_time`."""
     rows = silver.build_silver(silver.conform(landed, run_time), run_time)
+    if timed:
+        rows = with_instant(rows, "captured_timestamp", "event_time")
     return write_table(rows, lake.silver, table_format=lake.table_format)
 
 

@@ -16,8 +16,9 @@ from watchlake.schemas import CHANNEL, PLAY_COUNT, PLAY_RATE, TOTAL_WATCH_TIME,
 PLAY_KEY = ("media_id", "visitor_id", "date")
 
 
-def _event_time() -> Column:
-    return parse_instant(F.col("captured_timestamp"))
+def _event_time(events: DataFrame) -> Column:
+    """The instant that a full refresh keeps in silver, so that gold need not parse it once for each table."""
+    return F.col("event_time") if "event_time" in events.columns else parse_instant(F.col("captured_timestamp"))
 
 
 def _measures(play_count: int, play_rate: float, total_watch_time: int) -> dict[str, Column]:
@@ -30,14 +31,14 @@ def _measures(play_count: int, play_rate: float, total_watch_time: int) -> dict[
 
 def media_dimension(events: DataFrame, channel: str = CHANNEL) -> DataFrame:
     """One row per video, with the title and time of its earliest event."""
-    sightings = events.select("media_id", "title", _event_time().alias("created_at"))
+    sightings = events.select("media_id", "title", _event_time(events).alias("created_at"))
     earliest = keep_greatest(sightings, ["media_id"], [-F.unix_micros("created_at")])
     return earliest.select("media_id", "title", F.lit(channel).alias("channel"), "created_at")
 
 
 def latest_sightings(events: DataFrame) -> DataFrame:
     """One row per visitor key, null included, with the time (`seen_at`), address and country of its latest event."""
-    sightings = events.select("visitor_id", _event_time().alias("seen_at"), "ip_address", "country")
+    sightings = events.select("visitor_id", _event_time(events).alias("seen_at"), "ip_address", "country")
     return keep_greatest(sightings, ["visitor_id"], ["seen_at", "ip_address", "country"])
 
 
@@ -55,7 +56,8 @@ def engagement_fact(
 ) -> DataFrame:
     """One play per deduplicated event, undated and anonymous ones included, `keeping` some further columns."""
     measures = (value.alias(name) for name, value in _measures(play_count, play_rate, total_watch_time).items())
-    return events.select("media_id", "visitor_id", _event_time().alias("date"), *measures, "watched_percent", *keeping)
+    date = _event_time(events).alias("date")
+    return events.select("media_id", "visitor_id", date, *measures, "watched_percent", *keeping)
 
 
 def mask_addresses(visitors: DataFrame) -> DataFrame:
@@ -76,7 +78,9 @@ def merge_media(stored: DataFrame, copies: DataFrame, channel: str = CHANNEL) ->
     lookup nor one from before `titled_at` replaces a title.
     """
     real_title = F.when(F.col("title") != UNKNOWN_TITLE, F.struct(F.col("extracted_at").alias("titled_at"), "title"))
-    landed = copies.groupBy("media_id").agg(F.max(real_title).alias("landed"), F.min(_event_time()).alias("first_seen"))
+    landed = copies.groupBy("media_id").agg(
+        F.max(real_title).alias("landed"), F.min(_event_time(copies)).alias("first_seen")
+    )
     both = lookup(with_instant(stored, "created_at").withColumn("stored", F.lit(True)), landed, "media_id", "full")
     is_new = F.col("stored").isNull()
     newest = F.greatest("landed", F.when(F.col("titled_at").isNotNull(), F.struct("titled_at", "title")))
@@ -93,7 +97,9 @@ def merge_media(stored: DataFrame, copies: DataFrame, channel: str = CHANNEL) ->
 def visitor_changes(stored: DataFrame, sightings: DataFrame) -> DataFrame:
     """The `latest_sightings` that differ from the stored one and are not older, with their `outcome`."""
     place, time = F.struct("ip_address", "country"), F.struct("seen_at")
-    both = lookup(sightings, stored.select("visitor_id", place.alias("old_place"), time.alias("old_time")), "visitor_id")
+    before = stored.select("visitor_id", place.alias("old_place"), time.alias("old_time"))
+    both = lookup(sightings, before, "visitor_id")
     is_new, has_moved = F.col("old_place").isNull(), place != F.col("old_place")
     changes = both.where(is_new | (time > F.col("old_time")) | (time == F.col("old_time")) & has_moved)
-    return changes.select(*sightings.columns, F.when(is_new, "inserted").when(has_moved, "updated").otherwise("kept").alias("outcome"))
+    outcome = F.when(is_new, "inserted").when(has_moved, "updated").otherwise("kept")
+    return changes.select(*sightings.columns, outcome.alias("outcome"))

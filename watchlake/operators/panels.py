@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,10 @@ from watchlake.scratch import materialize_measured
 
 _LOYALTY_SPLIT = ("returning_viewers", "one_time_viewers")
 
+# Panels whose label follows from the visitor, or from the video, share one subtotal.
+_PANELS_BY_VISITOR = (("total", "country", "loyalty"), ("day",), ("title",), ("depth",))
+_PANELS_BY_VIDEO = (("total", "title"), ("day",), ("country",), ("depth",), ("loyalty",))
+
 
 def opening_plays(star: Star) -> DataFrame:
     """The plays a dashboard opens with: its date filter starts as the full span, if there is one.
@@ -49,10 +55,10 @@ def all_panels(plays: DataFrame, media: DataFrame, visitors: DataFrame, countrie
         "depth": F.when(is_percent(percent), (depth_bin(percent) - 1) * (100 // DEPTH_BINS)),
         "loyalty": F.col("loyalty"),
     }
-    cells = labelled.withColumns({panel: label.cast("string") for panel, label in labels.items()}).unpivot(
-        ["media_id", "visitor_id", "play_count", "watched_percent"], list(labels), "panel", "label"
-    )
-    totals = _headlines_by(not_null(cells, "label"), "panel", "label").drop(*_LOYALTY_SPLIT)
+    subtotals = _subtotals(labelled.withColumns(labels), _PANELS_BY_VISITOR, _PANELS_BY_VIDEO)
+    texts = subtotals.withColumns({panel: F.col(panel).cast("string") for panel in labels})
+    cells = texts.unpivot(texts.drop(*labels).columns, list(labels), "panel", "label")
+    totals = _headlines(not_null(cells, "label"), "panel", "label").drop(*_LOYALTY_SPLIT)
     # Only countries compete for places; every other label is a window of its own.
     rivals = Window.partitionBy("panel", F.when(F.col("panel") != "country", F.col("label")))
     place = F.row_number().over(rivals.orderBy(F.desc("unique_visitors"), "label"))
@@ -109,20 +115,27 @@ def selection_kpis(labelled_plays: DataFrame, selections: DataFrame) -> DataFram
 
 
 def _headlines_by(plays: DataFrame, *keys: str) -> DataFrame:
-    """The headline numbers and the loyalty split per `keys`.
+    """The headline numbers and the loyalty split per `keys`."""
+    return _headlines(_subtotals(plays, [keys], [keys]), *keys)
 
-    One pass subtotals the plays by visitor and by video. That takes two rows per play, where two
-    distinct counts beside plain sums would take three, and it yields the loyalty split for free.
+
+def _subtotals(plays: DataFrame, by_visitor: Sequence[Sequence[str]], by_video: Sequence[Sequence[str]]) -> DataFrame:
+    """The plays subtotalled in one pass by visitor and by video, under each of some sets of labels.
+
+    That takes two rows per play and set, where two distinct counts beside plain sums would take
+    three, and it yields the loyalty split for free.
     """
     percent = without_nan(F.col("watched_percent"))
-    sets = [[*keys, "visitor_id"], [*keys, "media_id"]]
-    subtotals = plays.groupingSets(sets, *keys, "visitor_id", "media_id").agg(
+    sets = [[*keys, "visitor_id"] for keys in by_visitor] + [[*keys, "media_id"] for keys in by_video]
+    return plays.groupingSets(sets, *dict.fromkeys(key for keys in sets for key in keys)).agg(
         (F.grouping("media_id") == 1).alias("by_visitor"),
         F.sum("play_count").alias("play_count"),
         F.sum(percent).alias("percent_sum"),
         F.count(percent).alias("percent_count"),
     )
 
+
+def _headlines(subtotals: DataFrame, *keys: str) -> DataFrame:
     def total(name: str) -> Column:
         return F.sum(F.when(F.col("by_visitor"), F.col(name)))
 
