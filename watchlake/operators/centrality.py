@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from watchlake.operators.frames import lookup, not_null
 from watchlake.operators.sessions import journey_plays, video_transitions
-from watchlake.scratch import materialize, materialize_measured
+from watchlake.scratch import discard, materialize, materialize_measured
 from watchlake.session import HASH_JOINS, default_settings
 
 DAMPING = 0.85
@@ -42,12 +42,15 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = DAMPING, tole
     slowest_decay = damping**STEPS_PER_JOB
     # No score is below its restart share, which bounds the error even if changes drown in float noise.
     error_bound = 2 / ((1 - damping) * even_share)
-    last_change = None
+    last_change, finished = None, []
     while True:
-        scores, change, total = _run_steps(scores, links, damping, even_share)
+        written, change, total = _run_steps(scores, links, damping, even_share)
+        discard(*finished)
+        scores, finished = written.drop("before"), [written]
         decay = min(change / last_change, slowest_decay) if last_change else slowest_decay
         error_bound *= slowest_decay
         if min(change * decay / (1 - decay), error_bound) <= tolerance:
+            discard(links)
             return not_null(scores, "node").withColumn("score", F.col("score") / total)
         last_change = change
 
@@ -55,7 +58,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = DAMPING, tole
 def _run_steps(
     before: DataFrame, links: DataFrame, damping: float, even_share: float
 ) -> tuple[DataFrame, float, float]:
-    """The scores after one job's steps, their greatest relative change, and the total of the real nodes."""
+    """The scores before and after one job's steps, their greatest relative change, and the total of the real nodes."""
     restart = F.when(F.col("target").isNotNull(), (1 - damping) * even_share).otherwise(0.0)
     next_score = (restart + damping * F.sum(F.col("score") * F.col("share"))).alias("score")
     scores = before
@@ -68,7 +71,7 @@ def _run_steps(
             change=F.max(F.abs(F.try_divide("before", "score") - 1)),
             total=F.sum(F.when(F.col("node").isNotNull(), F.col("score"))),
         )
-    return written.drop("before"), measured["change"], measured["total"]
+    return written, measured["change"], measured["total"]
 
 
 def _with_relay(nodes: DataFrame, links: DataFrame, even_share: float) -> DataFrame:

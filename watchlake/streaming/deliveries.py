@@ -8,8 +8,6 @@ aggregation combines copies before the shuffle, so a flood of them does not pile
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +22,6 @@ def is_new() -> Column:
     return (F.min("batch_time") == F.max("batch_time")).alias("is_new")
 
 
-def first_deliveries(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One whole row per key, in the batch that first delivers it. To be written in update mode."""
-    values = [name for name in stream.columns if name not in keys]
-    payload = [F.max(F.struct(*values)).alias("row")] if values else []
-    seen = with_batch_time(stream).groupBy(*keys).agg(is_new(), *payload).where("is_new")
-    return seen.withColumns({name: F.col("row")[name] for name in values}).select(*stream.columns)
+def first_deliveries(keys: DataFrame) -> DataFrame:
+    """Each distinct row of a stream of `keys`, in the batch that first delivers it. To be written in update mode."""
+    return with_batch_time(keys).groupBy(*keys.columns).agg(is_new()).where("is_new").drop("is_new")

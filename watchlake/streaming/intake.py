@@ -58,8 +58,14 @@ def start_bronze_append(spark: SparkSession, lake: Lake, trigger: Trigger = None
 
 
 def start_silver_dedup(landed: DataFrame, lake: Lake, trigger: Trigger = None) -> StreamingQuery:
-    """Append each event to silver once, when its first copy arrives."""
-    events = silver.with_surrogate_key(first_deliveries(silver.conform(landed).drop("extracted_at"), EVENT_KEY))
-    return start_stream(
-        events, lambda batch, batch_id: write_batch(batch, lake.silver, batch_id), lake.stream_state("silver"), trigger
-    )
+    """Append each event to silver once, when its first copy arrives. Only its key is kept in the state."""
+    copies = silver.conform(landed).drop("extracted_at")
+    values = F.max(F.struct(*copies.drop(*EVENT_KEY).columns)).alias("values")
+
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        new = batch.groupBy(*EVENT_KEY).agg(values, F.bool_or("is_new").alias("is_new")).where("is_new")
+        write_batch(silver.with_surrogate_key(new.select(*EVENT_KEY, "values.*")), lake.silver, batch_id)
+
+    new_keys = first_deliveries(copies.select(*EVENT_KEY)).withColumn("is_new", F.lit(True))
+    both = copies.unionByName(new_keys, allowMissingColumns=True)
+    return start_stream(both, append_new, lake.stream_state("silver"), trigger)

@@ -37,8 +37,7 @@ def start_daily_trend(landed: DataFrame, lake: Lake, trigger: Trigger = None) ->
         table.rewrite(_add_to_stored(table, gains, "day"), str(batch_id))
 
     events = not_null(silver.with_event_day(landed.select(*silver.landed_event_key())), "day")
-    sightings = _plays_and_visits(events)
-    return DAILY_TREND.maintain(first_deliveries(sightings, sightings.columns), fold, lake, trigger)
+    return DAILY_TREND.maintain(first_deliveries(_plays_and_visits(events)), fold, lake, trigger)
 
 
 def start_video_performance(landed: DataFrame, media: DataFrame, lake: Lake, trigger: Trigger = None) -> StreamingQuery:

@@ -12,7 +12,6 @@ from watchlake.lake import Lake
 from watchlake.operators import sessions, silver
 from watchlake.operators.frames import dated, not_null, with_instant
 from watchlake.operators.ranking import top_per_group
-from watchlake.schemas import EVENT_KEY
 from watchlake.streaming.deliveries import first_deliveries
 from watchlake.streaming.live_table import LiveLog
 from watchlake.streaming.runner import Trigger
@@ -70,4 +69,4 @@ def start_viewing_sessions(
 
 
 def _new_visitor_events(landed: DataFrame) -> DataFrame:
-    return first_deliveries(not_null(landed.select(*silver.landed_event_key()), "visitor_id"), EVENT_KEY)
+    return first_deliveries(not_null(landed.select(*silver.landed_event_key()), "visitor_id"))
