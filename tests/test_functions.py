@@ -116,6 +116,8 @@ def test_no_trailing_text_can_close_the_parse_frame(spark):
     # Documents that are damaged on purpose.
     tails = [",[]] junk", ",[]]", ',[{"end": "end"}]]', ",{}] junk", ',[{"a": "']
     expected = {document + tail: None for document in ('[{"a": 1}]', '{"w": [{}], "name": "x"}') for tail in tails}
-    assert applied(spark, lambda text: json_text.wrapped_object_array(text, "w", json_text.ANY_FIELDS), expected) == expected
+    assert applied(
+        spark, lambda text: json_text.wrapped_object_array(text, "w", json_text.ANY_FIELDS), expected
+    ) == expected
     assert applied(spark, lambda text: json_text.object_array(text, "struct<a: string>"), expected) == expected
     assert applied(spark, lambda text: json_text.string_member(text, "name"), expected) == expected

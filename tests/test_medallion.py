@@ -26,7 +26,9 @@ def test_bronze_keeps_every_field_of_both_layouts(spark, lake):
         lake.landing,
         {
             "load_date=2024-05-02/a.json": [event("bare", **odd_fields)],
-            "load_date=2024-05-02/part-00001-x_events_page_1.json": {WRAPPER_FIELD: [event("wrapped", chapters="none")]},
+            "load_date=2024-05-02/part-00001-x_events_page_1.json": {
+                WRAPPER_FIELD: [event("wrapped", chapters="none")]
+            },
             "loose.json": [event("loose")],
         },
     )
@@ -117,7 +119,9 @@ def test_outdated_events_become_plays_of_their_own(spark, lake):
     for _ in range(2):
         recovered = medallion.recover_outdated_plays(spark, lake, RUN_TIME)
         assert_rows(recovered.select("visitor_id", "watched_percent"), [("v2", 5.0), (None, 5.0)])
-    assert_rows(publish.stored_star(spark, lake).fact.select("visitor_id", "date"), [(key, at()) for key in ("v1", "v2", None)])
+    assert_rows(
+        publish.stored_star(spark, lake).fact.select("visitor_id", "date"), [(key, at()) for key in ("v1", "v2", None)]
+    )
     assert medallion.read_bronze(spark, lake).where("visitor_key IS NULL").count() == 4
 
 

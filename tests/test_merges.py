@@ -64,7 +64,11 @@ def test_only_a_real_revision_rewrites_stored_events(spark, lake, merge):
 
 
 @pytest.mark.parametrize(
-    "stop", [(merge_target, "write_table"), (merge_target, "replace_partitions", lose_first_day), (keyed_table, "append_rows")]
+    "stop", [
+        (merge_target, "write_table"),
+        (merge_target, "replace_partitions", lose_first_day),
+        (keyed_table, "append_rows"),
+    ]
 )
 def test_a_stop_within_a_merge_loses_nothing(spark, lake, failing, stop):
     merges.merge_into_silver(load(spark, 0), lake.silver)

@@ -119,7 +119,9 @@ def test_a_poll_records_every_page_of_long_and_short_videos(spark, tmp_path, rea
 def test_an_event_that_occurs_during_a_run_lands_with_the_next(spark, lake, failing):
     def run(started, events):
         reply = Reply(200, JSON, page_body(events, first=at()))
-        ingest.poll_and_ingest(frame(spark, "tracked_media", [("m1",)]), client_with(lambda *_: reply), lake, started, 1)
+        ingest.poll_and_ingest(
+            frame(spark, "tracked_media", [("m1",)]), client_with(lambda *_: reply), lake, started, 1
+        )
 
     # Events come one a second. The first run starts with the first, sees the second too, and misses the third.
     run(at(), events=2)

@@ -138,7 +138,10 @@ def test_an_extreme_percent_leaves_no_trace_once_it_is_revised(spark, lake, deli
 
 @pytest.mark.parametrize(
     "start, table",
-    [(visitors.start_visitor_loyalty, visitors.VISITOR_LOYALTY), (visitors.start_viewing_sessions, visitors.VIEWING_SESSIONS)],
+    [
+        (visitors.start_visitor_loyalty, visitors.VISITOR_LOYALTY),
+        (visitors.start_viewing_sessions, visitors.VIEWING_SESSIONS),
+    ],
     ids=["loyalty", "sessions"],
 )
 def test_a_batch_writes_only_its_own_rows_until_a_compaction(spark, lake, deliver, failing, monkeypatch, start, table):

@@ -53,7 +53,8 @@ def test_date_bounds_compare_instants(run):
 
 def test_filter_options(run):
     titles, countries = ["All videos", "All videos", "B", "b"], ["All countries", "US", "us"]
-    expected = [("title", *option) for option in enumerate(titles)] + [("country", *option) for option in enumerate(countries)]
+    options = {"title": titles, "country": countries}
+    expected = [(name, *option) for name, labels in options.items() for option in enumerate(labels)]
     assert_rows(run("filter_options", **STAR), expected)
 
 
@@ -69,7 +70,12 @@ def test_selection_kpis(run):
         (3, january(2), january(1), None, None),
         (4, None, None, "b", "US"),
     ]
-    expected = [(1, 6, 3, 170 / 3, 3, 1, 2), (2, 2, 1, 40.0, 1, 0, 1), (3, 0, 0, None, 0, 0, 0), (4, 2, 1, 10.0, 1, 1, 0)]
+    expected = [
+        (1, 6, 3, 170 / 3, 3, 1, 2),
+        (2, 2, 1, 40.0, 1, 0, 1),
+        (3, 0, 0, None, 0, 0, 0),
+        (4, 2, 1, 10.0, 1, 1, 0),
+    ]
     assert_rows(run("selection_kpis", saved_selections=selections, **STAR), expected)
 
 
@@ -89,7 +95,13 @@ def test_video_retention_curve(run):
 def test_rolling_audience(run):
     plays = [play("m1", "v1"), play("m1", "v2", at(days=1)), play("m1", "v2", at(days=8)), play("m1", None, at(days=9))]
     quiet = [(january(day), 0, 0, 2, 2) for day in range(3, 8)]
-    expected = [(january(1), 1, 1, 1, 1), (january(2), 1, 1, 2, 2), *quiet, (january(8), 0, 0, 1, 2), (january(9), 0, 1, 1, 2)]
+    expected = [
+        (january(1), 1, 1, 1, 1),
+        (january(2), 1, 1, 2, 2),
+        *quiet,
+        (january(8), 0, 0, 1, 2),
+        (january(9), 0, 1, 1, 2),
+    ]
     assert_rows(run("rolling_audience", stored_plays=plays), expected)
 
 
@@ -128,7 +140,9 @@ def test_title_versions_and_their_plays(run):
 
 def test_late_arrival_report(run):
     day = "2024-04-02T12:00:00Z"
-    events = [landed(visitor=key, when=day, load=load) for key, load in [("a", 1), ("a", 4), ("b", 4), ("c", 4), (None, 4)]]
+    events = [
+        landed(visitor=key, when=day, load=load) for key, load in [("a", 1), ("a", 4), ("b", 4), ("c", 4), (None, 4)]
+    ]
     expected = [(april(2), april(1), -1, 1, 1, 0.25), (april(2), april(4), 2, 3, 4, 1.0)]
     assert_rows(run("late_arrival_report", landing_events=[*events, landed(when=None)]), expected)
 
@@ -136,7 +150,9 @@ def test_late_arrival_report(run):
 def test_redelivery_conflicts(run):
     harmless = [landed(percent="50"), landed(percent="50.0", load=2)]
     conflicting = [landed(visitor=None), landed(visitor=None), landed(visitor=None, percent="n/a", country="us")]
-    assert_rows(run("redelivery_conflicts", landing_events=harmless + conflicting), [("m1", None, NEW_YEAR, 3, 2, 1, 1, 2)])
+    assert_rows(
+        run("redelivery_conflicts", landing_events=harmless + conflicting), [("m1", None, NEW_YEAR, 3, 2, 1, 1, 2)]
+    )
 
 
 def test_silver_version_diff(run):
@@ -149,7 +165,9 @@ def test_silver_version_diff(run):
 def test_ingest_reconciliation(run):
     served = json.dumps([{"visitor_key": "v1", "received_at": text(when)} for when in (at(-1), at(), at(1), None)])
     pages = replies(("m1", 1, served), ("m1", 7, served), ("m2", 1, served), ("m3", 1, served, 500))
-    assert_rows(run("ingest_reconciliation", api_pages=pages, landing_events=[landed()]), [("m1", 4, 3, 1), ("m2", 4, 4, 0)])
+    assert_rows(
+        run("ingest_reconciliation", api_pages=pages, landing_events=[landed()]), [("m1", 4, 3, 1), ("m2", 4, 4, 0)]
+    )
 
 
 def test_lookback_coverage_agrees_with_ingestion(spark, run):
@@ -162,26 +180,39 @@ def test_lookback_coverage_agrees_with_ingestion(spark, run):
 
 
 def test_load_alerts(run):
-    events = [landed(visitor=f"v{load}{key}", load=load) for load in (1, 3) for key in "ab"] + [landed(visitor=None, load=3)]
+    events = [
+        landed(visitor=f"v{load}{key}", load=load) for load in (1, 3) for key in "ab"
+    ] + [landed(visitor=None, load=3)]
     expected = [(april(2), "volume", 0.0, 2.0, True), (april(3), "no_visitor", 1 / 3, 0.0, True)]
     assert_rows(run("load_alerts", landing_events=events).where("is_alert"), expected)
 
 
 def test_landing_schema_drift(run):
-    drift = run("landing_schema_drift", landing_files=files(day1=[{"ip": None}, {"ip": "x"}], day2=[], day3=[{"IP": 1}]))
+    drift = run(
+        "landing_schema_drift", landing_files=files(day1=[{"ip": None}, {"ip": "x"}], day2=[], day3=[{"IP": 1}])
+    )
     first = [(april(1), "ip", 2, 2, 1, "none"), (april(1), "IP", 2, 0, 0, "none")]
     assert_rows(drift, [*first, (april(3), "ip", 1, 0, 0, "dropped"), (april(3), "IP", 1, 1, 1, "added")])
 
 
 def test_default_missing_columns(run):
-    rows = run("default_missing_columns", landing_files=files(day1=[{"country": None, "percent_viewed": "7"}, {}], day2=[{}]))
+    rows = run(
+        "default_missing_columns", landing_files=files(day1=[{"country": None, "percent_viewed": "7"}, {}], day2=[{}])
+    )
     defaults, run_time = ("unknown_media", "Unknown Title", "anonymous_visitor", "127.0.0.1"), "2024-05-11T00:00:00Z"
     cases = [(1, None, 7.0), (1, None, None), (2, "US", 100.0)]
     assert_rows(rows, [(april(day), *defaults, country, run_time, percent) for day, country, percent in cases])
 
 
 def test_attach_media_title(run):
-    lookups = [(1, "m1", 500, None), (2, "m1", 200, '{"name": "Intro"}'), (3, "m2", 200, '{"name": "B"}'), (4, "m2", 404, "")]
-    rows = run("attach_media_title", landing_events=[landed(), landed(media_name=None), landed("m2")], media_replies=lookups)
+    lookups = [
+        (1, "m1", 500, None),
+        (2, "m1", 200, '{"name": "Intro"}'),
+        (3, "m2", 200, '{"name": "B"}'),
+        (4, "m2", 404, ""),
+    ]
+    rows = run(
+        "attach_media_title", landing_events=[landed(), landed(media_name=None), landed("m2")], media_replies=lookups
+    )
     expected = [("m1", "Intro", False), ("m1", "Intro", True), ("m2", "Unknown Title", True)]
     assert_rows(rows.select("target_media_id", "media_name", "changed"), expected)

@@ -80,7 +80,8 @@ def merge_into_fact(landed: DataFrame, path: str) -> DataFrame:
     table = KeyedTable(landed.sparkSession, path, FACT, gold.PLAY_KEY)
     plays = _keyed_plays(silver.with_event_day(silver.latest_percents(landed)))
     load = table.merge(plays.drop("date").withColumnRenamed("captured_timestamp", "date"), ["watched_percent"])
-    outcomes = load.rows.select(*gold.PLAY_KEY, F.when(F.col("is_new"), "inserted").otherwise("updated").alias("outcome"))
+    outcome = F.when(F.col("is_new"), "inserted").otherwise("updated")
+    outcomes = load.rows.select(*gold.PLAY_KEY, outcome.alias("outcome"))
     return lookup(table.read().drop("day", "bucket"), outcomes, gold.PLAY_KEY).fillna({"outcome": "kept"})
 
 

@@ -83,12 +83,14 @@ class Recommender:
 
     def _offers_by_taste(self, breadth: DataFrame) -> DataFrame:
         """The head of each played video's list. Even a crawler is offered no more rows than there are affinities."""
-        scored = lookup(self.affinities, self.catalog, "media_id").select("played", "media_id", _score(F.col("affinity")))
+        pairs = lookup(self.affinities, self.catalog, "media_id")
+        scored = pairs.select("played", "media_id", _score(F.col("affinity")))
         best_first = Window.partitionBy("played").orderBy(F.desc("score"), "media_id")
         lists = scored.withColumn("rank", F.row_number().over(best_first))
         played = lookup(self._views.toDF("visitor_id", "played"), breadth, "visitor_id")
         played = lookup(played, self.affinities.groupBy("played").count(), "played", "inner")
-        wanted = played.withColumn("rank", F.explode(F.sequence(F.lit(1), F.least("count", F.col("videos") + self.count))))
+        depth = F.least("count", F.col("videos") + self.count)
+        wanted = played.withColumn("rank", F.explode(F.sequence(F.lit(1), depth)))
         return lookup(wanted, lists, ["played", "rank"], "inner").select(*_VIEW, "score")
 
     def _offers_by_popularity(self, breadth: DataFrame) -> DataFrame:

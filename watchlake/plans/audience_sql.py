@@ -63,7 +63,8 @@ FROM (SELECT media_id, week_start, {PLAYS} FROM weeks LEFT JOIN used USING (medi
 """
 
 PLAYS_BY_TITLE_VERSION = f"""
-SELECT coalesce(v.media_id, e.media_id) AS media_id, v.* EXCLUDE (media_id), count(surrogate_key) AS plays, {AVG_WATCHED}
+SELECT coalesce(v.media_id, e.media_id) AS media_id, v.* EXCLUDE (media_id),
+       count(surrogate_key) AS plays, {AVG_WATCHED}
 FROM ({MEDIA_TITLE_HISTORY}) v FULL JOIN {EVENTS} e
   ON e.media_id = v.media_id AND event_time IS NOT NULL
  AND (version_no = 1 OR event_time >= valid_from) AND (valid_to IS NULL OR event_time < valid_to)

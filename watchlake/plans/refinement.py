@@ -45,7 +45,7 @@ def medallion_refresh(spark: SparkSession, data_dir: str, run_time: datetime = F
 
 
 def gold_switchover(spark: SparkSession, data_dir: str, run_time: datetime = POLL_RUN_TIME) -> DataFrame:
-    """What the catalog's names show during and after a refresh, and after an empty source is refused and then allowed."""
+    """What the catalog shows during and after a refresh, and after an empty source is refused and then allowed."""
     lake, database = new_lake(spark), new_database()
 
     def shown(stage: str) -> DataFrame:

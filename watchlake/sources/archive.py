@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from watchlake.sources.files import StoragePath
 from watchlake.sources.landing import LINES_FOLDER
 
-# Percent escapes for names that Hadoop would reject, hide from readers or resolve outside the zone, or that are reserved.
+# Percent escapes for reserved names, and for those that Hadoop would reject, hide or resolve outside the zone.
 _NAME_ESCAPES = (
     ("%", "%25"),
     (":", "%3A"),

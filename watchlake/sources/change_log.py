@@ -32,7 +32,8 @@ class ChangeLog:
 
     def entries(self) -> DataFrame:
         """All rows, uncombined. Those that a replay wrote twice or a compaction has yet to clear count once."""
-        settled, recent = (read_or_empty(self.spark, f"{self.path}/{part}", self._schema) for part in (_SETTLED, _RECENT))
+        settled = read_or_empty(self.spark, f"{self.path}/{_SETTLED}", self._schema)
+        recent = read_or_empty(self.spark, f"{self.path}/{_RECENT}", self._schema)
         if any_settled := settled.select(VERSION).first():
             recent = recent.where(F.col(VERSION) > any_settled[VERSION])
         return settled.union(recent.distinct())

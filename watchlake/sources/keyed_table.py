@@ -73,7 +73,8 @@ class KeyedTable(MergeTarget):
         known = lookup(self.read_days(days), rows.select(*self.key), self.key, "left_semi")
         both = lookup(rows, known.select(*self.key, F.struct(*values).alias("stored")), self.key)
         stored, is_new = F.col("stored"), F.col("stored").isNull()
-        is_revised = ~is_new & revises(F.struct(*revisable), F.struct(*(stored[name].alias(name) for name in revisable)))
+        stored_version = F.struct(*(stored[name].alias(name) for name in revisable))
+        is_revised = ~is_new & revises(F.struct(*revisable), stored_version)
         current = {
             name: F.when(is_new | is_revised & F.lit(name in revisable), F.col(name)).otherwise(stored[name])
             for name in values

@@ -88,7 +88,9 @@ def append_event_texts(events: DataFrame, zone: str, load_date: date) -> None:
 def read_events(spark: SparkSession, zone: str, schema: str = LANDING_EVENTS) -> DataFrame:
     """The declared fields of all events landed one per line; a missing zone is empty."""
     folders, nothing = StoragePath(spark, zone).matching(f"load_date=*/{LINES_FOLDER}"), empty_table(spark, schema)
-    return spark.read.schema(schema).option("basePath", zone).json(folders).select(*nothing.columns) if folders else nothing
+    if not folders:
+        return nothing
+    return spark.read.schema(schema).option("basePath", zone).json(folders).select(*nothing.columns)
 
 
 def read_documents(
@@ -137,7 +139,8 @@ def _documents(pages: DataFrame, lines: DataFrame | None, root: StoragePath) ->
     file_path, holds_lines = _path_within(root), _uri_within(root).rlike(f"^load_date=[^/]*/{LINES_FOLDER}/part-[^/]*$")
     documents = pages.where(~holds_lines).select(file_path, F.col("content").cast("string"))
     if lines is not None:
-        documents = documents.union(lines.where(holds_lines).select(file_path, F.concat(F.lit("["), "value", F.lit("]"))))
+        as_page = F.concat(F.lit("["), "value", F.lit("]"))
+        documents = documents.union(lines.where(holds_lines).select(file_path, as_page))
     return documents.toDF("file_path", "content")
 
 
