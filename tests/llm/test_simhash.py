@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 from xxhash import xxh64_intdigest
 
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_rows, executed_plan, rows_of
 from tests.llm.corpus import CLASHING_NAMES, documents, odd_rows, prose, with_clashing_columns, words
 from tests.samples import frame
 from watchlake.llm import joins
@@ -35,7 +35,9 @@ def plain_groups(rows):
             joined = groups[one] | groups[other]
             for member in joined:
                 groups[member] = joined
-    least = [min((rows[member][0] for member in group if rows[member][0] is not None), default=None) for group in groups]
+    least = [
+        min((rows[member][0] for member in group if rows[member][0] is not None), default=None) for group in groups
+    ]
     return [(doc_id, value, group) for (doc_id, _), value, group in zip(rows, prints, least)]
 
 
@@ -71,6 +73,18 @@ def test_splitting_crowded_cells_loses_no_link(spark, distance, limit):
     assert found == {frozenset(map(signed, pair)) for pair in near}
 
 
+def test_a_dense_cluster_is_connected_without_listing_its_pairs(spark):
+    cluster = spark.range(1024).toDF("fingerprint")
+    links = near_links(cluster, spanning=True)
+    assert links.count() < 3 * 1024 < near_links(cluster).count() / 10
+    assert_rows(components.connected_components(links).groupBy("component").count().select("count"), [(1024,)])
+
+
+def test_dropping_shuffles_the_texts_once(spark, small_data_dir, as_if_large):
+    plan = executed_plan(drop_near_duplicates(spark.read.parquet(f"{small_data_dir}/documents.parquet")))
+    assert len(re.findall(r"Exchange hashpartitioning\((?:cast\()?key", plan)) == len(["texts", "staying keys"])
+
+
 def test_the_query_shows_fingerprints_in_hexadecimal(spark, small_data_dir):
     rows = rows_of(spark.read.parquet(f"{small_data_dir}/documents.parquet").select("doc_id", "text"))
     expected = [(doc_id, f"{value:016x}", group) for doc_id, value, group in plain_groups(rows)]

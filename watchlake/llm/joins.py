@@ -18,7 +18,8 @@ SALTS = 4096
 
 def document_key() -> Column:
     """What tells documents apart even if ids are null or repeated. As a struct, it joins on nulls too."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    # The cast gives it the type that it has when read back, so that a join can reuse a shuffle by it.
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id: bigint, text_hash: bigint>")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
