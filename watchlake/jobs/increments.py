@@ -13,7 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from watchlake.jobs import medallion, merges
+from watchlake.jobs import medallion, merges, releases
 from watchlake.lake import Lake
 from watchlake.operators import gold
 from watchlake.operators.frames import lookup
@@ -62,6 +62,8 @@ def _prepare_folders(spark: SparkSession, lake: Lake) -> None:
     """Refuse tables in another layout, and let a new lake have empty ones before its first event."""
     if lake.table_format != "parquet":
         raise ValueError("only Parquet tables can be updated load by load")
+    if releases.table_path(spark, lake, FACT_ENGAGEMENT) != lake.gold_table(FACT_ENGAGEMENT):
+        raise ValueError(f"{lake.gold} holds rebuilt tables, which would hide the updated ones; use a new lake")
     for path in (lake.silver, *map(lake.gold_table, GOLD_SCHEMAS)):
         check_mergeable(spark, path)
         StoragePath(spark, path).make_folder()
