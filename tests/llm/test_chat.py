@@ -74,6 +74,15 @@ def test_verdicts_equal_a_plain_walk(spark, turns_per_part):
     assert_rows(check_turn_order(frame(spark, TURNS, rows), CHATML, turns_per_part), expected)
 
 
+def test_an_endless_conversation_is_judged_part_by_part(spark):
+    role = F.when((F.col("id") % 2 == 0) & (F.col("id") != 2048), "user").otherwise("assistant")
+    turns = spark.range(30_000).select((F.col("id") < 0).cast("bigint"), "id", role).toDF("conv_id", "turn", "role")
+    verdicts = check_turn_order(turns)
+    assert_rows(verdicts, [(0, 30_000, 2, 2048, False, True)])
+    after_shuffle_by_conversation = re.split(r"hashpartitioning\(conv_id#\d+L, \d+\)", executed_plan(verdicts))[0]
+    assert "Window" in after_shuffle_by_conversation and "steps" not in after_shuffle_by_conversation
+
+
 @pytest.mark.parametrize("change", [{"turn_end": "|"}, {"turn_start": "###"}, {"first_roles": ("narrator",)}], ids=str)
 def test_an_unsafe_template_is_refused(change):
     with pytest.raises(ValueError):

@@ -170,7 +170,31 @@ def _allows(state: Column, role: Column, template: ChatTemplate) -> Column:
 
 
 def _verdicts(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
-    """Run the machine over each part, from the state that the part before ends in, and total by conversation."""
+    """Join the runs over a conversation's parts, by judging the step into each from the state before it."""
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("part"))
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    runs = _runs(turns, template, turns_per_part).withColumn("entry", F.lag("run.state").over(in_order))
+    refused = F.col("first_turn").isNotNull() & ~_allows(F.col("entry"), F.col("first_role"), template)
+    n_faults = F.sum(F.col("run.faults") + refused.cast("int")).over(whole)
+    first_fault = F.when(refused, F.col("first_turn")).otherwise(F.col("run.first_fault"))
+    final_states = [name for name, state in template.states.items() if state.final]
+    return runs.select(
+        "conv_id",
+        "part",
+        F.count("*").over(whole).alias("n_parts"),
+        F.sum("n_turns").over(whole).alias("n_turns"),
+        n_faults.alias("n_faults"),
+        F.min(first_fault).over(whole).alias("first_fault_turn"),
+        (n_faults == 0).alias("valid"),
+        F.last("run.state").over(whole).isin(final_states).alias("complete"),
+    )
+
+
+def _runs(turns: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
+    """The machine's `run` over each part, taking its `first_role` as allowed.
+
+    A state depends only on the last role, so parts run side by side and each leaves one narrow row.
+    """
     counted = turns.groupBy("conv_id", "turn", _role().alias("role")).count()
     steps = F.sort_array(F.collect_list(F.struct("turn", "role", "count"))).alias("steps")
     parts = counted.groupBy("conv_id", _part(turns_per_part).alias("part")).agg(steps, F.sum("count").alias("n_turns"))
@@ -181,23 +205,11 @@ def _verdicts(turns: DataFrame, template: ChatTemplate, turns_per_part: int) ->
 
     def advance(run: Column, step: Column) -> Column:
         new_number = step["turn"].isNotNull() & ~step["turn"].eqNullSafe(run["turn"])
-        faults = step["count"] - (new_number & _allows(run["state"], step["role"], template)).cast("int")
+        allowed = run["state"].isNull() | _allows(run["state"], step["role"], template)
+        faults = step["count"] - (new_number & allowed).cast("int")
         first_fault = F.coalesce(run["first_fault"], F.when(faults > 0, step["turn"]))
         return machine(step["role"], step["turn"], run["faults"] + faults, first_fault)
 
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("part"))
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    parts = parts.withColumn("entry", F.lag(F.element_at("steps", -1)["role"]).over(in_order))
-    at_entry = machine(F.col("entry"), turn=F.lit(None), faults=F.lit(0), first_fault=F.lit(None))
-    runs = parts.withColumn("run", F.aggregate("steps", at_entry, advance))
-    final_states = [name for name, state in template.states.items() if state.final]
-    return runs.select(
-        "conv_id",
-        "part",
-        F.count("*").over(whole).alias("n_parts"),
-        F.sum("n_turns").over(whole).alias("n_turns"),
-        F.sum("run.faults").over(whole).alias("n_faults"),
-        F.min("run.first_fault").over(whole).alias("first_fault_turn"),
-        (F.sum("run.faults").over(whole) == 0).alias("valid"),
-        F.last("run.state").over(whole).isin(final_states).alias("complete"),
-    )
+    start = machine(F.lit(None).cast("string"), turn=F.lit(None), faults=F.lit(0), first_fault=F.lit(None))
+    first = (F.col("steps")[0][name].alias(f"first_{name}") for name in ("turn", "role"))
+    return parts.select("conv_id", "part", "n_turns", *first, F.aggregate("steps", start, advance).alias("run"))
