@@ -5,13 +5,14 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_rows, executed_plan, rows_of
 from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns
 from tests.samples import frame
 from watchlake.llm import quality, toxicity
-from watchlake.llm.labelled import calibrate, labelled_sample, sigmoid
+from watchlake.llm.labelled import Sample, calibrate, labelled_sample, sigmoid, without_near_copies
 from watchlake.llm.queries import quality_scores, toxicity_scores
 
 CLASSIFIERS = [
@@ -89,6 +90,38 @@ def test_a_toxic_passage_is_found_at_the_end_of_a_long_text(spark, window_words,
     assert clean.score < 0.3 and rude.score >= 0.7
 
 
+def test_the_harmless_words_of_a_much_copied_toxic_text_stay_harmless(spark):
+    rare = " ".join(f"rarity{number}q" for number in range(60))
+    texts = [f"{prose(90, at)} {INSULTS[at % 3] * (at % 4 == 0)}" for at in range(400)]
+    texts += [f"{rare} {INSULTS[0]} {prose(2, at)}" for at in range(100)]
+    marks = labels(spark, [(at, int(at % 4 == 0 or at >= 400)) for at in range(500)])
+    model = toxicity.fit_toxicity_model(documents(spark, texts), marks)
+    probes = documents(spark, [rare, f"{prose(90, 'new')} {INSULTS[1]}"])
+    harmless, rude = sorted(toxicity.score_toxicity(probes, model).collect())
+    assert harmless.score < 0.3 and rude.score >= 0.7
+
+
+def test_only_the_first_of_near_copies_is_learnt_from():
+    text, other = prose(100, "text"), prose(100, "other")
+    texts = ["", "too short", text, f"edited {text}", f"{other} {text[:100]}", "spam " * 50]
+    assert without_near_copies(Sample(pa.array(texts), np.arange(6))).labels.tolist() == [0, 1, 2, 4, 5]
+
+
+@pytest.mark.parametrize("windows", [[], [""], ["a"], ["x" * 300_000], INSULTS], ids=lambda windows: str(windows)[:9])
+def test_a_dictionary_can_be_trained_on_any_windows(windows):
+    trained = toxicity.train_dictionary(np.array(windows, object), np.ones(len(windows), int))
+    assert zstandard.ZstdCompressionDict(trained).dict_id()
+
+
+@pytest.mark.parametrize("fit, score", CLASSIFIERS)
+def test_a_labelled_text_may_hold_bytes_that_are_no_utf8(spark, fit, score):
+    # The texts are corrupted on purpose.
+    texts = documents(spark, [prose(20, seed) for seed in range(9)])
+    texts = texts.withColumn("text", F.concat("text", F.lit(b"\xff\xc3").cast("string")))
+    model = fit(texts, labels(spark, [(at, at % 2) for at in range(9)]))
+    assert [0 <= row.score <= 1 for row in score(texts, model).collect()] == [True] * 9
+
+
 @pytest.mark.parametrize("fit, score", CLASSIFIERS)
 def test_odd_rows(spark, fit, score):
     odd = with_clashing_columns(documents(spark, odd_rows()))

@@ -6,13 +6,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
+from watchlake.llm.texts import places_in_text, split_words, text_slices, valid_text
 from watchlake.scratch import discard, materialize
 
 # No single text may take more than this share of a sample's bytes.
 _LARGEST_SHARE = 0.05
+_SHINGLE_WORDS = 5
+_HASH_MIXER = 0x9E3779B97F4A7C15
+# The low bits of a shingle's hash give way to the number of its text, so that one sort finds who had it first.
+_OWNER_BITS = 24
 
 
 class Sample(NamedTuple):
@@ -30,7 +37,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1)).select("doc_id", "label")
     chosen = usable.orderBy(F.xxhash64("doc_id"), "label").limit(max_rows)
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
+    text = F.coalesce(valid_text("text"), F.lit("")).alias("text")
+    texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(text, "label")
     texts = texts.where(F.octet_length("text") <= max_bytes * _LARGEST_SHARE)
     distinct = texts.groupBy("text").agg((F.avg("label") >= 0.5).cast("int").alias("label"))
     measures = {"order": F.xxhash64("text"), "size": F.octet_length("text")}
@@ -43,6 +51,28 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, max_rows: int, max_
     return Sample(table["text"].combine_chunks(), table["label"].to_numpy())
 
 
+def without_near_copies(sample: Sample) -> Sample:
+    """The texts of which at least half the distinct shingles are found in no earlier text.
+
+    Otherwise every rare word of a much-copied text would look like a sign of its label, even across folds.
+    """
+    keys, done = [], 0
+    for texts in text_slices(sample.texts):
+        words = split_words(texts)
+        hashes = np.fromiter(map(xxh64_intdigest, words.vocabulary.cast(pa.large_binary()).to_pylist()), np.uint64)
+        shingles = np.zeros(len(words.ids), np.uint64)
+        for step in range(_SHINGLE_WORDS):
+            shingles = shingles * _HASH_MIXER + np.roll(hashes[words.ids], step)
+        owned = shingles >> _OWNER_BITS << _OWNER_BITS | (done + words.owners).astype(np.uint64)
+        keys.append(pc.unique(owned[places_in_text(words.owners) >= _SHINGLE_WORDS - 1]).to_numpy())
+        done += len(texts)
+    keys = np.sort(np.concatenate(keys))
+    owners = (keys % (1 << _OWNER_BITS)).astype(np.int32)
+    borrowed = np.bincount(owners[1:][(keys[1:] ^ keys[:-1]) >> _OWNER_BITS == 0], minlength=done)
+    original = 2 * borrowed <= np.bincount(owners, minlength=done)
+    return Sample(sample.texts.filter(original), sample.labels[original])
+
+
 def sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)
 

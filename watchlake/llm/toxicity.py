@@ -2,14 +2,14 @@
 
 Nearly all of a toxic document is ordinary text, so dictionaries of whole documents differ mostly by
 chance, and that noise drowns the few bytes that an insult saves. The toxic dictionary is therefore
-trained on the windows that set toxic documents apart, and the ordinary one on the windows of ordinary
-documents that it would otherwise lose.
+trained on the windows that set toxic documents apart, and the ordinary one on those of ordinary documents.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
-from itertools import product
+from itertools import batched, product
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
-from watchlake.llm.labelled import calibrate, labelled_sample, sigmoid
+from watchlake.llm.labelled import calibrate, labelled_sample, sigmoid, without_near_copies
 from watchlake.llm.texts import per_text, places_in_text, split_words, text_slices
 
 # A window speaks for toxicity if the toxic dictionary saves so many bytes; calibration weighs the thresholds.
@@ -30,9 +30,13 @@ _FOLDS = 3
 # The test for a telling window grows stricter with the number tested, so that at most about this many pass by chance.
 _CHANCE_WINDOWS = 100
 _MIN_SURPRISE = 3.0
-_COMMON_WINDOWS = 200
-_MINING_PASSES = 8
 _DICTIONARY_BYTES = 128 << 10
+# The trainer keeps the segments of `k` bytes that cover the most frequent strings of `d` bytes.
+_TRAINER = {"k": 64, "d": 6, "split_point": 1.0}
+# It is shown a window once per text that holds it, up to a limit that leaves room for the rare ones.
+_MOST_SIGHTINGS, _WINDOWS_PER_SAMPLE = 30, 4
+# It fails on too little input, so that is repeated and filled up.
+_LEAST_TRAINING_CHARS, _LEAST_SAMPLES = 20_000, 8
 _REMEMBERED_WINDOWS = 500_000
 # Without a compressible tail, Zstandard stores a short window as it is under either dictionary.
 _FRAME = b"\x01 %b " + bytes(32)
@@ -40,7 +44,7 @@ _FRAME = b"\x01 %b " + bytes(32)
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The contents of both dictionaries, the words in a window, and the weights and bias of the calibration."""
+    """Both trained dictionaries, the words in a window, and the weights and bias of the calibration."""
 
     toxic: bytes
     ordinary: bytes
@@ -61,10 +65,10 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Train on the documents with `labels` (`doc_id`, `label`; 1 is toxic), up to `max_rows` and `max_bytes` of them.
 
-    The calibration sees each text through dictionaries that were trained without it. Without labels
-    every score is one half, and with labels of one kind every score is near that label.
+    Near copies count once, and the calibration sees each text through dictionaries that were trained
+    without it. Without labels every score is one half, and with labels of one kind it is near that label.
     """
-    sample = labelled_sample(documents, labels, max_rows, max_bytes)
+    sample = without_near_copies(labelled_sample(documents, labels, max_rows, max_bytes))
     folds = np.arange(len(sample.labels)) % _FOLDS
     windows, counts = _count_texts_per_window(sample.texts, 2 * folds + sample.labels, window_words)
     evidence = np.zeros((len(folds), len(PASSAGE_WINDOWS) * len(SAVINGS) + 1))
@@ -94,8 +98,21 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     return documents.select("doc_id", per_text(scores, "double").alias("score"))
 
 
+def train_dictionary(windows: np.ndarray, sightings: np.ndarray) -> bytes:
+    """A dictionary by Zstandard's own trainer, from windows and the number of texts that hold each."""
+    seen = np.repeat(windows, np.minimum(sightings, _MOST_SIGHTINGS)) if sightings.any() else np.array([""], object)
+    repeats = math.ceil(_LEAST_TRAINING_CHARS / (sum(map(len, seen)) + len(seen)))
+    seen = np.random.default_rng(0).permutation(np.tile(seen, repeats))
+    samples = [f" {' '.join(some)} ".encode() for some in batched(seen, _WINDOWS_PER_SAMPLE)]
+    samples += [b" "] * (_LEAST_SAMPLES - len(samples))
+    return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, **_TRAINER).as_bytes()
+
+
 def compressed_lengths(windows: list[str], dictionary: bytes) -> np.ndarray:
-    """The bytes that each window takes when it is compressed on its own with `dictionary`."""
+    """The bytes that each window takes when it is compressed on its own with `dictionary`.
+
+    The dictionary's entropy tables are left unused, so that text which neither class knows favours neither.
+    """
     settings = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_LAZY2, window_log=18, hash_log=17, chain_log=17, search_log=6, min_match=4
     )
@@ -163,7 +180,13 @@ def _count_texts_per_window(texts: pa.Array, groups: np.ndarray, window_words: i
 
 
 def _train_dictionaries(windows: np.ndarray, in_ordinary: np.ndarray, in_toxic: np.ndarray) -> tuple[bytes, bytes]:
-    """The toxic and the ordinary dictionary. Both hold the commonest windows, which so favour neither."""
+    """The toxic and the ordinary dictionary, from the numbers of ordinary and toxic texts that hold each window."""
+    telling = _telling(in_ordinary, in_toxic)
+    return train_dictionary(windows, in_toxic * telling), train_dictionary(windows, in_ordinary * ~telling)
+
+
+def _telling(in_ordinary: np.ndarray, in_toxic: np.ndarray) -> np.ndarray:
+    """Whether each window is found mostly in toxic texts, and more so than chance explains (a G-test)."""
     seen = np.maximum(in_toxic + in_ordinary, 1)
     expected = (in_toxic.sum() + 1) / (in_toxic.sum() + in_ordinary.sum() + 2)
     surprise = sum(
@@ -171,23 +194,4 @@ def _train_dictionaries(windows: np.ndarray, in_ordinary: np.ndarray, in_toxic:
         for count, share in ((in_toxic, expected), (in_ordinary, 1 - expected))
     )
     needed = max(_MIN_SURPRISE, np.log1p(np.count_nonzero(in_toxic) / _CHANCE_WINDOWS))
-    telling = (in_toxic >= seen * (1 + expected) / 2) & (surprise >= needed)
-    ordinary = np.flatnonzero(~telling & (in_ordinary > 0))
-    ordinary = windows[ordinary[np.argsort(-in_ordinary[ordinary], kind="stable")]]
-    chosen = ordinary[:_COMMON_WINDOWS].tolist()
-    toxic = _dictionary([*chosen, *windows[telling][np.argsort(-surprise[telling], kind="stable")]])
-
-    # Each pass adds the commonest ordinary windows that still look toxic, and so also mends their like.
-    under_toxic = compressed_lengths(ordinary.tolist(), toxic)
-    for step in range(_MINING_PASSES):
-        mistaken = compressed_lengths(ordinary.tolist(), _dictionary(chosen)) - under_toxic >= min(SAVINGS)
-        ordinary, under_toxic = ordinary[mistaken], under_toxic[mistaken]
-        taken = _COMMON_WINDOWS // 4 << step
-        chosen += ordinary[:taken].tolist()
-        ordinary, under_toxic = ordinary[taken:], under_toxic[taken:]
-    return toxic, _dictionary(chosen)
-
-
-def _dictionary(windows: list[str]) -> bytes:
-    """As many of the windows as fit, the first ones last, where references to them are cheapest."""
-    return f" {' '.join(reversed(windows))} ".encode()[-_DICTIONARY_BYTES:] + b"\x02" * 8
+    return (in_toxic >= seen * (1 + expected) / 2) & (surprise >= needed)
