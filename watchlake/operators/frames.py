@@ -69,7 +69,9 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], by: Sequence[Column | st
     named = [item for item in by if isinstance(item, str)]
     order = [item if isinstance(item, str) else item.alias(f"_by_{place}") for place, item in enumerate(by)]
     greatest = F.max(F.struct(*order, *(name for name in values if name not in named)))
-    return rows.groupBy(*keys).agg(greatest.alias("_row")).select(*keys, "_row.*").select(*rows.columns)
+    # This aggregate sorts. With a leading hash, rows that share their first key differ in the sort's prefix already.
+    lead = [F.hash(*keys).alias("_hash")] if len(keys) > 1 else []
+    return rows.groupBy(*lead, *keys).agg(greatest.alias("_row")).select(*keys, "_row.*").select(*rows.columns)
 
 
 def calendar_of(rows: DataFrame, day: str) -> DataFrame:

@@ -31,7 +31,8 @@ def _measures(play_count: int, play_rate: float, total_watch_time: int) -> dict[
 
 def media_dimension(events: DataFrame, channel: str = CHANNEL) -> DataFrame:
     """One row per video, with the title and time of its earliest event."""
-    sightings = events.select("media_id", "title", _event_time(events).alias("created_at"))
+    # A hash aggregate leaves one row per video and title, so the events themselves are never sorted.
+    sightings = events.groupBy("media_id", "title").agg(F.min(_event_time(events)).alias("created_at"))
     earliest = keep_greatest(sightings, ["media_id"], [-F.unix_micros("created_at")])
     return earliest.select("media_id", "title", F.lit(channel).alias("channel"), "created_at")
 
