@@ -206,3 +206,36 @@ def test_a_stream_can_be_left_running(spark, lake):
             assert spark.read.parquet(lake.bronze).count() == count
     finally:
         query.stop()
+
+
+def test_the_checkpoint_does_not_remember_page_files_one_by_one(spark, lake):
+    names = [f"load_date=2024-05-0{1 + number % 3}/page {number}+.json" for number in range(300)]
+    hidden = [".page.json", "_temporary/page.json", "load_date=2024-05-01/_page.json", "page.json._COPYING_"]
+    for arrived in (names[:200] + hidden, names[200:], []):
+        write_files(lake.landing, {name: [event()] for name in arrived})
+        intake.start_bronze_append(spark, lake).awaitTermination()
+    assert_rows(medallion.read_bronze(spark, lake).select("source_file"), [(name,) for name in names])
+    logs = Path(lake.stream_state("bronze"), "sources").glob("*/[0-9]*")
+    assert 0 < sum(log.read_text().count('"path"') for log in logs) <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_a_checkpoint_begun_with_sparks_own_listing_goes_on_with_it(spark, lake, monkeypatch):
+    write_files(lake.landing, {"a.json": [event()]})
+    with monkeypatch.context() as patch:
+        patch.setattr("watchlake.sources.small_files.is_supported", lambda *_: False)
+        intake.start_bronze_append(spark, lake).awaitTermination()
+    write_files(lake.landing, {"b.json": [event()]})
+    intake.start_bronze_append(spark, lake).awaitTermination()
+    assert_rows(medallion.read_bronze(spark, lake).select("source_file"), [("a.json",), ("b.json",)])
+
+
+def test_a_running_stream_finds_new_page_files(spark, lake):
+    query = intake.start_bronze_append(spark, lake, trigger={"processingTime": "200 milliseconds"})
+    try:
+        write_files(lake.landing, {"a.json": [event()]})
+        deadline = time.monotonic() + 120
+        while medallion.read_bronze(spark, lake).isEmpty() and time.monotonic() < deadline:
+            time.sleep(0.5)
+        assert_rows(medallion.read_bronze(spark, lake).select("source_file"), [("a.json",)])
+    finally:
+        query.stop()

@@ -54,6 +54,11 @@ def listing_settings(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
 
 
+def task_count(spark: SparkSession, amount: int, per_task: int) -> int:
+    """Enough tasks for each to take at most `per_task` of an `amount` of work, and at least one per core."""
+    return max(spark.sparkContext.defaultParallelism, -(-amount // per_task))
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those SQL settings that the user has not set."""

@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 import posixpath
-import re
 import uuid
-from urllib.parse import quote
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from watchlake.sources.files import StoragePath
+from watchlake.sources.files import arrow_uri
 from watchlake.sources.landing import LINES_FOLDER
 
 # Percent escapes for reserved names, and for those that Hadoop would reject, hide or resolve outside the zone.
@@ -24,11 +22,6 @@ _NAME_ESCAPES = (
 )
 
 
-def arrow_uri(spark: SparkSession, path: str) -> str:
-    """The URI under which Arrow finds a path of the session. One without a scheme need not be on local disk."""
-    return quote(re.sub(r"^s3[an]:", "s3:", StoragePath(spark, path).qualified()), safe="/:@")
-
-
 def restore_files(archive: DataFrame, zone: str) -> None:
     """Write each (`file_path`, `content`) row as a file below `zone`, on a file system that Arrow supports.
 

@@ -6,7 +6,7 @@ library lands, in a load's reserved subfolder `LINES_FOLDER`, hold one event per
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
 from typing import NamedTuple
 
@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 
 from watchlake.functions.times import load_date_of
 from watchlake.schemas import LANDING_EVENTS
+from watchlake.scratch import working_tables
 from watchlake.session import default_settings, listing_settings, session_with_defaults
+from watchlake.sources import small_files
 from watchlake.sources.files import StoragePath
-from watchlake.sources.tables import Day, empty_table
+from watchlake.sources.tables import Day, append_rows, empty_table, read_or_empty
 
 DOCUMENTS = "file_path string, content string"
 
 _LAYOUT, _LINES = "watchlake_layout", "lines"
 LINES_FOLDER = f"{_LAYOUT}={_LINES}"
+_LINES_FILE = f"^load_date=[^/]*/{LINES_FOLDER}/part-[^/]*$"
 
 # A stream works a backlog off in batches of about this size, so that a stop loses little progress.
 BATCH_BYTES = 256 * 2**30
@@ -115,19 +118,42 @@ def read_documents(
     wanted = day.isin(*days) if anywhere and days is not None else F.lit(True)
     pages = spark.read.load(paths, "binaryFile", recursiveFileLookup=True).where(wanted)
     lines = spark.read.text(line_folders, recursiveFileLookup=True).where(wanted) if line_folders else None
-    return _documents(pages, lines, root)
+    return _documents(_scanned_pages(pages, root), lines, root)
+
+
+def note_arrivals(spark: SparkSession, zone: str, arrivals: str) -> None:
+    """Add to the table `arrivals` the zone's page files that it lacks. A call that stopped halfway can be repeated."""
+    with working_tables():
+        known = read_or_empty(spark, arrivals, small_files.FILES).select("name").hint("merge")
+        new = small_files.deal_files(_page_files(spark, zone).join(known, "name", "left_anti"))
+        if new is not None:
+            append_rows(new, arrivals)
+
 
+def stream_documents(
+    spark: SparkSession, zone: str, batch_bytes: int = BATCH_BYTES, arrivals: str | None = None
+) -> DataFrame:
+    """`read_documents` as a stream that picks up each new file once. It can start before the first load.
 
-def stream_documents(spark: SparkSession, zone: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """`read_documents` as a stream that picks up each new file once. It can start before the first load."""
+    Given a table of `arrivals`, the stream opens the page files that `note_arrivals` enters there. It then
+    neither lists nor remembers them one by one, which a zone of millions of files does not allow.
+    """
     root = StoragePath(spark, zone)
     if not root.exists():
         root.make_folder()
     session = session_with_defaults(spark, small_file_settings(spark))
     # By default, a file that arrives with a modification time over a week old would be passed over.
-    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d", "maxBytesPerTrigger": str(batch_bytes)}
-    pages = session.readStream.options(**options).load(zone, "binaryFile", _BINARY_FILES)
-    lines = session.readStream.options(**options).text(zone, pathGlobFilter="part-*")
+    options = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+    by_size = {**options, "maxBytesPerTrigger": str(batch_bytes)}
+    if arrivals is None:
+        pages = _scanned_pages(session.readStream.options(**by_size).load(zone, "binaryFile", _BINARY_FILES), root)
+    else:
+        StoragePath(spark, arrivals).make_folder()
+        # Each file of that table names a task's worth of pages, however small it is itself.
+        session.conf.set("spark.sql.files.openCostInBytes", small_files.TASK_BYTES)
+        by_count = {**options, "maxFilesPerTrigger": str(max(1, batch_bytes // small_files.TASK_BYTES))}
+        pages = _opened_pages(session.readStream.options(**by_count).schema(small_files.FILES).parquet(arrivals), zone)
+    lines = session.readStream.options(**by_size).text(f"{zone}/load_date=*/{LINES_FOLDER}", pathGlobFilter="part-*")
     return _documents(pages, lines, root)
 
 
@@ -135,13 +161,24 @@ def _line_writer(events: DataFrame) -> DataFrameWriter:
     return events.withColumn(_LAYOUT, F.lit(_LINES)).write.mode("append").partitionBy("load_date", _LAYOUT)
 
 
+def _page_files(spark: SparkSession, zone: str, only: Collection[str] | None = None) -> DataFrame:
+    return small_files.list_files(spark, zone, only).where(~F.col("name").rlike(_LINES_FILE))
+
+
+def _opened_pages(files: DataFrame, zone: str) -> DataFrame:
+    return small_files.read_files(files, zone).select(_unescaped(F.col("name")), F.col("content").cast("string"))
+
+
+def _scanned_pages(files: DataFrame, root: StoragePath) -> DataFrame:
+    pages = files.where(~_uri_within(root).rlike(_LINES_FILE))
+    return pages.select(_path_within(root), F.col("content").cast("string"))
+
+
 def _documents(pages: DataFrame, lines: DataFrame | None, root: StoragePath) -> DataFrame:
-    file_path, holds_lines = _path_within(root), _uri_within(root).rlike(f"^load_date=[^/]*/{LINES_FOLDER}/part-[^/]*$")
-    documents = pages.where(~holds_lines).select(file_path, F.col("content").cast("string"))
     if lines is not None:
         as_page = F.concat(F.lit("["), "value", F.lit("]"))
-        documents = documents.union(lines.where(holds_lines).select(file_path, as_page))
-    return documents.toDF("file_path", "content")
+        pages = pages.union(lines.where(_uri_within(root).rlike(_LINES_FILE)).select(_path_within(root), as_page))
+    return pages.toDF("file_path", "content")
 
 
 def _uri_within(root: StoragePath) -> Column:
@@ -150,8 +187,9 @@ def _uri_within(root: StoragePath) -> Column:
 
 def _path_within(root: StoragePath) -> Column:
     """The scanned file's path below `root`, undoing the URI's escapes and those of restored names."""
-    uri = F.col("_metadata.file_path")
-    escaped = path = _uri_within(root)
-    for _ in range(2):
-        path = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
-    return F.when(uri.contains("%"), path).otherwise(escaped)
+    escaped = _uri_within(root)
+    return F.when(F.col("_metadata.file_path").contains("%"), _unescaped(_unescaped(escaped))).otherwise(escaped)
+
+
+def _unescaped(path: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)

@@ -5,6 +5,8 @@ These tables belong to their stream: give them a lake that no batch job rebuilds
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,10 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 from watchlake.lake import Lake
 from watchlake.operators import bronze, paging, silver, titles
 from watchlake.schemas import BRONZE_PARTITIONS, EVENT_KEY, LANDED_FIELDS
-from watchlake.sources import landing
+from watchlake.session import session_with_defaults
+from watchlake.sources import landing, small_files
+from watchlake.sources.files import StoragePath
 from watchlake.sources.tables import write_batch
 from watchlake.streaming.deliveries import first_deliveries
-from watchlake.streaming.runner import Trigger, checkpointed, from_storage, start_stream
+from watchlake.streaming.runner import Trigger, at_each_interval, checkpointed, from_storage, start_stream
 
 # The schemas of two of the tables, for readers that may come before the first batch.
 STREAMED_EVENTS = (
@@ -51,10 +55,27 @@ def start_api_events(
 
 
 def start_bronze_append(spark: SparkSession, lake: Lake, trigger: Trigger = None) -> StreamingQuery:
-    """Append each new landing file's events to bronze with their `source_file`, and set corrupt files aside."""
-    records = bronze.document_records(bronze.judge_documents(landing.stream_documents(spark, lake.landing)))
-    writer = checkpointed(bronze.bronze_rows(records), lake.stream_state("bronze"), trigger)
-    return writer.start(lake.bronze, "parquet", partitionBy=BRONZE_PARTITIONS)
+    """Append each new landing file's events to bronze with their `source_file`, and set corrupt files aside.
+
+    Executors find the new page files and note them in a table beside the checkpoint. A checkpoint that
+    began without that table, or a zone that Arrow cannot open, is served by Spark's own listing.
+    """
+    checkpoint = StoragePath(spark, lake.stream_state("bronze"))
+    arrivals = checkpoint / "arrivals"
+
+    def start(documents: DataFrame) -> StreamingQuery:
+        records = bronze.document_records(bronze.judge_documents(documents))
+        writer = checkpointed(bronze.bronze_rows(records), str(checkpoint), trigger)
+        return writer.start(lake.bronze, "parquet", partitionBy=BRONZE_PARTITIONS)
+
+    began_without = (checkpoint / "sources").exists() and not arrivals.exists()
+    if began_without or not small_files.is_supported(spark, lake.landing):
+        return start(landing.stream_documents(spark, lake.landing))
+    look = partial(landing.note_arrivals, session_with_defaults(spark, {}), lake.landing, str(arrivals))
+    look()
+    query = start(landing.stream_documents(spark, lake.landing, arrivals=str(arrivals)))
+    at_each_interval(look, query, trigger, spark)
+    return query
 
 
 def start_silver_dedup(landed: DataFrame, lake: Lake, trigger: Trigger = None) -> StreamingQuery:

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
+from contextlib import suppress
+from threading import Thread
 from typing import Any
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from watchlake.scratch import materialize, working_tables
 from watchlake.session import default_settings, is_local
 
+logger = logging.getLogger(__name__)
+
 Trigger = Mapping[str, Any] | None
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -29,6 +35,24 @@ def start_stream(stream: DataFrame, handle: BatchHandler, checkpoint: str, trigg
         return writer.start()
 
 
+def at_each_interval(step: Callable[[], None], query: StreamingQuery, trigger: Trigger, spark: SparkSession) -> None:
+    """Repeat `step` beside a query with a timed `trigger`, at most once a second, until the query ends."""
+    if not (interval := (trigger or {}).get("processingTime")):
+        return
+    seconds = max(1, spark._jvm.org.apache.spark.sql.streaming.Trigger.ProcessingTime(interval).intervalMs() // 1000)
+
+    def repeat() -> None:
+        # The query's own failure reaches whoever awaits it.
+        with suppress(StreamingQueryException):
+            while not query.awaitTermination(seconds):
+                try:
+                    step()
+                except Exception:
+                    logger.exception("a step beside stream %s failed; it is tried again in %d s", query.id, seconds)
+
+    Thread(target=repeat, daemon=True).start()
+
+
 def from_storage(handle: BatchHandler, spark: SparkSession) -> BatchHandler:
     """Let `handle` read each batch from a working table in `spark`.
 
