@@ -8,7 +8,7 @@ from datetime import timedelta
 import numpy as np
 import pytest
 
-from tests.comparison import assert_rows, rows_of
+from tests.comparison import assert_rows, executed_plan, rows_of
 from tests.samples import at, frame, landed, play
 from watchlake.operators import centrality, components, identity, related, sessions
 from watchlake.scratch import materialize
@@ -156,3 +156,17 @@ def test_page_rank_solves_its_equation_despite_cycles_and_dead_ends(spark):
         frame(spark, "node string", [(node,) for node in nodes]), frame(spark, "a string, b string, c double", links)
     )
     assert dict(rows_of(scores)) == pytest.approx(dict(zip(nodes, solution)), rel=1e-9)
+
+
+def test_no_step_of_page_rank_broadcasts_links_or_scores(spark, monkeypatch):
+    plans, store = [], centrality.materialize_measured
+
+    def noting_plan(rows, label, **measures):
+        if label == "scores":
+            plans.append(executed_plan(rows))
+        return store(rows, label, **measures)
+
+    monkeypatch.setattr(centrality, "materialize_measured", noting_plan)
+    links = frame(spark, "a string, b string, c double", [("a", "b", 1.0), ("b", "a", 1.0)])
+    assert_rows(centrality.page_rank(links.select("a"), links), [("a", 0.5), ("b", 0.5)])
+    assert plans and not any("Broadcast" in plan for plan in plans)

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from watchlake.operators.frames import lookup, not_null
 from watchlake.operators.sessions import journey_plays, video_transitions
 from watchlake.scratch import discard, materialize, materialize_measured
-from watchlake.session import HASH_JOINS, default_settings
 
 DAMPING = 0.85
 TOLERANCE = 1e-10
@@ -62,15 +61,16 @@ def _run_steps(
     restart = F.when(F.col("target").isNotNull(), (1 - damping) * even_share).otherwise(0.0)
     next_score = (restart + damping * F.sum(F.col("score") * F.col("share"))).alias("score")
     scores = before
+    # Unhinted, Spark would collect and broadcast all links or all scores anew for step after step.
     for _ in range(STEPS_PER_JOB):
-        scores = lookup(links, scores, "node", "inner").groupBy("target").agg(next_score).toDF("node", "score")
-    with default_settings(links.sparkSession, HASH_JOINS):
-        written, measured = materialize_measured(
-            lookup(scores, before.toDF("node", "before"), "node"),
-            "scores",
-            change=F.max(F.abs(F.try_divide("before", "score") - 1)),
-            total=F.sum(F.when(F.col("node").isNotNull(), F.col("score"))),
-        )
+        passed_on = lookup(links, scores.hint("shuffle_hash"), "node", "inner")
+        scores = passed_on.groupBy("target").agg(next_score).toDF("node", "score")
+    written, measured = materialize_measured(
+        lookup(scores, before.toDF("node", "before").hint("shuffle_hash"), "node"),
+        "scores",
+        change=F.max(F.abs(F.try_divide("before", "score") - 1)),
+        total=F.sum(F.when(F.col("node").isNotNull(), F.col("score"))),
+    )
     return written, measured["change"], measured["total"]
 
 
