@@ -201,3 +201,29 @@ def test_a_dimension_takes_the_same_load_twice(spark, lake, start, merge, table,
     start(frame(spark, table, stored), lake.gold)
     assert_rows(merge(events, lake.gold), expected)
     assert {row[:-1] for row in rows_of(merge(events, lake.gold))} == {row[:-1] for row in expected}
+
+
+def test_only_repeated_keys_are_compared_and_no_working_table_holds_surrogate_keys(spark, lake, monkeypatch):
+    written, store = [], keyed_table.materialize_measured
+
+    def noting_table(rows, label, **measures):
+        table, measured = store(rows, label, **measures)
+        written.append((table.count(), "surrogate_key" in table.columns))
+        return table, measured
+
+    old, new = ([landed(visitor=f"{age}{key}") for key in range(50)] for age in ("old", "new"))
+    merges.merge_into_silver(frame(spark, "landing_events", old), lake.silver)
+    monkeypatch.setattr(keyed_table, "materialize_measured", noting_table)
+    revision = landed(visitor="old7", percent="99", load=9)
+    merges.merge_into_silver(frame(spark, "landing_events", [*new, revision]), lake.silver)
+    assert written == [(51, False), (1, False), (1, False)]
+    keyed = "surrogate_key = md5(concat_ws('||', media_id, visitor_id, captured_timestamp))"
+    stored = merges.silver_table(spark, lake.silver).read().where(keyed)
+    assert_rows(stored.groupBy("watched_percent").count(), [(50.0, 99), (99.0, 1)])
+
+
+def test_a_load_with_too_many_repeats_to_broadcast_is_merged_alike(spark, lake, monkeypatch):
+    monkeypatch.setattr(keyed_table, "FEW_REPEATS", 0)
+    merges.merge_into_silver(load(spark, 0), lake.silver)
+    merges.merge_into_silver(load(spark, 1).union(load(spark, 2)), lake.silver)
+    assert_rows(silver_rows(spark, lake), SILVER)

@@ -12,6 +12,7 @@ import operator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from watchlake.functions.values import surrogate_key
 from watchlake.operators import gold, silver
 from watchlake.operators.frames import keep_greatest, lookup, not_null, with_instant
 from watchlake.operators.metrics import avg_watched_pct, unique_visitors
@@ -39,12 +40,12 @@ VISITORS = "visitor_id string, ip_address string, country string, outcome string
 
 def silver_table(spark: SparkSession, path: str) -> KeyedTable:
     """The merged silver table at `path`."""
-    return KeyedTable(spark, path, SILVER, EVENT_KEY)
+    return KeyedTable(spark, path, SILVER, EVENT_KEY, derived={"surrogate_key": surrogate_key(*EVENT_KEY)})
 
 
 def merge_into_silver(landed: DataFrame, path: str) -> Merged:
     """Insert a load's new events and let later extractions replace known ones."""
-    events = silver.with_event_day(silver.with_surrogate_key(silver.latest_copies(silver.conform(landed))))
+    events = silver.with_event_day(silver.latest_copies(silver.conform(landed)))
     ranking = ["extracted_at", "watched_percent", "title", "ip_address", "country"]
     return silver_table(landed.sparkSession, path).merge(events, ranking, operator.gt)
 

@@ -8,20 +8,22 @@ also mends an append that stopped halfway.
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchlake.operators.frames import lookup
-from watchlake.scratch import discard, materialize_measured
+from watchlake.scratch import materialize_measured
 from watchlake.sources.catalog import literal
 from watchlake.sources.files import StoragePath
 from watchlake.sources.merge_target import MergeTarget, check_mergeable
 from watchlake.sources.tables import Day, append_rows, read_partitions
 
 CORES_PER_BUCKET = 4
+# Up to this many eight-byte hashes of the keys that a load repeats are broadcast.
+FEW_REPEATS = 2_000_000
 
 # Days are listed as text, because a placeholder time can lie in a year that Python has no dates for.
 _DAY_TEXT = "coalesce(string(day), '')"
@@ -42,9 +44,15 @@ class KeyedTable(MergeTarget):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], buckets: int | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        buckets: int | None = None,
+        derived: Mapping[str, Column] | None = None,
     ) -> None:
-        super().__init__(spark, path, f"{schema}, bucket int", ["day", "bucket"])
+        super().__init__(spark, path, f"{schema}, bucket int", ["day", "bucket"], derived)
         self.key = list(key)
         self._layout = StoragePath(spark, f"{self.path}/_buckets")
         default = buckets or max(1, spark.sparkContext.defaultParallelism // CORES_PER_BUCKET)
@@ -61,17 +69,34 @@ class KeyedTable(MergeTarget):
     def merge(
         self, rows: DataFrame, revisable: Sequence[str], revises: Callable[[Column, Column], Column] = operator.ne
     ) -> Merged:
-        """Insert `rows` with new keys. A known key takes their `revisable` columns if `revises(landed, stored)`."""
+        """Insert `rows` with new keys. A known key takes their `revisable` columns if `revises(landed, stored)`.
+
+        Load and table first meet as hashes of their keys. If they share few, only the rows with those
+        hashes are shuffled to be compared by key; otherwise all are.
+        """
         check_mergeable(self.spark, self.path)
         if not self._layout.exists() and StoragePath(self.spark, self.path).holds("day=*"):
             raise ValueError(f"{self.path} has no key buckets; merges need a new folder")
         (self._layout / str(self.buckets)).touch()
-        rows, found = materialize_measured(self._bucketed(rows), "load", days=F.collect_set(F.expr(_DAY_TEXT)))
-        days = [day or None for day in sorted(found["days"])]
-
-        values = [name for name in self.schema.names if name not in self.key]
-        known = lookup(self.read_days(days), rows.select(*self.key), self.key, "left_semi")
-        both = lookup(rows, known.select(*self.key, F.struct(*values).alias("stored")), self.key)
+        rows = self._bucketed(rows.drop(*self._derived))
+        rows, load = materialize_measured(rows, "load", days=F.collect_set(F.expr(_DAY_TEXT)), count=F.count("*"))
+        days = [day or None for day in sorted(load["days"])]
+
+        nearby, key_hash = self.read_days(days), F.xxhash64(*self.key)
+        shared = rows.select(key_hash.alias("_hash")).join(nearby.select(key_hash.alias("_hash")), "_hash", "semi")
+        shared, repeats = materialize_measured(shared, "repeats", count=F.count("*"))
+
+        def split(table: DataFrame) -> list[DataFrame]:
+            """The rows whose key may be on both sides, and the rest."""
+            if not repeats["count"]:
+                return [table.limit(0), table]
+            if repeats["count"] > FEW_REPEATS:
+                return [table, table.limit(0)]
+            return [table.join(F.broadcast(shared), key_hash == F.col("_hash"), how) for how in ("semi", "anti")]
+
+        values = [name for name in self._carried if name not in self.key]
+        (repeated, fresh), (known, _) = split(rows), split(nearby)
+        both = lookup(repeated, known.select(*self.key, F.struct(*values).alias("stored")), self.key)
         stored, is_new = F.col("stored"), F.col("stored").isNull()
         stored_version = F.struct(*(stored[name].alias(name) for name in revisable))
         is_revised = ~is_new & revises(F.struct(*revisable), stored_version)
@@ -79,19 +104,21 @@ class KeyedTable(MergeTarget):
             name: F.when(is_new | is_revised & F.lit(name in revisable), F.col(name)).otherwise(stored[name])
             for name in values
         }
-        merged = both.withColumns({**current, "is_new": is_new, "is_revised": is_revised}).drop("stored")
+        compared = both.withColumns({**current, "is_new": is_new, "is_revised": is_revised}).drop("stored")
         revised = F.collect_set(F.when(F.col("is_revised"), F.expr(_PARTITION_TEXT)))
-        merged, found = materialize_measured(merged, "merged", partitions=revised, new=F.count_if("is_new"))
-        discard(rows)
+        compared, found = materialize_measured(compared, "compared", partitions=revised, new=F.count_if("is_new"))
+        merged = compared.drop("is_revised").unionByName(fresh.withColumn("is_new", F.lit(True)))
 
         in_revised = F.expr(f"{_PARTITION_TEXT} IN ({', '.join(map(literal, ['', *found['partitions']]))})")
         if found["partitions"]:
             old = self.read_days({text.split("/")[0] or None for text in found["partitions"]}).where(in_revised)
-            kept = lookup(old, merged.where(in_revised).select(*self.key), self.key, "left_anti")
+            touched, untouched = split(old.select(*self._carried))
+            kept = untouched.union(lookup(touched, compared.where(in_revised).select(*self.key), self.key, "left_anti"))
             self.rewrite(kept.union(merged.where(in_revised).select(*kept.columns)))
-        if found["new"]:
-            append_rows(self._laid_out(merged.where(F.col("is_new") & ~in_revised)), self.path, self.partition_by)
-        return Merged(merged.drop("bucket", "is_revised"), days)
+        if found["new"] or load["count"] > repeats["count"]:
+            added = self._laid_out(merged.where(F.col("is_new") & ~in_revised))
+            append_rows(self._as_stored(added), self.path, self.partition_by)
+        return Merged(merged.drop("bucket").withColumns(self._derived), days)
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("bucket", F.pmod(F.xxhash64(*self.key), F.lit(self.buckets)).cast("int"))

@@ -8,9 +8,9 @@ table finishes an interrupted copy. A table has one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,15 +38,25 @@ def check_mergeable(spark: SparkSession, path: str) -> None:
 class MergeTarget:
     """A Parquet table that merges rewrite: by the partitions of `partition_by`, or else whole.
 
-    Opening the table completes a merge that stopped midway.
+    Opening the table completes a merge that stopped midway. Columns that are `derived` from the others
+    are computed as rows are stored, so they are neither shuffled nor staged.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: Sequence[str] = (),
+        derived: Mapping[str, Column] | None = None,
+    ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
         self.partition_by = list(partition_by) or [ONLY_PARTITION]
         self._is_whole = not partition_by
+        self._derived = dict(derived or {})
+        self._carried = [name for name in self.schema.names if name not in self._derived]
         self._staged = StoragePath(spark, f"{self.path}/_staged")
         self._applied = StoragePath(spark, f"{self.path}/_applied")
         for name in self._staged.names():
@@ -64,7 +74,7 @@ class MergeTarget:
 
     def create(self, rows: DataFrame) -> None:
         """Start the table anew with `rows`, which are not computed from it."""
-        write_table(self._with_partition(self._laid_out(rows)), self.path, self.partition_by)
+        write_table(self._as_stored(self._laid_out(rows)), self.path, self.partition_by)
 
     def rewrite(self, rows: DataFrame, change_id: str | None = None, vacating: Collection[str] = ()) -> None:
         """Make `rows`, which may be computed from this table, the content of their partitions or of the table.
@@ -75,7 +85,7 @@ class MergeTarget:
         check_mergeable(self.spark, self.path)
         if change_id is None and not is_partitioned(self.spark, self.path):
             # Nothing is stored that a stop could lose, so the first and largest load is written only once.
-            replace_partitions(self._with_partition(self._laid_out(rows)), self.path, self.partition_by)
+            replace_partitions(self._as_stored(self._laid_out(rows)), self.path, self.partition_by)
             return
         attempt = self._staged.new_child("merge")
         staged = write_table(self._laid_out(rows), str(attempt / "rows"))
@@ -91,15 +101,16 @@ class MergeTarget:
         attempt.remove()
 
     def _publish(self, staged: DataFrame, attempt: StoragePath) -> None:
-        replace_partitions(self._with_partition(staged), self.path, self.partition_by)
+        replace_partitions(self._as_stored(staged), self.path, self.partition_by)
         for folder in (attempt / "vacates").names():
             write_table(empty_table(self.spark, self.schema).drop(*self.partition_by), f"{self.path}/{folder}")
         for change_id in (attempt / "applies").names():
             (self._applied / change_id).touch()
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        rows = rows.select(*self.schema.names)
+        rows = rows.select(*self._carried)
         return rows if self._is_whole else clustered(rows, *self.partition_by)
 
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        rows = rows.withColumns(self._derived).select(*self.schema.names)
         return rows.withColumn(ONLY_PARTITION, F.lit("all")) if self._is_whole else rows
