@@ -1,6 +1,7 @@
 """The models on held-out plays, measured independently of their own reports."""
 
 import logging
+import re
 from collections import Counter, defaultdict
 from datetime import timedelta
 
@@ -9,9 +10,9 @@ import pandas as pd
 import pytest
 
 from tests.awkward_dataset import awkward_tables
-from tests.comparison import assert_rows, rows_of, sql_rows
+from tests.comparison import assert_rows, executed_plan, rows_of, sql_rows
 from tests.samples import at, frame, play, write_dataset
-from watchlake.models import segments
+from watchlake.models import recommendations, segments
 from watchlake.models.recommendations import Recommender
 from watchlake.plans import predictions
 from watchlake.plans.predictions import CUT
@@ -99,6 +100,31 @@ def test_a_visitor_who_saw_nearly_everything_gets_the_rest(spark):
     assert_rows(recommended.select("visitor_id", "media_id"), [("most", f"m{number}") for number in (37, 38, 39)])
 
 
+def test_more_offers_take_more_tasks_and_give_the_top_of_the_whole_catalog(spark, monkeypatch):
+    sizes = {"OFFERS_PER_TASK": 40, "VIDEOS_PER_LANE": 3, "POPULAR_HEAD": 12, "PAGE_ENTRIES": 2, "VIEWERS_PER_COPY": 1}
+    for name, value in sizes.items():
+        monkeypatch.setattr(recommendations, name, value)
+    seen = {f"v{key}": [f"m{(key + step * (1 + key % 4)) % 37}" for step in range(1 + key)] for key in range(20)}
+    rows = [play(video, visitor, at(step)) for visitor, videos in seen.items() for step, video in enumerate(videos)]
+    model = Recommender(frame(spark, "stored_plays", rows), CUT)
+    popularity = dict(rows_of(model.catalog.drop("rank")))
+    affinity = {(played, video): value for played, video, value in rows_of(model.affinities)}
+
+    expected, weight = [], recommendations.TASTE_WEIGHT
+    for visitor, videos in seen.items():
+        scores = {
+            video: weight * max(affinity.get((played, video), 0) for played in videos) + (1 - weight) * share
+            for video, share in popularity.items()
+            if video not in videos
+        }
+        best = sorted(scores, key=lambda video: (-scores[video], video))[:10]
+        expected += [(visitor, place, video, scores[video]) for place, video in enumerate(best, 1)]
+    recommended = model.recommend()
+    assert_rows(recommended, expected)
+    tasks = re.search(r"hashpartitioning\(visitor_id#\d+, lane#\w+, (\d+)\)", executed_plan(recommended))[1]
+    assert int(tasks) > 4 * len(rows) / 40
+
+
 def test_segments_are_compact(spark, data_dir, reports):
     segmented = predictions.viewer_segments(spark, data_dir)
     habits = """SELECT visitor_id, count(*), count(DISTINCT media_id), avg(watched_percent) FROM stored_plays

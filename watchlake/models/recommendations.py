@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from watchlake.functions.times import start_of
+from watchlake.functions.values import zero_if_null
 from watchlake.operators.frames import lookup
 from watchlake.operators.ranking import number_rows, top_per_group
 from watchlake.operators.sessions import journey_plays, video_moves
 from watchlake.scratch import materialize, materialize_measured
+from watchlake.session import task_count
 
 # The share of a score that comes from the visitor's own plays rather than from popularity.
 TASTE_WEIGHT = 0.6
@@ -25,6 +27,16 @@ TASTE_WEIGHT = 0.6
 MOVE_DISCOUNT = 0.75
 PRIOR_MOVES = 10
 
+# Offers outnumber views many times over, so they are counted first and dealt to tasks of about this many.
+OFFERS_PER_TASK = 750_000
+# A visitor's offers meet in one lane per this many played videos, which spreads a crawler's over tasks.
+VIDEOS_PER_LANE = 100
+# Nearly every visitor asks for the first ranks of the catalog, so this many are broadcast.
+POPULAR_HEAD = 10_000
+# A video's list is handed out in pages of this many entries, and its first page copied per this many viewers.
+PAGE_ENTRIES = 32
+VIEWERS_PER_COPY = 5_000
+
 _VIEW = ["visitor_id", "media_id"]
 
 
@@ -41,6 +53,7 @@ class Recommender:
         training = used.where(F.col("date") < start_of(cut))
         self._later = used.where(F.col("date") >= start_of(cut)).select(*_VIEW).distinct()
         self._views, views = materialize_measured(training.select(*_VIEW).distinct(), "views", count=F.count("*"))
+        self._view_count = views["count"]
 
         popularity = self._views.groupBy("media_id").agg((F.count("*") / max(views["count"], 1)).alias("popularity"))
         self.catalog = materialize(number_rows(popularity, [F.desc("popularity"), "media_id"], "rank"), "catalog")
@@ -49,10 +62,22 @@ class Recommender:
     def recommend(self) -> DataFrame:
         """Each visitor's best unseen videos as (`visitor_id`, `place`, `media_id`, `score`)."""
         breadth = self._views.groupBy("visitor_id").agg(F.count("*").alias("videos"))
-        offers = self._offers_by_taste(breadth).union(self._offers_by_popularity(breadth))
+        reach, lanes = F.col("videos") + self.count, F.ceil(F.col("videos") / VIDEOS_PER_LANE)
+        breadth, popular = materialize_measured(breadth, "breadth", offers=zero_if_null(F.sum(reach)))
+        lengths = lookup(self.affinities.groupBy("played").count(), self._audiences(), "played")
+        views = lookup(self._views, breadth, "visitor_id")
+        views = lookup(views, lengths.withColumnRenamed("played", "media_id"), "media_id")
+        views = views.withColumn("depth", F.least(zero_if_null("count"), reach)).drop("count")
+        views, taste = materialize_measured(views, "depths", offers=zero_if_null(F.sum("depth")), views=F.count("*"))
+
+        offers = self._offers_by_taste(views, self._tasks(taste["offers"]))
+        offers = offers.union(self._offers_by_popularity(breadth, self._tasks(popular["offers"])))
+        seen = views.select(*_VIEW, "videos").withColumn("seen", F.lit(True))
         scored = (
-            offers.unionByName(self._views.withColumn("seen", F.lit(True)), allowMissingColumns=True)
-            .groupBy(*_VIEW)
+            offers.unionByName(seen, allowMissingColumns=True)
+            .select(*_VIEW, "score", "seen", F.pmod(F.xxhash64("media_id"), lanes).alias("lane"))
+            .repartition(self._tasks(taste["offers"] + popular["offers"] + taste["views"]), "visitor_id", "lane")
+            .groupBy(*_VIEW, "lane")
             .agg(F.max("score").alias("score"), F.max("seen").alias("seen"))
             .where(F.col("seen").isNull())
         )
@@ -65,9 +90,11 @@ class Recommender:
         Judged are the visitors who later played a known video new to them; a hit is such a video in their list.
         """
         ranks = self.catalog.select("media_id", "rank")
-        wanted = lookup(self._later.join(self._views, _VIEW, "left_anti"), ranks, "media_id", "inner")
+        tasks = self._tasks(self._view_count * self.count)
+        later, views, listed = (rows.repartition(tasks, *_VIEW) for rows in (self._later, self._views, recommended))
+        wanted = later.join(views, _VIEW, "left_anti").join(listed, _VIEW, "left")
         judged = (
-            wanted.join(recommended, _VIEW, "left")
+            lookup(wanted, ranks, "media_id", "inner")
             .groupBy("visitor_id")
             .agg(F.bool_or(F.col("place").isNotNull()).alias("model_hit"), F.min("rank").alias("wanted_rank"))
         )
@@ -81,22 +108,47 @@ class Recommender:
             F.try_divide(F.count_if("popular_hit"), F.count("*")).alias("popularity_hit_rate"),
         )
 
-    def _offers_by_taste(self, breadth: DataFrame) -> DataFrame:
+    def _tasks(self, offers: int) -> int:
+        return task_count(self._views.sparkSession, offers, OFFERS_PER_TASK)
+
+    def _audiences(self) -> DataFrame:
+        return self.catalog.select("media_id", F.ceil(F.col("popularity") * self._view_count)).toDF("played", "viewers")
+
+    def _offers_by_taste(self, views: DataFrame, tasks: int) -> DataFrame:
         """The head of each played video's list. Even a crawler is offered no more rows than there are affinities."""
         pairs = lookup(self.affinities, self.catalog, "media_id")
         scored = pairs.select("played", "media_id", _score(F.col("affinity")))
         best_first = Window.partitionBy("played").orderBy(F.desc("score"), "media_id")
         lists = scored.withColumn("rank", F.row_number().over(best_first))
-        played = lookup(self._views.toDF("visitor_id", "played"), breadth, "visitor_id")
-        played = lookup(played, self.affinities.groupBy("played").count(), "played", "inner")
-        depth = F.least("count", F.col("videos") + self.count)
-        wanted = played.withColumn("rank", F.explode(F.sequence(F.lit(1), depth)))
-        return lookup(wanted, lists, ["played", "rank"], "inner").select(*_VIEW, "score")
-
-    def _offers_by_popularity(self, breadth: DataFrame) -> DataFrame:
+        entries = F.sort_array(F.collect_list(F.struct("rank", "media_id", "score"))).alias("entries")
+        pages = lists.groupBy("played", _page_of("rank").alias("page")).agg(entries)
+
+        # Copies spread a popular video's viewers over tasks. Far fewer of them ask for each further page.
+        copies = F.ceil(F.col("viewers") / (VIEWERS_PER_COPY * (F.col("page") + 1) ** 2))
+        pages = lookup(pages, self._audiences(), "played")
+        pages = pages.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
+        played = views.where(F.col("depth") > 0).withColumnRenamed("media_id", "played")
+        wanted = played.withColumn("page", F.explode(F.sequence(F.lit(0), _page_of("depth"))))
+        wanted = wanted.withColumn("copy", F.pmod(F.xxhash64("visitor_id"), copies))
+
+        key = ["played", "page", "copy"]
+        wanted, pages = (rows.drop("viewers").repartition(tasks, *key) for rows in (wanted, pages))
+        head = F.slice("entries", 1, (F.col("depth") - F.col("page") * PAGE_ENTRIES).cast("int"))
+        offers = wanted.join(pages, key).select("visitor_id", "videos", F.inline(head))
+        return offers.select(*_VIEW, "videos", "score")
+
+    def _offers_by_popularity(self, breadth: DataFrame, tasks: int) -> DataFrame:
         """For a visitor of n videos the n + `count` most popular, which leaves `count` whatever they saw."""
-        wanted = breadth.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("videos") + self.count)))
-        return lookup(wanted, self.catalog, "rank", "inner").select(*_VIEW, _score(F.lit(0.0)))
+        reach, in_head = F.col("videos") + self.count, F.col("rank") <= POPULAR_HEAD
+        first, further = F.sequence(F.lit(1), F.least(reach, F.lit(POPULAR_HEAD))), F.sequence(F.lit(1), reach)
+        head = breadth.repartition(tasks, "visitor_id").withColumn("rank", F.explode(first))
+        tail = breadth.where(reach > POPULAR_HEAD).withColumn("rank", F.explode(further)).where(~in_head)
+        offers = lookup(head, F.broadcast(self.catalog.where(in_head)), "rank", "inner")
+        return offers.union(lookup(tail, self.catalog, "rank", "inner")).select(*_VIEW, "videos", _score(F.lit(0.0)))
+
+
+def _page_of(rank: str) -> Column:
+    return F.floor((F.col(rank) - 1) / PAGE_ENTRIES)
 
 
 def _score(affinity: Column) -> Column:
