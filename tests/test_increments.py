@@ -5,12 +5,14 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from tests.comparison import assert_rows, executed_plan, rows_of
 from tests.samples import RUN_TIME, at, event, poll, write_files
 from watchlake.jobs import daily, increments, medallion, merges, publish, releases
 from watchlake.operators.star import Selection
 from watchlake.plans.dataset import new_database
+from watchlake.sources import landing
 
 FIRST, SECOND = "2024-04-01", "2024-04-02"
 FIRST_LOAD = {
@@ -103,3 +105,30 @@ def test_a_lake_without_events_has_empty_gold_tables(spark, lake, files):
     write_files(lake.landing, files)
     assert daily.run_day(poll(spark, [], []), lake, new_database(), RUN_TIME, incremental=True).isEmpty()
     assert publish.stored_star(spark, lake).records().isEmpty()
+
+
+def test_an_update_finds_and_opens_page_files_on_the_executors(spark, lake, monkeypatch):
+    formats, load = [], DataFrameReader.load
+
+    def noting_format(reader, path=None, format=None, *args, **options):
+        formats.append(format)
+        return load(reader, path, format, *args, **options)
+
+    monkeypatch.setattr(DataFrameReader, "load", noting_format)
+    assert update(spark, lake, FIRST_LOAD) == [FIRST]
+    assert medallion.read_bronze(spark, lake).count() == 3
+    assert formats and "binaryFile" not in formats
+
+
+def test_loads_and_documents_are_the_same_on_storage_that_only_spark_can_open(spark, lake, monkeypatch):
+    odd = ["loose %41+.json", f"old/load_date={SECOND}/a.json", "_kept=1/a.json", "_hidden/a.json", ".a.json"]
+    write_files(lake.landing, FIRST_LOAD | SECOND_LOAD | dict.fromkeys(odd, [event()]) | {"empty.json": ""})
+
+    def seen():
+        choices = [(None, False), ([SECOND], False), ([SECOND, None], True)]
+        documents = [sorted(rows_of(landing.read_documents(spark, lake.landing, *choice))) for choice in choices]
+        return landing.list_loads(spark, lake.landing), documents
+
+    by_executors = seen()
+    monkeypatch.setattr("watchlake.sources.small_files.is_supported", lambda *_: False)
+    assert by_executors == seen()

@@ -66,7 +66,11 @@ def list_loads(spark: SparkSession, zone: str) -> list[Load]:
         return []
     day = F.col("day")
     with default_settings(spark, small_file_settings(spark)):
-        files = spark.read.load(zone, "binaryFile", recursiveFileLookup=True).withColumn("name", _path_within(root))
+        if small_files.is_supported(spark, zone):
+            described = {"name": _unescaped(F.col("name")), "modificationTime": F.timestamp_millis("modified")}
+            files = small_files.list_files(spark, zone).withColumns(described)
+        else:
+            files = spark.read.load(zone, "binaryFile", recursiveFileLookup=True).withColumn("name", _path_within(root))
         loads = files.withColumn("day", load_date_of("name").cast("string")).groupBy("day").agg(
             F.concat_ws("_", day, F.count("*"), F.hex(F.bit_xor(F.xxhash64("name", "length", "modificationTime")))),
             F.bool_or(day.isNull() | ~F.col("name").startswith(F.format_string("load_date=%s/", day))),
@@ -106,19 +110,29 @@ def read_documents(
     a document of its own, so large files are split over tasks.
     """
     root, days = StoragePath(spark, zone), None if load_dates is None else {str(day or "") for day in load_dates}
-    if days is None or anywhere:
+    only = None if days is None or anywhere else [f"load_date={day}" for day in days]
+    if only is None:
         folders, line_folders = [root], root.matching(f"load_date=*/{LINES_FOLDER}")
     else:
-        folders = [root / f"load_date={day}" for day in days]
+        folders = [root / name for name in only]
         line_folders = [path for folder in folders for path in folder.matching(LINES_FOLDER)]
     paths = [str(folder) for folder in folders if folder.exists()]
     if not paths:
         return empty_table(spark, DOCUMENTS)
-    day = F.coalesce(load_date_of(_path_within(root)).cast("string"), F.lit(""))
-    wanted = day.isin(*days) if anywhere and days is not None else F.lit(True)
-    pages = spark.read.load(paths, "binaryFile", recursiveFileLookup=True).where(wanted)
-    lines = spark.read.text(line_folders, recursiveFileLookup=True).where(wanted) if line_folders else None
-    return _documents(_scanned_pages(pages, root), lines, root)
+
+    def wanted(files: DataFrame, file_path: Column) -> DataFrame:
+        day = F.coalesce(load_date_of(file_path).cast("string"), F.lit(""))
+        return files.where(day.isin(*days)) if anywhere and days is not None else files
+
+    def scan(sources: list[str], file_format: str) -> DataFrame:
+        return wanted(spark.read.load(sources, file_format, recursiveFileLookup=True), _path_within(root))
+
+    if small_files.is_supported(spark, zone):
+        files = small_files.deal_files(wanted(_page_files(spark, zone, only), _unescaped(F.col("name"))))
+        pages = empty_table(spark, DOCUMENTS) if files is None else _opened_pages(files, zone)
+    else:
+        pages = _scanned_pages(scan(paths, "binaryFile"), root)
+    return _documents(pages, scan(line_folders, "text") if line_folders else None, root)
 
 
 def note_arrivals(spark: SparkSession, zone: str, arrivals: str) -> None:
