@@ -1,5 +1,6 @@
 """Paging, landing and saving progress."""
 
+import gzip
 import json
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
@@ -138,3 +139,14 @@ def test_landed_rows_come_back_unchanged_and_are_never_replaced(spark, lake):
     read_back = landing.read_events(spark, lake.landing).select(*events.columns)
     assert sorted(map(repr, rows_of(read_back))) == sorted(map(repr, rows_of(events) * 2))
     assert (Path(lake.landing) / f"load_date={date(2024, 4, 1)}").is_dir()
+
+
+def test_event_rows_land_as_compressed_files_of_bounded_length(spark, lake, monkeypatch):
+    monkeypatch.setattr(landing, "EVENTS_PER_FILE", 200)
+    events = frame(spark, "landing_events", [landed(visitor=f"v{key}") for key in range(500)])
+    landing.append_events(events.coalesce(1), lake.landing)
+    stored = [file.read_bytes() for file in Path(lake.landing).rglob("part-*")]
+    texts = [gzip.decompress(content) for content in stored]
+    assert sorted(len(text.splitlines()) for text in texts) == [100, 200, 200]
+    assert sum(map(len, stored)) < sum(map(len, texts)) / 5
+    assert landing.read_documents(spark, lake.landing).distinct().count() == 500

@@ -29,6 +29,8 @@ _LINES_FILE = f"^load_date=[^/]*/{LINES_FOLDER}/part-[^/]*$"
 
 # A stream works a backlog off in batches of about this size, so that a stop loses little progress.
 BATCH_BYTES = 256 * 2**30
+# About 100 MB of JSON text.
+EVENTS_PER_FILE = 250_000
 
 # Whole files come from the binary source, which opens small files five times faster than the text source.
 _BINARY_FILES = "path string not null, modificationTime timestamp not null, length bigint not null, content binary"
@@ -82,9 +84,11 @@ def append_events(events: DataFrame, zone: str) -> None:
     """Land event rows, with all their columns, in the folders of their `load_date`.
 
     File names are unique, so a further write to a day replaces nothing. Nulls are written out,
-    which keeps a field that is null apart from one that a load lacks.
+    which keeps a field that is null apart from one that a load lacks. As every line repeats the field
+    names, the files are gzipped. Such a file cannot be split, so it holds at most `EVENTS_PER_FILE`.
     """
-    _line_writer(events).json(zone, ignoreNullFields=False)
+    writer = _line_writer(events).option("maxRecordsPerFile", EVENTS_PER_FILE)
+    writer.option("zlib.compress.level", "BEST_SPEED").json(zone, compression="gzip", ignoreNullFields=False)
 
 
 def append_event_texts(events: DataFrame, zone: str, load_date: date) -> None:
@@ -107,7 +111,7 @@ def read_documents(
 
     Those loads are looked for in their folders, or with `anywhere` in the whole zone. A missing folder
     is an empty source, while any other read error is raised. Each line of a one-event-per-line file is
-    a document of its own, so large files are split over tasks.
+    a document of its own, so large plain files are split over tasks.
     """
     root, days = StoragePath(spark, zone), None if load_dates is None else {str(day or "") for day in load_dates}
     only = None if days is None or anywhere else [f"load_date={day}" for day in days]
