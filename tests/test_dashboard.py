@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tests.comparison import assert_rows, rows_of
-from tests.samples import RUN_TIME, frame, landed, play, star
+from tests.samples import RUN_TIME, at, frame, landed, play, star
 from watchlake.jobs import medallion
 from watchlake.lake import Lake
 from watchlake.operators import metrics, panels
@@ -83,3 +83,26 @@ def test_clashing_dimension_columns_get_a_suffix(gold):
     media = gold.media.withColumnRenamed("channel", "play_rate")
     clashing = Star(gold.fact, media, gold.visitors.withColumnRenamed("ip_address", "title"))
     assert {"play_rate", "play_rate_media", "title", "title_visitor"} <= set(clashing.records().columns)
+
+
+def test_many_plays_are_subtotalled_in_bounded_tasks_with_the_same_result(spark, monkeypatch):
+    plays = [play(f"m{key % 50}", "kiosk" if key % 2 else f"v{key % 70}", at(days=key % 5)) for key in range(400)]
+    gold = star(spark, [*plays, play(None, None)], {"m1": "Intro", "m2": "Demo"}, {"kiosk": "US", "v2": "DE"})
+    selections = frame(spark, "saved_selections", [(1, None, None, None, None), (2, None, None, "Intro", "US")])
+
+    def reports():
+        labelled = gold.plays(media=True, visitors=True)
+        return panels.star_panels(gold), panels.kpi_cube(labelled), panels.selection_kpis(labelled, selections)
+
+    def noting_largest_task(rows, *sets):
+        tasks = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        largest.append(max(count for _, count in rows_of(tasks)))
+        return subtotals(rows, *sets)
+
+    expected, largest, subtotals = list(map(rows_of, reports())), [], panels._subtotals
+    monkeypatch.setattr(panels, "PLAYS_PER_TASK", 20)
+    monkeypatch.setattr(panels, "_subtotals", noting_largest_task)
+    for report, rows in zip(reports(), expected):
+        assert_rows(report, rows)
+    # A play arrives once for the panels, under up to four choices for the cube, and once per selection.
+    assert all(rows <= 30 * repeats for rows, repeats in zip(largest, (1, 4, 2), strict=True))

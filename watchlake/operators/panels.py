@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,11 @@ from watchlake.functions.values import is_percent, without_nan
 from watchlake.operators.frames import lookup, not_null, with_instant
 from watchlake.operators.metrics import DEPTH_BINS, TOP_COUNTRIES, depth_bin
 from watchlake.operators.star import ALL_COUNTRIES, ALL_VIDEOS, Star
-from watchlake.scratch import materialize_measured
+from watchlake.scratch import materialize, materialize_measured
+from watchlake.session import default_settings, task_count
+
+# A play enters up to nine subtotals, all of which its task holds in memory.
+PLAYS_PER_TASK = 125_000
 
 _LOYALTY_SPLIT = ("returning_viewers", "one_time_viewers")
 
@@ -55,10 +59,14 @@ def all_panels(plays: DataFrame, media: DataFrame, visitors: DataFrame, countrie
         "depth": F.when(is_percent(percent), (depth_bin(percent) - 1) * (100 // DEPTH_BINS)),
         "loyalty": F.col("loyalty"),
     }
-    subtotals = _subtotals(labelled.withColumns(labels), _PANELS_BY_VISITOR, _PANELS_BY_VIDEO)
-    texts = subtotals.withColumns({panel: F.col(panel).cast("string") for panel in labels})
-    cells = texts.unpivot(texts.drop(*labels).columns, list(labels), "panel", "label")
-    totals = _headlines(not_null(cells, "label"), "panel", "label").drop(*_LOYALTY_SPLIT)
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        subtotals = _subtotals(rows.withColumns(labels), _PANELS_BY_VISITOR, _PANELS_BY_VIDEO)
+        texts = subtotals.withColumns({panel: F.col(panel).cast("string") for panel in labels})
+        cells = texts.unpivot(texts.drop(*labels).columns, list(labels), "panel", "label")
+        return _headlines(not_null(cells, "label"), "panel", "label").drop(*_LOYALTY_SPLIT)
+
+    totals = _in_bounded_tasks(summarise, labelled, plays.count())
     # Only countries compete for places; every other label is a window of its own.
     rivals = Window.partitionBy("panel", F.when(F.col("panel") != "country", F.col("label")))
     place = F.row_number().over(rivals.orderBy(F.desc("unique_visitors"), "label"))
@@ -75,7 +83,11 @@ def kpi_cube(labelled_plays: DataFrame) -> DataFrame:
 
     Plays with a null label count under all and get no row of their own.
     """
-    return _headlines_by(_under_each_choice(labelled_plays), "title", "country").drop(*_LOYALTY_SPLIT)
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        return _headlines_by(_under_each_choice(rows), "title", "country").drop(*_LOYALTY_SPLIT)
+
+    return _in_bounded_tasks(summarise, labelled_plays, labelled_plays.count())
 
 
 def _under_each_choice(labelled_plays: DataFrame) -> DataFrame:
@@ -101,19 +113,42 @@ def selection_kpis(labelled_plays: DataFrame, selections: DataFrame) -> DataFram
         F.nullif("title", F.lit(ALL_VIDEOS)).alias("chosen_title"),
         F.nullif("country", F.lit(ALL_COUNTRIES)).alias("chosen_country"),
     )
-    plays = _under_each_choice(with_instant(labelled_plays).withColumn("day", utc_day(F.col("date"))))
     start, end = F.col("start_date"), F.col("end_date")
-    kept = plays.join(
-        choices,
-        F.col("title").eqNullSafe(F.col("chosen_title"))
-        & F.col("country").eqNullSafe(F.col("chosen_country"))
-        & (start.isNull() | end.isNull() | F.col("day").between(start, end)),
-    )
-    totals = _headlines_by(kept, "selection_id")
+
+    def summarise(rows: DataFrame) -> DataFrame:
+        plays = _under_each_choice(with_instant(rows).withColumn("day", utc_day(F.col("date"))))
+        kept = plays.join(
+            choices,
+            F.col("title").eqNullSafe(F.col("chosen_title"))
+            & F.col("country").eqNullSafe(F.col("chosen_country"))
+            & (start.isNull() | end.isNull() | F.col("day").between(start, end)),
+        )
+        return _headlines_by(kept, "selection_id")
+
+    totals = _in_bounded_tasks(summarise, labelled_plays, labelled_plays.count())
     counts = [name for name in totals.columns if name not in ("selection_id", "avg_watched_pct")]
     return selections.select("selection_id").join(totals, "selection_id", "left").fillna(0, counts)
 
 
+def _in_bounded_tasks(summarise: Callable[[DataFrame], DataFrame], plays: DataFrame, count: int) -> DataFrame:
+    """Summarise `count` plays in tasks whose size does not grow with that count.
+
+    Spark sizes a task by the bytes it reads, not by the subtotals they turn into. Ranges keep an ordinary
+    visitor's plays together and split those of a busy one. The shuffle of the subtotals is as wide.
+    """
+    if count <= PLAYS_PER_TASK:
+        return summarise(plays)
+    spark = plays.sparkSession
+    tasks = task_count(spark, count, PLAYS_PER_TASK)
+    width = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(width),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    }
+    with default_settings(spark, settings):
+        return materialize(summarise(plays.repartitionByRange(tasks, "visitor_id", "media_id")), "headlines")
+
+
 def _headlines_by(plays: DataFrame, *keys: str) -> DataFrame:
     """The headline numbers and the loyalty split per `keys`."""
     return _headlines(_subtotals(plays, [keys], [keys]), *keys)
