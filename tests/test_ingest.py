@@ -45,6 +45,33 @@ def test_walks_stop_at_the_first_page_that_is_not_full(spark):
     assert paging.walked_events(walk, recorded.pages).count() == 339
 
 
+def test_a_walk_over_null_empty_and_repeated_rows(spark):
+    pages = [(None, 1, FULL), (None, 2, "[]"), ("", 1, page_body(1)), ("unpaged", None, FULL), ("bodiless", 1, None)]
+    recorded = poll(spark, [None, None, "", "unpaged", "bodiless"], pages)
+    walk = paging.walk_pages(recorded.tracked, recorded.pages.union(recorded.pages))
+    assert_rows(
+        paging.walk_summary(walk),
+        [(None, 2, "empty", 100), ("", 1, "short", 1), ("unpaged", 1, "missing", 0), ("bodiless", 1, "bad", 0)],
+    )
+    assert paging.walk_pages(recorded.tracked.limit(0), recorded.pages).count() == 0
+
+
+def test_judged_pages_keep_every_bad_try_and_follow_only_full_pages(spark):
+    pages = [
+        *[("healed", 1, None, 500), ("healed", 1, "busy", 429), ("healed", 1, FULL)],
+        *[("spoiled", 1, "<p>", 200, "text/html"), ("spoiled", 2, "x" * 300)],
+        (None, 1, None),
+    ]
+    recorded = poll(spark, ["healed", "spoiled"], pages)
+    repeated = recorded.pages.union(recorded.pages)
+    judged, rejected = paging.judged_pages(recorded.tracked, repeated), paging.split_replies(repeated)[1]
+    assert_rows(
+        judged.select("media_id", "page"), [("healed", 1), ("healed", 2), ("spoiled", 1), ("spoiled", 2), (None, 1)]
+    )
+    assert paging.bad_tries(judged).dtypes == rejected.dtypes
+    assert_rows(paging.bad_tries(judged), rows_of(rejected))
+
+
 def test_every_reply_is_either_accepted_or_rejected(spark):
     pages = replies(("m", 1, "[]"), ("m", 2, "[]", 503, None), ("m", 3, "[]", 200, None), ("m", 4, "\U0001f600" * 300))
     accepted, rejected = paging.split_replies(frame(spark, "api_pages", pages))

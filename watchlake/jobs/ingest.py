@@ -40,10 +40,11 @@ def poll_and_ingest(
     spark, started = tracked.sparkSession, started or datetime.now(timezone.utc)
     checkpoint = state.read_checkpoint(spark, lake)
     poll = poll_api(tracked, client, str(StoragePath(spark, lake.polls).new_child(f"{started:%Y%m%d}")), connections)
-    walk = paging.walk_pages(poll.tracked, poll.pages, recency=marks.recency_as_instant)
+    judged = paging.judged_pages(poll.tracked, poll.pages, recency=marks.recency_as_instant)
+    walk = paging.walk_pages(poll.tracked, poll.pages, judged=judged)
     fresh = paging.fresh_event_texts(walk, poll.pages, lambda events: marks.after_instant(events, checkpoint))
     fresh = fresh.where(F.col("event_time").isNull() | (F.col("event_time") <= instant_literal(started)))
-    _land(fresh, paging.rejected(paging.judge_replies(poll.pages)), poll, lake, started)
+    _land(fresh, paging.bad_tries(judged), poll, lake, started)
     state.save_checkpoint(spark, lake, started)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from watchlake.functions.json_text import object_array, text_fields
 from watchlake.functions.values import finite_number, zero_if_null
-from watchlake.operators.frames import lookup, with_computed
+from watchlake.operators.frames import lookup, not_null, with_computed
 from watchlake.schemas import API_EVENT_FIELDS, PAGE_SIZE
 from watchlake.scratch import materialize
 
@@ -62,16 +62,38 @@ def reply_events(good_replies: DataFrame, *columns: Column | str) -> DataFrame:
     )
 
 
-def walk_pages(
+def judged_pages(
     tracked: DataFrame, replies: DataFrame, page_size: int = PAGE_SIZE, recency: Recency | None = None
+) -> DataFrame:
+    """A working table with a narrow row per page, which serves `walk_pages` and `bad_tries` from one parse.
+
+    A row lists all bad tries at its page, so this suits a live poll, whose client soon gives a page up.
+    """
+    return materialize(_latest_tries(tracked, replies, page_size, recency), "pages")
+
+
+def bad_tries(judged: DataFrame) -> DataFrame:
+    """Every bad reply behind `judged_pages`, even where a later try succeeded, in the layout of `rejected`."""
+    return rejected(judged.select("media_id", F.col("page").cast("int"), F.inline("bad_tries")))
+
+
+def walk_pages(
+    tracked: DataFrame,
+    replies: DataFrame,
+    page_size: int = PAGE_SIZE,
+    recency: Recency | None = None,
+    judged: DataFrame | None = None,
 ) -> DataFrame:
     """Each tracked video's pages from 1 up to and including the first that is not full.
 
     A row describes the latest try at a page: its `request_id`, `event_count` and `outcome`, and for
     a bad one what was wrong. With `recency`, `newest` is the time text that ranks highest by it.
-    Bodies are parsed where they are scanned and are not shuffled.
+    Bodies are parsed where they are scanned and are not shuffled. A caller that has the `judged_pages`
+    of the same arguments passes them as `judged`, and saves that parse.
     """
-    pages = materialize(_latest_tries(tracked, replies, recency), "pages").withColumn("outcome", _outcome(page_size))
+    if judged is None:
+        judged = materialize(_latest_tries(tracked, replies, page_size, recency).drop("bad_tries"), "pages")
+    pages = judged.withColumn("outcome", _outcome(page_size))
     stops = pages.groupBy("media_id").agg(
         F.min(F.when(F.col("outcome") != "full", F.col("page"))).alias("stop_page"),
         F.bool_or("starts_walk").alias("tracked"),
@@ -112,26 +134,32 @@ def walked_rejects(walk: DataFrame) -> DataFrame:
     return walk.where(F.col("outcome") == "bad").select(*_REJECT_COLUMNS)
 
 
-def _latest_tries(tracked: DataFrame, replies: DataFrame, recency: Recency | None) -> DataFrame:
-    """The latest try at each page that a walk could reach.
+def _latest_tries(tracked: DataFrame, replies: DataFrame, page_size: int, recency: Recency | None) -> DataFrame:
+    """The latest try at each page that a walk could reach, and the list of its `bad_tries`.
 
-    Page 1 of each tracked video and the successor of each recorded page are added without a try.
+    Page 1 of each tracked video and the successor of each full page are added without a try.
     They keep a null `request_id` unless a real try takes their place.
     """
-    page = F.col("page").cast("long")
-    contents = (F.array_size("events").alias("event_count"), _newest(recency).alias("newest"))
+    page, event_count = F.col("page").cast("long"), F.array_size("events")
+    contents = (event_count.alias("event_count"), _newest(recency).alias("newest"))
     this_try = F.struct("request_id", "status", "reason", "body_preview", *contents)
     own_and_next = F.array(
-        F.struct(page.alias("page"), this_try.alias("latest")),
-        F.struct((page + 1).alias("page"), F.lit(None).alias("latest")),
+        F.struct(page.alias("page"), this_try.alias("reply")),
+        F.struct(F.when(event_count >= page_size, page + 1).alias("page"), F.lit(None).alias("reply")),
     )
     tries = _with_preview(judge_replies(replies.where(page >= 1))).select("media_id", F.inline(own_and_next))
     starts = tracked.select("media_id", F.lit(1).alias("page"), F.lit(True).alias("starts_walk"))
+    fault = F.struct("reply.request_id", "reply.status", "reply.reason", F.col("reply.body_preview").alias("body"))
     return (
-        tries.unionByName(starts, allowMissingColumns=True)
+        not_null(tries, "page")
+        .unionByName(starts, allowMissingColumns=True)
         .groupBy("media_id", "page")
-        .agg(F.max("latest").alias("latest"), F.bool_or("starts_walk").alias("starts_walk"))
-        .select("media_id", "page", "starts_walk", "latest.*")
+        .agg(
+            F.max("reply").alias("latest"),
+            F.bool_or("starts_walk").alias("starts_walk"),
+            F.collect_list(F.when(F.col("reply.reason").isNotNull(), fault)).alias("bad_tries"),
+        )
+        .select("media_id", "page", "starts_walk", "latest.*", "bad_tries")
     )
 
 

@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchlake.schemas import PAGE_SIZE
@@ -37,6 +37,7 @@ _TRIES = (
 _WAVE_ID_BITS = 56
 _REPLIES_PER_BATCH = 256
 _STARTED = "_started"
+_METADATA_PAGE = 0
 
 
 @dataclass(frozen=True)
@@ -82,20 +83,25 @@ def poll_api(
     (StoragePath(spark, folder) / _STARTED / str(int(time.time()))).touch()
     tracked.select("media_id").distinct().write.parquet(dataset_path(folder, "tracked_media"))
     unfinished = dataset_table(spark, folder, "tracked_media")
-    wave, first_page, last_page = 0, 1, pages_per_range
+
+    def fetch_wave(wave: int, videos: DataFrame, starts: Column, width: int = 1) -> DataFrame:
+        ranges = videos.select("media_id", starts.alias("first_page")).repartition(connections)
+        request_id = (F.monotonically_increasing_id() + (wave << _WAVE_ID_BITS)).alias("request_id")
+        return _fetch(ranges, client, width).select(request_id, "*")
+
+    # No later wave depends on the metadata, so it needs no working table.
+    lookups = fetch_wave(0, unfinished, F.lit(_METADATA_PAGE)).select("request_id", "media_id", "status", "body")
+    append_rows(lookups, dataset_path(folder, "media_replies"))
+    wave, first_page, last_page = 1, 1, pages_per_range
     while True:
         width = pages_per_range if read_ahead else last_page - first_page + 1
         starts = F.explode(F.sequence(F.lit(first_page), F.lit(last_page), F.lit(width)))
-        ranges = unfinished.select("media_id", starts.alias("first_page")).repartition(connections)
-        request_id = (F.monotonically_increasing_id() + (wave << _WAVE_ID_BITS)).alias("request_id")
         tries, outcome = materialize_measured(
-            _fetch(ranges, client, width).select(request_id, "*"),
+            fetch_wave(wave, unfinished, starts, width),
             "poll-wave",
             reached_end=F.bool_or(F.col("is_full") & (F.col("page") == last_page)),
         )
-        lookups = tries.where(F.col("page").isNull()).select("request_id", "media_id", "status", "body")
-        append_rows(lookups, dataset_path(folder, "media_replies"))
-        append_rows(tries.where(F.col("page").isNotNull()).drop("is_full"), dataset_path(folder, "api_pages"))
+        append_rows(tries.drop("is_full"), dataset_path(folder, "api_pages"))
         if not outcome["reached_end"]:
             return recorded_poll(spark, folder)
         unfinished = tries.where("is_full").groupBy("media_id").count().where(F.col("count") > last_page - first_page)
@@ -124,17 +130,18 @@ def _all_replies(poll: Poll) -> DataFrame:
 
 
 def _fetch(ranges: DataFrame, client: ApiClient, pages_per_range: int) -> DataFrame:
-    """Every try for each (`media_id`, `first_page`). A video's first range also gets its metadata, as page null."""
+    """Every try for each (`media_id`, `first_page`). `_METADATA_PAGE` asks for the metadata, as page null."""
 
     def record(media_id, page, reply, is_full):
         return media_id, page, reply.status, reply.content_type, reply.body, datetime.now(timezone.utc), is_full
 
     def tries(media_id, first_page):
-        if first_page == 1:
+        if first_page == _METADATA_PAGE:
             for reply in client.media_tries(media_id):
                 yield record(media_id, None, reply, False)
-        for page_try in client.page_tries(media_id, range(first_page, first_page + pages_per_range), PAGE_SIZE):
-            yield record(media_id, *page_try)
+        else:
+            for page_try in client.page_tries(media_id, range(first_page, first_page + pages_per_range), PAGE_SIZE):
+                yield record(media_id, *page_try)
 
     def fetch(batches):
         records = (row for batch in batches for wanted in batch.itertuples(index=False) for row in tries(*wanted))
